@@ -45,8 +45,8 @@ def ingest_snapshots(
     log.info("%d requests rejected, listed in %s", counts["n_rejected"], rejects)
 
     area = LandingArea(responses.sparkSession, landing)
-    rows = as_snapshot(ticker_records(answers, "run_id", "started_at"), "started_at")
-    folders = area.land(rows, piece="run_id" if per_run else None)
+    records = ticker_records(answers.where(f"verdict = '{ACCEPTED}'"), "run_id", "started_at")
+    folders = area.land(as_snapshot(records, "started_at"), piece="run_id" if per_run else None)
     release(answers)
     return SnapshotIngest(folders, area.report_rows(folders), counts["n_rejected"])
 

@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.storage.scratch import materialize
+from quotemill.operators.joins import lookup_join
+from quotemill.storage.scratch import materialize, materialize_measured
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -20,37 +21,54 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     return rows.withColumn("list_rank", position).where(f"list_rank <= {k:d}")
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, str]
-) -> DataFrame:
-    """Add running sums over each group in `order`; `totals` maps new columns to SQL addends.
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows of each group from 1, like `row_number`, but with no group in one task.
 
-    The rows are cut into ranges of even size, whatever the size of their groups. Each range is
-    summed by itself and then lifted by the totals of its group's earlier ranges. Range bounds are
-    sampled, so the cut is stored to make both steps see the same one.
+    The rows are sorted into ranges of even size, whatever the size of their groups. Each range is
+    numbered by itself and then shifted by the rows in its group's earlier ranges. Range bounds are
+    sampled, so the sorted rows are stored to make both steps see the same ranges.
 
     Keys must not be null, and rows should be unique in keys and order: equal rows share a range.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged)
+    in_ranges = _in_ranges(rows, keys, order).sortWithinPartitions(*keys, *order)
+    in_ranges, found = materialize_measured(
+        in_ranges.withColumn(name, F.monotonically_increasing_id()), last_range="max(_range)"
+    )
+    if not keys and not found["last_range"]:
+        return in_ranges.selectExpr(*rows.columns, f"{name} + 1 AS {name}")
+
     piece = [*keys, "_range"]
+    shifts = (
+        in_ranges.groupBy(*piece)
+        .agg(F.expr("count(*) AS n_rows"), F.expr(f"min({name}) AS first_serial"))
+        .select(*piece, (_in_earlier_ranges("n_rows", keys) - F.col("first_serial")).alias("_shift"))
+    )
+    return lookup_join(in_ranges, materialize(shifts), piece).selectExpr(*rows.columns, f"{name} + _shift + 1 AS {name}")
 
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, str]
+) -> DataFrame:
+    """Add running sums over each group in `order`; `totals` maps new columns to those they sum.
+
+    It works range by range like `numbered`, and asks the same of its input.
+    """
+    in_ranges = materialize(_in_ranges(rows, keys, order))
+    piece = [*keys, "_range"]
     offsets = (
-        ranged.groupBy(*piece)
-        .agg(*(F.expr(f"sum({addend}) AS {name}") for name, addend in totals.items()))
-        .select(*piece, *(F.sum(name).over(earlier).alias(name) for name in totals))
+        in_ranges.groupBy(*piece)
+        .agg(*(F.sum(addend).alias(name) for name, addend in totals.items()))
+        .select(*piece, *(_in_earlier_ranges(name, keys).alias(name) for name in totals))
     )
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {
-        name: F.expr(f"coalesce({name}, 0)") + F.sum(F.expr(addend)).over(so_far)
-        for name, addend in totals.items()
-    }
-    return ranged.join(offsets, piece).withColumns(sums).drop("_range")
+    sums = {name: F.col(name) + F.sum(addend).over(so_far) for name, addend in totals.items()}
+    return in_ranges.join(offsets, piece).withColumns(sums).drop("_range")
 
 
-def numbered(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
-) -> DataFrame:
-    """Number all rows of each group from 1, like `row_number`, with no group in one task."""
-    return running_totals(rows, keys, order, {name: "1"})
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    return rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+
+
+def _in_earlier_ranges(column: str, keys: Sequence[str]) -> Column:
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(column).over(earlier), F.lit(0))

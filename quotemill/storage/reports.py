@@ -47,14 +47,14 @@ class ReportStore:
         """Store KPI records and return their keys. An empty or absent `created_at` is null."""
         label = "nullif(created_at, '')" if "created_at" in records.columns else "string(NULL)"
         others = [column for column in records.columns if column != "created_at"]
-        return self._stats.write(records.selectExpr(*others, f"{label} AS created_at"), clustered=True)
+        return _write_small_partitions(self._stats, records.selectExpr(*others, f"{label} AS created_at"))
 
     def write_lists(self, lists: DataFrame, published: set[tuple]) -> None:
         """Store the lists of the `published` keys.
 
         An empty list is not written, and an earlier version of it no longer shows.
         """
-        written = self._lists.write(lists, clustered=True)
+        written = _write_small_partitions(self._lists, lists)
         self._lists.withdraw({(side, *key) for side in SIDES for key in published} - written)
 
     def kpis(self) -> DataFrame:
@@ -62,3 +62,9 @@ class ReportStore:
 
     def lists(self) -> DataFrame:
         return self._lists.read()
+
+
+def _write_small_partitions(table: PartitionedTable, rows: DataFrame) -> set[tuple]:
+    """Share the folders among all cores. Going by bytes, Spark would leave them all to one task."""
+    n_tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return table.write(rows.repartition(n_tasks, *table.by), clustered=True)
