@@ -1 +1 @@
-"""Column expressions. Each takes column names, returns a Column and runs in the JVM."""
+"""Column expressions and window definitions. All of them run in the JVM."""

@@ -1,4 +1,4 @@
-"""Batch ids: `yyyyMMdd_HHmmss` in UTC for a snapshot, with a suffix for a batch of dumps."""
+"""Batch ids: `yyyyMMdd_HHmmss` in UTC for a full snapshot, with a suffix for a batch of dumps."""
 
 import re
 
@@ -17,12 +17,12 @@ def is_batch_name(name: str) -> bool:
 
 def names_a_batch(column: str) -> Column:
     """Whether the column's text is a batch id."""
-    return F.col(column).rlike(rf"\A{_BATCH_NAME}\z")
+    return F.rlike(column, F.lit(rf"\A{_BATCH_NAME}\z"))
 
 
 def is_dump_batch(column: str = "batch_id") -> Column:
     """Whether the id marks a batch of dumps."""
-    return F.expr(f"endswith({column}, '{DUMP_SUFFIX}')")
+    return F.endswith(column, F.lit(DUMP_SUFFIX))
 
 
 def batch_day() -> Column:
@@ -31,8 +31,8 @@ def batch_day() -> Column:
 
 
 def batch_id_at(instant: str, suffix: str = "") -> Column:
-    """The id of the batch taken at a timestamp. Fractions of a second are cut off."""
-    return F.concat(F.translate(_utc_text(instant), " -:", "_"), F.lit(suffix))
+    """The id of the batch taken at a timestamp, named `batch_id`. Fractions of a second are cut off."""
+    return F.concat(F.translate(_utc_text(instant), " -:", "_"), F.lit(suffix)).alias("batch_id")
 
 
 def batch_date_at(instant: str) -> Column:
@@ -41,6 +41,5 @@ def batch_date_at(instant: str) -> Column:
 
 
 def _utc_text(instant: str) -> Column:
-    return F.expr(
-        f"string(TIMESTAMP_NTZ '1970-01-01' + unix_seconds({instant}) * INTERVAL 1 SECOND)"
-    )
+    """`yyyy-MM-dd HH:mm:ss` in UTC. `date_format` would follow the session time zone."""
+    return F.expr(f"string(TIMESTAMP_NTZ '1970-01-01' + unix_seconds(`{instant}`) * INTERVAL 1 SECOND)")

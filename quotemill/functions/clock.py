@@ -8,26 +8,26 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
 
-def period_of(time: str, length: int) -> Column:
-    """The number of whole periods from the epoch to `time`, also right before 1970."""
-    return F.expr(f"({time}) DIV {length} - IF(({time}) % {length} < 0, 1, 0)")
+def period_of(time: Column | str, length: int) -> Column:
+    """The number of whole periods from the epoch to `time`, negative before 1970."""
+    return F.floor(F.try_divide(time, F.lit(length)))
 
 
-def hour_of(epoch_ms: str) -> Column:
-    """The hour number of a time in epoch milliseconds."""
-    return period_of(epoch_ms, HOUR_MS)
+def hour_of(epoch_ms: Column | str = "close_time") -> Column:
+    """The hour number of a time in epoch milliseconds, named `hour`."""
+    return period_of(epoch_ms, HOUR_MS).alias("hour")
 
 
-def day_of(epoch_ms: str) -> Column:
-    """The day number of a time in epoch milliseconds."""
-    return period_of(epoch_ms, DAY_MS)
+def day_of(epoch_ms: Column | str = "close_time") -> Column:
+    """The day number of a time in epoch milliseconds, named `day`."""
+    return period_of(epoch_ms, DAY_MS).alias("day")
 
 
-def hour_start(hour: str = "hour") -> Column:
-    """The instant at which an hour number starts, named `hour_start`."""
-    return F.expr(f"timestamp_seconds(({hour}) * 3600) AS hour_start")
+def hour_start() -> Column:
+    """The instant at which the hour number in `hour` starts, named `hour_start`."""
+    return F.expr("timestamp_seconds(hour * 3600) AS hour_start")
 
 
-def trade_date(day: str = "day") -> Column:
-    """The calendar date of a day number, named `trade_date`."""
-    return F.expr(f"date_from_unix_date(int({day})) AS trade_date")
+def trade_date() -> Column:
+    """The calendar date of the day number in `day`, named `trade_date`."""
+    return F.expr("date_from_unix_date(int(day)) AS trade_date")

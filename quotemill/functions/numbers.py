@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def number(column: str) -> Column:
     """The text as a double, with padding ignored, NaN and infinities kept, and -0 made 0."""
-    return F.expr(f"try_cast({column} AS double) + 0D")
+    return F.expr(f"try_cast(`{column}` AS double) + 0D")
 
 
 def finite(column: str) -> Column:
@@ -15,9 +15,19 @@ def finite(column: str) -> Column:
     The remainder by infinity leaves finite values alone and turns the others into NaN. Unlike a
     test followed by a cast, it parses the text once.
     """
-    return F.expr(f"nanvl(try_cast({column} AS double) % double('Infinity'), NULL) + 0D")
+    return F.expr(f"nanvl(try_cast(`{column}` AS double) % double('Infinity'), NULL) + 0D")
 
 
 def finite_columns(*columns: str) -> list[Column]:
     """Each column as a finite number under its own name."""
     return [finite(column).alias(column) for column in columns]
+
+
+def is_finite(column: str) -> Column:
+    """Whether a double is neither NaN nor infinite. Spark sorts NaN above infinity."""
+    return F.expr(f"abs(`{column}`) < double('Infinity')")
+
+
+def clip(value: Column | str, bound: float) -> Column:
+    """A value that is not null, held between -`bound` and `bound`."""
+    return F.greatest(F.lit(-bound), F.least(value, F.lit(bound)))

@@ -12,7 +12,7 @@ from quotemill.schema import FEED_FIELDS
 
 ACCEPTED = "accepted"
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _RECORD = ", ".join(f"`{field.json_name}`: {field.sql_type}" for field in FEED_FIELDS)
 _TEXT_MEMBERS = "|".join(field.json_name for field in FEED_FIELDS if field.sql_type == "string")
 _JSON_NUMBER = r"-?[0-9][0-9.eE+-]*+"
@@ -22,33 +22,31 @@ _JSON_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 def without_trailer(column: str) -> Column:
     """A dump less its trailing white space and then one `%`, which shells leave in captures."""
     space = r"[\s\x1c-\x1f]"
+    # A match may only start where a run of spaces starts, which keeps indented files linear.
     return F.regexp_replace(column, rf"(?U)(?:%|{space}(?<!{space}{{2}})){space}*+\z", "")
 
 
 def is_json(column: str) -> Column:
     """Whether the text is exactly one valid JSON value; false for null."""
-    return F.expr(_is_json(column))
+    seal = _seal(column)
+    parts = F.from_json(F.concat(F.lit("["), column, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT)
+    return F.equal_null(F.get(parts, 1), seal)
 
 
-def payload_verdict(column: str) -> Column:
-    """`accepted` for a non-empty JSON array of objects, otherwise the reason to refuse it.
+def payload_status(column: str) -> Column:
+    """`accepted` for a non-empty JSON array of objects, otherwise the first reason to refuse it.
 
     The reasons are `unreadable` (null), `bad_json`, `not_array`, `empty_array` and `bad_element`.
     A good payload costs one skimming parse; only refused ones are looked at again.
     """
-    seal = f"string(xxhash64({column}))"
-    skimmed = f"""from_json(concat('[', {column}, ',[{{"seal":"', {seal}, '"}}]]'),
-                            'array<array<struct<seal: string>>>', {_STRICT})"""
-    return F.expr(rf"""
-        CASE WHEN {column} IS NULL THEN 'unreadable'
-             WHEN exists(array({skimmed}), parts ->
-                      size(parts) = 2 AND get(get(parts, 1), 0).seal = {seal}
-                      AND size(parts[0]) > 0 AND forall(parts[0], item -> item IS NOT NULL))
-                  THEN '{ACCEPTED}'
-             WHEN NOT {_is_json(column)} THEN 'bad_json'
-             WHEN NOT {column} RLIKE r'\A\s*+\[' THEN 'not_array'
-             WHEN {column} RLIKE r'\A\s*+\[\s*+\]' THEN 'empty_array'
-             ELSE 'bad_element' END""")
+    return (
+        F.when(F.isnull(column), "unreadable")
+        .when(_is_array_of_objects(column), ACCEPTED)
+        .when(~is_json(column), "bad_json")
+        .when(~F.rlike(column, F.lit(r"\A\s*+\[")), "not_array")
+        .when(F.rlike(column, F.lit(r"\A\s*+\[\s*+\]")), "empty_array")
+        .otherwise("bad_element")
+    )
 
 
 def ticker_array(column: str) -> Column:
@@ -73,18 +71,29 @@ def tagged_objects(column: str) -> Column:
 
 def tagged_type(column: str) -> Column:
     """The type of a value from `tagged_objects`; null for JSON null."""
-    return F.expr(rf"""
-        CASE WHEN {column} IS NULL THEN NULL
-             WHEN startswith({column}, 's') THEN 'string'
-             WHEN startswith({column}, '{{') THEN 'struct'
-             WHEN startswith({column}, '[') THEN 'array'
-             WHEN {column} IN ('true', 'false') THEN 'boolean'
-             WHEN {column} RLIKE r'\A-?[0-9]+\z' AND try_cast({column} AS bigint) IS NOT NULL
-                  THEN 'long'
-             ELSE 'double' END""")
-
-
-def _is_json(column: str) -> str:
-    seal = f"string(xxhash64({column}))"
-    parts = f"""from_json(concat('[', {column}, ',"', {seal}, '"]'), 'array<string>', {_STRICT})"""
-    return f"coalesce(get({parts}, 1) = {seal}, false)"
+    value = F.col(column)
+    return (
+        F.when(value.startswith("s"), "string")
+        .when(value.startswith("{"), "struct")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(r"\A-?[0-9]+\z") & value.try_cast("bigint").isNotNull(), "long")
+        .when(value.isNotNull(), "double")
+    )
+
+
+def _is_array_of_objects(column: str) -> Column:
+    seal = _seal(column)
+    sealed = F.concat(F.lit("["), column, F.lit(',[{"seal":"'), seal, F.lit('"}]]'))
+    skimmed = F.from_json(sealed, "array<array<struct<seal: string>>>", _STRICT)
+
+    def holds_objects(parts: Column) -> Column:
+        items = F.get(parts, 0)
+        return (F.get(F.get(parts, 1), 0)["seal"] == seal) & (F.size(items) > 0) & F.forall(items, F.isnotnull)
+
+    # `exists` over one element gives the parsed value a name, so the optimizer cannot repeat the parse.
+    return F.exists(F.array(skimmed), holds_objects)
+
+
+def _seal(column: str) -> Column:
+    return F.hex(F.xxhash64(column))

@@ -39,35 +39,34 @@ FEED_FIELDS = (
 
 FEED_COLUMNS = tuple(field.column for field in FEED_FIELDS)
 INTEGER_COLUMNS = tuple(field.column for field in FEED_FIELDS if field.sql_type == "bigint")
-DECIMAL_COLUMNS = tuple(
-    column for column in FEED_COLUMNS if column not in (*INTEGER_COLUMNS, "symbol")
-)
+DECIMAL_COLUMNS = tuple(column for column in FEED_COLUMNS if column not in (*INTEGER_COLUMNS, "symbol"))
 METADATA_COLUMNS = ("timestamp_ingestion", "batch_date", "source")
 LANDED_COLUMNS = (*FEED_COLUMNS, *METADATA_COLUMNS)
 
 _FEED_SCHEMA = ", ".join(f"{field.column} {field.sql_type}" for field in FEED_FIELDS)
 
 TABLE_SCHEMAS = {
-    "tickers": (
-        f"batch_id string, {_FEED_SCHEMA}, "
-        "timestamp_ingestion timestamp, batch_date string, source string"
-    ),
-    "api_responses": (
-        "request_id bigint, run_id bigint, attempt int, sent_at timestamp, "
-        "http_status int, body string"
-    ),
+    "tickers": f"batch_id string, {_FEED_SCHEMA}, timestamp_ingestion timestamp, batch_date string, source string",
+    "api_responses": "request_id bigint, run_id bigint, attempt int, sent_at timestamp, http_status int, body string",
     "json_dumps": "dump_id bigint, file_name string, picked_at timestamp, payload string",
     "landed_lines": "folder string, file_name string, line_no bigint, line_text string",
     "pairs": "symbol string, base_asset string, quote_asset string",
     "job_runs": "run_id bigint, started_at timestamp, date_arg string",
 }
 
+KPI_SCHEMA = (
+    "n_rows bigint, count_cryptos bigint, last_price_min double, last_price_max double, "
+    "last_price_avg double, latest_ingestion timestamp"
+)
+LIST_SCHEMA = "side string, list_rank int, symbol string, last_price double, quote_volume double"
+
 # How a batch of saved dumps is told from a full snapshot: its id suffix and its origin label.
 DUMP_SUFFIX = "_test"
 DUMP_SOURCE = "test_response_1_json"
 
-# The length of every ranked list.
+# The length of every ranked list, and the two volume lists: smallest first and largest first.
 LIST_LENGTH = 20
+SIDES = ("asc", "desc")
 
 # The asset in which all others are valued, and the pair that the market follows.
 COMMON_CURRENCY = "QUVAL"

@@ -1 +1 @@
-"""Where data comes from: stored tables, the fetch log, the dump inbox and the landing area."""
+"""The ways in: the exchange's API, its fetch log, the dump inbox, the landing area and the stored tables."""

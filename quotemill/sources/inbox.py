@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.batches import batch_id_at
-from quotemill.functions.payloads import ACCEPTED, payload_verdict, without_trailer
+from quotemill.functions.payloads import ACCEPTED, payload_status, without_trailer
 from quotemill.schema import DUMP_SUFFIX
 from quotemill.storage.files import find_empty_files, write_files
 from quotemill.storage.folders import Folder
@@ -24,12 +24,16 @@ _PICKUP = r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d\.\d{6})Z"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def judge_dumps(dumps: DataFrame) -> DataFrame:
-    """Add each payload's `verdict`, and its JSON text as `accepted_json` unless it is refused."""
+def screen_dumps(dumps: DataFrame) -> DataFrame:
+    """Add each payload's `status`, and its JSON text as `accepted_json` unless it is refused.
+
+    A dump is accepted if, less trailing white space and one final `%`, it is exactly one valid,
+    non-empty JSON array of objects.
+    """
     return (
         dumps.withColumn("accepted_json", without_trailer("payload"))
-        .withColumn("verdict", payload_verdict("accepted_json"))
-        .withColumn("accepted_json", F.expr(f"IF(verdict = '{ACCEPTED}', accepted_json, NULL)"))
+        .withColumn("status", payload_status("accepted_json"))
+        .withColumn("accepted_json", F.when(F.col("status") == ACCEPTED, F.col("accepted_json")))
     )
 
 
@@ -49,22 +53,15 @@ def read_dump_files(spark: SparkSession, folders: Sequence[str], picked_at: date
     Files outside a pickup folder count as picked up at `picked_at`. The payload is null for a
     file that is not UTF-8.
     """
-    contents = (
-        spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(list(folders))
-    ).select("path", _payload())
+    contents = spark.read.load(list(folders), "binaryFile", _FILE_SCHEMA).select("path", _payload())
     empty = find_empty_files(spark.createDataFrame(pa.table({"folder": list(folders)})))
+    parent = F.expr("split_part(path, '/', -2)")
     loose = picked_at.astimezone(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
     return (
         contents.unionByName(empty.withColumn("payload", F.lit("")))
-        .selectExpr("*", "split_part(path, '/', -2) AS folder")
-        .selectExpr("*", rf"IF(folder RLIKE r'\A{_PICKUP}\z', folder, '{loose}') AS pickup")
-        .selectExpr(
-            "path",
-            "split_part(path, '/', -1) AS file_name",
-            "pickup",
-            f"timestamp(regexp_replace(pickup, r'{_PICKUP}', '$1-$2-$3T$4:$5:$6Z')) AS picked_at",
-            "payload",
-        )
+        .withColumn("pickup", F.when(parent.rlike(rf"\A{_PICKUP}\z"), parent).otherwise(loose))
+        .withColumn("picked_at", F.to_timestamp_ltz(F.regexp_replace("pickup", _PICKUP, "$1-$2-$3T$4:$5:$6Z")))
+        .select("path", _file_name(), "pickup", "picked_at", "payload")
     )
 
 
@@ -72,15 +69,15 @@ def watch_inbox(spark: SparkSession, inbox: str, clear_to: str | None = None) ->
     """The files arriving in `inbox` as a stream with the columns of the `json_dumps` table.
 
     A file counts as picked up when it was last modified, which a restart cannot change. With
-    `clear_to`, Spark moves each file there once its micro-batch has been committed.
+    `clear_to`, Spark moves each file there some time after its micro-batch has been committed.
     """
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     if clear_to:
         reader = reader.options(cleanSource="archive", sourceArchiveDir=clear_to)
     return reader.load(inbox).select(
-        F.expr("xxhash64(path, modificationTime) AS dump_id"),
-        F.expr("split_part(path, '/', -1) AS file_name"),
-        F.expr("modificationTime AS picked_at"),
+        F.xxhash64("path", "modificationTime").alias("dump_id"),
+        _file_name(),
+        F.col("modificationTime").alias("picked_at"),
         _payload(),
     )
 
@@ -89,18 +86,19 @@ def restore_inbox(dumps: DataFrame, inbox: str) -> int:
     """Put the files recorded in a `json_dumps` table back into an inbox, to ingest them again.
 
     Files are named by `dump_id`, since their own names repeat. A dump recorded as unreadable
-    comes back as a byte that is not UTF-8, and so stays unreadable.
+    comes back as a byte that is not UTF-8, and so stays unreadable. Returns the number of files.
     """
     root = Folder(dumps.sparkSession, inbox)
     root.make()
-    path = F.concat(
-        F.lit(root / ""),
-        F.translate(batch_id_at("picked_at"), "_", "T"),
-        F.expr("format_string('.%06dZ/%d.json', pmod(unix_micros(picked_at), 1000000), dump_id)"),
-    )
-    content = F.expr("coalesce(binary(payload), X'FF') AS content")
-    return write_files(dumps.select(path.alias("path"), content))
+    second = F.translate(batch_id_at("picked_at"), "_", "T")
+    fraction = F.expr("pmod(unix_micros(picked_at), 1000000)")
+    path = F.format_string("%s/%s.%06dZ/%d.json", F.lit(root.uri), second, fraction, "dump_id")
+    return write_files(dumps.select(path.alias("path"), F.expr("coalesce(binary(payload), X'FF') AS content")))
 
 
 def _payload() -> Column:
     return F.expr("try_validate_utf8(string(content)) AS payload")
+
+
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1).alias("file_name")

@@ -1,45 +1,33 @@
-"""The fetcher's log: one row per attempt of a request, with repeats."""
+"""The fetch log: one row per attempt of a request, with repeats and in any order."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.payloads import ACCEPTED, is_json, payload_verdict
-
-# How often the fetcher tries a request before it gives up.
-MAX_ATTEMPTS = 5
+from quotemill.functions.payloads import ACCEPTED, is_json, payload_status
 
 
 def distinct_attempts(responses: DataFrame) -> DataFrame:
     """One row per attempt, with `is_success` in place of the body.
 
-    A success is status 200 with valid JSON of any kind, which is what ends the fetcher's retries.
+    A success is status 200 with valid JSON of any kind, which is what ends a request's retries.
     """
-    is_success = F.expr("http_status <=> 200") & is_json("body")
-    columns = ("request_id", "attempt", "run_id", "sent_at", "http_status")
-    return responses.select(*columns, is_success.alias("is_success")).distinct()
+    is_success = (F.expr("http_status <=> 200") & is_json("body")).alias("is_success")
+    return responses.select("request_id", "attempt", "run_id", "sent_at", "http_status", is_success).distinct()
 
 
 def request_answers(responses: DataFrame) -> DataFrame:
     """One row per request, from its first successful attempt.
 
-    `verdict` is `accepted`, `unanswered`, or the reason why the answer holds no tickers.
-    `accepted_json` is null and `n_records` is 0 unless the answer is accepted. Bodies are judged
+    `status` is `accepted`, `unanswered`, or the reason why the answer holds no tickers.
+    `accepted_json` is null and `n_records` is 0 unless the answer is accepted. Bodies are checked
     before the shuffle, so those of failed attempts never travel.
     """
-    judged = responses.withColumn(
-        "verdict", F.when(F.expr("http_status = 200"), payload_verdict("body"))
-    )
-    attempts = judged.selectExpr(
-        "request_id",
-        "run_id",
-        "attempt",
-        "IF(verdict NOT IN ('unreadable', 'bad_json'), verdict, 'unanswered') AS verdict",
-        f"IF(verdict = '{ACCEPTED}', body, NULL) AS accepted_json",
-        f"IF(verdict = '{ACCEPTED}', json_array_length(body), 0) AS n_records",
-    )
-    return attempts.groupBy("request_id").agg(
-        *(
-            F.expr(f"min_by({column}, struct(verdict = 'unanswered', attempt)) AS {column}")
-            for column in ("run_id", "verdict", "accepted_json", "n_records")
-        )
+    attempts = (
+        responses.withColumn("status", F.when(F.expr("http_status = 200"), payload_status("body")))
+        .withColumn("status", F.expr("IF(status NOT IN ('unreadable', 'bad_json'), status, 'unanswered')"))
+        .withColumn("accepted_json", F.when(F.col("status") == ACCEPTED, F.col("body")))
+        .withColumn("n_records", F.expr("coalesce(json_array_length(accepted_json), 0)"))
     )
+    answers_first = F.expr("struct(status = 'unanswered', attempt)")
+    columns = ("run_id", "status", "accepted_json", "n_records")
+    return attempts.groupBy("request_id").agg(*(F.min_by(column, answers_first).alias(column) for column in columns))

@@ -1,13 +1,18 @@
-"""The stored tables, kept as `<data_dir>/<name>.parquet`."""
+"""The stored tables, kept as `<data_dir>/<name>.parquet`: a Parquet file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.schema import TABLE_SCHEMAS
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where one of the tables in `TABLE_SCHEMAS` lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema, which saves Spark a pass over the file footers."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tickers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Where results go: scratch space, partitioned and versioned tables, and the report store."""
+"""Where results and intermediate tables are kept, on any file system that Spark can reach."""

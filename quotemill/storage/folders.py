@@ -25,6 +25,7 @@ class Folder:
         return f"{self.uri}/{relative}"
 
     def exists(self, relative: str = "") -> bool:
+        """Whether a file or folder is there."""
         return self._fs.exists(self._path(relative))
 
     def folders(self, pattern: str = "*") -> list[str]:
@@ -35,7 +36,13 @@ class Folder:
         """The sorted relative paths of the files that match a glob pattern."""
         return self._matches(pattern, directories=False)
 
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest relative path that matches a glob pattern, if any does."""
+        statuses = self._fs.globStatus(self._path(pattern))
+        return self._relative(statuses[-1]) if statuses else None
+
     def make(self, relative: str = "") -> None:
+        """Create a folder and its parents, unless it is there."""
         self._fs.mkdirs(self._path(relative))
 
     def move(self, source: str, target: str) -> None:
@@ -60,6 +67,7 @@ class Folder:
             stream.close()
 
     def read_text(self, relative: str) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._path(relative))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -86,15 +94,15 @@ class Folder:
         return self._to_path(self / relative)
 
     def _plain_fs(self):
+        """The local file system's checksum layer hides that it can join files."""
         return self._fs.getRawFileSystem() if self.uri.startswith("file:") else self._fs
 
     def _matches(self, pattern: str, directories: bool) -> list[str]:
         statuses = self._fs.globStatus(self._path(pattern)) or []
-        return sorted(
-            status.getPath().toString()[len(self.uri) + 1 :]
-            for status in statuses
-            if status.isDirectory() == directories
-        )
+        return sorted(self._relative(status) for status in statuses if status.isDirectory() == directories)
+
+    def _relative(self, status) -> str:
+        return status.getPath().toString()[len(self.uri) + 1 :]
 
 
 class StagingFolder:

@@ -7,26 +7,24 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from quotemill.frames import as_struct, no_rows
 from quotemill.storage.folders import Folder
-
-# Text formats cut timestamps to milliseconds unless told otherwise.
-EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+from quotemill.storage.options import EXACT_TIMESTAMPS, PLAIN_FEED_COLUMNS
 
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class PartitionedTable:
-    """A folder of `column=value` partitions that any Spark, Hive or BI reader can open."""
+    """A folder of `column=value` partitions that any Spark, Hive or BI reader can open.
+
+    Writing the same rows again leaves the same table, which is what makes the jobs safe to rerun.
+    The columns in `by` must follow the calendar (batches, days, micro-batches) and not be null.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | StructType,
-        by: Sequence[str],
-        file_format: str = "parquet",
+        self, spark: SparkSession, path: str, schema: str | StructType, by: Sequence[str], file_format: str = "parquet"
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -47,7 +45,7 @@ class PartitionedTable:
         (
             rows.observe(observation, F.collect_set(F.struct(*self.by)).alias("written"))
             .write.format(self.file_format)
-            .options(partitionOverwriteMode="dynamic", **EXACT_TIMESTAMPS)
+            .options(partitionOverwriteMode="dynamic", **EXACT_TIMESTAMPS, **PLAIN_FEED_COLUMNS)
             .partitionBy(*self.by)
             .save(self.folder.uri, mode="overwrite")
         )
@@ -57,13 +55,10 @@ class PartitionedTable:
         """The whole table; empty before the first write."""
         if not self.folder.exists():
             return no_rows(self.spark, self.schema)
-        stored = (
-            self.spark.read.format(self.file_format)
-            .schema(self.schema)
-            .options(**EXACT_TIMESTAMPS)
-            .load(self.folder.uri)
-        )
-        return stored.selectExpr(*(self._restored(name) for name in self.schema.names))
+        stored = self.spark.read.load(self.folder.uri, self.file_format, self.schema, **EXACT_TIMESTAMPS)
+        # Spark reads an empty partition value as null.
+        text_keys = [name for name in self.by if self.schema[name].dataType == StringType()]
+        return stored.select(*self.schema.names).fillna("", text_keys)
 
     def size(self) -> tuple[int, int]:
         """The number of rows, and of files that hold them."""
@@ -83,35 +78,8 @@ class PartitionedTable:
                 if values in unwanted:
                     self.folder.set_aside(path)
 
-    def _restored(self, name: str) -> str:
-        """Spark reads an empty partition value as null, and no table here has null ones."""
-        is_text_key = name in self.by and self.schema[name].dataType.typeName() == "string"
-        return f"coalesce({name}, '') AS {name}" if is_text_key else f"`{name}`"
-
 
 def partition_values(path: str) -> tuple[str, ...]:
     """The values that the `column=value` segments of a path stand for."""
     texts = (segment.partition("=")[2] for segment in path.split("/") if "=" in segment)
     return tuple("" if text == _BLANK_PARTITION else unquote(text) for text in texts)
-
-
-def partitions_of(rows: DataFrame, column: str) -> list:
-    """The sorted values of a column that names folders, such as batches or days.
-
-    Their number follows the calendar, not the size of the market.
-    """
-    return sorted(row[0] for row in rows.select(column).distinct().collect())
-
-
-def as_struct(schema: str | StructType) -> StructType:
-    """A schema given either way as a StructType."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    nulls = (
-        f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`"
-        for field in as_struct(schema)
-    )
-    return spark.range(1).selectExpr(*nulls).limit(0)

@@ -10,61 +10,54 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quotemill.operators.kpis import KPI_SCHEMA, SIDES
+from quotemill.schema import KPI_SCHEMA, LIST_SCHEMA, SIDES
 from quotemill.storage.partitioned import PartitionedTable
 
 _KEY_TYPES = {"batch_id": "string", "run_id": "bigint"}
-_LIST_SCHEMA = "side string, list_rank int, symbol string, last_price double, quote_volume double"
 
 
 class ReportStore:
     """Three outputs in which publishing a batch again replaces it and leaves the others alone.
 
-    `file_format` is `parquet`, or `json` for one document per line.
+    `file_format` is `parquet`, or `json` for one document per line. `keys` is what a record belongs
+    to: a `batch_id`, followed by a `run_id` where several runs may share a batch.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        file_format: str = "parquet",
-        keys: Sequence[str] = ("batch_id",),
+        self, spark: SparkSession, path: str, file_format: str = "parquet", keys: Sequence[str] = ("batch_id",)
     ):
-        key_schema = ", ".join(f"{key} {_KEY_TYPES[key]}" for key in keys)
-        self._stats = PartitionedTable(
-            spark,
-            f"{path}/stats",
-            f"{key_schema}, {KPI_SCHEMA}, created_at string",
-            keys,
-            file_format,
-        )
-        self._lists = PartitionedTable(
-            spark, f"{path}/top_lists", f"{key_schema}, {_LIST_SCHEMA}", ["side", *keys], file_format
-        )
+        owner = ", ".join(f"{key} {_KEY_TYPES[key]}" for key in keys)
+        stats_schema, list_schema = f"{owner}, {KPI_SCHEMA}, created_at string", f"{owner}, {LIST_SCHEMA}"
+        self._stats = PartitionedTable(spark, f"{path}/stats", stats_schema, keys, file_format)
+        self._lists = PartitionedTable(spark, f"{path}/top_lists", list_schema, ["side", *keys], file_format)
 
     def write_kpis(self, records: DataFrame) -> set[tuple]:
         """Store KPI records and return their keys. An empty or absent `created_at` is null."""
-        label = "nullif(created_at, '')" if "created_at" in records.columns else "string(NULL)"
-        others = [column for column in records.columns if column != "created_at"]
-        return _write_small_partitions(self._stats, records.selectExpr(*others, f"{label} AS created_at"))
+        label = F.expr("nullif(created_at, '')" if "created_at" in records.columns else "string(NULL)")
+        return _write_small_partitions(self._stats, records.withColumn("created_at", label))
 
     def write_lists(self, lists: DataFrame, published: set[tuple]) -> None:
         """Store the lists of the `published` keys.
 
         An empty list is not written, and an earlier version of it no longer shows.
         """
+        had_lists = self._lists.folder.exists()
         written = _write_small_partitions(self._lists, lists)
-        self._lists.withdraw({(side, *key) for side in SIDES for key in published} - written)
+        if had_lists:
+            self._lists.withdraw({(side, *key) for side in SIDES for key in published} - written)
 
     def kpis(self) -> DataFrame:
+        """Every stored KPI record."""
         return self._stats.read()
 
     def lists(self) -> DataFrame:
+        """Every stored list entry, by `side` and `list_rank`."""
         return self._lists.read()
 
 
 def _write_small_partitions(table: PartitionedTable, rows: DataFrame) -> set[tuple]:
-    """Share the folders among all cores. Going by bytes, Spark would leave them all to one task."""
+    """Share folders of at most 20 rows among all cores. Going by bytes, Spark would leave them to one task."""
     n_tasks = rows.sparkSession.sparkContext.defaultParallelism
     return table.write(rows.repartition(n_tasks, *table.by), clustered=True)

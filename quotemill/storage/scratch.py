@@ -14,11 +14,11 @@ from contextlib import suppress
 from typing import Any
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from quotemill.errors import JobError
 from quotemill.storage.folders import Folder, StagingFolder
+from quotemill.storage.options import PLAIN_COLUMNS
 
 _workspaces: dict[str, Folder] = {}
 _stored: weakref.WeakKeyDictionary[DataFrame, StagingFolder] = weakref.WeakKeyDictionary()
@@ -32,16 +32,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as a stored table, whose true size Spark knows."""
     folder = _workspace(rows.sparkSession).staging("table")
-    rows.write.parquet(folder.uri)
+    rows.write.options(**PLAIN_COLUMNS).parquet(folder.uri)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
     _stored[stored] = folder
     return stored
 
 
-def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, and the values of some SQL aggregates taken during the same write."""
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and the values of some aggregates taken during the same write."""
     observation = Observation()
-    aggregates = [F.expr(f"{measure} AS {name}") for name, measure in measures.items()]
+    aggregates = (measure.alias(name) for name, measure in measures.items())
     return materialize(rows.observe(observation, *aggregates)), observation.get
 
 

@@ -1,8 +1,11 @@
 """Parquet tables that are merged into: each change appears whole or not at all.
 
 A merge reads the table it changes, so overwriting in place could lose rows if the job stopped.
-Here a change writes new folders and then publishes a small JSON file that names the current folder
-of each partition. Until that last rename, readers see the previous version.
+Here a change is written to a new folder, and a small JSON file then names the current folder of
+each partition. Until that file is renamed into place, readers see the previous version.
+
+    <path>/data/<random>/part=<value>/*.parquet
+    <path>/versions/000000000001.json
 """
 
 from __future__ import annotations
@@ -14,14 +17,15 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.frames import as_struct, calendar_values, no_rows
 from quotemill.storage.folders import Folder
-from quotemill.storage.partitioned import as_struct, no_rows, partition_values, partitions_of
+from quotemill.storage.partitioned import partition_values
 
 _WHOLE = "all"
 
 
 class VersionedTable:
-    """A table with one writer at a time, optionally partitioned by one of its columns."""
+    """A table with one writer at a time, optionally partitioned by a column that follows the calendar."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, by: str | None = None):
         self.spark = spark
@@ -65,21 +69,24 @@ class VersionedTable:
         self.folder.write_text(draft, json.dumps(following))
         self.folder.move(draft, f"versions/{following['version']:012d}.json")
 
-    def merge(
-        self,
-        fresh: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        mark: int | str | None = None,
-    ) -> list | None:
+    def merge(self, fresh: DataFrame, combine: Callable[[DataFrame], DataFrame], mark: int | None = None) -> None:
         """Store `combine` of the fresh rows and the stored rows of the partitions they touch.
 
-        Returns those partitions. A merge whose `mark` has been reached before stores nothing, so a
-        retry counts nothing twice.
+        A merge whose `mark` has been reached before does nothing, so a retry counts nothing twice.
         """
-        touched = partitions_of(fresh, self.by) if self.by else None
         if mark is None or not self.has_merged(mark):
+            touched = calendar_values(fresh, self.by) if self.by and self.partitions() else None
             self.commit(combine(fresh.unionByName(self.read(touched))), mark)
-        return touched
+
+    def superseded(self) -> list[str]:
+        """The data folders that the current version does not use.
+
+        They are left in place for readers that are still at work. While no merge is running, a
+        retention policy may remove them.
+        """
+        in_use = set(self.partitions().values())
+        written = self.folder.folders("data/*/part=*" if self.by else "data/*")
+        return [self.folder / path for path in written if path not in in_use]
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         target = f"data/{uuid.uuid4().hex}"
@@ -91,7 +98,5 @@ class VersionedTable:
         return {partition_values(path)[0]: path for path in self.folder.folders(f"{target}/part=*")}
 
     def _current(self) -> dict:
-        versions = self.folder.files("versions/*.json")
-        if not versions:
-            return {"version": 0, "mark": None, "folders": {}}
-        return json.loads(self.folder.read_text(versions[-1]))
+        newest = self.folder.last_match("versions/*.json")
+        return json.loads(self.folder.read_text(newest)) if newest else {"version": 0, "mark": None, "folders": {}}
