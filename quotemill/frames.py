@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,6 +26,15 @@ def calendar_values(rows: DataFrame, key: Column | str) -> list:
     return sorted(row[0] for row in found)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a `with` block. Lost blocks are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def as_struct(schema: str | StructType) -> StructType:
     """A schema given as DDL text or as a StructType, as a StructType."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

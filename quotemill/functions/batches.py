@@ -5,6 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quotemill.functions.clock import utc_text
 from quotemill.schema import DUMP_SUFFIX
 
 _BATCH_NAME = f"[0-9]{{8}}_[0-9]{{6}}(?:{DUMP_SUFFIX})?"
@@ -27,19 +28,14 @@ def is_dump_batch(column: str = "batch_id") -> Column:
 
 def batch_day() -> Column:
     """The `yyyyMMdd` part of `batch_id`, named `batch_day`."""
-    return F.expr("left(batch_id, 8) AS batch_day")
+    return F.substring("batch_id", 1, 8).alias("batch_day")
 
 
 def batch_id_at(instant: str, suffix: str = "") -> Column:
     """The id of the batch taken at a timestamp, named `batch_id`. Fractions of a second are cut off."""
-    return F.concat(F.translate(_utc_text(instant), " -:", "_"), F.lit(suffix)).alias("batch_id")
+    return F.concat(F.translate(utc_text(instant), " -:", "_"), F.lit(suffix)).alias("batch_id")
 
 
 def batch_date_at(instant: str) -> Column:
     """The UTC date of a timestamp as `yyyy-MM-dd` text."""
-    return F.substring(_utc_text(instant), 1, 10)
-
-
-def _utc_text(instant: str) -> Column:
-    """`yyyy-MM-dd HH:mm:ss` in UTC. `date_format` would follow the session time zone."""
-    return F.expr(f"string(TIMESTAMP_NTZ '1970-01-01' + unix_seconds(`{instant}`) * INTERVAL 1 SECOND)")
+    return F.substring(utc_text(instant), 1, 10)

@@ -25,9 +25,19 @@ def day_of(epoch_ms: Column | str = "close_time") -> Column:
 
 def hour_start() -> Column:
     """The instant at which the hour number in `hour` starts, named `hour_start`."""
-    return F.expr("timestamp_seconds(hour * 3600) AS hour_start")
+    return F.timestamp_millis(F.col("hour") * HOUR_MS).alias("hour_start")
 
 
 def trade_date() -> Column:
     """The calendar date of the day number in `day`, named `trade_date`."""
-    return F.expr("date_from_unix_date(int(day)) AS trade_date")
+    return F.date_from_unix_date(F.col("day").cast("int")).alias("trade_date")
+
+
+def utc_text(instant: str) -> Column:
+    """A timestamp as `yyyy-MM-dd HH:mm:ss` in UTC. `date_format` would follow the session time zone."""
+    return F.expr(f"string(TIMESTAMP_NTZ '1970-01-01' + unix_seconds(`{instant}`) * INTERVAL 1 SECOND)")
+
+
+def microsecond_text(instant: str) -> Column:
+    """The six digits that follow a timestamp's whole second."""
+    return F.lpad(F.pmod(F.unix_micros(instant), 1_000_000), 6, "0")

@@ -32,5 +32,14 @@ def earlier(window: WindowSpec) -> WindowSpec:
 
 def step_before(column: str, step: str) -> Column:
     """A symbol's value at the `step` (an hour or snapshot number) directly before; null across a gap."""
+    return _adjacent(column, step, -1)
+
+
+def step_after(column: str, step: str) -> Column:
+    """A symbol's value at the `step` directly after; null across a gap."""
+    return _adjacent(column, step, 1)
+
+
+def _adjacent(column: str, step: str, offset: int) -> Column:
     series = by_symbol(step)
-    return F.when(F.lag(step).over(series) == F.col(step) - 1, F.lag(column).over(series))
+    return F.when(F.lead(step, offset).over(series) == F.col(step) + offset, F.lead(column, offset).over(series))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.errors import RowCountError
 from quotemill.schema import LANDED_COLUMNS, TABLE_SCHEMAS
-from quotemill.sources.landing import HEADER, LINES_PER_FILE, csv_reader, write_csv
+from quotemill.sources.landing import HEADER, LINES_PER_FILE, csv_reader, rows_per_batch, write_csv
 from quotemill.sources.tables import read_tickers
 from quotemill.storage.folders import Folder
 from quotemill.storage.scratch import scratch_path
@@ -17,16 +17,14 @@ from quotemill.storage.scratch import scratch_path
 log = logging.getLogger(__name__)
 
 
-def export_batches(
-    tickers: DataFrame, destination: str, rows_per_task: int = LINES_PER_FILE
-) -> DataFrame:
+def export_batches(tickers: DataFrame, destination: str, rows_per_task: int = LINES_PER_FILE) -> DataFrame:
     """Write a new folder with one CSV file per batch, check it, and return its rows read back.
 
     A batch of more than `rows_per_task` rows is written in parts by many tasks, and the file
     system then joins the parts. Only on a store that cannot join files does it stream through one.
     """
     folder = Folder(tickers.sparkSession, destination)
-    expected = _rows_per_batch(tickers)
+    expected = rows_per_batch(tickers)
     large = [batch_id for batch_id, n_rows in expected.items() if n_rows > rows_per_task]
     if large and not folder.can_concatenate():
         log.warning("%s cannot join files, so each batch is written by one task", folder.uri)
@@ -41,9 +39,10 @@ def export_batches(
     exported = (
         csv_reader(tickers.sparkSession, bool(with_line_breaks))
         .csv(folder.uri, TABLE_SCHEMAS["tickers"])
-        .selectExpr("coalesce(batch_id, '') AS batch_id", *LANDED_COLUMNS)
+        .select("batch_id", *LANDED_COLUMNS)
+        .fillna("", ["batch_id"])
     )
-    differences = expected.items() ^ _rows_per_batch(exported).items()
+    differences = expected.items() ^ rows_per_batch(exported).items()
     if differences:
         raise RowCountError(f"rows written and read back differ: {sorted(differences)}")
     log.info("%d rows exported in %d files", sum(expected.values()), len(expected))
@@ -53,20 +52,14 @@ def export_batches(
 def _write_in_parts(rows: DataFrame, folder: Folder, rows_per_task: int) -> set[str]:
     with folder.staging() as staging:
         parts = rows.hint("rebalance", "batch_id")
-        with_line_breaks = write_csv(
-            parts, folder / staging, ["batch_id"], header=False, lines_per_file=rows_per_task
-        )
+        with_line_breaks = write_csv(parts, folder / staging, ["batch_id"], header=False, lines_per_file=rows_per_task)
         for staged in folder.folders(f"{staging}/batch_id=*"):
             folder.write_text(f"{staged}/header", ",".join(HEADER) + "\n")
             pieces = [f"{staged}/header", *folder.files(f"{staged}/part-*")]
-            folder.concatenate(pieces, f"{staged.partition('/')[2]}/tickers.csv")
+            folder.concatenate(pieces, f"{staged.removeprefix(staging + '/')}/tickers.csv")
     return with_line_breaks
 
 
-def _rows_per_batch(rows: DataFrame) -> dict[str, int]:
-    return dict(rows.groupBy("batch_id").count().collect())
-
-
 def batch_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole history and return the rows as the exported files hold them."""
     return export_batches(read_tickers(spark, data_dir), scratch_path(spark, "export"))

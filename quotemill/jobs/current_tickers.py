@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.structs import named
 from quotemill.operators.instalments import consecutive_ranges
 from quotemill.operators.kpis import with_metrics
 from quotemill.sources.tables import read_tickers
@@ -27,12 +28,13 @@ class CurrentTickers:
         self._table = VersionedTable(spark, path, _SCHEMA)
 
     def merge(self, tickers: DataFrame) -> None:
-        fresh = with_metrics(tickers.where("symbol IS NOT NULL")).selectExpr(
-            "symbol", *_RECENCY, "batch_id AS first_batch_id", "batch_id AS last_batch_id"
-        )
-        self._table.merge(fresh, _newest)
+        """Insert new symbols and update known ones. A merge that stops leaves the table as it was."""
+        fresh = with_metrics(tickers.where("symbol IS NOT NULL"))
+        batches = named(first_batch_id="batch_id", last_batch_id="batch_id")
+        self._table.merge(fresh.select("symbol", *_RECENCY, *batches), _newest)
 
     def read(self) -> DataFrame:
+        """One row per symbol."""
         return self._table.read()
 
 
@@ -41,10 +43,10 @@ def _newest(rows: DataFrame) -> DataFrame:
         rows.groupBy("symbol")
         .agg(
             F.max(F.struct(*_RECENCY)).alias("newest"),
-            F.expr("min(first_batch_id) AS first_batch_id"),
-            F.expr("max(last_batch_id) AS last_batch_id"),
+            F.min("first_batch_id").alias("first_batch_id"),
+            F.max("last_batch_id").alias("last_batch_id"),
         )
-        .select("*", "newest.*")
+        .select("symbol", "newest.*", "first_batch_id", "last_batch_id")
     )
 
 

@@ -1,49 +1,73 @@
-"""One nested JSON document per pair and day, for the dashboards' document store."""
+"""Documents for the dashboards' document store: KPIs, volume lists, and each pair's day."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import period_of, trade_date
+from quotemill.functions.structs import named, record
+from quotemill.operators.kpis import batch_lists, kpi_records, with_metrics
 from quotemill.operators.prices import hourly_closes
 from quotemill.sources.tables import read_pairs, read_tickers
+from quotemill.storage.documents import LISTS, STATS, DocumentStore
 from quotemill.storage.partitioned import PartitionedTable
+from quotemill.storage.reports import ReportStore
 from quotemill.storage.scratch import scratch_path
 
-DOCUMENT_SCHEMA = (
+DAY_DOCUMENT_SCHEMA = (
     "symbol string, trade_date date, base_asset string, quote_asset string, "
     "close_hours array<int>, closes array<double>"
 )
 
 
+def send_batch(reports: ReportStore, batch_id: str, store: DocumentStore) -> None:
+    """Add a published batch's KPI record and volume lists to the document store."""
+    of_batch = F.col("batch_id") == batch_id
+    store.add_kpis(reports.kpis().where(of_batch))
+    store.add_lists(reports.lists().where(of_batch))
+
+
 def day_documents(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each symbol's day with its assets and its up to 24 hourly closes in time order."""
+    bar = record(hour=F.pmod("hour", 24).cast("int"), close="close_price")
     return (
         hourly_closes(tickers)
-        .groupBy("symbol", period_of("hour", 24).alias("day"))
-        .agg(F.expr("sort_array(collect_list(struct(int(pmod(hour, 24)) AS hour, close_price))) AS bars"))
         .join(pairs, "symbol", "left")
-        .select(
-            "symbol",
-            trade_date(),
-            "base_asset",
-            "quote_asset",
-            F.expr("bars.hour AS close_hours"),
-            F.expr("bars.close_price AS closes"),
-        )
+        .groupBy("symbol", "base_asset", "quote_asset", period_of("hour", 24).alias("day"))
+        .agg(F.sort_array(F.collect_list(bar)).alias("bars"))
+        .select("symbol", trade_date(), "base_asset", "quote_asset", *named(close_hours="bars.hour", closes="bars.close"))
     )
 
 
-def publish_documents(tickers: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
+def publish_day_documents(tickers: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
     """Write the documents one per line, replacing their days' folders, and return all stored ones.
 
     The date is kept in each document as well as in its folder's name, since importers see only lines.
     """
-    table = PartitionedTable(tickers.sparkSession, path, f"{DOCUMENT_SCHEMA}, day date", ["day"], "json")
+    table = PartitionedTable(tickers.sparkSession, path, f"{DAY_DOCUMENT_SCHEMA}, day date", ["day"], "json")
     table.write(day_documents(tickers, pairs).withColumn("day", F.col("trade_date")))
     return table.read().drop("day")
 
 
 def symbol_day_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the documents of the whole history and read them back."""
+    """Publish the day documents of the whole history and read them back."""
     tickers, pairs = read_tickers(spark, data_dir), read_pairs(spark, data_dir)
-    return publish_documents(tickers, pairs, scratch_path(spark, "documents"))
+    return publish_day_documents(tickers, pairs, scratch_path(spark, "day-documents"))
+
+
+def kpi_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the KPI document of every batch in the history as JSON and read the documents back."""
+    store = _json_store(spark)
+    store.add_kpis(kpi_records(with_metrics(read_tickers(spark, data_dir))))
+    return store.read(STATS).drop("_id")
+
+
+def top_list_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the list documents of every batch in the history as JSON and read both sides back."""
+    store = _json_store(spark)
+    store.add_lists(batch_lists(with_metrics(read_tickers(spark, data_dir))))
+    smallest, largest = (store.read(name).select(F.lit(side).alias("side"), "*") for side, name in LISTS.items())
+    return smallest.union(largest).drop("_id")
+
+
+def _json_store(spark: SparkSession) -> DocumentStore:
+    return DocumentStore(spark, "json", {"path": scratch_path(spark, "documents") + "/{collection}"})

@@ -10,22 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.errors import IngestError
-from quotemill.functions.batches import batch_id_at
 from quotemill.functions.payloads import ACCEPTED
 from quotemill.operators.records import as_dump_batch, ticker_records
-from quotemill.schema import DUMP_SUFFIX
-from quotemill.sources.inbox import (
-    batch_of_pickup,
-    judge_dumps,
-    pickup_folders,
-    read_dump_files,
-    restore_inbox,
-)
+from quotemill.sources.inbox import batch_of_pickup, pickup_folders, read_dump_files, restore_inbox, screen_dumps
 from quotemill.sources.landing import LandingArea
 from quotemill.sources.tables import read_table
 from quotemill.storage.files import move_files
 from quotemill.storage.folders import Folder
-from quotemill.storage.partitioned import partitions_of
 from quotemill.storage.scratch import materialize_measured, release, scratch_path
 
 log = logging.getLogger(__name__)
@@ -41,12 +32,7 @@ class DumpIngest:
 
 
 def ingest_dumps(
-    spark: SparkSession,
-    inbox: str,
-    landing: str,
-    archive: str,
-    rejects: str,
-    picked_at: datetime | None = None,
+    spark: SparkSession, inbox: str, landing: str, archive: str, rejects: str, picked_at: datetime | None = None
 ) -> DumpIngest:
     """Land the good dumps of an inbox, each pickup replacing its own batch, and then archive them.
 
@@ -58,43 +44,40 @@ def ingest_dumps(
     if not source.exists():
         raise IngestError(f"the inbox {source.uri} is missing")
     picked_at = picked_at or datetime.now(timezone.utc)
-    folders = [source.uri, *(source / name for name in pickup_folders(source))]
-    dumps, counts = materialize_measured(
-        _judged_files(spark, folders, picked_at),
-        n_refused=f"count_if(verdict != '{ACCEPTED}')",
+    is_accepted = F.col("status") == ACCEPTED
+    dumps, found = materialize_measured(
+        _screened_files(spark, [source.uri, *(source / name for name in pickup_folders(source))], picked_at),
+        n_refused=F.count_if(~is_accepted),
+        pickups=F.collect_set(F.when(is_accepted, F.col("pickup"))),
     )
-    refused = dumps.where(f"verdict != '{ACCEPTED}'")
-    refused.selectExpr("path", "picked_at", "verdict AS reason").write.parquet(rejects, "append")
-    log.info("%d dumps refused, listed in %s", counts["n_refused"], rejects)
+    dumps.where(~is_accepted).select("path", "picked_at", F.col("status").alias("reason")).write.parquet(rejects, "append")
+    log.info("%d dumps refused, listed in %s", found["n_refused"], rejects)
 
-    accepted = dumps.where(f"verdict = '{ACCEPTED}'")
-    records = ticker_records(_with_archived(accepted, store, picked_at), "picked_at")
+    accepted = dumps.where(is_accepted)
+    records = ticker_records(_with_archived(accepted, found["pickups"], store, picked_at), "picked_at")
     area = LandingArea(spark, landing)
     rows_per_batch = area.report_rows(area.land(as_dump_batch(records, "picked_at"), replace=True))
 
     n_unarchived = _archive(accepted, store)
     release(dumps)
-    return DumpIngest(rows_per_batch, counts["n_refused"], n_unarchived)
+    return DumpIngest(rows_per_batch, found["n_refused"], n_unarchived)
 
 
-def _judged_files(spark: SparkSession, folders: list[str], picked_at: datetime) -> DataFrame:
-    return judge_dumps(read_dump_files(spark, folders, picked_at)).drop("payload")
+def _screened_files(spark: SparkSession, folders: list[str], picked_at: datetime) -> DataFrame:
+    return screen_dumps(read_dump_files(spark, folders, picked_at)).drop("payload")
 
 
-def _with_archived(accepted: DataFrame, store: Folder, picked_at: datetime) -> DataFrame:
+def _with_archived(accepted: DataFrame, pickups: list[str], store: Folder, picked_at: datetime) -> DataFrame:
     """Add the dumps of the same batches that an earlier run has archived.
 
     A run that stopped while archiving leaves part of a pickup in the inbox. Replacing the batch by
     that part alone would lose the rest.
     """
-    archived = pickup_folders(store)
-    if archived:
-        batches = accepted.select(batch_id_at("picked_at", DUMP_SUFFIX).alias("batch_id"))
-        landing_now = set(partitions_of(batches, "batch_id"))
-        archived = [store / name for name in archived if batch_of_pickup(name) in landing_now]
+    landing_now = set(map(batch_of_pickup, pickups))
+    archived = [store / name for name in pickup_folders(store) if batch_of_pickup(name) in landing_now]
     if not archived:
         return accepted
-    earlier = _judged_files(accepted.sparkSession, archived, picked_at)
+    earlier = _screened_files(accepted.sparkSession, archived, picked_at)
     not_redelivered = earlier.join(accepted, ["pickup", "file_name"], "left_anti")
     return accepted.unionByName(not_redelivered)
 
@@ -102,7 +85,7 @@ def _with_archived(accepted: DataFrame, store: Folder, picked_at: datetime) -> D
 def _archive(accepted: DataFrame, store: Folder) -> int:
     target = F.concat_ws("/", F.lit(store.uri), "pickup", "file_name")
     moves = move_files(accepted.select("path", target.alias("target")))
-    n_failed, example = moves.selectExpr("count(error)", "min(path || ': ' || error)").first()
+    n_failed, example = moves.agg(F.count("error"), F.min(F.concat("path", F.lit(": "), "error"))).first()
     if n_failed:
         log.warning("%d landed dumps were not archived, such as %s", n_failed, example)
     return n_failed
@@ -114,4 +97,4 @@ def dump_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, landing = f"{work}/inbox", f"{work}/landing"
     restore_inbox(read_table(spark, data_dir, "json_dumps"), inbox)
     ingest_dumps(spark, inbox, landing, f"{work}/archive", f"{work}/rejects")
-    return LandingArea(spark, landing).read().drop("piece")
+    return LandingArea(spark, landing).read()

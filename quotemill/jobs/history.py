@@ -8,20 +8,31 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.frames import calendar_values
 from quotemill.functions.batches import batch_day
 from quotemill.functions.cells import typed_cell
-from quotemill.operators.joins import lookup_join
+from quotemill.operators.joins import lookup_join, with_known_size
 from quotemill.schema import LANDED_COLUMNS, TABLE_SCHEMAS
 from quotemill.sources.landing import data_lines, with_cells
 from quotemill.sources.tables import read_table, read_tickers
-from quotemill.storage.partitioned import PartitionedTable, partitions_of
-from quotemill.storage.scratch import materialize, scratch_path
+from quotemill.storage.partitioned import PartitionedTable
+from quotemill.storage.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
 FULL_DAYS = 2
 
 
+@dataclass(frozen=True)
+class Compaction:
+    """The size of the history before and after a compaction."""
+
+    rows_before: int
+    files_before: int
+    rows_after: int
+    files_after: int
+
+
 def history_by_batch(spark: SparkSession, path: str, file_format: str = "parquet") -> PartitionedTable:
     """The history with all its columns, one partition per batch."""
     return PartitionedTable(spark, path, TABLE_SCHEMAS["tickers"], ["batch_id"], file_format)
@@ -39,34 +50,27 @@ def load_batches(history: PartitionedTable, delivered: DataFrame) -> DataFrame:
     """
     before = set(history.partitions())
     loaded = history.write(delivered)
-    replaced, added = ([key for (key,) in keys] for keys in (loaded & before, loaded - before))
+    replaced, added = ([batch_id for (batch_id,) in keys] for keys in (loaded & before, loaded - before))
+    log.info("%d batches replaced and %d added", len(replaced), len(added))
+
     batch_id = F.col("batch_id")
-    outcome = F.when(batch_id.isin(replaced), "replaced").when(batch_id.isin(added), "added")
+    outcome = F.when(batch_id.isin(replaced), "replaced").when(batch_id.isin(added), "added").otherwise("kept")
     return (
         history.read()
         .groupBy("batch_id")
         .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(DISTINCT symbol) AS n_symbols"),
-            F.expr("max(close_time) AS max_close_time"),
+            outcome.alias("outcome"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct("symbol").alias("n_symbols"),
+            F.max("close_time").alias("max_close_time"),
         )
-        .withColumn("outcome", outcome.otherwise("kept"))
-        .select("batch_id", "outcome", "n_rows", "n_symbols", "max_close_time")
     )
 
 
-@dataclass(frozen=True)
-class Compaction:
-    """The size of the history before and after a compaction."""
-
-    rows_before: int
-    files_before: int
-    rows_after: int
-    files_after: int
-
-
 def compact(history: PartitionedTable, compacted: PartitionedTable, full_days: int = FULL_DAYS) -> Compaction:
     """Rewrite a history by day, thinned. The source is only read, so a stop loses nothing."""
+    if compacted.folder.uri == history.folder.uri:
+        raise ValueError("a history must be compacted into another folder than its own")
     before = history.size()
     compacted.write(thinned(history.read(), full_days))
     report = Compaction(*before, *compacted.size())
@@ -77,14 +81,12 @@ def compact(history: PartitionedTable, compacted: PartitionedTable, full_days: i
 def thinned(tickers: DataFrame, full_days: int = FULL_DAYS) -> DataFrame:
     """Keep the newest `full_days` whole, and of older days each symbol's last batch, once."""
     rows = tickers.drop("batch_day").select(batch_day(), "*")
-    days = partitions_of(rows, "batch_day")
-    is_recent = F.col("batch_day").isin(days[max(0, len(days) - full_days) :])
+    is_recent = F.col("batch_day").isin(calendar_values(rows, "batch_day")[::-1][:full_days])
 
     # Rows without a symbol count as one symbol, which a plain join key would never match.
-    old = rows.where(~is_recent).withColumn("symbol_key", F.expr("coalesce('=' || symbol, '')"))
-    last_batches = old.groupBy("batch_day", "symbol_key").agg(F.expr("max(batch_id) AS batch_id"))
-    last_batches = materialize(last_batches.drop("batch_day"))
-    kept = lookup_join(old, last_batches, ["batch_id", "symbol_key"], "left_semi")
+    old = rows.where(~is_recent).withColumn("symbol_key", F.concat_ws("=", F.lit(""), "symbol"))
+    last_batches = old.groupBy("batch_day", "symbol_key").agg(F.max("batch_id").alias("batch_id")).drop("batch_day")
+    kept = lookup_join(old, with_known_size(last_batches), ["batch_id", "symbol_key"], "left_semi")
     return rows.where(is_recent).unionByName(kept.drop("symbol_key").distinct())
 
 
@@ -103,11 +105,5 @@ def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     compacted = history_by_day(spark, scratch_path(spark, "compacted"))
     compact(history, compacted)
     return compacted.read().select(
-        "batch_day",
-        "batch_id",
-        "symbol",
-        "close_time",
-        "last_price",
-        "quote_volume",
-        "timestamp_ingestion",
+        "batch_day", "batch_id", "symbol", "close_time", "last_price", "quote_volume", "timestamp_ingestion"
     )

@@ -6,30 +6,20 @@ many Spark jobs as keeping up with one. A ledger records how far each run has co
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.frames import cached, calendar_values
 from quotemill.functions.batches import batch_id_at
-from quotemill.jobs.publish import batch_lists
 from quotemill.jobs.snapshot_ingest import ingest_snapshots
-from quotemill.operators.joins import lookup_join
-from quotemill.operators.kpis import kpi_records, with_metrics
+from quotemill.operators.kpis import KPI_INPUTS, batch_lists, kpi_records, with_metrics
 from quotemill.sources.landing import LandingArea
 from quotemill.sources.tables import read_table
-from quotemill.storage.folders import Folder
-from quotemill.storage.partitioned import no_rows, partitions_of
+from quotemill.storage.ledger import COMPLETED, INGEST_FAILED, LANDED, STARTED, Run, RunLedger
 from quotemill.storage.reports import ReportStore
 from quotemill.storage.scratch import scratch_path
 
-log = logging.getLogger(__name__)
-
-STARTED, INGEST_FAILED, LANDED, COMPLETED = "started", "ingest_failed", "landed", "completed"
-
-_LEDGER_SCHEMA = "run_id bigint, batch_id string, created_at string, status string, noted_at timestamp"
 _RUN_KEYS = ("batch_id", "run_id")
-_RUN_FOLDER = "batch_id || '/run_id=' || run_id"
 
 
 class HourlyChain:
@@ -40,76 +30,56 @@ class HourlyChain:
     """
 
     def __init__(self, spark: SparkSession, landing: str, reports: str, state: str):
-        self.spark = spark
         self.area = LandingArea(spark, landing)
         self.store = ReportStore(spark, reports, keys=_RUN_KEYS)
-        self.state = Folder(spark, state)
+        self.ledger = RunLedger(spark, f"{state}/ledger")
+        self._rejects = f"{state}/rejects"
 
-    def run(self, responses: DataFrame, runs: DataFrame) -> None:
-        """Take every run that has fetched something as far as it can go."""
-        self.land(responses, runs)
+    def run(self, responses: DataFrame, runs: DataFrame) -> list[Run]:
+        """Take every run that has fetched something as far as it can go, and return those that failed."""
+        failed = self.land(responses, runs)
         self.publish()
-
-    def land(self, responses: DataFrame, runs: DataFrame) -> None:
-        """Ingest the runs that occur in `responses` and have neither landed nor failed yet."""
-        fetched = runs.join(responses.select("run_id").distinct(), "run_id", "left_semi")
-        new = fetched.join(self.ledger(), "run_id", "left_anti").select(
-            "run_id",
-            batch_id_at("started_at").alias("batch_id"),
-            F.expr("date_arg AS created_at"),
-            F.lit(STARTED).alias("status"),
-        )
-        self._note(new)
-
-        due = self._runs_at(STARTED)
-        run_ids = partitions_of(due, "run_id")
-        if not run_ids:
-            return
-        log.info("ingesting runs %s", run_ids)
-        ingest = ingest_snapshots(
-            responses.where(F.col("run_id").isin(run_ids)),
-            runs,
-            self.area.folder.uri,
-            self.state / "rejects",
-            per_run=True,
-        )
-        has_landed = F.expr(_RUN_FOLDER).isin(ingest.folders)
-        self._note(due.withColumn("status", F.when(has_landed, LANDED).otherwise(INGEST_FAILED)))
-        log.info("%d runs landed, %d failed", len(ingest.folders), len(run_ids) - len(ingest.folders))
+        return failed
+
+    def land(self, responses: DataFrame, runs: DataFrame) -> list[Run]:
+        """Ingest the runs in `responses` that have neither landed nor failed yet, and return those that fail."""
+        progress = self.ledger.progress()
+        due = [run for run in _fetched_runs(responses, runs) if progress.get(run, STARTED) == STARTED]
+        if not due:
+            return []
+        self.ledger.note(due, STARTED)
+        attempts = responses.where(F.col("run_id").isin([run.run_id for run in due]))
+        landed = set(ingest_snapshots(attempts, runs, self.area.folder.uri, self._rejects, per_run=True).folders)
+        failed = [run for run in due if _folder_of(run) not in landed]
+        self.ledger.note([run for run in due if _folder_of(run) in landed], LANDED)
+        self.ledger.note(failed, INGEST_FAILED)
+        return failed
 
     def publish(self) -> None:
         """Publish the KPI record and both lists of every run that has landed and gone no further."""
-        due = self._runs_at(LANDED)
-        folders = partitions_of(due.selectExpr(f"{_RUN_FOLDER} AS folder"), "folder")
-        if not folders:
+        due = [run for run, status in self.ledger.progress().items() if status == LANDED]
+        if not due:
             return
-        metrics = with_metrics(self.area.read(folders)).withColumn("run_id", F.expr("bigint(piece)"))
-        records = kpi_records(metrics, _RUN_KEYS).join(due.select("run_id", "created_at"), "run_id")
-        self.store.write_lists(batch_lists(metrics, _RUN_KEYS), self.store.write_kpis(records))
-        self._note(due.withColumn("status", F.lit(COMPLETED)))
-        log.info("published %s", folders)
-
-    def ledger(self) -> DataFrame:
-        """Every step that any run has reached, with the time at which it was noted."""
-        if not self.state.exists("ledger"):
-            return no_rows(self.spark, _LEDGER_SCHEMA)
-        return self.spark.read.schema(_LEDGER_SCHEMA).parquet(self.state / "ledger")
+        landed = self.area.read_pieces([_folder_of(run) for run in due])
+        labels = self.ledger.entries().where(F.col("status") == LANDED).select("run_id", "created_at")
+        run_id = F.col("piece").cast("bigint").alias("run_id")
+        with cached(with_metrics(landed).select("batch_id", run_id, *KPI_INPUTS)) as metrics:
+            published = self.store.write_kpis(kpi_records(metrics, _RUN_KEYS).join(labels, "run_id"))
+            self.store.write_lists(batch_lists(metrics, _RUN_KEYS), published)
+        self.ledger.note(due, COMPLETED)
 
     def outcomes(self) -> DataFrame:
         """Each run's `status`, with its KPI record if it has one."""
-        return self._progress().select("run_id", "status").join(self.store.kpis(), "run_id", "left")
+        return self.ledger.statuses().select("run_id", "status").join(self.store.kpis(), "run_id", "left")
+
 
-    def _progress(self) -> DataFrame:
-        step = F.array_position(F.lit([STARTED, INGEST_FAILED, LANDED, COMPLETED]), F.col("status"))
-        runs = self.ledger().groupBy("run_id", "batch_id", "created_at")
-        return runs.agg(F.max_by("status", step).alias("status"))
+def _fetched_runs(responses: DataFrame, runs: DataFrame) -> list[Run]:
+    fetched = runs.join(responses.select("run_id").distinct(), "run_id")
+    return [Run(*run) for run in calendar_values(fetched, F.struct("run_id", batch_id_at("started_at"), "date_arg"))]
 
-    def _runs_at(self, status: str) -> DataFrame:
-        return self._progress().where(f"status = '{status}'")
 
-    def _note(self, entries: DataFrame) -> None:
-        noted = entries.withColumn("noted_at", F.current_timestamp())
-        noted.write.parquet(self.state / "ledger", mode="append")
+def _folder_of(run: Run) -> str:
+    return f"{run.batch_id}/run_id={run.run_id}"
 
 
 def hourly_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +92,7 @@ def hourly_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_chain_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the chain after landing, resume it from storage, and return the published lists."""
     work = scratch_path(spark, "hourly-chain")
-    responses = read_table(spark, data_dir, "api_responses")
-    runs = read_table(spark, data_dir, "job_runs")
+    responses, runs = read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "job_runs")
     _chain_in(spark, work).land(responses, runs)
 
     resumed = _chain_in(spark, work)

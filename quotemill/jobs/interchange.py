@@ -4,27 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.jobs.history import history_by_batch
-from quotemill.plans.overview import newest_batch
+from quotemill.operators.snapshots import newest_batch
 from quotemill.sources.landing import LandingArea
 from quotemill.sources.tables import read_tickers
-from quotemill.storage.partitioned import EXACT_TIMESTAMPS
+from quotemill.storage.options import EXACT_TIMESTAMPS
 from quotemill.storage.scratch import scratch_path
 
 
 def reconcile(source: DataFrame, stored: DataFrame) -> DataFrame:
     """Per batch, the rows that went into a write (`n_source`) and the rows stored (`n_stored`)."""
-    sides = source.selectExpr("batch_id", "true AS is_source").union(
-        stored.selectExpr("batch_id", "false")
-    )
-    return sides.groupBy("batch_id").agg(
-        F.expr("count_if(is_source) AS n_source"), F.expr("count_if(NOT is_source) AS n_stored")
-    )
+    sides = source.select("batch_id", F.lit(True).alias("is_source")).union(stored.select("batch_id", F.lit(False)))
+    is_source = F.col("is_source")
+    return sides.groupBy("batch_id").agg(F.count_if(is_source).alias("n_source"), F.count_if(~is_source).alias("n_stored"))
 
 
 def csv_land_and_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the history as CSV batches and read them back. Only empty text changes, to null."""
     area = LandingArea(spark, scratch_path(spark, "landing"))
-    return area.read(area.land(read_tickers(spark, data_dir))).drop("piece")
+    return area.read(area.land(read_tickers(spark, data_dir)))
 
 
 def json_land_and_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +37,7 @@ def json_read_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     Spark finds the fields in all records and orders them by name; timestamps come back as text.
     """
     path = scratch_path(spark, "json-lines")
-    writer = read_tickers(spark, data_dir).write.options(**EXACT_TIMESTAMPS)
-    writer.json(path, ignoreNullFields=False)
+    read_tickers(spark, data_dir).write.options(**EXACT_TIMESTAMPS).json(path, ignoreNullFields=False)
     return spark.read.json(path)
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.structs import named
+from quotemill.functions.windows import by_symbol, so_far
 from quotemill.operators.instalments import consecutive_ranges
 from quotemill.operators.snapshots import snapshot_prices, snapshots
 from quotemill.sources.tables import read_tickers
@@ -30,31 +32,31 @@ class PriceVersions:
         """Apply the snapshots that are newer than all loaded so far; others are ignored."""
         loaded = self._table.mark()
         fresh = snapshots(tickers if loaded is None else tickers.where(F.col("batch_id") > loaded))
-        newest = fresh.selectExpr("max(batch_id)").first()[0]
+        newest = fresh.agg(F.max("batch_id")).first()[0]
         if newest is None:
             return
         versions = _continued(self._table.read([_OPEN]), snapshot_prices(fresh))
-        closed_by = F.when(F.expr("valid_to IS NULL"), _OPEN).otherwise(f"load-{newest}")
+        closed_by = F.when(F.isnull("valid_to"), _OPEN).otherwise(f"load-{newest}")
         self._table.commit(versions.withColumn("closed_by", closed_by), mark=newest)
 
     def read(self) -> DataFrame:
+        """All versions, open and closed."""
         return self._table.read().drop("closed_by")
 
 
 def _continued(open_versions: DataFrame, prices: DataFrame) -> DataFrame:
     """The open versions followed through later prices, which are one row per symbol and snapshot."""
-    sightings = prices.selectExpr(
-        "symbol", "price AS last_price", "batch_id AS valid_from", "1L AS n_snapshots"
-    )
-    in_order = "OVER (PARTITION BY symbol ORDER BY valid_from)"
-    step = f"coalesce(version_no, IF(last_price = lag(last_price) {in_order}, 0, 1))"
+    sightings = prices.select("symbol", *named(last_price="price", valid_from="batch_id", n_snapshots=F.lit(1)))
+    in_order = by_symbol("valid_from")
+    has_changed = ~F.col("last_price").eqNullSafe(F.lag("last_price").over(in_order))
+    # An open version comes first and brings its own number; each change of price then adds one.
     return (
         sightings.unionByName(open_versions, allowMissingColumns=True)
-        .withColumn("step", F.expr(step))
-        .withColumn("version_no", F.expr(f"int(sum(step) {in_order})"))
+        .withColumn("step", F.coalesce("version_no", has_changed.cast("int")))
+        .withColumn("version_no", F.sum("step").over(so_far(in_order)))
         .groupBy("symbol", "version_no", "last_price")
-        .agg(F.expr("min(valid_from) AS valid_from"), F.expr("sum(n_snapshots) AS n_snapshots"))
-        .withColumn("valid_to", F.expr(f"lead(valid_from) {in_order}"))
+        .agg(F.min("valid_from").alias("valid_from"), F.sum("n_snapshots").alias("n_snapshots"))
+        .withColumn("valid_to", F.lead("valid_from").over(in_order))
     )
 
 

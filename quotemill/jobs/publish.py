@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators.kpis import kpi_records, tradable, volume_lists, with_metrics
+from quotemill.frames import cached, calendar_values
+from quotemill.operators.kpis import KPI_INPUTS, batch_lists, kpi_records, with_metrics
 from quotemill.sources.landing import LandingArea
 from quotemill.sources.tables import read_table, read_tickers
-from quotemill.storage.partitioned import partitions_of
 from quotemill.storage.reports import ReportStore
 from quotemill.storage.scratch import scratch_path
 
@@ -19,25 +18,19 @@ log = logging.getLogger(__name__)
 
 
 def publish_latest(area: LandingArea, store: ReportStore, created_at: str | None = None) -> str:
-    """Publish the newest landed batch and return its id. Only that batch's files are read."""
+    """Publish the newest landed batch and return its id. Only that batch's files are read, and only once."""
     batch_id = area.newest_batch()
-    metrics = with_metrics(area.read([batch_id]))
-    # Aggregating without a key gives a batch of no rows its record too.
-    record = kpi_records(metrics, keys=()).withColumns(
-        {"batch_id": F.lit(batch_id), "created_at": F.lit(created_at).cast("string")}
-    )
+    labels = {"batch_id": F.lit(batch_id), "created_at": F.lit(created_at).cast("string")}
     read = Observation()
-    published = store.write_kpis(record.observe(read, F.expr("sum(n_rows) AS n_rows")))
-    log.info("batch %s: %d rows read", batch_id, read.get["n_rows"])
-    store.write_lists(batch_lists(metrics), published)
+    with cached(with_metrics(area.read([batch_id])).select("batch_id", *KPI_INPUTS)) as metrics:
+        # Aggregating without a key gives a batch of no rows its record too.
+        record = kpi_records(metrics, keys=()).withColumns(labels)
+        published = store.write_kpis(record.observe(read, F.sum("n_rows").alias("n_rows")))
+        store.write_lists(batch_lists(metrics), published)
+    log.info("batch %s: %d rows read and published", batch_id, read.get["n_rows"])
     return batch_id
 
 
-def batch_lists(metrics: DataFrame, keys: Sequence[str] = ("batch_id",)) -> DataFrame:
-    """Both volume lists of every batch, drawn from its tradable rows."""
-    return volume_lists(tradable(metrics).select(*keys, "symbol", "last_price", "quote_volume"), keys)
-
-
 def backfill_kpis(tickers: DataFrame, store: ReportStore) -> None:
     """Store the KPI record of every batch, as the hourly runs would have left them."""
     store.write_kpis(kpi_records(with_metrics(tickers)))
@@ -45,17 +38,15 @@ def backfill_kpis(tickers: DataFrame, store: ReportStore) -> None:
 
 def backfill_lists(tickers: DataFrame, store: ReportStore) -> None:
     """Store both volume lists of every batch."""
-    batches = {(batch_id,) for batch_id in partitions_of(tickers, "batch_id")}
+    batches = {(batch_id,) for batch_id in calendar_values(tickers, "batch_id")}
     store.write_lists(batch_lists(with_metrics(tickers)), batches)
 
 
 def batch_report(store: ReportStore, batch_id: str) -> DataFrame:
     """All that is published for a batch, by `target` (stats, top_asc, top_desc) and `list_rank`."""
-    lists = store.lists().selectExpr(
-        "batch_id", "'top_' || side AS target", "list_rank", "symbol", "last_price", "quote_volume"
-    )
-    stats = store.kpis().drop("n_rows", "created_at")
-    stats = stats.selectExpr("*", "'stats' AS target", "1 AS list_rank")
+    target = F.concat(F.lit("top_"), "side").alias("target")
+    lists = store.lists().select("batch_id", target, "list_rank", "symbol", "last_price", "quote_volume")
+    stats = store.kpis().drop("n_rows", "created_at").withColumns({"target": F.lit("stats"), "list_rank": F.lit(1)})
     return lists.unionByName(stats, allowMissingColumns=True).where(F.col("batch_id") == batch_id)
 
 
@@ -79,17 +70,3 @@ def top_lists_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ReportStore(spark, scratch_path(spark, "top-lists"))
     backfill_lists(read_tickers(spark, data_dir), store)
     return store.lists()
-
-
-def kpi_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the KPI history as JSON documents for a document store and read them back."""
-    store = ReportStore(spark, scratch_path(spark, "kpi-documents"), "json")
-    backfill_kpis(read_tickers(spark, data_dir), store)
-    return store.kpis()
-
-
-def top_list_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all volume lists as JSON documents for a document store and read them back."""
-    store = ReportStore(spark, scratch_path(spark, "list-documents"), "json")
-    backfill_lists(read_tickers(spark, data_dir), store)
-    return store.lists()

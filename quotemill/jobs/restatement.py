@@ -1,20 +1,20 @@
 """Hourly price bars that are restated when dumps bring readings late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import hour_of, hour_start, period_of
-from quotemill.operators.prices import priced_readings
+from quotemill.functions.clock import day_of, hour_of, hour_start
+from quotemill.operators.prices import latest, priced_readings
 from quotemill.operators.records import ticker_records
-from quotemill.sources.inbox import judge_dumps
+from quotemill.sources.inbox import screen_dumps
 from quotemill.sources.tables import read_table, read_tickers
 from quotemill.storage.scratch import materialize_measured, release, scratch_path
 from quotemill.storage.versioned import VersionedTable
 
 _SCHEMA = (
-    "symbol string, hour bigint, high_price double, low_price double, "
-    "close_time bigint, close_price double, day bigint"
+    "symbol string, hour bigint, high_price double, low_price double, close_time bigint, close_price double, day bigint"
 )
+_PRICES = ("high_price", "low_price", "close_price")
 
 
 class HourlyBars:
@@ -36,70 +36,56 @@ class HourlyBars:
 
         Only the days that the readings fall in are read, and only those that change are written.
         """
-        late, found = materialize_measured(_merged(_reading_bars(late_tickers)), days="collect_set(day)")
-        changes, changed = materialize_measured(
-            _changes(late, self.table.read(found["days"])), days="collect_set(day)"
-        )
+        days = F.collect_set("day")
+        late, touched = materialize_measured(_merged(_reading_bars(late_tickers)), days=days)
+        changes, changed = materialize_measured(_changes(late, self.table.read(touched["days"])), days=days)
         release(late)
         if changed["days"]:
-            stored = self.table.read(changed["days"])
-            untouched = stored.join(changes, ["symbol", "hour"], "left_anti")
-            self.table.commit(untouched.unionByName(changes.drop("old")))
-        return changes.where(_differs_in("high_price", "low_price", "close_price")).select(
+            unchanged = self.table.read(changed["days"]).join(changes, ["symbol", "hour"], "left_anti")
+            self.table.commit(unchanged.unionByName(changes.drop("old")))
+        return changes.where(_differs_in(*_PRICES)).select(
             "symbol",
             hour_start(),
-            F.expr("IF(old IS NULL, 'insert', 'update') AS change_kind"),
-            "high_price",
-            "low_price",
-            "close_price",
-            F.expr("old.close_price AS old_close"),
+            F.when(F.isnull("old"), "insert").otherwise("update").alias("change_kind"),
+            *_PRICES,
+            F.col("old.close_price").alias("old_close"),
         )
 
 
 def _reading_bars(tickers: DataFrame) -> DataFrame:
-    return (
-        priced_readings(tickers, hour_of("close_time").alias("hour"))
-        .selectExpr("*", "price AS high_price", "price AS low_price")
-        .withColumnRenamed("price", "close_price")
-        .withColumn("day", period_of("hour", 24))
-    )
+    """Each reading as a bar of its own."""
+    readings = priced_readings(tickers, day_of(), hour_of())
+    return readings.withColumns(dict.fromkeys(_PRICES, F.col("price"))).drop("price")
 
 
 def _merged(bars: DataFrame) -> DataFrame:
-    return (
-        bars.groupBy("day", "symbol", "hour")
-        .agg(
-            F.expr("max(high_price) AS high_price"),
-            F.expr("min(low_price) AS low_price"),
-            F.expr("max(struct(close_time, close_price)) AS close"),
-        )
-        .select("*", "close.*")
-        .drop("close")
+    return bars.groupBy("symbol", "hour", "day").agg(
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max("close_time").alias("close_time"),
+        latest("close_price").alias("close_price"),
     )
 
 
 def _changes(late: DataFrame, stored: DataFrame) -> DataFrame:
     """The merged bars that differ from the stored ones, each with the stored one as `old`."""
-    values = ("high_price", "low_price", "close_time", "close_price")
-    before = stored.select("symbol", "hour", F.struct(*values).alias("old"))
-    close = "greatest(struct(close_time, close_price), struct(old.close_time, old.close_price))"
-    merged = late.join(before, ["symbol", "hour"], "left").withColumns(
-        {
-            "high_price": F.expr("greatest(high_price, old.high_price)"),
-            "low_price": F.expr("least(low_price, old.low_price)"),
-            "close_time": F.expr(f"{close}.close_time"),
-            "close_price": F.expr(f"{close}.close_price"),
-        }
-    )
-    return merged.where(_differs_in(*values))
+    before = stored.select("symbol", "hour", F.struct("close_time", *_PRICES).alias("old"))
+    close = F.greatest(F.struct("close_time", "close_price"), F.struct("old.close_time", "old.close_price"))
+    merged = {
+        "high_price": F.greatest("high_price", "old.high_price"),
+        "low_price": F.least("low_price", "old.low_price"),
+        "close_time": close.close_time,
+        "close_price": close.close_price,
+    }
+    return late.join(before, ["symbol", "hour"], "left").withColumns(merged).where(_differs_in("close_time", *_PRICES))
 
 
-def _differs_in(*columns: str) -> str:
-    return " OR ".join(f"{column} IS DISTINCT FROM old.{column}" for column in columns)
+def _differs_in(*columns: str) -> Column:
+    return F.struct(*columns) != F.struct(*(f"old.{column}" for column in columns))
 
 
 def late_dump_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's bars, merge the recorded dumps, and return the bars that changed."""
     bars = HourlyBars(spark, scratch_path(spark, "hourly-bars"))
     bars.load(read_tickers(spark, data_dir))
-    return bars.restate(ticker_records(judge_dumps(read_table(spark, data_dir, "json_dumps"))))
+    return bars.restate(ticker_records(screen_dumps(read_table(spark, data_dir, "json_dumps"))))

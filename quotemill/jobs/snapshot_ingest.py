@@ -37,33 +37,27 @@ def ingest_snapshots(
     a run without an accepted answer lands nothing. With `per_run`, each run gets a subfolder of its
     batch, which keeps apart two runs that started in the same second.
     """
-    answers, counts = materialize_measured(
-        _answers_of_runs(responses, runs), n_rejected=f"count_if(verdict != '{ACCEPTED}')"
-    )
-    rejected = answers.where(f"verdict != '{ACCEPTED}'")
-    rejected.selectExpr("run_id", "request_id", "verdict AS reason").write.parquet(rejects, "append")
+    is_accepted = F.col("status") == ACCEPTED
+    answers, counts = materialize_measured(_answers_of_runs(responses, runs), n_rejected=F.count_if(~is_accepted))
+    rejected = answers.where(~is_accepted).select("run_id", "request_id", F.col("status").alias("reason"))
+    rejected.write.parquet(rejects, "append")
     log.info("%d requests rejected, listed in %s", counts["n_rejected"], rejects)
 
     area = LandingArea(responses.sparkSession, landing)
-    records = ticker_records(answers.where(f"verdict = '{ACCEPTED}'"), "run_id", "started_at")
+    records = ticker_records(answers.where(is_accepted), "run_id", "started_at")
     folders = area.land(as_snapshot(records, "started_at"), piece="run_id" if per_run else None)
     release(answers)
     return SnapshotIngest(folders, area.report_rows(folders), counts["n_rejected"])
 
 
 def _answers_of_runs(responses: DataFrame, runs: DataFrame) -> DataFrame:
-    answers = request_answers(responses).drop("n_records")
-    answers = lookup_join(answers, runs.select("run_id", "started_at"), "run_id", "left")
-    return answers.withColumn("verdict", F.expr("IF(started_at IS NULL, 'unknown_run', verdict)"))
+    answers = lookup_join(request_answers(responses).drop("n_records"), runs.drop("date_arg"), "run_id", "left")
+    return answers.withColumn("status", F.when(F.isnull("started_at"), "unknown_run").otherwise(F.col("status")))
 
 
 def snapshot_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every logged run and return the rows as the landed files hold them."""
     work = scratch_path(spark, "snapshot-ingest")
-    ingest = ingest_snapshots(
-        read_table(spark, data_dir, "api_responses"),
-        read_table(spark, data_dir, "job_runs"),
-        landing=f"{work}/landing",
-        rejects=f"{work}/rejects",
-    )
-    return LandingArea(spark, f"{work}/landing").read(ingest.folders).drop("source", "piece")
+    responses, runs = read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "job_runs")
+    ingest = ingest_snapshots(responses, runs, landing=f"{work}/landing", rejects=f"{work}/rejects")
+    return LandingArea(spark, f"{work}/landing").read(ingest.folders).drop("source")

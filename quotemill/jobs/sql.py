@@ -45,10 +45,17 @@ RUN_LISTS = f"WITH {_RUN_METRICS} {sql.volume_lists('run_metrics', 'run_id,', _L
 
 KPI_HISTORY = f"WITH {sql.METRICS} SELECT batch_id, {sql.KPIS} FROM metrics GROUP BY batch_id"
 
-KPI_DOCUMENTS = f"SELECT *, NULL::varchar AS created_at FROM ({KPI_HISTORY})"
+KPI_DOCUMENTS = f"""
+SELECT * EXCLUDE (n_rows, latest_ingestion),
+       replace(strftime(latest_ingestion, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '') AS "current_timestamp",
+       NULL::varchar AS created_at
+FROM ({KPI_HISTORY})"""
 
 LIST_HISTORY = f"WITH {sql.METRICS} {sql.volume_lists('metrics', 'batch_id,', _LISTED)}"
 
+LIST_DOCUMENTS = f"""
+SELECT side, batch_id, list_rank, symbol, last_price AS lastPrice, quote_volume AS quoteVolume FROM ({LIST_HISTORY})"""
+
 _PROCESSED = {
     column: sql.finite(sql.cell(column)) if column in DECIMAL_COLUMNS else sql.typed_cell(column)
     for column in LANDED_COLUMNS

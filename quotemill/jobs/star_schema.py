@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.errors import RowCountError
 from quotemill.functions.batches import batch_day
+from quotemill.functions.structs import named
 from quotemill.operators.instalments import consecutive_ranges
 from quotemill.operators.kpis import with_metrics
 from quotemill.operators.ranking import numbered
@@ -13,9 +14,7 @@ from quotemill.storage.partitioned import PartitionedTable
 from quotemill.storage.scratch import materialize, release, scratch_path
 from quotemill.storage.versioned import VersionedTable
 
-_DIMENSION_SCHEMA = (
-    "symbol string, pair_key bigint, base_asset string, quote_asset string, is_placeholder boolean"
-)
+_DIMENSION_SCHEMA = "symbol string, pair_key bigint, base_asset string, quote_asset string, is_placeholder boolean"
 _FACT_SCHEMA = (
     "batch_day string, pair_key bigint, n_rows bigint, n_batches bigint, "
     "min_price double, max_price double, avg_price double, max_quote_volume double"
@@ -54,36 +53,30 @@ class StarSchema:
 
     def _dimension_with(self, seen: DataFrame, pairs: DataFrame) -> DataFrame:
         stored = self.dimension.read()
-        last_key = stored.selectExpr("coalesce(max(pair_key), 0)").first()[0]
-        symbols = seen.union(pairs.select("symbol")).distinct()
-        newcomers = numbered(symbols.join(stored, "symbol", "left_anti"), [], ["symbol"], "serial")
-        newcomers = newcomers.selectExpr("symbol", f"serial + {last_key} AS pair_key")
-        listing = pairs.selectExpr("symbol", "base_asset AS listed_base", "quote_asset AS listed_quote")
+        last_key = stored.agg(F.zeroifnull(F.max("pair_key"))).first()[0]
+        newcomers = seen.union(pairs.select("symbol")).distinct().join(stored, "symbol", "left_anti")
+        newcomers = numbered(newcomers, [], ["symbol"], "pair_key").withColumn("pair_key", F.col("pair_key") + last_key)
         return (
             stored.unionByName(newcomers, allowMissingColumns=True)
-            .join(listing, "symbol", "left")
-            .selectExpr(
-                "symbol",
-                "pair_key",
-                "coalesce(listed_base, base_asset) AS base_asset",
-                "coalesce(listed_quote, quote_asset) AS quote_asset",
-                "coalesce(listed_base, base_asset) IS NULL AS is_placeholder",
-            )
+            .join(pairs.select("symbol", *named(listed_base="base_asset", listed_quote="quote_asset")), "symbol", "left")
+            .withColumn("base_asset", F.coalesce("listed_base", "base_asset"))
+            .withColumn("quote_asset", F.coalesce("listed_quote", "quote_asset"))
+            .withColumn("is_placeholder", F.isnull("base_asset"))
         )
 
 
 def _daily_figures(tickers: DataFrame) -> DataFrame:
+    price = F.when(F.col("last_price") > 0, F.col("last_price"))
     return (
         with_metrics(tickers.where("symbol IS NOT NULL"), finite_only=True)
-        .withColumn("price", F.expr("IF(last_price > 0, last_price, NULL)"))
         .groupBy(batch_day(), "symbol")
         .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(DISTINCT batch_id) AS n_batches"),
-            F.expr("min(price) AS min_price"),
-            F.expr("max(price) AS max_price"),
-            F.expr("avg(price) AS avg_price"),
-            F.expr("max(quote_volume) AS max_quote_volume"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct("batch_id").alias("n_batches"),
+            F.min(price).alias("min_price"),
+            F.max(price).alias("max_price"),
+            F.avg(price).alias("avg_price"),
+            F.max("quote_volume").alias("max_quote_volume"),
         )
     )
 

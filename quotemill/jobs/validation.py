@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from quotemill.errors import RowCountError
 from quotemill.functions.numbers import finite
 from quotemill.sources.tables import read_tickers
+from quotemill.storage.options import PLAIN_FEED_COLUMNS
 from quotemill.storage.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
+# The names under which the rules see the decimal fields as finite numbers.
 _NUMBERS = {
     "price": "last_price",
     "turnover": "quote_volume",
@@ -39,9 +41,9 @@ RULES = {
 
 def with_broken_rules(tickers: DataFrame) -> DataFrame:
     """Add `broken_rules`: the names of the rules a row breaks, joined by commas; empty if none."""
-    names = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in RULES.items())
+    broken = F.concat_ws(",", *(F.when(F.expr(condition), name) for name, condition in RULES.items()))
     parsed = tickers.withColumns({name: finite(column) for name, column in _NUMBERS.items()})
-    return parsed.selectExpr(*tickers.columns, f"concat_ws(',', {names}) AS broken_rules")
+    return parsed.select(*tickers.columns, broken.alias("broken_rules"))
 
 
 def validate(tickers: DataFrame, destination: str) -> tuple[DataFrame, DataFrame]:
@@ -49,21 +51,18 @@ def validate(tickers: DataFrame, destination: str) -> tuple[DataFrame, DataFrame
 
     One pass without a shuffle fills both. Raises unless they add up to the input.
     """
-    judged = with_broken_rules(tickers).selectExpr(
-        "*", "IF(broken_rules = '', 'clean', 'quarantined') AS state"
-    )
+    state = F.when(F.col("broken_rules") == "", "clean").otherwise("quarantined")
     read = Observation()
-    judged.observe(read, F.expr("count(*) AS n_rows")).write.partitionBy("state").parquet(destination)
+    checked = with_broken_rules(tickers.observe(read, F.count("*").alias("n_rows"))).withColumn("state", state)
+    checked.write.options(**PLAIN_FEED_COLUMNS).partitionBy("state").parquet(destination)
 
-    stored = tickers.sparkSession.read.schema(judged.schema).parquet(destination)
-    counts = dict(stored.groupBy("state").count().collect())
-    log.info("%d rows validated: %s", read.get["n_rows"], counts)
-    if sum(counts.values()) != read.get["n_rows"]:
-        raise RowCountError(f"{read.get['n_rows']} rows were validated, but {counts} are stored")
-    return (
-        stored.where("state = 'clean'").drop("state", "broken_rules"),
-        stored.where("state = 'quarantined'").drop("state"),
-    )
+    stored = tickers.sparkSession.read.schema(checked.schema).parquet(destination)
+    n_read, n_stored = read.get["n_rows"], dict(stored.groupBy("state").count().collect())
+    if sum(n_stored.values()) != n_read:
+        raise RowCountError(f"{n_read} rows were validated, but {n_stored} are stored")
+    log.info("%d rows validated: %s", n_read, n_stored)
+    clean, quarantined = stored.where("state = 'clean'"), stored.where("state = 'quarantined'")
+    return clean.drop("state", "broken_rules"), quarantined.drop("state")
 
 
 def ticker_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,29 @@
 """Scores for readings in which price, volume, trade count and spread behave oddly together."""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import HOUR_MS, MINUTE_MS
-from quotemill.functions.numbers import finite_columns
-from quotemill.operators.joins import lookup_join
+from quotemill.functions.numbers import clip, finite_columns
+from quotemill.functions.structs import record
+from quotemill.operators.joins import lookup_join, with_known_size
 from quotemill.operators.prices import priced_readings
 from quotemill.operators.timeline import with_neighbours
 from quotemill.sources.tables import read_tickers
 from quotemill.storage.scratch import materialize, materialize_measured, release
 
 SIGNALS = ("price", "volume", "trades", "spread")
+Z_SCORES = tuple(f"{signal}_z" for signal in SIGNALS)
 
 # The root of the 99.9th percentile of chi-squared with four degrees of freedom.
 UNUSUAL_SCORE = 4.3
 
 # No signal is taken to vary less than this, so that a quiet pair's first tick is no sensation.
 _MIN_SCALE = 1e-3
-_CLIP = 3
+
+# In a normal distribution the 5th and the 95th percentile are this many standard deviations apart.
+_NORMAL_SPAN = 3.29
 
 
 def score_readings(tickers: DataFrame) -> DataFrame:
@@ -31,70 +35,70 @@ def score_readings(tickers: DataFrame) -> DataFrame:
     `wash`, `price_spike`, `thin_book` and `other`; ordinary readings have `normal`.
     """
     signals = materialize(_signals(tickers))
-    scaled = lookup_join(signals, materialize(_usual(signals)), "symbol").selectExpr(
-        "symbol",
-        "close_time",
-        *(f"coalesce(({s} - {s}_centre) / greatest({s}_scale, {_MIN_SCALE}), 0) AS {s}_z" for s in SIGNALS),
-    )
-    clipped = [f"greatest(-{_CLIP}, least({s}_z, {_CLIP}))" for s in SIGNALS]
-    products = ", ".join(f"coalesce(avg({a} * {b}), 0)" for a in clipped for b in clipped)
-    scaled, found = materialize_measured(scaled, products=f"array({products})")
+    # Clipping keeps the unusual readings themselves from shaping the correlations.
+    products = (F.zeroifnull(F.avg(clip(one, 3.0) * clip(other, 3.0))) for one in Z_SCORES for other in Z_SCORES)
+    standardised, found = materialize_measured(_standardised(signals), products=F.array(*products))
     release(signals)
-
-    pattern = f"""
-        CASE WHEN score < {UNUSUAL_SCORE} THEN 'normal'
-             WHEN abs(price_z) >= 3 AND greatest(volume_z, trades_z) >= 2 THEN IF(price_z > 0, 'pump', 'dump')
-             WHEN abs(price_z) >= 3 THEN 'price_spike'
-             WHEN abs(price_z) < 1 AND greatest(volume_z, trades_z) >= 3 THEN 'wash'
-             WHEN spread_z >= 3 THEN 'thin_book'
-             ELSE 'other' END"""
-    scored = scaled.withColumn("score", F.expr(_mahalanobis(found["products"])))
-    return scored.withColumn("pattern", F.expr(pattern))
+    return standardised.withColumn("score", _mahalanobis(found["products"])).withColumn("pattern", _pattern())
 
 
 def _signals(tickers: DataFrame) -> DataFrame:
+    """Each point's change in the logarithm of the four signals. All but the spread are scaled to one hour."""
     readings = priced_readings(tickers, "trade_count", *finite_columns("quote_volume", "bid_price", "ask_price"))
-    levels = """struct(ln(price) AS price, ln(quote_volume) AS volume, ln(trade_count) AS trades,
-                       IF(bid_price > 0, ln(ln(ask_price / bid_price)), NULL) AS spread)"""
-    points = readings.groupBy("symbol", "close_time").agg(F.expr(f"max({levels}) AS now"))
-    pace = f"sqrt({HOUR_MS} / greatest(close_time - time_before, {MINUTE_MS}))"
+    levels = record(
+        price=F.ln("price"),
+        volume=F.ln("quote_volume"),
+        trades=F.ln("trade_count"),
+        spread=F.ln(F.ln("ask_price") - F.ln("bid_price")),
+    )
+    points = readings.groupBy("symbol", "close_time").agg(F.max(levels).alias("now"))
+    pace = F.sqrt(HOUR_MS / F.greatest(F.col("close_time") - F.col("time_before"), F.lit(MINUTE_MS)))
+    changes = (
+        ((F.col("now")[signal] - F.col("before")[signal]) * (1 if signal == "spread" else pace)).alias(signal)
+        for signal in SIGNALS
+    )
     return (
         with_neighbours(points, {"before": ("now", -1), "time_before": ("close_time", -1)})
         .where("before IS NOT NULL")
-        .selectExpr(
-            "symbol",
-            "close_time",
-            *(f"(now.{s} - before.{s}) * {pace} AS {s}" for s in ("price", "volume", "trades")),
-            "now.spread - before.spread AS spread",
-        )
+        .select("symbol", "close_time", *changes)
     )
 
 
-def _usual(signals: DataFrame) -> DataFrame:
-    """Each symbol's median and spread of each signal, from percentiles that outliers do not move."""
-    sketches = (F.expr(f"percentile_approx({s}, array(0.05, 0.5, 0.95), 1000) AS {s}") for s in SIGNALS)
-    # In a normal distribution the 5th and 95th percentile are 3.29 standard deviations apart.
-    return (
-        signals.groupBy("symbol")
-        .agg(*sketches)
-        .selectExpr(
-            "symbol",
-            *(f"{s}[1] AS {s}_centre" for s in SIGNALS),
-            *(f"({s}[2] - {s}[0]) / 3.29 AS {s}_scale" for s in SIGNALS),
-        )
-    )
+def _standardised(signals: DataFrame) -> DataFrame:
+    """Each signal against its symbol's median and spread, from percentiles that outliers do not move."""
 
+    def z_score(signal: str) -> Column:
+        low, median, high = (F.col("usual")[signal][place] for place in range(3))
+        scale = F.greatest((high - low) / _NORMAL_SPAN, F.lit(_MIN_SCALE))
+        return F.zeroifnull((F.col(signal) - median) / scale).alias(f"{signal}_z")
 
-def _mahalanobis(products: list[float]) -> str:
-    """SQL for the distance, given the signals' mean products. Shrinking keeps it well defined."""
-    size = len(SIGNALS)
-    moments = np.reshape(products, (size, size))
+    percentiles = record(**{signal: F.percentile_approx(signal, [0.05, 0.5, 0.95], 1_000) for signal in SIGNALS})
+    usual = with_known_size(signals.groupBy("symbol").agg(percentiles.alias("usual")))
+    return lookup_join(signals, usual, "symbol").select("symbol", "close_time", *map(z_score, SIGNALS))
+
+
+def _mahalanobis(mean_products: list[float]) -> Column:
+    """The distance under the correlations that the products imply, shrunk a little to keep it well defined."""
+    moments = np.reshape(mean_products, (len(SIGNALS), len(SIGNALS)))
     deviations = np.sqrt(np.maximum(moments.diagonal(), 1e-12))
     correlation = 0.9 * moments / np.outer(deviations, deviations)
     np.fill_diagonal(correlation, 1)
     whitening = np.linalg.inv(np.linalg.cholesky(correlation)).tolist()
-    terms = (" + ".join(f"{weight!r}D * {s}_z" for weight, s in zip(row, SIGNALS)) for row in whitening)
-    return f"sqrt({' + '.join(f'pow({term}, 2)' for term in terms)})"
+    whitened = (sum(weight * F.col(name) for weight, name in zip(row, Z_SCORES)) for row in whitening)
+    return F.sqrt(sum(value**2 for value in whitened))
+
+
+def _pattern() -> Column:
+    move, turnover = F.col("price_z"), F.greatest("volume_z", "trades_z")
+    return (
+        F.when(F.col("score") < UNUSUAL_SCORE, "normal")
+        .when((move >= 3) & (turnover >= 2), "pump")
+        .when((move <= -3) & (turnover >= 2), "dump")
+        .when(F.abs(move) >= 3, "price_spike")
+        .when((F.abs(move) < 1) & (turnover >= 3), "wash")
+        .when(F.col("spread_z") >= 3, "thin_book")
+        .otherwise("other")
+    )
 
 
 def unusual_trading_scores(spark: SparkSession, data_dir: str) -> DataFrame:

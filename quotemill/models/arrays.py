@@ -9,21 +9,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.structs import named, record
 from quotemill.storage.scratch import materialize, materialize_measured, release
 
 
-def hourly_series(hourly: DataFrame, value: str) -> DataFrame:
+def hourly_series(hourly: DataFrame, value: Column | str) -> DataFrame:
     """One row per symbol with its `hours` and their `values`, in time order."""
-    series = F.expr(f"sort_array(collect_list(struct(hour, {value} AS value))) AS series")
-    return hourly.groupBy("symbol").agg(series).selectExpr("symbol", "series.hour AS hours", "series.value AS values")
+    series = F.sort_array(F.collect_list(record(hour="hour", value=value))).alias("series")
+    return hourly.groupBy("symbol").agg(series).select("symbol", *named(hours="series.hour", values="series.value"))
 
 
-def hourly_vectors(hourly: DataFrame, value: str) -> tuple[DataFrame, list[int]]:
+def hourly_vectors(hourly: DataFrame, value: Column | str) -> tuple[DataFrame, list[int]]:
     """Each symbol's `vector` over all hours that any symbol has, 0 where missing; and those hours."""
-    stored, found = materialize_measured(hourly, hours="sort_array(collect_set(hour))")
+    stored, found = materialize_measured(hourly, hours=F.sort_array(F.collect_set("hour")))
     all_hours = np.array(found["hours"], np.int64)
 
     @F.arrow_udf("array<double>")

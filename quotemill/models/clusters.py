@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemill.errors import ConvergenceError
 from quotemill.functions.numbers import finite_columns
+from quotemill.functions.structs import record
 from quotemill.operators.ranking import numbered
 from quotemill.sources.tables import read_tickers
 from quotemill.storage.folders import Folder
@@ -22,15 +23,16 @@ MAX_ITERATIONS = 200
 
 def liquidity_features(tickers: DataFrame) -> DataFrame:
     """Per symbol, its mean log trade count, log relative spread and absolute 24-hour change."""
+    bid, ask = F.col("bid_price"), F.col("ask_price")
     return (
-        tickers.select("symbol", "trade_count", *finite_columns("bid_price", "ask_price", "price_change_percent"))
-        .where("symbol IS NOT NULL AND trade_count > 0 AND price_change_percent IS NOT NULL")
-        .where("0 < bid_price AND bid_price < ask_price")
+        tickers.where("symbol IS NOT NULL AND trade_count > 0")
+        .select("symbol", "trade_count", *finite_columns("bid_price", "ask_price", "price_change_percent"))
+        .where((bid > 0) & (bid < ask) & F.isnotnull("price_change_percent"))
         .groupBy("symbol")
         .agg(
-            F.expr("avg(ln(trade_count)) AS activity"),
-            F.expr("avg(ln((ask_price - bid_price) / ask_price)) AS spread"),
-            F.expr("avg(abs(price_change_percent)) AS movement"),
+            F.avg(F.ln("trade_count")).alias("activity"),
+            F.avg(F.ln((ask - bid) / ask)).alias("spread"),
+            F.avg(F.abs("price_change_percent")).alias("movement"),
         )
     )
 
@@ -43,74 +45,83 @@ class Segments:
     scales: list[float]
     centres: list[list[float]]
 
-    @classmethod
-    def fit(cls, features: DataFrame, k: int = 6) -> Segments:
-        """Refine `k` equally large tiers of activity until under 1% of symbols would still move.
-
-        MLlib's k-means takes no starting point. Starting from the tiers makes the result repeatable
-        and never worse than the tiers themselves, since no step raises the sum of squares.
-        """
-        n_symbols, model = cls._scaling(features)
-        tiers = numbered(features, [], ["activity", "symbol"], "place")
-        centres, _ = model._means_of(tiers, F.expr(f"(place - 1) * {k} DIV {max(1, n_symbols)}"))
-        for _ in range(MAX_ITERATIONS):
-            following = replace(model, centres=centres)
-            centres, n_moved = model._means_of(features, following._nearest())
-            if model.centres and n_moved <= SETTLED_SHARE * n_symbols or not centres:
-                return model
-            model = following
-        raise ConvergenceError(f"k-means did not settle in {MAX_ITERATIONS} iterations")
+    def standardised(self) -> list[Column]:
+        """The features in the model's units."""
+        return [(F.col(name) - mean) * scale for name, mean, scale in zip(FEATURES, self.means, self.scales)]
+
+    def nearest(self) -> Column:
+        """The number of the nearest centre, the lowest on ties."""
+        point = self.standardised()
+
+        def distance_to(centre: Column, number: Column) -> Column:
+            squared = sum((value - centre[axis]) ** 2 for axis, value in enumerate(point))
+            return record(squared=squared, number=number)
+
+        return F.array_min(F.transform(F.lit(self.centres), distance_to)).number
 
     def assign(self, features: DataFrame) -> DataFrame:
         """Add the `cluster_id` of the nearest centre."""
-        return features.withColumn("cluster_id", self._nearest())
+        return features.withColumn("cluster_id", self.nearest())
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
         Folder(spark, path).write_text("segments.json", json.dumps(asdict(self)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Segments:
+        """The model that `save` stored."""
         return cls(**json.loads(Folder(spark, path).read_text("segments.json")))
 
-    @classmethod
-    def _scaling(cls, features: DataFrame) -> tuple[int, Segments]:
+
+def fit_segments(features: DataFrame, k: int = 6) -> Segments:
+    """Refine `k` equally large tiers of activity until at most 1% of symbols would still move.
+
+    MLlib's k-means takes no starting point. Starting from the tiers makes the result repeatable
+    and never worse than the tiers themselves, since no step raises the sum of squares.
+    """
+    n_symbols, model = _single_segment(features)
+    if n_symbols == 0:
+        return model
+    tier = F.floor((F.col("place") - 1) * k / n_symbols)
+    model, _ = _regrouped(model, numbered(features, [], ["activity", "symbol"], "place"), tier)
+    refined, _ = _regrouped(model, features, model.nearest())
+    for _ in range(MAX_ITERATIONS):
+        following, n_moved = _regrouped(model, features, refined.nearest())
+        if n_moved <= SETTLED_SHARE * n_symbols:
+            return model
+        model, refined = refined, following
+    raise ConvergenceError(f"k-means did not settle in {MAX_ITERATIONS} iterations")
+
+
+def _single_segment(features: DataFrame) -> tuple[int, Segments]:
+    """The number of symbols, and their scaling with one centre at the mean."""
+
+    def scale(name: str) -> Column:
         # Means of equal values can differ in their last digits, which must not count as variation.
-        varies = "stddev_pop({0}) > 1e-12 * abs(avg({0}))"
-        n_symbols, means, scales = features.select(
-            F.expr("count(*)"),
-            F.array(*(F.expr(f"coalesce(avg({name}), 0)") for name in FEATURES)),
-            F.array(*(F.expr(f"IF({varies.format(name)}, 1 / stddev_pop({name}), 0)") for name in FEATURES)),
-        ).first()
-        return n_symbols, cls(means, scales, centres=[])
-
-    def _standardised(self) -> list[str]:
-        return [f"(({name} - {mean!r}D) * {scale!r}D)" for name, mean, scale in zip(FEATURES, self.means, self.scales)]
-
-    def _nearest(self) -> Column:
-        distances = ", ".join(
-            " + ".join(f"pow({value} - {at!r}D, 2)" for value, at in zip(self._standardised(), centre))
-            for centre in self.centres or [[0.0] * len(FEATURES)]
-        )
-        return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
-
-    def _means_of(self, features: DataFrame, group: Column) -> tuple[list[list[float]], int]:
-        """The centres of the groups, and how many symbols this model puts in another group."""
-        groups = (
-            self.assign(features)
-            .withColumn("group", group)
-            .groupBy("group")
-            .agg(
-                F.array(*(F.expr(f"avg({value})") for value in self._standardised())).alias("centre"),
-                F.expr("count_if(group != cluster_id) AS n_moved"),
-            )
-        )
-        rows = sorted(groups.collect())
-        return [row.centre for row in rows], sum(row.n_moved for row in rows)
+        deviation = F.stddev_pop(name)
+        return F.when(deviation > 1e-12 * F.abs(F.avg(name)), 1 / deviation).otherwise(0.0)
+
+    means = F.array(*(F.zeroifnull(F.avg(name)) for name in FEATURES))
+    n_symbols, *scaling = features.agg(F.count("*"), means, F.array(*map(scale, FEATURES))).first()
+    return n_symbols, Segments(*scaling, centres=[[0.0] * len(FEATURES)])
+
+
+def _regrouped(model: Segments, features: DataFrame, group: Column) -> tuple[Segments, int]:
+    """The model centred on the means of the groups, and how many symbols `model` puts in another group."""
+    centre = F.array(*map(F.avg, model.standardised()))
+    groups = (
+        model.assign(features)
+        .withColumn("group", group)
+        .groupBy("group")
+        .agg(centre.alias("centre"), F.count_if(F.col("group") != F.col("cluster_id")).alias("n_moved"))
+    )
+    rows = sorted(groups.collect())
+    return replace(model, centres=[row.centre for row in rows]), sum(row.n_moved for row in rows)
 
 
 def pair_liquidity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store six segments, and assign every pair with the stored model."""
     features = materialize(liquidity_features(read_tickers(spark, data_dir)))
     path = scratch_path(spark, "segments")
-    Segments.fit(features).save(spark, path)
+    fit_segments(features).save(spark, path)
     return Segments.load(spark, path).assign(features)

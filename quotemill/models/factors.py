@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.clock import hour_start
+from quotemill.functions.numbers import clip
 from quotemill.models.arrays import hourly_vectors
 from quotemill.operators.prices import hourly_returns
 from quotemill.sources.tables import read_tickers
@@ -15,13 +16,13 @@ from quotemill.storage.scratch import release
 _NEGLIGIBLE_SHARE = 1e-12
 
 
-def principal_factors(tickers: DataFrame, n_factors: int = 3, clip: float = 0.1) -> DataFrame:
+def principal_factors(tickers: DataFrame, n_factors: int = 3, max_return: float = 0.1) -> DataFrame:
     """The leading principal components of the symbol-by-hour matrix of returns, by hour.
 
     Returns are clipped so that a bad tick cannot become a factor. The symbols are summed into an
     hour-by-hour covariance across the cluster, so only the calendar bounds what is decomposed.
     """
-    vectors, hours = hourly_vectors(hourly_returns(tickers), f"greatest(-{clip}D, least(log_return, {clip}D))")
+    vectors, hours = hourly_vectors(hourly_returns(tickers), clip("log_return", max_return))
     loadings, shares = np.zeros((0, len(hours))), np.zeros(0)
     if vectors.count() > 1:
         pca = PCA(k=min(n_factors, len(hours)), inputCol="returns")

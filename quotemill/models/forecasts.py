@@ -7,17 +7,19 @@ nothing about a test hour reaches a model or an earlier prediction.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import hour_start
-from quotemill.operators.prices import BY_HOUR, hour_before, hourly_returns, hourly_trades
+from quotemill.functions.windows import by_symbol, so_far, step_after, step_before
+from quotemill.operators.prices import hourly_returns, hourly_trades
 from quotemill.sources.tables import read_tickers
 from quotemill.storage.scratch import materialize_measured, scratch_path
 
@@ -28,6 +30,9 @@ TEST_HOURS = 24
 # A move this large is nearly always a bad tick, or the return from one.
 _IMPLAUSIBLE_RETURN = 0.5
 
+# No 64-bit count has a greater logarithm.
+_MAX_LOG_TRADES = 44.0
+
 
 @dataclass(frozen=True)
 class Backtest:
@@ -48,17 +53,14 @@ def backtest_direction(tickers: DataFrame, model_path: str) -> Backtest:
     the baseline ranks by the current return.
     """
     train, test = _split_by_time(_direction_examples(tickers))
-    columns = ("symbol", hour_start(), F.expr("label = 1 AS went_up"), "prob_up")
+    columns = ("symbol", hour_start(), (F.col("label") == 1).alias("went_up"), "prob_up")
     if train is None:
         return Backtest(test.withColumn("prob_up", F.lit(0.5)).select(*columns))
 
     LogisticRegression(regParam=1e-3, tol=1e-4, family="binomial").fit(train).save(model_path)
     scored = LogisticRegressionModel.load(model_path).transform(test)
     scored = scored.withColumn("prob_up", vector_to_array("probability")[1])
-    areas = [
-        BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(scored)
-        for score in ("prob_up", "log_return")
-    ]
+    areas = [BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(scored) for score in ("prob_up", "log_return")]
     log.info("direction model: test AUC %.4f, baseline %.4f", *areas)
     return Backtest(scored.select(*columns), *areas)
 
@@ -69,71 +71,70 @@ def backtest_trade_counts(tickers: DataFrame) -> Backtest:
     Quality is the mean squared error on ln(1 + trades), and the baseline repeats the last hour.
     """
     train, test = _split_by_time(_trade_examples(tickers))
-    columns = ("symbol", hour_start(), "actual_trades", "prev_trades", "predicted_trades")
+    columns = ("symbol", hour_start(), F.col("trades").alias("actual_trades"), "prev_trades", "predicted_trades")
     if train is None:
-        return Backtest(test.withColumn("predicted_trades", F.expr("double(prev_trades)")).select(*columns))
+        return Backtest(test.withColumn("predicted_trades", F.col("prev_trades").cast("double")).select(*columns))
 
     model = LinearRegression(regParam=1e-4, solver="normal").fit(train)
-    scored = model.transform(test).withColumn(
-        "predicted_trades", F.expr("expm1(greatest(0, least(log1p(prev_trades) + prediction, 50)))")
-    )
-    errors = scored.selectExpr(
-        *(f"avg(pow(log1p({guess}) - log1p(actual_trades), 2))" for guess in ("predicted_trades", "prev_trades"))
-    ).first()
+    level = F.greatest(F.lit(0.0), F.least(F.log1p("prev_trades") + F.col("prediction"), F.lit(_MAX_LOG_TRADES)))
+    scored = model.transform(test).withColumn("predicted_trades", F.expm1(level))
+    mean_squares = (F.avg((F.log1p(guess) - F.log1p("trades")) ** 2) for guess in ("predicted_trades", "prev_trades"))
+    errors = scored.agg(*mean_squares).first()
     log.info("trade count model: test error %.4f, baseline %.4f", *errors)
     return Backtest(scored.select(*columns), *errors)
 
 
 def _direction_examples(tickers: DataFrame) -> DataFrame:
-    is_plausible = f"abs(log_return) < {_IMPLAUSIBLE_RETURN}"
+    """The inputs are the last two moves against the symbol's usual size (`push`), whether its moves
+    have tended to continue, and the sign of any jump that is likely to be taken back."""
+    is_plausible, past = F.abs("log_return") < _IMPLAUSIBLE_RETURN, so_far(by_symbol("hour"))
+    push, push_before = F.col("push"), F.col("push_before")
+    inputs = F.array(
+        push,
+        F.signum("move"),
+        push_before,
+        push * F.avg(push * push_before).over(past),
+        F.col("jump") + F.coalesce(step_before("jump", "hour"), F.lit(0.0)),
+    )
     return (
         hourly_returns(tickers)
-        .selectExpr(
-            "*",
-            f"IF({is_plausible}, log_return, 0) AS move",
-            f"IF({is_plausible}, 0, sign(log_return)) AS jump",
-            f"IF(lead(hour) {BY_HOUR} = hour + 1, lead(log_return) {BY_HOUR}, NULL) AS next_return",
-        )
-        .selectExpr("*", f"coalesce(tanh(try_divide(move, 3 * avg(abs(move)) {BY_HOUR})), 0) AS push")
-        .selectExpr("*", f"coalesce({hour_before('push')}, 0) AS push_before")
-        .selectExpr(
-            "symbol",
-            "hour",
-            "log_return",
-            "next_return",
-            "double(next_return > 0) AS label",
-            f"""array(push, sign(move), push_before, push * avg(push * push_before) {BY_HOUR},
-                      jump + coalesce({hour_before('jump')}, 0)) AS inputs""",
-        )
+        .withColumn("move", F.when(is_plausible, F.col("log_return")).otherwise(0.0))
+        .withColumn("jump", F.when(is_plausible, 0.0).otherwise(F.signum("log_return")))
+        .withColumn("usual_move", F.avg(F.abs("move")).over(past))
+        .withColumn("next_return", step_after("log_return", "hour"))
+        .withColumn("push", F.zeroifnull(F.tanh(F.try_divide("move", 3 * F.col("usual_move")))))
+        .withColumn("push_before", F.coalesce(step_before("push", "hour"), F.lit(0.0)))
+        .withColumns({"inputs": inputs, "label": (F.col("next_return") > 0).cast("double")})
         .where("next_return != 0")
+        .select("symbol", "hour", "log_return", "inputs", "label")
     )
 
 
 def _trade_examples(tickers: DataFrame) -> DataFrame:
-    def mean_level(first: str, last: str) -> str:
-        hours = f"RANGE BETWEEN {first} PRECEDING AND {last} PRECEDING"
-        level = f"avg(log1p(trades)) OVER (PARTITION BY symbol ORDER BY hour {hours})"
-        return f"coalesce({level} - log1p(prev_trades), 0)"
+    """The inputs are the time of day and how far the last hour was from several earlier mean levels.
+
+    They are all 0 after an hour without trades, since a halted pair mostly stays halted.
+    """
+
+    def gap_to_mean(first_hour: int, last_hour: int) -> Column:
+        level = F.avg(F.log1p("trades")).over(by_symbol("hour").rangeBetween(first_hour, last_hour))
+        return F.coalesce(level - F.log1p("prev_trades"), F.lit(0.0))
 
-    levels = ", ".join(mean_level(*span) for span in (("UNBOUNDED", "1"), ("24", "1"), ("3", "1"), ("24", "24")))
+    gaps = [gap_to_mean(Window.unboundedPreceding, -1), gap_to_mean(-24, -1), gap_to_mean(-3, -1), gap_to_mean(-24, -24)]
+    phase = F.pmod("hour", 24) * math.tau / 24
+    was_trading = (F.col("prev_trades") > 0).cast("double")
+    inputs = F.array(*(was_trading * value for value in (1, *gaps, F.sin(phase), F.cos(phase))))
     return (
         hourly_trades(tickers)
-        .selectExpr("*", f"{hour_before('trades')} AS prev_trades", "pmod(hour, 24) * pi() / 12 AS phase")
-        .selectExpr(
-            "symbol",
-            "hour",
-            "trades AS actual_trades",
-            "prev_trades",
-            "log1p(trades) - log1p(prev_trades) AS label",
-            f"IF(prev_trades = 0, array_repeat(0D, 7), array(1D, {levels}, sin(phase), cos(phase))) AS inputs",
-        )
+        .withColumn("prev_trades", step_before("trades", "hour"))
+        .withColumns({"inputs": inputs, "label": F.log1p("trades") - F.log1p("prev_trades")})
         .where("prev_trades IS NOT NULL")
     )
 
 
 def _split_by_time(examples: DataFrame) -> tuple[DataFrame | None, DataFrame]:
     """The examples before the last `TEST_HOURS` hours that have any, if there are such, and the rest."""
-    examples, found = materialize_measured(examples, hours="sort_array(collect_set(hour))")
+    examples, found = materialize_measured(examples, hours=F.sort_array(F.collect_set("hour")))
     examples = examples.withColumn("features", array_to_vector("inputs"))
     if len(found["hours"]) <= TEST_HOURS:
         return None, examples

@@ -23,7 +23,7 @@ def indicators(tickers: DataFrame) -> DataFrame:
     return (
         hourly_series(hourly_closes(tickers), "close_price")
         .select("symbol", "hours", compute("values").alias("figures"))
-        .selectExpr("symbol", "inline(arrays_zip(hours, figures)) AS (hour, figures)")
+        .select("symbol", F.inline(F.arrays_zip("hours", "figures")).alias("hour", "figures"))
         .select("symbol", hour_start(), "figures.*")
     )
 

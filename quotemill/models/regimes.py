@@ -8,16 +8,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import hour_start
+from quotemill.functions.numbers import clip
 from quotemill.operators.prices import hourly_returns, hourly_trades
 from quotemill.sources.tables import read_tickers
 
 FIGURES = ("market_move", "volatility", "activity")
 
-_CLIP_RETURN = 0.1
+_MAX_RETURN = 0.1
 _MAX_ITERATIONS = 100
 # Imagined earlier transitions, which say that a regime tends to last.
 _PRIOR_TRANSITIONS = np.array([[10.0, 1.0], [1.0, 10.0]])
@@ -25,22 +26,21 @@ _PRIOR_TRANSITIONS = np.array([[10.0, 1.0], [1.0, 10.0]])
 
 def hourly_conditions(tickers: DataFrame) -> DataFrame:
     """Per hour with returns: the pairs' mean move, size of move and trading, each against its own usual."""
-    by_symbol = "OVER (PARTITION BY symbol)"
+    move, trading, of_symbol = clip("log_return", _MAX_RETURN), F.ln("trades"), Window.partitionBy("symbol")
     return (
         hourly_returns(tickers)
         .join(hourly_trades(tickers), ["symbol", "hour"], "left")
-        .selectExpr("*", f"greatest(-{_CLIP_RETURN}D, least(log_return, {_CLIP_RETURN}D)) AS move")
-        .selectExpr(
+        .select(
             "hour",
-            f"try_divide(move, avg(abs(move)) {by_symbol}) AS move",
-            f"ln(trades) - avg(ln(trades)) {by_symbol} AS trading",
+            F.try_divide(move, F.avg(F.abs(move)).over(of_symbol)).alias("move"),
+            (trading - F.avg(trading).over(of_symbol)).alias("trading"),
         )
         .groupBy("hour")
         .agg(
-            F.expr("count(*) AS n_pairs"),
-            F.expr("coalesce(avg(move), 0) AS market_move"),
-            F.expr("coalesce(avg(abs(move)), 0) AS volatility"),
-            F.expr("coalesce(avg(trading), 0) AS activity"),
+            F.count("*").alias("n_pairs"),
+            F.zeroifnull(F.avg("move")).alias("market_move"),
+            F.zeroifnull(F.avg(F.abs("move"))).alias("volatility"),
+            F.zeroifnull(F.avg("trading")).alias("activity"),
         )
     )
 
@@ -51,13 +51,8 @@ def label_regimes(tickers: DataFrame) -> DataFrame:
     figures = np.column_stack([hours[name] for name in FIGURES])
     probability = stress_probabilities(figures, hours["n_pairs"].to_numpy())
     labelled = tickers.sparkSession.createDataFrame(hours.append_column("stress_probability", pa.array(probability)))
-    return labelled.select(
-        hour_start(),
-        F.expr("IF(stress_probability > 0.5, 'stressed', 'calm') AS regime"),
-        "stress_probability",
-        "n_pairs",
-        *FIGURES,
-    )
+    regime = F.when(F.col("stress_probability") > 0.5, "stressed").otherwise("calm")
+    return labelled.select(hour_start(), regime.alias("regime"), "stress_probability", "n_pairs", *FIGURES)
 
 
 def stress_probabilities(figures: np.ndarray, n_pairs: np.ndarray) -> np.ndarray:

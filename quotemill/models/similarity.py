@@ -14,14 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotemill.frames import no_rows
 from quotemill.models.arrays import as_matrix, hourly_vectors
 from quotemill.operators.prices import hourly_returns
 from quotemill.operators.ranking import numbered, top_k
 from quotemill.sources.tables import read_tickers
-from quotemill.storage.partitioned import no_rows
 from quotemill.storage.scratch import materialize, release
 
 log = logging.getLogger(__name__)
@@ -34,21 +34,19 @@ _CODE_LENGTH = 6
 _MATCH_SCHEMA = "symbol string, neighbour string, similarity double"
 
 
-def similar_pairs(
-    tickers: DataFrame, k: int = 5, min_returns: int = 24, max_shortfall: float = 0.03
-) -> DataFrame:
+def similar_pairs(tickers: DataFrame, k: int = 5, min_returns: int = 24, max_shortfall: float = 0.03) -> DataFrame:
     """Each symbol's `k` most similar others by the cosine of their hourly returns.
 
     Similarities are exact and neighbours approximate: the search goes on until the sample's mean
     similarity is within `max_shortfall` of the best possible.
     """
-    by_symbol = "OVER (PARTITION BY symbol)"
+    change, of_symbol = F.col("log_return"), Window.partitionBy("symbol")
     returns = (
         hourly_returns(tickers)
-        .selectExpr("*", f"count(*) {by_symbol} AS n", f"sqrt(sum(log_return * log_return) {by_symbol}) AS norm")
-        .where(f"n >= {min_returns} AND norm > 0")
+        .withColumns({"n_returns": F.count("*").over(of_symbol), "norm": F.sqrt(F.sum(change**2).over(of_symbol))})
+        .where((F.col("n_returns") >= min_returns) & (F.col("norm") > 0))
     )
-    vectors, _ = hourly_vectors(returns, "log_return / norm")
+    vectors, _ = hourly_vectors(returns, change / F.col("norm"))
     neighbours = nearest_neighbours(vectors, k, max_shortfall)
     release(vectors)
     return neighbours.select("symbol", "list_rank", "neighbour", "similarity")
@@ -61,7 +59,7 @@ def nearest_neighbours(vectors: DataFrame, k: int, max_shortfall: float) -> Data
     if n_vectors < 2:
         return found
     sample = vectors.orderBy(F.xxhash64("symbol"), "symbol").limit(SAMPLE_SIZE).toArrow()
-    in_sample = F.broadcast(vectors.sparkSession.createDataFrame(sample.select(["symbol"])))
+    in_sample = F.col("symbol").isin(sample["symbol"].to_pylist())
     best_possible = _mean_similarity(_best(_sample_matches(vectors, sample, k), k))
 
     block_size = min(MAX_BLOCK, max(8 * math.isqrt(n_vectors), 4 * (k + 1)))
@@ -70,14 +68,14 @@ def nearest_neighbours(vectors: DataFrame, k: int, max_shortfall: float) -> Data
         pivots = _draw_pivots(as_matrix(sample["vector"]), n_orderings, n_blocks, seed)
         ranked = numbered(_codes(vectors, pivots), ["ordering"], ["code", "symbol"], "place")
         matches = (
-            ranked.selectExpr("symbol", "ordering", f"(place - 1) * {n_blocks} DIV {n_vectors} AS block")
+            ranked.select("symbol", "ordering", F.floor((F.col("place") - 1) * n_blocks / n_vectors).alias("block"))
             .join(vectors, "symbol")
             .groupBy("ordering", "block")
             .applyInArrow(lambda block: _top_matches(block, block, k), _MATCH_SCHEMA)
         )
         previous, found = found, materialize(_best(matches.union(found.drop("list_rank")), k))
         release(previous)
-        shortfall = best_possible - _mean_similarity(found.join(in_sample, "symbol"))
+        shortfall = best_possible - _mean_similarity(found.where(in_sample))
         if shortfall <= max_shortfall:
             break
     level = logging.INFO if shortfall <= max_shortfall else logging.WARNING
@@ -132,16 +130,13 @@ def _top_matches(askers: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
-    distinct = (
-        matches.where("symbol != neighbour")
-        .groupBy("symbol", "neighbour")
-        .agg(F.expr("max(similarity) AS similarity"))
-    )
+    others = matches.where("symbol != neighbour")
+    distinct = others.groupBy("symbol", "neighbour").agg(F.max("similarity").alias("similarity"))
     return top_k(distinct, ["symbol"], [F.desc("similarity"), "neighbour"], k)
 
 
 def _mean_similarity(matches: DataFrame) -> float:
-    return matches.selectExpr("avg(similarity)").first()[0]
+    return matches.agg(F.avg("similarity")).first()[0]
 
 
 def approx_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

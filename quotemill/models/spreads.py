@@ -1,11 +1,10 @@
 """How the bid-ask spread depends on trading activity and price range."""
 
-import itertools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import finite_columns
+from quotemill.functions.structs import named
 from quotemill.operators.joins import lookup_join
 from quotemill.sources.tables import read_pairs, read_tickers
 
@@ -20,43 +19,37 @@ def fit_spreads(tickers: DataFrame, pairs: DataFrame, min_rows: int = 100) -> Da
     With two regressors the fit follows from means and covariances, so all quote assets are fitted
     in one aggregation. The figures are null where the fit is not unique or the spread is constant.
     """
-    observations = (
-        tickers.select("symbol", "trade_count", *finite_columns("bid_price", "ask_price", "low_price", "high_price"))
-        .where("trade_count > 0 AND 0 < bid_price AND bid_price < ask_price")
-        .where("0 < low_price AND low_price <= high_price")
-        .selectExpr(
-            "symbol",
-            "ln(trade_count) AS a",
-            "ln(high_price / low_price) AS r",
-            "ln((ask_price - bid_price) / ask_price) AS y",
-        )
-    )
-    moments = (
-        lookup_join(observations, pairs.select("symbol", "quote_asset"), "symbol")
+    var_activity, var_range, var_spread = (F.var_pop(name) for name in ("activity", "range", "spread"))
+    shared = F.covar_pop("activity", "range")
+    with_activity, with_range = F.covar_pop("spread", "activity"), F.covar_pop("spread", "range")
+
+    determinant = var_activity * var_range - shared * shared
+    all_vary = F.least(var_activity, var_range, var_spread) > _MIN_VARIANCE
+    divisor = F.when(all_vary & (determinant > _MIN_INDEPENDENCE * var_activity * var_range), determinant)
+    activity_coef = (with_activity * var_range - with_range * shared) / divisor
+    range_coef = (with_range * var_activity - with_activity * shared) / divisor
+    return (
+        lookup_join(_observations(tickers), pairs.select("symbol", "quote_asset"), "symbol")
         .groupBy("quote_asset")
         .agg(
-            F.expr("count(*) AS n_rows"),
-            *(F.expr(f"avg({v}) AS mean_{v}") for v in "ary"),
-            *(F.expr(f"covar_pop({v}, {w}) AS {v}{w}") for v, w in itertools.combinations_with_replacement("ary", 2)),
+            F.count("*").alias("n_rows"),
+            (F.avg("spread") - activity_coef * F.avg("activity") - range_coef * F.avg("range")).alias("intercept"),
+            activity_coef.alias("activity_coef"),
+            range_coef.alias("range_coef"),
+            F.try_divide(activity_coef * with_activity + range_coef * with_range, var_spread).alias("r_squared"),
         )
-        .where(f"n_rows >= {min_rows}")
+        .where(F.col("n_rows") >= min_rows)
     )
-    is_unique = f"least(aa, rr, yy) > {_MIN_VARIANCE} AND aa * rr - ar * ar > {_MIN_INDEPENDENCE} * aa * rr"
+
+
+def _observations(tickers: DataFrame) -> DataFrame:
+    prices = ("bid_price", "ask_price", "low_price", "high_price")
+    bid, ask, low, high = map(F.col, prices)
     return (
-        moments.selectExpr("*", f"IF({is_unique}, aa * rr - ar * ar, NULL) AS determinant")
-        .selectExpr(
-            "*",
-            "(ay * rr - ry * ar) / determinant AS activity_coef",
-            "(ry * aa - ay * ar) / determinant AS range_coef",
-        )
-        .selectExpr(
-            "quote_asset",
-            "n_rows",
-            "mean_y - activity_coef * mean_a - range_coef * mean_r AS intercept",
-            "activity_coef",
-            "range_coef",
-            "try_divide(activity_coef * ay + range_coef * ry, yy) AS r_squared",
-        )
+        tickers.where("trade_count > 0")
+        .select("symbol", "trade_count", *finite_columns(*prices))
+        .where((bid > 0) & (bid < ask) & (low > 0) & (low <= high))
+        .select("symbol", *named(activity=F.ln("trade_count"), range=F.ln(high / low), spread=F.ln((ask - bid) / ask)))
     )
 
 

@@ -28,9 +28,9 @@ def garch_models(tickers: DataFrame, min_returns: int = 48) -> DataFrame:
     """
     fit = F.arrow_udf(_fit, "alpha double, beta double, next_vol double")
     return (
-        hourly_series(hourly_returns(tickers), "log_return * log_return")
-        .where(f"size(values) >= {min_returns} AND array_max(values) > 0")
-        .select("symbol", F.expr("bigint(size(values)) AS n_returns"), fit("values").alias("model"))
+        hourly_series(hourly_returns(tickers), F.col("log_return") ** 2)
+        .where((F.size("values") >= min_returns) & (F.array_max("values") > 0))
+        .select("symbol", F.size("values").cast("bigint").alias("n_returns"), fit("values").alias("model"))
         .select("symbol", "n_returns", "model.*")
     )
 

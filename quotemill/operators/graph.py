@@ -1,6 +1,8 @@
 """Graph algorithms as loops of joins. Each step is stored, so lineage stays one step long."""
 
-from pyspark.sql import DataFrame
+from itertools import cycle
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import lookup_join
@@ -13,59 +15,62 @@ def connected_components(links: DataFrame) -> DataFrame:
     The least node of a component has no row. This is the alternation of large-star and small-star
     steps (Kiveris et al., 2014), whose number grows with the logarithm of a chain's length.
     """
-    edges = materialize(
-        links.where("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low").distinct()
-    )
-    while True:
-        n_moved = 0
-        for step in (_large_star, _small_star):
-            moved = step(edges).groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved"))
-            previous, (edges, counts) = edges, materialize_measured(moved, n="count_if(moved)")
-            release(previous)
-            n_moved += counts["n"]
-        if n_moved == 0:
-            return edges.selectExpr("high AS node", "low AS component")
+    ends = F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
+    edges = materialize(links.where("src != dst").select(*ends).distinct())
+    steps, n_idle_steps = cycle((_large_star, _small_star)), 0
+    while n_idle_steps < 2:
+        previous = edges
+        relinked = next(steps)(previous).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+        edges, counts = materialize_measured(relinked, n_moved=F.count_if("moved"))
+        release(previous)
+        n_idle_steps = 0 if counts["n_moved"] else n_idle_steps + 1
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to its least neighbour."""
-    least = edges.groupBy(F.expr("high AS low")).agg(F.expr("min(low) AS least"))
-    return lookup_join(edges, least, "low", "left").selectExpr(
-        "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
+    least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
+    return lookup_join(edges, least, "low", "left").select(
+        "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.expr("min(low) AS least"))
-    return lookup_join(edges, least, "high").selectExpr(
-        "IF(low = least, high, low) AS high", "least AS low", "low != least AS moved"
+    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    moved = F.col("low") != F.col("least")
+    return lookup_join(edges, least, "high").select(
+        F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
+        F.col("least").alias("low"),
+        moved.alias("moved"),
     )
 
 
-def best_paths(links: DataFrame, start: str, first_label: str, next_label: str) -> DataFrame:
+def best_paths(links: DataFrame, start: str, first_label: Column, next_label: Column) -> DataFrame:
     """Each `node` that `start` reaches over directed `src`-`dst` links, with its least `label`.
 
-    Labels are SQL structs, compared field by field. `first_label` is the start's; `next_label`
-    makes a greater one from the `label` at a link's `src` and the link's columns. Each step follows
-    only the links of nodes that have just improved, and there is no limit on the number of steps.
+    Labels are structs. `first_label` is the start's; `next_label` makes a greater one from the
+    `label` at a link's `src` and the link's columns. Each step follows only the links of nodes that
+    have just improved, and there is no limit on the number of steps.
     """
     links = materialize(links)
     labels = links.sparkSession.range(1).select(
-        F.lit(start).alias("node"), F.expr(f"{first_label} AS label"), F.expr("true AS improved")
+        F.lit(start).alias("node"), first_label.alias("label"), F.lit(True).alias("improved")
     )
-    while True:
-        frontier = labels.where("improved").selectExpr("node AS src", "label")
-        offers = lookup_join(links, frontier, "src").selectExpr("dst", next_label, "true")
+    n_improved = 1
+    while n_improved:
+        previous = labels
+        frontier = previous.where("improved").select(F.col("node").alias("src"), "label")
+        offers = lookup_join(links, frontier, "src").select("dst", next_label, F.lit(True))
+        # An offer that only equals a node's label loses, since false sorts before true.
         best = (
-            labels.withColumn("improved", F.lit(False))
+            previous.withColumn("improved", F.lit(False))
             .union(offers)
             .groupBy("node")
-            .agg(F.expr("min(struct(label, improved)) AS best"))
-            .select("node", "best.*")
+            .agg(F.min(F.struct("label", "improved")).alias("best"))
         )
-        previous, (labels, counts) = labels, materialize_measured(best, n="count_if(improved)")
+        labels, counts = materialize_measured(best.select("node", "best.*"), n_improved=F.count_if("improved"))
         release(previous)
-        if counts["n"] == 0:
-            release(links)
-            return labels.drop("improved")
+        n_improved = counts["n_improved"]
+    release(links)
+    return labels.drop("improved")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 
-from quotemill.storage.partitioned import partitions_of
+from quotemill.frames import calendar_values
 
 INSTALMENTS = 3
 
 
 def consecutive_ranges(rows: DataFrame, key: Column, count: int = INSTALMENTS) -> list[Column]:
     """Up to `count` conditions that cover the rows in order of `key`, a batch id or a day."""
-    values = partitions_of(rows.select(key.alias("key")), "key")
+    values = calendar_values(rows, key)
     cuts = sorted({len(values) * step // count for step in range(count + 1)})
-    return [key.between(values[start], values[end - 1]) for start, end in zip(cuts, cuts[1:])]
+    return [key.between(values[start], values[end - 1]) for start, end in pairwise(cuts)]

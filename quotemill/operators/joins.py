@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.storage.scratch import materialize
+
 HOT_SHARE = 0.002
-SALTS = 256
+MIN_SALTS = 64
 
 
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts` to `lookup` without sending all facts of a hot key to one task.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. The lookup is broadcast only if its size
@@ -23,21 +23,32 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
+    return _salted_join(facts, lookup, keys, how)
 
-    key_hash = F.xxhash64(*keys)
-    frequent = facts.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_SHARE)
-    is_hot = key_hash.isin(frequent.first()[0])
-    # Salting by task spreads even identical rows, and a retried task repeats its choice.
-    salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
-    return (
-        facts.withColumn("_salt", salt)
-        .join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+
+def with_known_size(summary: DataFrame) -> DataFrame:
+    """Prepare a small summary of a large table for `lookup_join`.
+
+    Spark estimates an aggregate or a filter by the size of its input. Where that rules out a
+    broadcast, the summary is stored, so that its true size decides.
+    """
+    return summary if fits_broadcast(summary) else materialize(summary)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    key_hash = F.xxhash64(*keys)
+    frequent = facts.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_SHARE)
+    is_hot = key_hash.isin(frequent.first()[0])
+
+    n_salts = max(MIN_SALTS, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Salting by task spreads even identical rows, and a retried task repeats its choice.
+    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+    joined = facts.withColumn("_salt", salt).join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
+    return joined.drop("_salt")

@@ -9,17 +9,13 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import finite, number
 from quotemill.operators.ranking import top_k
-from quotemill.schema import LIST_LENGTH
+from quotemill.schema import LIST_LENGTH, SIDES
 
-KPI_SCHEMA = (
-    "n_rows bigint, count_cryptos bigint, last_price_min double, last_price_max double, "
-    "last_price_avg double, latest_ingestion timestamp"
-)
+KPI_INPUTS = ("symbol", "last_price", "quote_volume", "timestamp_ingestion")
 TALLY_SCHEMA = (
     "symbol string, n_rows bigint, n_prices bigint, price_sum double, "
     "last_price_min double, last_price_max double, latest_ingestion timestamp"
 )
-SIDES = ("asc", "desc")
 
 
 def with_metrics(tickers: DataFrame, finite_only: bool = False) -> DataFrame:
@@ -52,27 +48,28 @@ def kpi_records(metrics: DataFrame, keys: Sequence[str] = ("batch_id",)) -> Data
 
 def row_tallies(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each row as a tally: a piece of a KPI record that can be merged with other pieces."""
-    return metrics.selectExpr(
+    price = F.col("last_price")
+    return metrics.select(
         *keys,
         "symbol",
-        "1L AS n_rows",
-        "IF(last_price != 0, 1L, 0L) AS n_prices",
-        "last_price AS price_sum",
-        "IF(last_price != 0, last_price, NULL) AS last_price_min",
-        "last_price AS last_price_max",
-        "timestamp_ingestion AS latest_ingestion",
+        F.lit(1).alias("n_rows"),
+        F.when(price != 0, 1).otherwise(0).alias("n_prices"),
+        price.alias("price_sum"),
+        F.when(price != 0, price).alias("last_price_min"),
+        price.alias("last_price_max"),
+        F.col("timestamp_ingestion").alias("latest_ingestion"),
     )
 
 
 def merge_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One tally per group and symbol. Keeping the symbol keeps distinct counts exact."""
     return tallies.groupBy(*keys, "symbol").agg(
-        F.expr("sum(n_rows) AS n_rows"),
-        F.expr("sum(n_prices) AS n_prices"),
-        F.expr("sum(price_sum) AS price_sum"),
-        F.expr("min(last_price_min) AS last_price_min"),
-        F.expr("max(last_price_max) AS last_price_max"),
-        F.expr("max(latest_ingestion) AS latest_ingestion"),
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_prices").alias("n_prices"),
+        F.sum("price_sum").alias("price_sum"),
+        F.min("last_price_min").alias("last_price_min"),
+        F.max("last_price_max").alias("last_price_max"),
+        F.max("latest_ingestion").alias("latest_ingestion"),
     )
 
 
@@ -81,33 +78,37 @@ def kpi_aggregates(symbols_repeat: bool = False) -> list[Column]:
 
     Set `symbols_repeat` unless the tallies are merged to one per symbol of the group.
     """
+    count_symbols = F.count_distinct if symbols_repeat else F.count
     return [
-        F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
-        F.expr(f"count({'DISTINCT' if symbols_repeat else 'ALL'} symbol) AS count_cryptos"),
-        F.expr("min(last_price_min) AS last_price_min"),
-        F.expr("max(last_price_max) AS last_price_max"),
-        F.expr("try_divide(sum(price_sum), sum(n_prices)) AS last_price_avg"),
-        F.expr("max(latest_ingestion) AS latest_ingestion"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        count_symbols("symbol").alias("count_cryptos"),
+        F.min("last_price_min").alias("last_price_min"),
+        F.max("last_price_max").alias("last_price_max"),
+        F.try_divide(F.sum("price_sum"), F.sum("n_prices")).alias("last_price_avg"),
+        F.max("latest_ingestion").alias("latest_ingestion"),
     ]
 
 
+def batch_lists(metrics: DataFrame, keys: Sequence[str] = ("batch_id",)) -> DataFrame:
+    """Both volume lists of every batch, drawn from its tradable rows."""
+    return volume_lists(tradable(metrics).select(*keys, "symbol", "last_price", "quote_volume"), keys)
+
+
 def volume_lists(
-    candidates: DataFrame,
-    keys: Sequence[str] = ("batch_id",),
-    sides: Sequence[str] = SIDES,
-    length: int = LIST_LENGTH,
+    candidates: DataFrame, keys: Sequence[str] = (), sides: Sequence[str] = SIDES, length: int = LIST_LENGTH
 ) -> DataFrame:
     """Each group's rows with the smallest (`side` asc) and largest (`side` desc) `quote_volume`.
 
     Ties go by symbol and then price, so the lists are the same on every run.
     """
     sided = candidates.withColumn("side", F.explode(F.lit(list(sides))))
-    order = [
-        F.expr("IF(side = 'asc', quote_volume, NULL)"),
-        F.desc("quote_volume"),
-        "symbol",
-        "last_price",
-    ]
-    details = [column for column in candidates.columns if column not in keys]
-    ranked = top_k(sided, [*keys, "side"], order, length)
-    return ranked.select(*keys, "side", "list_rank", *details)
+    smallest_first = F.when(F.col("side") == "asc", F.col("quote_volume"))
+    ranked = top_k(sided, [*keys, "side"], [smallest_first, F.desc("quote_volume"), "symbol", "last_price"], length)
+    return ranked.select(*keys, "side", "list_rank", *candidates.drop(*keys).columns)
+
+
+def overall_list(candidates: DataFrame, side: str, length: int = LIST_LENGTH) -> DataFrame:
+    """One of the `volume_lists` over all candidates. Each task keeps a heap of `length` rows and sorts no more."""
+    by_volume = F.asc("quote_volume") if side == "asc" else F.desc("quote_volume")
+    leaders = candidates.orderBy(by_volume, "symbol", "last_price").limit(length)
+    return volume_lists(leaders, sides=[side], length=length)

@@ -6,16 +6,20 @@ A market is a few hubs with very many sparsely linked assets around them. Plain
 pass over all links hundreds of times. Instead, nodes with few links are eliminated exactly, many at
 a time, which leaves little but the hubs after a few passes. That core is solved directly if it is
 small, by conjugate gradients if not, and the eliminated nodes are then filled in.
+
+A system is one table of `node`, `other`, `weight` and `load`. A link has a row for each direction.
+Each node has one more row, in which `other` is null, `weight` is its leak and `load` its load.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.errors import ConvergenceError
+from quotemill.functions.structs import fan_out, record
 from quotemill.operators.joins import lookup_join
 from quotemill.storage.scratch import materialize, materialize_measured, release
 
@@ -25,10 +29,6 @@ MIN_PROGRESS = 0.05
 TOLERANCE = 1e-11
 MAX_ITERATIONS = 2_000
 
-# A system is one table. A link has a row for each direction. Each node has one more row, in which
-# `other` is null, `weight` is its leak and `load` its load.
-_NODE_COUNT = "count_if(other IS NULL)"
-
 
 def solve_laplacian(
     links: DataFrame,
@@ -41,91 +41,95 @@ def solve_laplacian(
     Links have a `src`, a different `dst` and a positive `weight`. Repeated links and nodes add up.
     In a component without any leak, loads must sum to 0, and `x` is fixed only up to a constant.
     """
-    entries = links.selectExpr(
-        "stack(2, src, dst, dst, src) AS (node, other)", "double(weight) AS weight", "0D AS load"
-    ).union(nodes.selectExpr("node", "NULL", "leak", "load"))
-    system, n_nodes = _stored(entries)
+    both_ways = fan_out({"node": "src", "other": "dst"}, {"node": "dst", "other": "src"})
+    own_rows = nodes.select("node", F.col("leak").alias("weight"), "load")
+    system, n_nodes = _stored(links.select(both_ways, "weight").unionByName(own_rows, allowMissingColumns=True))
 
     eliminated = []
     while True:
-        stars = materialize(_independent_stars(system, max_eliminated_links, seed=len(eliminated)))
-        eliminated.append(stars)
         previous, n_before = system, n_nodes
-        system, n_nodes = _stored(_without(system, stars))
+        eliminated.append(materialize(_independent_stars(previous, max_eliminated_links, seed=len(eliminated))))
+        system, n_nodes = _stored(_without(previous, eliminated[-1]))
         release(previous)
         if n_nodes <= max_direct_nodes or n_nodes > (1 - MIN_PROGRESS) * n_before:
             break
 
     solution = _solve_directly(system) if n_nodes <= max_direct_nodes else _conjugate_gradients(system)
     for stars in reversed(eliminated):
-        known, solution = solution, materialize(solution.union(_filled_in(stars, solution)))
+        known = solution
+        solution = materialize(known.union(_filled_in(stars, known)))
         release(known, stars)
     release(system)
     return solution
 
 
 def _stored(entries: DataFrame) -> tuple[DataFrame, int]:
-    summed = entries.groupBy("node", "other").agg(F.expr("sum(weight) AS weight"), F.expr("sum(load) AS load"))
-    system, counts = materialize_measured(summed, n_nodes=_NODE_COUNT)
+    """The system that the entries add up to, and its number of nodes."""
+    summed = entries.groupBy("node", "other").agg(F.sum("weight").alias("weight"), F.sum("load").alias("load"))
+    system, counts = materialize_measured(summed, n_nodes=F.count_if(F.isnull("other")))
     return system, counts["n_nodes"]
 
 
 def _independent_stars(system: DataFrame, max_links: int, seed: int) -> DataFrame:
     """Nodes with few links, no two of them neighbours, each with its links as `arms`."""
-    crowded = system.groupBy("node").count().where(f"count > {max_links + 1}")
+
+    def lot(node: str) -> Column:
+        return record(drawn=F.xxhash64(node, F.lit(seed)), name=node)
+
+    crowded = system.groupBy("node").agg(F.count("other").alias("n_links")).where(F.col("n_links") > max_links)
     stars = (
         lookup_join(system, crowded, "node", "left_anti")
         .groupBy("node")
         .agg(
-            F.expr("collect_list(struct(other, weight)) FILTER (WHERE other IS NOT NULL) AS arms"),
-            F.expr("sum(IF(other IS NULL, weight, 0)) AS leak"),
-            F.expr("sum(weight) AS total"),
-            F.expr("sum(load) AS load"),
+            F.collect_list(F.when(F.isnotnull("other"), F.struct("other", "weight"))).alias("arms"),
+            F.sum(F.when(F.isnull("other"), F.col("weight"))).alias("leak"),
+            F.sum("weight").alias("total"),
+            F.sum("load").alias("load"),
         )
     )
-    outranked = (
-        stars.selectExpr("node", "explode(arms.other) AS other")
-        .where(f"(xxhash64(node, {seed}), node) < (xxhash64(other, {seed}), other)")
-        .selectExpr("other AS node")
-        .distinct()
-    )
-    return stars.join(outranked, "node", "left_anti")
+    outdrawn = stars.select("node", F.inline("arms")).where(lot("node") < lot("other"))
+    return stars.join(outdrawn.select(F.col("other").alias("node")).distinct(), "node", "left_anti")
 
 
 def _without(system: DataFrame, stars: DataFrame) -> DataFrame:
     """Take the stars out, handing their leak, load and links on to their neighbours."""
     rest = lookup_join(system, stars.select("node"), "node", "left_anti")
-    rest = lookup_join(rest, stars.selectExpr("node AS other"), "other", "left_anti")
-    arms = stars.selectExpr("*", "inline(arms) AS (heir, arm_weight)").selectExpr(
-        "*", "arm_weight / total AS share"
-    )
-    inherited = arms.selectExpr("heir", "NULL", "share * leak", "share * load")
+    rest = lookup_join(rest, stars.select(F.col("node").alias("other")), "other", "left_anti")
+
+    heirs = stars.withColumn("heir", F.explode("arms"))
+    share = F.col("heir.weight") / F.col("total")
+    heir = F.col("heir.other").alias("node")
+    inherited = heirs.select(heir, (share * F.col("leak")).alias("weight"), (share * F.col("load")).alias("load"))
     bypasses = (
-        arms.selectExpr("heir", "share", "inline(arms)")
-        .where("heir != other")
-        .selectExpr("heir", "other", "share * weight", "0D")
+        heirs.select("heir", "total", F.inline("arms"))
+        .where("heir.other != other")
+        .select(heir, "other", (share * F.col("weight")).alias("weight"))
     )
-    return rest.select(*system.columns).union(inherited).union(bypasses)
+    return rest.unionByName(inherited, allowMissingColumns=True).unionByName(bypasses, allowMissingColumns=True)
 
 
 def _filled_in(stars: DataFrame, solution: DataFrame) -> DataFrame:
-    arms = stars.selectExpr("node", "total", "load", "inline_outer(arms)")
+    """The `x` of eliminated nodes, from that of their neighbours."""
+    arms = stars.select("node", "total", "load", F.inline_outer("arms"))
+    x = F.try_divide(F.col("load") + F.zeroifnull(F.sum(F.col("weight") * F.col("x"))), "total")
     return (
         lookup_join(arms, solution.withColumnRenamed("node", "other"), "other", "left")
         .groupBy("node", "total", "load")
-        .agg(F.expr("coalesce(sum(weight * x), 0) AS pull"))
-        .selectExpr("node", "IF(total > 0, (load + pull) / total, 0) AS x")
+        .agg(F.zeroifnull(x).alias("x"))
+        .select("node", "x")
     )
 
 
 def _solve_directly(core: DataFrame) -> DataFrame:
+    """Solve a core of at most `max_direct_nodes` nodes as a dense matrix."""
     entries = core.collect()
     index = {name: place for place, name in enumerate(sorted({entry.node for entry in entries}))}
     matrix, loads = np.zeros((len(index), len(index))), np.zeros(len(index))
     for node, other, weight, load in entries:
         matrix[index[node], index[node]] += weight
-        loads[index[node]] += load
-        if other is not None:
+        if other is None:
+            loads[index[node]] = load
+        else:
             matrix[index[node], index[other]] -= weight
     # Weights span many orders of magnitude; a unit diagonal keeps the small ones significant.
     scale = 1 / np.sqrt(np.where(matrix.diagonal() > 0, matrix.diagonal(), 1))
@@ -134,44 +138,37 @@ def _solve_directly(core: DataFrame) -> DataFrame:
 
 
 def _conjugate_gradients(system: DataFrame) -> DataFrame:
-    """Jacobi-preconditioned CG in the form of Chronopoulos and Gear: one Spark job per iteration."""
+    """Jacobi-preconditioned CG in the form of Chronopoulos and Gear: one write per iteration."""
     links = system.where("other IS NOT NULL")
-    state = materialize(
+    residual, response = F.col("residual"), F.col("response")
+    trial = F.zeroifnull(F.try_divide(residual, "diagonal"))
+    state = stored = materialize(
         system.groupBy("node")
-        .agg(F.expr("sum(weight) AS total"), F.expr("sum(load) AS load"))
-        .selectExpr(
-            "node",
-            "IF(total > 0, total, 1) AS diagonal",
-            "IF(total > 0, load, 0) AS residual",
-            "0D AS x",
-            "0D AS direction",
-            "0D AS effect",
-        )
+        .agg(F.sum("weight").alias("diagonal"), F.sum("load").alias("residual"))
+        .withColumns(dict.fromkeys(("x", "direction", "effect"), F.lit(0.0)))
     )
-    stored, first_error, error, step = state, None, None, None
+    errors, step = [], None
     for _ in range(MAX_ITERATIONS):
-        trial = state.selectExpr("node AS other", "residual / diagonal AS trial")
-        pulls = lookup_join(links, trial, "other").groupBy("node").agg(F.expr("sum(weight * trial) AS pull"))
-        previous, (stored, sums) = stored, materialize_measured(
-            state.join(pulls, "node", "left").selectExpr(*state.columns, "residual - coalesce(pull, 0) AS response"),
-            error="sum(residual * residual / diagonal)",
-            curvature="sum(response * residual / diagonal)",
+        trials = state.select(F.col("node").alias("other"), trial.alias("trial"))
+        pulls = (
+            lookup_join(links, trials, "other")
+            .groupBy("node")
+            .agg(F.sum(F.col("weight") * F.col("trial")).alias("pull"))
+        )
+        previous = stored
+        stored, sums = materialize_measured(
+            state.join(pulls, "node", "left").withColumn("response", residual - F.zeroifnull("pull")).drop("pull"),
+            error=F.sum(residual * trial),
+            curvature=F.sum(response * trial),
         )
         release(previous)
-        first_error = first_error or sums["error"]
-        if sums["error"] <= TOLERANCE**2 * first_error:
+        errors.append(sums["error"])
+        if errors[-1] <= TOLERANCE**2 * errors[0]:
             return stored.select("node", "x")
-        carry = sums["error"] / error if error else 0.0
-        error = sums["error"]
-        step = error / (sums["curvature"] - (carry * error / step if carry else 0.0))
-        direction = F.expr("residual / diagonal") + carry * F.col("direction")
-        effect = F.col("response") + carry * F.col("effect")
-        state = stored.withColumns(
-            {
-                "residual": F.col("residual") - step * effect,
-                "x": F.col("x") + step * direction,
-                "direction": direction,
-                "effect": effect,
-            }
-        ).drop("response")
+
+        carry = errors[-1] / errors[-2] if step else 0.0
+        step = errors[-1] / (sums["curvature"] - (carry * errors[-1] / step if step else 0.0))
+        direction, effect = trial + carry * F.col("direction"), response + carry * F.col("effect")
+        moved = {"x": F.col("x") + step * direction, "residual": residual - step * effect}
+        state = stored.withColumns({**moved, "direction": direction, "effect": effect})
     raise ConvergenceError(f"conjugate gradients did not settle in {MAX_ITERATIONS} iterations")

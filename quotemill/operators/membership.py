@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+import operator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import lookup_join
 from quotemill.operators.prices import IS_READING
 from quotemill.storage.folders import Folder
 
-_WORDS = ("w0", "w1", "w2", "w3")
+_WORDS = ("word_0", "word_1", "word_2", "word_3")
 
 # Blocks of 256 bits make this 4 bytes per reading, for about 1 false alarm in 20,000.
 READINGS_PER_BLOCK = 8
@@ -24,36 +27,34 @@ class ReadingFilter:
 
     def __init__(self, spark: SparkSession, path: str):
         folder = Folder(spark, path)
-        schema = "block bigint, " + ", ".join(f"stored_{word} bigint" for word in _WORDS)
         self._n_blocks = int(folder.read_text("_n_blocks"))
+        schema = ", ".join(f"{column} bigint" for column in ("block", *_WORDS))
         self._blocks = spark.read.schema(schema).parquet(folder.uri)
 
     @classmethod
     def build(cls, tickers: DataFrame, path: str) -> ReadingFilter:
         """Store the filter of a history in a new folder."""
         n_blocks = tickers.count() // READINGS_PER_BLOCK + 1
-        (
-            _with_bits(tickers.where(IS_READING), n_blocks)
-            .groupBy("block")
-            .agg(*(F.expr(f"bit_or({word}) AS stored_{word}") for word in _WORDS))
-            .write.parquet(path)
-        )
+        words = (F.bit_or(mask).alias(word) for word, mask in _masks().items())
+        tickers.where(IS_READING).groupBy(_block(n_blocks)).agg(*words).write.parquet(path)
         Folder(tickers.sparkSession, path).write_text("_n_blocks", str(n_blocks))
         return cls(tickers.sparkSession, path)
 
     def probe(self, rows: DataFrame) -> DataFrame:
         """Add `maybe_known` to rows with a `symbol` and a `close_time`."""
-        all_set = " AND ".join(f"stored_{word} & {word} <=> {word}" for word in _WORDS)
-        probed = lookup_join(_with_bits(rows, self._n_blocks), self._blocks, "block", "left")
-        return probed.selectExpr(*rows.columns, f"{IS_READING} AND {all_set} AS maybe_known")
+        tests = (F.col(word).bitwiseAND(mask).eqNullSafe(mask) for word, mask in _masks().items())
+        maybe_known = functools.reduce(operator.and_, tests, F.expr(IS_READING))
+        probed = lookup_join(rows.select("*", _block(self._n_blocks)), self._blocks, "block", "left")
+        return probed.select(*rows.columns, maybe_known.alias("maybe_known"))
+
 
+def _block(n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64("symbol", "close_time"), n_blocks).alias("block")
 
-def _with_bits(rows: DataFrame, n_blocks: int) -> DataFrame:
-    def bit(index: int) -> str:
-        return f"shiftleft(1L, int(shiftright(bit_hash, {6 * index}) & 63))"
 
-    return rows.selectExpr(
-        "*",
-        f"pmod(xxhash64(symbol, close_time), {n_blocks}L) AS block",
-        "xxhash64(close_time, symbol, 'bits') AS bit_hash",
-    ).selectExpr("*", *(f"{bit(2 * i)} | {bit(2 * i + 1)} AS {word}" for i, word in enumerate(_WORDS)))
+def _masks() -> dict[str, Column]:
+    """The two bits that a reading sets in each word. Each is chosen by six bits of a second hash."""
+    second_hash, one = F.xxhash64("close_time", "symbol"), F.lit(1).cast("bigint")
+    places = (F.shiftright(second_hash, 6 * index).bitwiseAND(63).cast("int") for index in range(2 * len(_WORDS)))
+    bits = [F.call_function("shiftleft", one, place) for place in places]
+    return {word: bits[2 * index].bitwiseOR(bits[2 * index + 1]) for index, word in enumerate(_WORDS)}

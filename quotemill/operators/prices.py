@@ -9,38 +9,41 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.clock import hour_of
 from quotemill.functions.numbers import finite
+from quotemill.functions.windows import step_before
 
 IS_READING = "symbol IS NOT NULL AND close_time IS NOT NULL"
-BY_HOUR = "OVER (PARTITION BY symbol ORDER BY hour)"
+
+
+def latest(value: str) -> Column:
+    """An aggregate: the value at the greatest close time, and the greatest such value on ties."""
+    return F.max(F.struct("close_time", value))[value]
 
 
 def priced_readings(tickers: DataFrame, *extra: Column | str) -> DataFrame:
     """Rows with a symbol, a time and a finite positive last price, which is given as `price`."""
-    readings = tickers.select("symbol", "close_time", finite("last_price").alias("price"), *extra)
-    return readings.where(f"{IS_READING} AND price > 0")
+    readings = tickers.where(IS_READING).select("symbol", "close_time", finite("last_price").alias("price"), *extra)
+    return readings.where("price > 0")
 
 
 def price_points(tickers: DataFrame) -> DataFrame:
     """One `price` per symbol and close time: the greatest, where copies disagree."""
-    return priced_readings(tickers).groupBy("symbol", "close_time").agg(F.expr("max(price) AS price"))
+    return priced_readings(tickers).groupBy("symbol", "close_time").agg(F.max("price").alias("price"))
 
 
 def latest_prices(tickers: DataFrame) -> DataFrame:
     """Each symbol's most recent `price`."""
-    latest = F.expr("max(struct(close_time, price)).price AS price")
-    return priced_readings(tickers).groupBy("symbol").agg(latest)
+    return priced_readings(tickers).groupBy("symbol").agg(latest("price").alias("price"))
 
 
 def hourly_closes(tickers: DataFrame) -> DataFrame:
     """The last price of each symbol and `hour`, as `close_price`."""
-    latest = F.expr("max(struct(close_time, price)).price AS close_price")
-    return priced_readings(tickers).groupBy("symbol", hour_of("close_time").alias("hour")).agg(latest)
+    return priced_readings(tickers).groupBy("symbol", hour_of()).agg(latest("price").alias("close_price"))
 
 
 def hourly_returns(tickers: DataFrame) -> DataFrame:
     """The `log_return` of each symbol and `hour` that has a close and follows an hour with one."""
-    change = f"ln(close_price / {hour_before('close_price')}) AS log_return"
-    return hourly_closes(tickers).selectExpr("symbol", "hour", change).where("log_return IS NOT NULL")
+    change = F.ln(F.col("close_price") / step_before("close_price", "hour"))
+    return hourly_closes(tickers).select("symbol", "hour", change.alias("log_return")).where("log_return IS NOT NULL")
 
 
 def hourly_trades(tickers: DataFrame) -> DataFrame:
@@ -50,14 +53,10 @@ def hourly_trades(tickers: DataFrame) -> DataFrame:
     the counter went backwards are left out.
     """
     return (
-        tickers.where(f"{IS_READING} AND last_id >= 0")
-        .groupBy("symbol", hour_of("close_time").alias("hour"))
-        .agg(F.expr("max(last_id) AS counter"))
-        .selectExpr("symbol", "hour", f"counter - {hour_before('counter')} AS trades")
+        tickers.where(IS_READING)
+        .where("last_id >= 0")
+        .groupBy("symbol", hour_of())
+        .agg(F.max("last_id").alias("counter"))
+        .select("symbol", "hour", (F.col("counter") - step_before("counter", "hour")).alias("trades"))
         .where("trades >= 0")
     )
-
-
-def hour_before(column: str) -> str:
-    """SQL for an hourly series' value in the hour directly before; null across a gap."""
-    return f"IF(lag(hour) {BY_HOUR} = hour - 1, lag({column}) {BY_HOUR}, NULL)"

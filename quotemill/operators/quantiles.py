@@ -10,13 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import lookup_join
-from quotemill.storage.scratch import materialize
+from quotemill.functions.windows import so_far
+from quotemill.operators.joins import lookup_join, with_known_size
+from quotemill.operators.ranking import in_even_ranges, running_totals
+from quotemill.storage.scratch import materialize_measured
 
-ACCURACY = 10_000
+ACCURACY = 2_000
+MAX_VALUES_PER_TASK = 1_000_000
+
+# The sketch errs by at most 1/accuracy of a group. In a group of more than `accuracy` values, two
+# more such units cover the neighbours between which a percentile is interpolated.
+_MARGIN_UNITS = 3
 
 
 def exact_percentiles(
@@ -24,77 +31,66 @@ def exact_percentiles(
     keys: Sequence[str],
     value: str,
     percents: Mapping[str, int],
+    aggregates: Sequence[Column] = (),
     interpolate: bool = True,
     accuracy: int = ACCURACY,
+    max_values_per_task: int = MAX_VALUES_PER_TASK,
 ) -> DataFrame:
-    """One row per group with values: the keys, `n_values`, and a column for each of `percents`.
+    """One row per group: the keys, `n_values`, any other `aggregates`, and a column for each of `percents`.
 
     With `interpolate`, percent p is the value at position p/100 * (n - 1), counted from 0 and
     interpolated linearly. Without, it is the smallest value with at least p% at or below it.
 
     `rows` is read twice. Keys must not be null; null values are ignored. `accuracy` sets how far
-    large groups are narrowed, to 6/accuracy of their rows per percent, and never alters a result.
+    large groups are narrowed, and a group that keeps more than `max_values_per_task` values even so
+    is shared among tasks. Neither setting alters a result.
     """
-    values = rows.selectExpr(*keys, f"{value} AS value").where("value IS NOT NULL")
-    narrowed = _narrowed(values, keys, sorted(set(percents.values())), accuracy)
+    margin, wanted = _MARGIN_UNITS / accuracy, sorted(set(percents.values()))
+    shares = [min(1.0, max(0.0, percent / 100 + side * margin)) for percent in wanted for side in (-1, 1)]
+    sketch = F.percentile_approx(value, shares, accuracy).alias("edges")
+    groups, found = materialize_measured(
+        rows.groupBy(*keys).agg(F.count(value).alias("n_values"), *aggregates, sketch),
+        largest=F.zeroifnull(F.max("n_values")),
+    )
 
-    group = Window.partitionBy(*keys).orderBy("value")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    brackets = with_known_size(groups.where(F.col("n_values") > accuracy).select(*keys, "edges"))
     histogram = (
-        narrowed.groupBy(*keys, "value")
+        lookup_join(rows.select(*keys, value).dropna(), brackets, keys, "left")
+        .groupBy(*keys, _narrowed(F.col(value), len(wanted)).alias("value"))
         .count()
-        .select(
-            *keys,
-            "value",
-            F.sum("count").over(group).alias("n_up_to"),
-            F.sum("count").over(whole_group).alias("n_values"),
-        )
     )
+    if found["largest"] * 2 * margin * len(wanted) <= max_values_per_task:
+        in_order = so_far(Window.partitionBy(*keys).orderBy("value"))
+        cumulative = histogram.withColumn("n_up_to", F.sum("count").over(in_order))
+        cumulative = cumulative.withColumn("n_values", F.sum("count").over(Window.partitionBy(*keys)))
+    else:
+        cumulative = running_totals(in_even_ranges(histogram, [*keys, "value"]), keys, ["value"], n_up_to="count")
+        cumulative = lookup_join(cumulative, groups.select(*keys, "n_values"), keys)
+
     pick = _interpolated if interpolate else _nearest_rank
-    picks = (F.expr(f"{pick(percent)} AS {name}") for name, percent in percents.items())
-    return histogram.groupBy(*keys, "n_values").agg(*picks)
+    picked = cumulative.groupBy(*keys).agg(*(pick(percent).alias(name) for name, percent in percents.items()))
+    return groups.drop("edges").join(picked, list(keys), "left")
 
 
-def _narrowed(
-    values: DataFrame, keys: Sequence[str], percents: Sequence[int], accuracy: int
-) -> DataFrame:
-    # The sketch errs by at most 1/accuracy of a group. In a group of more than `accuracy` rows,
-    # the other two units cover the neighbours between which a percentile is interpolated.
-    margin = 3 / accuracy
-    shares = ", ".join(
-        f"{min(1.0, max(0.0, percent / 100 + side * margin))}D"
-        for percent in percents
-        for side in (-1, 1)
-    )
-    brackets = (
-        values.groupBy(*keys)
-        .agg(
-            F.expr("count(*) AS n_values"),
-            F.expr(f"percentile_approx(double(value), array({shares}), {accuracy}) AS edges"),
-        )
-        .where(f"n_values > {accuracy}")
-        .drop("n_values")
-    )
-    value_type = values.schema["value"].dataType.simpleString()
-    last = 2 * len(percents) - 1
-    cases = " ".join(
-        f"WHEN value < edges[{low}] THEN CAST(edges[{low}] AS {value_type}) "
-        f"WHEN value <= edges[{low + 1}] THEN value"
-        for low in range(0, last, 2)
-    )
-    return lookup_join(values, materialize(brackets), keys, "left").selectExpr(
-        *keys,
-        f"""CASE WHEN edges IS NULL THEN value {cases}
-                 ELSE CAST(edges[{last}] AS {value_type}) END AS value""",
-    )
+def _narrowed(value: Column, n_brackets: int) -> Column:
+    """A value as it is inside a bracket or without any, and otherwise moved to the edge of one."""
+    edges = F.col("edges")
+    narrowed = F.when(edges.isNull(), value)
+    for low in range(0, 2 * n_brackets, 2):
+        narrowed = narrowed.when(value <= edges[low + 1], F.greatest(value, edges[low]))
+    return narrowed.otherwise(edges[2 * n_brackets - 1])
+
+
+def _value_at(position: Column) -> Column:
+    """An aggregate over a cumulative histogram: the value at a position counted from 0."""
+    return F.min(F.when(F.col("n_up_to") > position, F.col("value")))
 
 
-def _nearest_rank(percent: int) -> str:
-    return f"min(value) FILTER (WHERE 100 * n_up_to >= {percent} * n_values)"
+def _nearest_rank(percent: int) -> Column:
+    return _value_at(F.ceil(percent * F.col("n_values") / 100) - 1)
 
 
-def _interpolated(percent: int) -> str:
-    position = f"({percent} * (n_values - 1))"
-    below = f"min(value) FILTER (WHERE n_up_to > {position} DIV 100)"
-    above = f"min(value) FILTER (WHERE n_up_to > ({position} + 99) DIV 100)"
-    return f"{below} + ({above} - {below}) * ({position} % 100 / 100D)"
+def _interpolated(percent: int) -> Column:
+    hundredths = percent * (F.col("n_values") - 1)
+    below, above = _value_at(F.floor(hundredths / 100)), _value_at(F.ceil(hundredths / 100))
+    return below + (above - below) * F.max(hundredths % 100 / 100)

@@ -1,14 +1,19 @@
-"""Ranks and running totals within groups that may be far too large for one task."""
+"""Ranks and running totals within groups that may be far too large for one task.
+
+A group is cut into consecutive ranges, numbered in the column `_range`. Each range is worked on by
+itself and then shifted by the totals of its group's earlier ranges. Keys must not be null.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import lookup_join
-from quotemill.storage.scratch import materialize, materialize_measured
+from quotemill.functions.windows import earlier, so_far
+from quotemill.operators.joins import lookup_join, with_known_size
+from quotemill.storage.scratch import materialize
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -18,57 +23,47 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     travel.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("list_rank", position).where(f"list_rank <= {k:d}")
-
+    return rows.withColumn("list_rank", position).where(F.col("list_rank") <= k)
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows of each group from 1, like `row_number`, but with no group in one task.
 
-    The rows are sorted into ranges of even size, whatever the size of their groups. Each range is
-    numbered by itself and then shifted by the rows in its group's earlier ranges. Range bounds are
-    sampled, so the sorted rows are stored to make both steps see the same ranges.
+def in_even_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort rows into ranges of even size, adding `_range` and a `_serial` that counts up within it.
 
-    Keys must not be null, and rows should be unique in keys and order: equal rows share a range.
+    Range bounds are sampled, so the rows are stored to let every later step see the same ranges.
+    Rows should be unique in `order`, because equal rows share a range.
     """
-    in_ranges = _in_ranges(rows, keys, order).sortWithinPartitions(*keys, *order)
-    in_ranges, found = materialize_measured(
-        in_ranges.withColumn(name, F.monotonically_increasing_id()), last_range="max(_range)"
-    )
-    if not keys and not found["last_range"]:
-        return in_ranges.selectExpr(*rows.columns, f"{name} + 1 AS {name}")
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
 
-    piece = [*keys, "_range"]
+
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows of each group from 1, like `row_number`, but with no group in one task."""
+    ranges, piece = in_even_ranges(rows, [*keys, *order]), [*keys, "_range"]
     shifts = (
-        in_ranges.groupBy(*piece)
-        .agg(F.expr("count(*) AS n_rows"), F.expr(f"min({name}) AS first_serial"))
+        ranges.groupBy(*piece)
+        .agg(F.count("*").alias("n_rows"), F.min("_serial").alias("first_serial"))
         .select(*piece, (_in_earlier_ranges("n_rows", keys) - F.col("first_serial")).alias("_shift"))
     )
-    return lookup_join(in_ranges, materialize(shifts), piece).selectExpr(*rows.columns, f"{name} + _shift + 1 AS {name}")
+    position = F.col("_serial") + F.col("_shift") + 1
+    return lookup_join(ranges, with_known_size(shifts), piece).select(*rows.columns, position.alias(name))
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, str]
-) -> DataFrame:
+def running_totals(ranges: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: str) -> DataFrame:
     """Add running sums over each group in `order`; `totals` maps new columns to those they sum.
 
-    It works range by range like `numbered`, and asks the same of its input.
+    The rows must have a `_range` that never falls along `order`, such as `in_even_ranges` adds.
     """
-    in_ranges = materialize(_in_ranges(rows, keys, order))
     piece = [*keys, "_range"]
     offsets = (
-        in_ranges.groupBy(*piece)
+        ranges.groupBy(*piece)
         .agg(*(F.sum(addend).alias(name) for name, addend in totals.items()))
         .select(*piece, *(_in_earlier_ranges(name, keys).alias(name) for name in totals))
     )
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {name: F.col(name) + F.sum(addend).over(so_far) for name, addend in totals.items()}
-    return in_ranges.join(offsets, piece).withColumns(sums).drop("_range")
-
-
-def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    return rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    in_range = so_far(Window.partitionBy(*piece).orderBy(*order))
+    sums = {name: F.col(name) + F.sum(addend).over(in_range) for name, addend in totals.items()}
+    return ranges.join(offsets, piece).withColumns(sums).drop("_range", "_serial")
 
 
 def _in_earlier_ranges(column: str, keys: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+    """For a table with one row per range: the sum over the group's earlier ranges."""
+    return F.coalesce(F.sum(column).over(earlier(Window.partitionBy(*keys).orderBy("_range"))), F.lit(0))

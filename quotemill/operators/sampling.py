@@ -1,51 +1,47 @@
 """Repeatable samples of an exact size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import lookup_join
-from quotemill.operators.ranking import running_totals
-from quotemill.storage.scratch import materialize
+from quotemill.operators.joins import lookup_join, with_known_size
+from quotemill.operators.ranking import in_even_ranges, running_totals
 
 COPIES_PER_TASK = 100_000
 
 
 def exact_sample(rows: DataFrame, stratum: str, one_in: int, seed: int = 0) -> DataFrame:
-    """Draw n / `one_in` rows, rounded up, from each stratum of n rows, and add their `weight`.
+    """Draw n / `one_in` rows, or the next whole number, from each stratum of n rows, and add their `weight`.
 
     The rows are lined up by a hash of their content, and every (n/k)-th is taken from a start that
     is hashed too. So each row has the same chance, copies are separate candidates, and the order of
     the input does not matter. Copies travel as one row with a count until the very end.
     """
-    columns = rows.columns
-    sizes = rows.groupBy(stratum).agg(F.expr("count(*) AS _n"))
-    sizes = sizes.selectExpr(
-        "*", f"(_n + {one_in - 1}) DIV {one_in} AS _k", f"pmod(xxhash64({stratum}, {seed}), _n) AS _start"
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    shuffled = in_even_ranges(distinct.withColumn("_lot", F.xxhash64(*rows.columns, F.lit(seed))), [stratum, "_lot"])
+    lined_up = running_totals(shuffled, [stratum], ["_lot", *rows.columns], _up_to="_copies")
+    sizes = shuffled.groupBy(stratum).agg(F.sum("_copies").alias("_size"))
+
+    size, up_to = F.col("_size"), F.col("_up_to")
+    n_wanted, start = F.ceil(size / one_in), F.pmod(F.xxhash64(stratum, F.lit(seed)), size)
+
+    def drawn_among(n_first: Column) -> Column:
+        # The product can pass the range of a 64-bit integer.
+        return F.call_function("div", n_first.cast("decimal(18)") * n_wanted.cast("decimal(18)") + start, size)
+
+    drawn = lookup_join(lined_up, with_known_size(sizes), stratum).select(
+        *rows.columns,
+        (size / n_wanted).alias("weight"),
+        (drawn_among(up_to) - drawn_among(up_to - F.col("_copies"))).alias("_times"),
     )
-    distinct = rows.groupBy(*columns).agg(F.expr("count(*) AS _copies"))
-    lined_up = running_totals(
-        distinct.withColumn("_place", F.xxhash64(*columns, F.lit(seed))),
-        [stratum],
-        ["_place", *columns],
-        {"_up_to": "_copies"},
-    )
-
-    def drawn_among(first_rows: str) -> str:
-        return f"(CAST({first_rows} AS decimal(18)) * CAST(_k AS decimal(18)) + _start) DIV _n"
-
-    drawn = lookup_join(lined_up, materialize(sizes), stratum).selectExpr(
-        *columns,
-        "_n / _k AS weight",
-        f"{drawn_among('_up_to')} - {drawn_among('_up_to - _copies')} AS _drawn",
-    )
-    return _repeated(drawn.where("_drawn > 0"), "_drawn")
+    return _repeated(drawn.where("_times > 0"))
 
 
-def _repeated(rows: DataFrame, times: str) -> DataFrame:
-    """Each row `times` times, with a long run of copies shared among tasks."""
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Each row `_times` times, with a long run of copies shared among tasks."""
+    times, share = F.col("_times"), F.lit(COPIES_PER_TASK)
     return (
-        rows.withColumn("_from", F.expr(f"explode(sequence(0L, {times} - 1, {COPIES_PER_TASK}L))"))
-        .repartition(*rows.columns, "_from")
-        .withColumn("_copy", F.expr(f"explode(sequence(1L, least({times} - _from, {COPIES_PER_TASK})))"))
-        .drop(times, "_from", "_copy")
+        rows.withColumn("_done", F.explode(F.sequence(F.lit(0), times - 1, share)))
+        .repartition(*rows.columns, "_done")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(times - F.col("_done"), share))))
+        .drop("_times", "_done", "_copy")
     )

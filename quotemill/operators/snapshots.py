@@ -1,15 +1,25 @@
-"""The sequence of full snapshots, which leaves out batches of dumps."""
+"""The newest batch, and the sequence of full snapshots, which leaves out batches of dumps."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.errors import NoBatchError
 from quotemill.functions.batches import is_dump_batch
 from quotemill.functions.numbers import finite
-from quotemill.operators.joins import lookup_join
-from quotemill.storage.scratch import materialize
+from quotemill.functions.windows import batch_order, by_symbol
+from quotemill.operators.joins import lookup_join, with_known_size
 
-# For tables with one row per symbol and snapshot, whose groups are no longer than the calendar.
-BY_SNAPSHOT = "OVER (PARTITION BY symbol ORDER BY snapshot_no)"
+
+def newest_batch(tickers: DataFrame) -> DataFrame:
+    """The rows of the greatest `batch_id`. Raises NoBatchError if there is none.
+
+    The id is looked up first and then used as a constant, so the second scan skips the partitions
+    and row groups of all other batches.
+    """
+    newest = tickers.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        raise NoBatchError("the history holds no batch")
+    return tickers.where(F.col("batch_id") == newest)
 
 
 def snapshots(tickers: DataFrame) -> DataFrame:
@@ -17,23 +27,16 @@ def snapshots(tickers: DataFrame) -> DataFrame:
     return tickers.where(~is_dump_batch())
 
 
-def snapshot_calendar(rows: DataFrame, **measures: str) -> DataFrame:
-    """One row per snapshot: `snapshot_no` from 1, `batch_id`, and any SQL aggregates of its rows.
-
-    The id and the aggregates of the snapshots on either side come prefixed `prev_` and `next_`.
-    """
-    in_order = "OVER (PARTITION BY is_dump ORDER BY batch_id)"
-    aggregates = (F.expr(f"{measure} AS {name}") for name, measure in measures.items())
-    columns = ["batch_id", *measures]
-    return materialize(
-        snapshots(rows)
-        .groupBy("batch_id")
-        .agg(is_dump_batch().alias("is_dump"), *aggregates)
-        .selectExpr(
-            f"bigint(row_number() {in_order}) AS snapshot_no",
-            *columns,
-            *(f"lag({column}) {in_order} AS prev_{column}" for column in columns),
-            *(f"lead({column}) {in_order} AS next_{column}" for column in columns),
+def snapshot_calendar(tickers: DataFrame) -> DataFrame:
+    """One row per snapshot: its `batch_id`, its `snapshot_no` from 1, and the `next_batch_id`."""
+    return with_known_size(
+        snapshots(tickers)
+        .select("batch_id")
+        .distinct()
+        .select(
+            "batch_id",
+            F.row_number().over(batch_order()).cast("bigint").alias("snapshot_no"),
+            F.lead("batch_id").over(batch_order()).alias("next_batch_id"),
         )
     )
 
@@ -45,15 +48,10 @@ def snapshot_prices(tickers: DataFrame) -> DataFrame:
         .select("batch_id", "symbol", finite("last_price").alias("price"))
         .where("symbol IS NOT NULL AND price > 0")
         .groupBy("batch_id", "symbol")
-        .agg(F.expr("max(price) AS price"))
+        .agg(F.max("price").alias("price"))
     )
 
 
-def snapshot_before(column: str) -> str:
-    """SQL for a symbol's value in the snapshot directly before; null if it was not in that one."""
-    return f"IF(lag(snapshot_no) {BY_SNAPSHOT} = snapshot_no - 1, lag({column}) {BY_SNAPSHOT}, NULL)"
-
-
 def unbroken_runs(presence: DataFrame, calendar: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per symbol and maximal run of consecutive snapshots in which it is present.
 
@@ -62,13 +60,13 @@ def unbroken_runs(presence: DataFrame, calendar: DataFrame, *aggregates: Column)
     """
     return (
         lookup_join(presence, calendar, "batch_id")
-        .selectExpr("*", f"snapshot_no - row_number() {BY_SNAPSHOT} AS n_missed")
+        .withColumn("n_missed", F.col("snapshot_no") - F.row_number().over(by_symbol("snapshot_no")))
         .groupBy("symbol", "n_missed")
         .agg(
-            F.expr("min(snapshot_no) AS first_no"),
-            F.expr("min(batch_id) AS first_batch_id"),
-            F.expr("max(batch_id) AS last_batch_id"),
-            F.expr("count(*) AS n_snapshots"),
+            F.min("snapshot_no").alias("first_no"),
+            F.min("batch_id").alias("first_batch_id"),
+            F.max("batch_id").alias("last_batch_id"),
+            F.count("*").alias("n_snapshots"),
             *aggregates,
         )
         .drop("n_missed")

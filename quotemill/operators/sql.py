@@ -27,7 +27,7 @@ def batch_id_at(instant: str) -> str:
     return f"strftime({utc(instant)}, '%Y%m%d_%H%M%S')"
 
 
-def verdict(text: str) -> str:
+def payload_status(text: str) -> str:
     return f"""CASE WHEN {text} IS NULL THEN 'unreadable'
         WHEN NOT json_valid({text}) THEN 'bad_json'
         WHEN json_type({text}) != 'ARRAY' THEN 'not_array'
@@ -119,7 +119,7 @@ def _members(blank_is_null: bool) -> str:
 def _items(text: str) -> str:
     """DuckDB would respell a price that is a bare number, so it is quoted first."""
     quoted = rf"""regexp_replace({text}, '("lastPrice":\s*)(-?[0-9][0-9.eE+-]*)', '\1"\2"', 'g')"""
-    return f"unnest(json_extract(CASE WHEN {verdict(text)} = 'accepted' THEN {quoted} END, '$[*]'))"
+    return f"unnest(json_extract(CASE WHEN {payload_status(text)} = 'accepted' THEN {quoted} END, '$[*]'))"
 
 
 FETCHED = f"""{ATTEMPTS}, answers AS (
@@ -128,7 +128,7 @@ fetched AS (
     SELECT run_id, {_members(blank_is_null=True)} FROM (SELECT run_id, {_items("body")} AS item FROM answers))"""
 
 DUMPS = rf"""dumps AS (
-    SELECT *, {verdict("text")} AS verdict
+    SELECT *, {payload_status("text")} AS payload_status
     FROM (SELECT *, regexp_replace(regexp_replace(payload, '\s+$', ''), '%$', '') AS text FROM json_dumps)),
 dump_items AS (SELECT dump_id, picked_at, {_items("text")} AS item FROM dumps),
 dump_records AS (SELECT dump_id, picked_at, {_members(blank_is_null=False)} FROM dump_items),

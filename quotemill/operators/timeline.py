@@ -1,92 +1,74 @@
 """Time-ordered operations on series that may be too long for one task.
 
-All of them take *points*: rows that are unique in a key and a time in epoch milliseconds. An hour
-of one key therefore holds at most 3.6 million points, however hot the key is. The work is done
+All of them take *points*: rows that are unique in a key and `close_time`, in epoch milliseconds. An
+hour of one key therefore holds at most 3.6 million points, however hot the key is. The work is done
 hour by hour, and only a few rows per hour meet in the task that stitches a key's hours together.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import HOUR_MS, hour_of
+from quotemill.functions.clock import HOUR_MS, period_of
+from quotemill.functions.structs import fan_out, record
+from quotemill.functions.windows import so_far
 
 
-def with_neighbours(
-    points: DataFrame,
-    neighbours: Mapping[str, tuple[str, int]],
-    key: str = "symbol",
-    time: str = "close_time",
-) -> DataFrame:
+def with_neighbours(points: DataFrame, neighbours: Mapping[str, tuple[str, int]], key: str = "symbol") -> DataFrame:
     """Add values of nearby points, like `lag` and `lead`, however far away those lie in time.
 
     `neighbours` maps each new column to a column without nulls and an offset: -1 for the point
     before, 1 for the point after. The new column is null where there is no such point.
     """
+
+    def found_in(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lead(source, offset).over(window) for name, (source, offset) in neighbours.items()}
+
     reach = max(abs(offset) for _, offset in neighbours.values())
-    in_hour = f"OVER (PARTITION BY {key}, _hour ORDER BY {time})"
-    near = points.withColumn("_hour", hour_of(time)).selectExpr(
-        "*",
-        *(f"lead({source}, {offset}) {in_hour} AS {name}" for name, (source, offset) in neighbours.items()),
-        f"""IF(lag({time}, {reach}) {in_hour} IS NULL OR lead({time}, {reach}) {in_hour} IS NULL,
-               NULL, _hour) AS _interior_of""",
-    )
+    in_hour = Window.partitionBy(key, "_hour").orderBy("close_time")
+    is_interior = F.lag("_hour", reach).over(in_hour) == F.lead("_hour", reach).over(in_hour)
     # Points near either end of their hour form one sequence per key. The others lack nothing.
-    stitched = f"OVER (PARTITION BY {key}, _interior_of ORDER BY {time})"
-    return near.selectExpr(
-        *points.columns,
-        *(
-            f"coalesce({name}, lead({source}, {offset}) {stitched}) AS {name}"
-            for name, (source, offset) in neighbours.items()
-        ),
+    stitched = Window.partitionBy(key, "_interior_of").orderBy("close_time")
+    return (
+        points.withColumn("_hour", _hour("close_time"))
+        .withColumns({**found_in(in_hour), "_interior_of": F.when(is_interior, F.col("_hour"))})
+        .withColumns({name: F.coalesce(name, value) for name, value in found_in(stitched).items()})
+        .drop("_hour", "_interior_of")
     )
 
 
-def asof_join(
-    probes: DataFrame,
-    history: DataFrame,
-    key: str,
-    within_ms: int,
-    delay_ms: int = 0,
-    time: str = "close_time",
-) -> DataFrame:
-    """Add `match`: the key's latest history row at or before `delay_ms` ahead of each probe.
+def asof_join(probes: DataFrame, history: DataFrame, key: str, within_ms: int, delay_ms: int = 0) -> DataFrame:
+    """Add `match`: the key's latest history row that is at least `delay_ms` older than each probe.
 
     The match is a struct of the history's other columns, and null if it would be more than
     `within_ms` older than that. Both inputs are points.
     """
-    values = [column for column in history.columns if column != key]
-    past = history.select(
-        key, F.col(time).alias("_at"), hour_of(time).alias("_hour"), F.struct(*values).alias("match")
-    )
-    hours_reached = max(1, -(-within_ms // HOUR_MS))
+    past = history.select(key, F.col("close_time").alias("_at"), F.struct(*history.drop(key).columns).alias("match"))
+    past = past.withColumn("_hour", _hour("_at"))
+    hours_reached = F.sequence(F.col("_hour") + 1, F.col("_hour") + max(1, math.ceil(within_ms / HOUR_MS)))
     carried = (
         past.groupBy(key, "_hour")
-        .agg(F.expr("max(_at) AS _at"), F.expr("max_by(match, _at) AS match"))
-        .withColumn("_hour", F.expr(f"explode(sequence(_hour + 1, _hour + {hours_reached}))"))
-    )
-    asked = f"{time} - {delay_ms:d}"
-    questions = probes.withColumns({"_at": F.expr(asked), "_hour": hour_of(asked), "_asks": F.lit(True)})
-    so_far = (
-        Window.partitionBy(key, "_hour")
-        .orderBy("_at", F.asc_nulls_first("_asks"))
-        .rowsBetween(Window.unboundedPreceding, 0)
+        .agg(F.max("_at").alias("_at"), F.max_by("match", "_at").alias("match"))
+        .withColumn("_hour", F.explode(hours_reached))
     )
+    asked_at = F.col("close_time") - delay_ms
+    questions = probes.withColumns({"_at": asked_at, "_hour": _hour(asked_at), "_asks": F.lit(True)})
+    in_hour = Window.partitionBy(key, "_hour").orderBy("_at", F.asc_nulls_first("_asks"))
+    is_recent = F.col("_at") - F.col("match.close_time") <= within_ms
     return (
         questions.unionByName(past.unionByName(carried), allowMissingColumns=True)
-        .withColumn("match", F.last("match", ignorenulls=True).over(so_far))
+        .withColumn("match", F.last("match", ignorenulls=True).over(so_far(in_hour)))
         .where("_asks")
-        .selectExpr(*probes.columns, f"IF(_at - match.{time} <= {within_ms:d}, match, NULL) AS match")
+        .select(*probes.columns, F.when(is_recent, F.col("match")).alias("match"))
     )
 
 
-def trailing_stats(
-    points: DataFrame, value: str, hours: int, key: str = "symbol", time: str = "close_time"
-) -> DataFrame:
-    """Describe, for each point, the key's values in the `hours` that end with it, start excluded.
+def trailing_stats(points: DataFrame, value: str, hours: int, key: str = "symbol") -> DataFrame:
+    """Describe, for each point, the key's values in the `hours` (two or more) that end with it, start excluded.
 
     Gives the key, time and value with `n`, `mean`, `m2` (the sum of squared deviations), `low` and
     `high`. A sliding frame would revisit the whole window for every point. Here the window is
@@ -94,77 +76,59 @@ def trailing_stats(
     of which is found in a single pass.
     """
     # Every point is echoed one window later, into the hour whose points need it for their tail.
-    echoed = points.selectExpr(
-        key,
-        value,
-        f"stack(2, {time}, false, {time} + {hours * HOUR_MS}, true) AS ({time}, _is_echo)",
-    ).withColumn("_hour", hour_of(time))
-    in_hour = Window.partitionBy(key, "_hour").rowsBetween(Window.unboundedPreceding, 0)
-    parts = (
-        echoed.join(_whole_hours(points, key, time, value, hours - 1), [key, "_hour"])
-        .withColumns(
-            {
-                "head": _moments(f"IF(_is_echo, NULL, {value})", in_hour.orderBy(time)),
-                "tail": _moments(
-                    f"IF(_is_echo, {value}, NULL)", in_hour.orderBy(F.desc(time), "_is_echo")
-                ),
-            }
-        )
-        .where("NOT _is_echo")
+    with_echo = fan_out(
+        {"close_time": "close_time", "_is_echo": F.lit(False)},
+        {"close_time": F.col("close_time") + hours * HOUR_MS, "_is_echo": F.lit(True)},
     )
+    is_echo, in_hour = F.col("_is_echo"), so_far(Window.partitionBy(key, "_hour"))
     return (
-        parts.withColumn("recent", _pooled("head", "body"))
-        .select(key, time, value, _pooled("recent", "tail").alias("window"))
-        .select(key, time, value, "window.*")
+        points.select(key, value, with_echo)
+        .withColumn("_hour", _hour("close_time"))
+        .join(_whole_hours(points, key, value, hours - 1), [key, "_hour"])
+        .withColumn("tail", _moments(F.when(is_echo, F.col(value)), in_hour.orderBy(F.desc("close_time"), is_echo)))
+        .where(~is_echo)
+        .withColumn("head", _moments(F.col(value), in_hour.orderBy("close_time")))
+        .withColumn("recent", _pooled(F.col("head"), F.col("body")))
+        .withColumn("window", _pooled(F.col("recent"), F.col("tail")))
+        .select(key, "close_time", value, "window.*")
     )
 
 
-def _moments(value: str, window: WindowSpec | None = None) -> Column:
-    def over(function: str) -> Column:
-        aggregate = F.expr(f"{function}({value})")
-        return aggregate if window is None else aggregate.over(window)
+def _hour(time: Column | str) -> Column:
+    return period_of(time, HOUR_MS)
 
-    return F.struct(
-        over("count").alias("n"),
-        over("avg").alias("mean"),
-        (over("var_pop") * over("count")).alias("m2"),
-        over("min").alias("low"),
-        over("max").alias("high"),
-    )
 
+def _moments(value: Column, window: WindowSpec | None = None) -> Column:
+    aggregates = [function(value) for function in (F.count, F.avg, F.var_pop, F.min, F.max)]
+    n, mean, variance, low, high = (aggregate.over(window) for aggregate in aggregates) if window else aggregates
+    return record(n=n, mean=mean, m2=variance * n, low=low, high=high)
 
-def _whole_hours(points: DataFrame, key: str, time: str, value: str, hours: int) -> DataFrame:
-    """For each hour with points, the pooled moments of the `hours` before it, as `body`."""
-    hourly = points.groupBy(key, hour_of(time).alias("_hour")).agg(_moments(value).alias("own"))
-    before = (
-        f"OVER (PARTITION BY {key} ORDER BY _hour RANGE BETWEEN {hours} PRECEDING AND 1 PRECEDING)"
-    )
-    return hourly.selectExpr(
-        key,
-        "_hour",
-        f"sum(own.n) {before} AS n",
-        f"sum(own.n * own.mean) {before} / sum(own.n) {before} AS mean",
-        f"collect_list(own) {before} AS parts",
-        f"min(own.low) {before} AS low",
-        f"max(own.high) {before} AS high",
-    ).selectExpr(
-        key,
-        "_hour",
-        """struct(n, mean,
-                  aggregate(parts, 0D, (m2, p) -> m2 + p.m2 + p.n * pow(p.mean - mean, 2)) AS m2,
-                  low, high) AS body""",
-    )
 
-
-def _pooled(some: str, more: str) -> Column:
+def _whole_hours(points: DataFrame, key: str, value: str, hours: int) -> DataFrame:
+    """For each hour with points, the pooled moments of the `hours` before it, as `body`."""
+    hourly = points.groupBy(key, _hour("close_time").alias("_hour")).agg(_moments(F.col(value)).alias("own"))
+    before = Window.partitionBy(key).orderBy("_hour").rangeBetween(-hours, -1)
+    n = F.sum("own.n").over(before)
+    totals = {
+        "n": n,
+        "mean": F.sum(F.col("own.n") * F.col("own.mean")).over(before) / n,
+        "low": F.min("own.low").over(before),
+        "high": F.max("own.high").over(before),
+        "parts": F.collect_list("own").over(before),
+    }
+    m2 = F.aggregate("parts", F.lit(0.0), lambda total, part: total + part.m2 + part.n * (part.mean - F.col("mean")) ** 2)
+    body = record(n="n", mean="mean", m2=m2, low="low", high="high")
+    return hourly.withColumns(totals).select(key, "_hour", body.alias("body"))
+
+
+def _pooled(some: Column, more: Column) -> Column:
     """The moments of two sets together, without the cancellation of a sum of squares."""
-    share = f"({more}.n / ({some}.n + {more}.n))"
-    shift = f"({more}.mean - {some}.mean)"
-    return F.expr(f"""
-        IF({more}.n > 0,
-           struct({some}.n + {more}.n AS n,
-                  {some}.mean + {shift} * {share} AS mean,
-                  {some}.m2 + {more}.m2 + {shift} * {shift} * {some}.n * {share} AS m2,
-                  least({some}.low, {more}.low) AS low,
-                  greatest({some}.high, {more}.high) AS high),
-           {some})""")
+    n, shift = some.n + more.n, more.mean - some.mean
+    together = record(
+        n=n,
+        mean=some.mean + shift * more.n / n,
+        m2=some.m2 + more.m2 + shift * shift * some.n * more.n / n,
+        low=F.least(some.low, more.low),
+        high=F.greatest(some.high, more.high),
+    )
+    return F.when(more.n > 0, together).otherwise(some)

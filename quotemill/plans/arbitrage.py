@@ -1,15 +1,16 @@
 """Cycles of conversions that leave a profit at one snapshot's quoted prices.
 
 Assets are ranked by their number of pairs, and every link points from its `low` asset to its
-`high` one. An asset has at most sqrt(2 * links) links upwards, so a search that moves upwards never
+`high` one. An asset has at most sqrt(2 * pairs) links upwards, so a search that moves upwards never
 combines all neighbours of a hub with one another (Chiba and Nishizeki, 1985).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import finite_columns
-from quotemill.operators.joins import lookup_join
+from quotemill.functions.structs import fan_out, named
+from quotemill.operators.joins import lookup_join, with_known_size
 from quotemill.operators.ranking import top_k
 from quotemill.operators.snapshots import snapshots
 from quotemill.sources.tables import read_pairs, read_tickers
@@ -23,25 +24,18 @@ _RANK_WIDTH = 12
 
 def conversion_links(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per snapshot and two assets, the best rate from `low` to `high` (`up`) and back (`down`)."""
-    ranks = (
-        pairs.selectExpr("explode(array(base_asset, quote_asset)) AS asset")
-        .groupBy("asset")
-        .agg(F.expr(f"lpad(count(*), {_RANK_WIDTH}, '0') || asset AS ranked"))
-    )
-    ranked = lookup_join(pairs, ranks.toDF("base_asset", "base"), "base_asset")
-    ranked = lookup_join(ranked, ranks.toDF("quote_asset", "quote"), "quote_asset")
     quotes = (
         snapshots(tickers)
         .select("batch_id", "symbol", *finite_columns("bid_price", "ask_price"))
         .where("0 < bid_price AND bid_price <= ask_price")
     )
+    base_is_low, selling, buying = F.col("base") < F.col("quote"), F.col("bid_price"), 1 / F.col("ask_price")
     return materialize(
-        lookup_join(quotes, materialize(ranked.select("symbol", "base", "quote")), "symbol")
-        .where("base != quote")
-        .groupBy("batch_id", F.expr("least(base, quote) AS low"), F.expr("greatest(base, quote) AS high"))
+        lookup_join(quotes, with_known_size(_ranked_pairs(pairs)), "symbol")
+        .groupBy("batch_id", F.least("base", "quote").alias("low"), F.greatest("base", "quote").alias("high"))
         .agg(
-            F.expr("max(IF(base < quote, bid_price, 1 / ask_price)) AS up"),
-            F.expr("max(IF(base < quote, 1 / ask_price, bid_price)) AS down"),
+            F.max(F.when(base_is_low, selling).otherwise(buying)).alias("up"),
+            F.max(F.when(base_is_low, buying).otherwise(selling)).alias("down"),
         )
     )
 
@@ -54,16 +48,18 @@ def profitable_triangles(tickers: DataFrame, pairs: DataFrame, fee: float = FEE)
         links.toDF("batch_id", "middle", "high", "up_2", "down_2"),
         ["batch_id", "middle"],
     )
+    both_directions = fan_out(
+        {"stops": F.array("low", "middle", "high"), "gross_factor": F.expr("up_1 * up_2 * down")},
+        {"stops": F.array("low", "high", "middle"), "gross_factor": F.expr("up * down_2 * down_1")},
+    )
+    first = F.array_position("assets", F.array_min("assets")).cast("int") - 1
+    trip = (F.get("assets", (first + step) % 3).alias(f"asset_{letter}") for step, letter in enumerate("abc"))
     return (
         climbs.join(links, ["batch_id", "low", "high"])
-        .selectExpr(
-            "batch_id",
-            f"""stack(2, {_names('low', 'middle', 'high')}, up_1 * up_2 * down,
-                         {_names('low', 'high', 'middle')}, up * down_2 * down_1) AS (assets, gross_factor)""",
-        )
-        .where(f"gross_factor > {1 + 3 * fee}D")
-        .selectExpr("*", "slice(assets || assets, int(array_position(assets, array_min(assets))), 3) AS trip")
-        .selectExpr("batch_id", "trip[0] AS asset_a", "trip[1] AS asset_b", "trip[2] AS asset_c", "gross_factor")
+        .select("batch_id", both_directions)
+        .where(F.col("gross_factor") > 1 + 3 * fee)
+        .withColumn("assets", F.transform("stops", _plain_name))
+        .select("batch_id", *trip, "gross_factor")
     )
 
 
@@ -73,72 +69,95 @@ def profitable_long_cycles(tickers: DataFrame, pairs: DataFrame, fee: float = FE
     One stale quote makes countless cycles profitable. So each cycle is written from its highest
     asset, and the best is reported for every snapshot, length, first asset and third asset. The
     search is exact: no row is missing and none can be bettered.
-
-    A cycle is a two-step bridge out, a bridge back, and for five assets a link between the two.
     """
-    links = conversion_links(tickers, pairs)
-    bridges = materialize(_best_bridges(links))
-    of_four = bridges.selectExpr("batch_id", "start", "outs", "array(far) AS middle", "1D AS rate", "backs")
-    ends = ("batch_id", "start", "{}", "{}_outs", "{}_backs")
-    at_low, at_high = (bridges.toDF(*(name.format(end) for name in ends)) for end in ("low", "high"))
-    of_five = lookup_join(
-        at_low.join(links, ["batch_id", "low"]).where("high < start"), at_high, ["batch_id", "start", "high"]
-    ).selectExpr(
-        "batch_id",
-        "start",
-        """stack(2, low_outs, array(low, high), up, high_backs,
-                    high_outs, array(high, low), down, low_backs)""",
+    break_even = 1 + fee * F.col("n_assets")
+    cycles = (
+        _outlines(conversion_links(tickers, pairs))
+        .withColumn("n_assets", F.size("middle") + 3)
+        .where(F.expr("outs[0].rate * rate * backs[0].rate") > break_even)
+        .withColumn("out", F.explode("outs"))
+        .withColumn("back", F.explode("backs"))
+        .withColumn("stops", F.concat(F.array("start", "out.via"), "middle", F.array("back.via")))
+        .withColumn("gross_factor", F.expr("out.rate * rate * back.rate"))
+        .where((F.col("gross_factor") > break_even) & (F.size(F.array_distinct("stops")) == F.col("n_assets")))
     )
-    break_even = f"1 + (3 + size(middle)) * {fee}D"
     return (
-        of_four.union(of_five)
-        .where(f"outs[0].rate * rate * backs[0].rate > {break_even}")
-        .selectExpr("*", "explode(outs) AS out")
-        .selectExpr("*", "explode(backs) AS back")
-        .selectExpr(
-            "*",
-            "array(start, out.via) || middle || array(back.via) AS stops",
-            "out.rate * rate * back.rate AS gross_factor",
-        )
-        .where(f"gross_factor > {break_even} AND size(array_distinct(stops)) = size(stops)")
-        .groupBy("batch_id", "start", F.expr("middle[0]"), F.expr("size(stops) AS n_assets"))
-        .agg(F.expr("max(struct(gross_factor, stops)) AS best"))
-        .selectExpr(
+        cycles.groupBy("batch_id", "n_assets", "start", F.get("middle", 0))
+        .agg(F.max(F.struct("gross_factor", "stops")).alias("best"))
+        .select(
             "batch_id",
             "n_assets",
-            f"transform(best.stops, stop -> substr(stop, {_RANK_WIDTH + 1})) AS assets",
+            F.transform("best.stops", _plain_name).alias("assets"),
             "best.gross_factor",
-            f"best.gross_factor - 1 - n_assets * {fee}D AS net_profit",
+            (F.col("best.gross_factor") - break_even).alias("net_profit"),
         )
     )
 
 
+def _ranked_pairs(pairs: DataFrame) -> DataFrame:
+    """Each symbol of two different assets with the ranked names of its `base` and `quote`."""
+    ranks = (
+        pairs.select(F.explode(F.array("base_asset", "quote_asset")).alias("asset"))
+        .groupBy("asset")
+        .agg(F.concat(F.lpad(F.count("*"), _RANK_WIDTH, "0"), "asset"))
+    )
+    ranked = lookup_join(pairs.where("base_asset != quote_asset"), ranks.toDF("base_asset", "base"), "base_asset")
+    return lookup_join(ranked, ranks.toDF("quote_asset", "quote"), "quote_asset").select("symbol", "base", "quote")
+
+
+def _plain_name(ranked: Column) -> Column:
+    return F.substr(ranked, F.lit(_RANK_WIDTH + 1))
+
+
+def _outlines(links: DataFrame) -> DataFrame:
+    """Cycles whose two stopovers are still open: a bridge out, a `middle`, and a bridge back.
+
+    The middle is one asset, or two with a link of the given `rate` between them.
+    """
+    bridges = materialize(_best_bridges(links))
+    of_four = bridges.select("batch_id", "start", "outs", "backs", *named(middle=F.array("far"), rate=F.lit(1.0)))
+
+    to_low = bridges.toDF("batch_id", "start", "low", "low_outs", "low_backs")
+    to_high = bridges.toDF("batch_id", "start", "high", "high_outs", "high_backs")
+    linked = to_low.join(links, ["batch_id", "low"]).where("high < start")
+    both_directions = fan_out(
+        {"outs": "low_outs", "middle": F.array("low", "high"), "rate": "up", "backs": "high_backs"},
+        {"outs": "high_outs", "middle": F.array("high", "low"), "rate": "down", "backs": "low_backs"},
+    )
+    of_five = lookup_join(linked, to_high, ["batch_id", "start", "high"]).select("batch_id", "start", both_directions)
+    return of_four.unionByName(of_five)
+
+
 def _best_bridges(links: DataFrame) -> DataFrame:
-    """The best two-step ways from a `start` to a lower `far` asset (`outs`) and back (`backs`).
+    """The best two-step ways from a `start` to a lower `far` asset (`outs`) and back (`backs`), best first.
 
     The rest of a cycle can rule out at most two stopovers, so the best three always suffice.
     """
-    onward = links.selectExpr(
-        "batch_id", "stack(2, low, high, up, down, high, low, down, up) AS (via, far, there, back)"
+    either_end = fan_out(
+        {"via": "low", "far": "high", "there": "up", "back": "down"},
+        {"via": "high", "far": "low", "there": "down", "back": "up"},
     )
-    first = links.selectExpr("batch_id", "low AS via", "high AS start", "up", "down")
+    both_directions = fan_out(
+        {"is_out": F.lit(True), "rate": F.col("down") * F.col("there")},
+        {"is_out": F.lit(False), "rate": F.col("back") * F.col("up")},
+    )
+    first_steps = links.toDF("batch_id", "via", "start", "up", "down")
     ways = (
-        lookup_join(onward, first, ["batch_id", "via"])
+        lookup_join(links.select("batch_id", either_end), first_steps, ["batch_id", "via"])
         .where("far < start")
-        .selectExpr("batch_id", "start", "far", "via", "stack(2, true, down * there, false, back * up) AS (is_out, rate)")
+        .select("batch_id", "start", "far", "via", both_directions)
     )
-    best_first = "sort_array(collect_list(struct(rate, via)) FILTER (WHERE {}), false)"
+
+    def best_first(condition: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.struct("rate", "via"))), asc=False)
+
     return (
         top_k(ways, ["batch_id", "start", "far", "is_out"], [F.desc("rate"), "via"], 3)
         .groupBy("batch_id", "start", "far")
-        .agg(F.expr(best_first.format("is_out")).alias("outs"), F.expr(best_first.format("NOT is_out")).alias("backs"))
+        .agg(best_first(F.col("is_out")).alias("outs"), best_first(~F.col("is_out")).alias("backs"))
     )
 
 
-def _names(*ranked: str) -> str:
-    return f"array({', '.join(f'substr({column}, {_RANK_WIDTH + 1})' for column in ranked)})"
-
-
 def triangular_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every snapshot's profitable cycles through three assets."""
     return profitable_triangles(read_tickers(spark, data_dir), read_pairs(spark, data_dir))

@@ -1,34 +1,33 @@
 """How pairs come, change, stall and go."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import HOUR_MS, period_of
+from quotemill.functions.structs import fan_out, named
+from quotemill.functions.windows import by_symbol, so_far, step_before
 from quotemill.operators.joins import lookup_join
 from quotemill.operators.kpis import with_metrics
-from quotemill.operators.prices import IS_READING
-from quotemill.operators.snapshots import (
-    BY_SNAPSHOT,
-    snapshot_before,
-    snapshot_calendar,
-    snapshots,
-    unbroken_runs,
-)
+from quotemill.operators.prices import IS_READING, latest
+from quotemill.operators.snapshots import snapshot_calendar, snapshots, unbroken_runs
 from quotemill.sources.tables import read_tickers
 
+# What the feed reports as the last trade's number when 24 hours had no trade.
+NO_TRADE_ID = -1
+
 
 def presence_spans(tickers: DataFrame) -> DataFrame:
     """Each symbol's unbroken runs of snapshots, with the snapshots it missed before each."""
     presence = snapshots(tickers).where("symbol IS NOT NULL").select("batch_id", "symbol").distinct()
-    is_current = F.expr("bool_or(next_batch_id IS NULL) AS is_current")
-    in_order = "OVER (PARTITION BY symbol ORDER BY first_no)"
-    return unbroken_runs(presence, snapshot_calendar(tickers), is_current).selectExpr(
+    is_current = F.bool_or(F.isnull("next_batch_id")).alias("is_current")
+    spans = by_symbol("first_no")
+    return unbroken_runs(presence, snapshot_calendar(tickers), is_current).select(
         "symbol",
-        f"row_number() {in_order} AS span_no",
+        F.row_number().over(spans).alias("span_no"),
         "first_batch_id",
         "last_batch_id",
         "n_snapshots",
-        f"first_no - lag(first_no + n_snapshots) {in_order} AS missed_before",
+        (F.col("first_no") - F.lag(F.col("first_no") + F.col("n_snapshots")).over(spans)).alias("missed_before"),
         "is_current",
     )
 
@@ -42,30 +41,28 @@ def snapshot_changes(tickers: DataFrame) -> DataFrame:
     states = (
         with_metrics(snapshots(tickers), finite_only=True)
         .where("symbol IS NOT NULL")
+        .withColumn("state", F.struct("last_price", "quote_volume"))
         .groupBy("batch_id", "symbol")
-        .agg(F.expr("max(struct(close_time, struct(last_price, quote_volume) AS s)).s AS state"))
+        .agg(latest("state").alias("state"))
+    )
+    goes_on = F.lead("batch_id").over(by_symbol("snapshot_no")).eqNullSafe(F.col("next_batch_id"))
+    own_and_next_change = fan_out(
+        {"batch_id": "batch_id", "old": "before", "new": "state"},
+        {"batch_id": "gone_in", "old": "state", "new": F.lit(None)},
     )
-    goes_on = f"lead(snapshot_no) {BY_SNAPSHOT} <=> snapshot_no + 1"
+    kind = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return (
         lookup_join(states, snapshot_calendar(tickers), "batch_id")
-        .selectExpr(
-            "*",
-            f"{snapshot_before('state')} AS before",
-            f"IF({goes_on}, NULL, next_batch_id) AS gone_in",
-        )
-        .selectExpr(
-            "symbol", "stack(2, batch_id, before, state, gone_in, state, NULL) AS (batch_id, old, new)"
-        )
+        .withColumn("before", step_before("state", "snapshot_no"))
+        .withColumn("gone_in", F.when(~goes_on, F.col("next_batch_id")))
+        .select("symbol", own_and_next_change)
         .where("batch_id IS NOT NULL AND old IS DISTINCT FROM new")
-        .selectExpr(
+        .select(
             "batch_id",
             "symbol",
-            """CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete'
-                    ELSE 'update' END AS change_kind""",
-            "old.last_price AS old_price",
-            "old.quote_volume AS old_volume",
-            "new.last_price AS new_price",
-            "new.quote_volume AS new_volume",
+            kind.alias("change_kind"),
+            *named(old_price="old.last_price", old_volume="old.quote_volume"),
+            *named(new_price="new.last_price", new_volume="new.quote_volume"),
         )
     )
 
@@ -76,46 +73,54 @@ def find_halts(tickers: DataFrame, min_ms: int = 3 * HOUR_MS) -> DataFrame:
     Runs are first found within blocks of an hour or less. One that neither opens nor closes its
     block is too short to matter, so at most two pieces per block go on to be joined per symbol.
     """
-    in_block = "OVER (PARTITION BY symbol, block ORDER BY close_time)"
-    pieces = (
-        tickers.where(f"{IS_READING} AND last_id IS NOT NULL")
-        .groupBy("symbol", "close_time")
-        .agg(F.expr("max(last_id) AS last_id"))
-        .withColumn("block", period_of("close_time", min(min_ms, HOUR_MS)))
-        .selectExpr(
-            "*", f"lag(last_id) {in_block} AS id_before", f"lead(last_id) {in_block} AS id_after"
-        )
-        .selectExpr("*", f"count_if(last_id NOT IN (-1, id_before)) {in_block} AS piece")
-        .groupBy("symbol", "block", "piece")
+    pieces = _runs_within_blocks(tickers, min(min_ms, HOUR_MS)).where("piece = 0 OR closing_id IS NOT NULL")
+    in_order = by_symbol("start_time")
+    starts_run = (F.col("piece") > 0) | _has_traded(F.col("opening_id"), F.lag("closing_id").over(in_order))
+    return (
+        pieces.withColumns({"starts_run": starts_run, "is_last": F.lead("start_time").over(in_order).isNull()})
+        .withColumn("run", F.count_if("starts_run").over(so_far(in_order)))
+        .groupBy("symbol", "run")
         .agg(
-            F.expr("min(close_time) AS start_time"),
-            F.expr("max(close_time) AS end_time"),
-            F.expr("count(*) AS n_readings"),
-            F.expr("min_by(last_id, close_time) AS opening_id"),
-            F.expr("max(last_id) FILTER (WHERE id_after IS NULL) AS closing_id"),
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            F.sum("n_readings").alias("n_readings"),
+            F.bool_or("is_last").alias("is_ongoing"),
         )
-        .where("piece = 0 OR closing_id IS NOT NULL")
+        .where(F.col("end_time") - F.col("start_time") >= min_ms)
+        .drop("run")
     )
-    in_order = "OVER (PARTITION BY symbol ORDER BY start_time)"
+
+
+def _runs_within_blocks(tickers: DataFrame, block_ms: int) -> DataFrame:
+    """Each block's runs, numbered from 0 in `piece`. Only the block's last run has a `closing_id`."""
+    in_block, last_id = Window.partitionBy("symbol", "block").orderBy("close_time"), F.col("last_id")
+    marks = {
+        "has_traded": _has_traded(last_id, F.lag(last_id).over(in_block)),
+        "closing_id": F.when(F.lead(last_id).over(in_block).isNull(), last_id),
+    }
     return (
-        pieces.selectExpr(
-            "*",
-            f"piece > 0 OR opening_id NOT IN (-1, lag(closing_id) {in_order}) AS starts_run",
-            f"lead(start_time) {in_order} IS NULL AS is_last",
-        )
-        .selectExpr("*", f"count_if(starts_run) {in_order} AS run")
-        .groupBy("symbol", "run")
+        tickers.where(IS_READING)
+        .where(last_id.isNotNull())
+        .groupBy("symbol", "close_time")
+        .agg(F.max(last_id).alias("last_id"))
+        .withColumn("block", period_of("close_time", block_ms))
+        .withColumns(marks)
+        .withColumn("piece", F.count_if("has_traded").over(so_far(in_block)))
+        .groupBy("symbol", "block", "piece")
         .agg(
-            F.expr("min(start_time) AS start_time"),
-            F.expr("max(end_time) AS end_time"),
-            F.expr("sum(n_readings) AS n_readings"),
-            F.expr("bool_or(is_last) AS is_ongoing"),
+            F.min("close_time").alias("start_time"),
+            F.max("close_time").alias("end_time"),
+            F.count("*").alias("n_readings"),
+            F.min_by(last_id, "close_time").alias("opening_id"),
+            F.max("closing_id").alias("closing_id"),
         )
-        .where(f"end_time - start_time >= {min_ms}")
-        .drop("run")
     )
 
 
+def _has_traded(last_id: Column, id_before: Column) -> Column:
+    return (last_id != NO_TRADE_ID) & (last_id != id_before)
+
+
 def listing_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when each pair entered and left the feed."""
     return presence_spans(read_tickers(spark, data_dir))

@@ -1,15 +1,16 @@
 """The market as a whole: its level, breadth, activity and liquidity."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.batches import is_dump_batch
 from quotemill.functions.clock import HOUR_MS, day_of, hour_start, trade_date
 from quotemill.functions.numbers import finite, finite_columns
-from quotemill.operators.joins import lookup_join
+from quotemill.functions.structs import named
+from quotemill.functions.windows import batch_order, by_symbol, earlier, so_far, step_before
+from quotemill.operators.joins import lookup_join, with_known_size
 from quotemill.operators.prices import IS_READING, hourly_returns, hourly_trades, priced_readings
 from quotemill.operators.quantiles import exact_percentiles
-from quotemill.operators.snapshots import snapshot_before, snapshot_calendar, snapshot_prices
+from quotemill.operators.snapshots import snapshot_calendar, snapshot_prices
 from quotemill.operators.timeline import asof_join
 from quotemill.schema import COMMON_CURRENCY
 from quotemill.sources.tables import read_pairs, read_tickers
@@ -20,58 +21,44 @@ def price_quartiles(tickers: DataFrame) -> DataFrame:
     """Exact price percentiles per batch, and the median against the last batch of the same kind."""
     prices = tickers.select("batch_id", finite("last_price").alias("price")).where("price > 0")
     percents = {"p25": 25, "p50": 50, "p75": 75, "p99": 99}
-    return (
-        exact_percentiles(prices, ["batch_id"], "price", percents)
-        .withColumn("is_dump", is_dump_batch())
-        .selectExpr(
-            "batch_id",
-            "n_values AS n_prices",
-            *percents,
-            "p50 / lag(p50) OVER (PARTITION BY is_dump ORDER BY batch_id) AS median_ratio",
-        )
+    return exact_percentiles(prices, ["batch_id"], "price", percents).select(
+        "batch_id",
+        F.col("n_values").alias("n_prices"),
+        *percents,
+        (F.col("p50") / F.lag("p50").over(batch_order())).alias("median_ratio"),
     )
 
 
 def breadth(tickers: DataFrame) -> DataFrame:
     """Per snapshot: rising, falling and flat pairs, new highs and lows, and the advance-decline line."""
-    earlier = "OVER (PARTITION BY symbol ORDER BY snapshot_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    counts = {
-        "n_up": "price > previous",
-        "n_down": "price < previous",
-        "n_flat": "price = previous",
-        "n_new_highs": "price > high",
-        "n_new_lows": "price < low",
+    price, previous, before = F.col("price"), step_before("price", "snapshot_no"), earlier(by_symbol("snapshot_no"))
+    events = {
+        "n_up": price > previous,
+        "n_down": price < previous,
+        "n_flat": price == previous,
+        "n_new_highs": price > F.max(price).over(before),
+        "n_new_lows": price < F.min(price).over(before),
     }
     calendar = snapshot_calendar(tickers)
-    moves = lookup_join(snapshot_prices(tickers), calendar, "batch_id").selectExpr(
-        "batch_id",
-        "price",
-        f"{snapshot_before('price')} AS previous",
-        f"max(price) {earlier} AS high",
-        f"min(price) {earlier} AS low",
-    )
     return (
-        moves.unionByName(calendar.select("batch_id"), allowMissingColumns=True)
+        lookup_join(snapshot_prices(tickers), calendar, "batch_id")
+        .select("batch_id", *named(**events))
+        .unionByName(calendar.select("batch_id"), allowMissingColumns=True)
         .groupBy("batch_id")
-        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()))
-        .withColumn("is_dump", is_dump_batch())
-        .selectExpr(
-            "batch_id",
-            *counts,
-            "sum(n_up - n_down) OVER (PARTITION BY is_dump ORDER BY batch_id) AS advance_decline",
-        )
+        .agg(*(F.count_if(name).alias(name) for name in events))
+        .withColumn("advance_decline", F.sum(F.col("n_up") - F.col("n_down")).over(so_far(batch_order())))
     )
 
 
 def median_index(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
     """An hourly index per quote asset that starts from 100 and moves by its pairs' median return."""
-    returns = hourly_returns(tickers).join(pairs, "symbol").select("quote_asset", "hour", "log_return")
-    medians = exact_percentiles(materialize(returns), ["quote_asset", "hour"], "log_return", {"typical": 50})
-    return medians.select(
+    returns = materialize(hourly_returns(tickers).join(pairs, "symbol").select("quote_asset", "hour", "log_return"))
+    since_start = so_far(Window.partitionBy("quote_asset").orderBy("hour"))
+    return exact_percentiles(returns, ["quote_asset", "hour"], "log_return", {"typical": 50}).select(
         "quote_asset",
         hour_start(),
-        F.expr("n_values AS n_pairs"),
-        F.expr("100 * exp(sum(typical) OVER (PARTITION BY quote_asset ORDER BY hour)) AS index_level"),
+        F.col("n_values").alias("n_pairs"),
+        (100 * F.exp(F.sum("typical").over(since_start))).alias("index_level"),
     )
 
 
@@ -80,46 +67,38 @@ def activity_by_hour(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
     return (
         hourly_trades(tickers)
         .join(pairs, "symbol")
-        .groupBy("quote_asset", F.expr("int(pmod(hour, 24)) AS hour_of_day"))
-        .agg(F.expr("count(*) AS n_pair_hours"), F.expr("sum(trades) AS n_trades"))
-        .selectExpr("*", "try_divide(n_trades, sum(n_trades) OVER (PARTITION BY quote_asset)) AS trade_share")
+        .groupBy("quote_asset", F.pmod("hour", 24).cast("int").alias("hour_of_day"))
+        .agg(F.count("*").alias("n_pair_hours"), F.sum("trades").alias("n_trades"))
+        .withColumn("trade_share", F.try_divide("n_trades", F.sum("n_trades").over(Window.partitionBy("quote_asset"))))
     )
 
 
 def daily_liquidity(tickers: DataFrame) -> DataFrame:
     """Per symbol and day: its distinct quotes' spreads in basis points, and the value on offer."""
     book = ("bid_price", "ask_price", "bid_qty", "ask_qty")
+    bid, ask, bid_qty, ask_qty = map(F.col, book)
     quotes = materialize(
         tickers.where(IS_READING)
         .select("symbol", "close_time", *book)
         .distinct()
-        .select("symbol", day_of("close_time").alias("day"), *finite_columns(*book))
-        .where("0 < bid_price AND bid_price <= ask_price")
-        .selectExpr(
+        .select("symbol", day_of(), *finite_columns(*book))
+        .where((bid > 0) & (bid <= ask))
+        .select(
             "symbol",
             "day",
-            "20000 * (ask_price - bid_price) / (ask_price + bid_price) AS spread",
-            "IF(bid_qty >= 0 AND ask_qty >= 0, bid_price * bid_qty + ask_price * ask_qty, NULL) AS depth",
+            (20_000 * (ask - bid) / (ask + bid)).alias("spread"),
+            F.when((bid_qty >= 0) & (ask_qty >= 0), bid * bid_qty + ask * ask_qty).alias("depth"),
         )
     )
-    medians = exact_percentiles(quotes, ["symbol", "day"], "spread", {"median_spread_bps": 50})
-    return (
-        quotes.groupBy("symbol", "day")
-        .agg(
-            F.expr("avg(spread) AS avg_spread_bps"),
-            F.expr("max(spread) AS max_spread_bps"),
-            F.expr("avg(depth) AS avg_depth"),
-        )
-        .join(medians.withColumnRenamed("n_values", "n_quotes"), ["symbol", "day"])
-        .select(
-            "symbol",
-            trade_date(),
-            "n_quotes",
-            "avg_spread_bps",
-            "median_spread_bps",
-            "max_spread_bps",
-            "avg_depth",
-        )
+    figures = named(avg_spread_bps=F.avg("spread"), max_spread_bps=F.max("spread"), avg_depth=F.avg("depth"))
+    return exact_percentiles(quotes, ["symbol", "day"], "spread", {"median_spread_bps": 50}, figures).select(
+        "symbol",
+        trade_date(),
+        F.col("n_values").alias("n_quotes"),
+        "avg_spread_bps",
+        "median_spread_bps",
+        "max_spread_bps",
+        "avg_depth",
     )
 
 
@@ -131,26 +110,20 @@ def turnover_in(
     A few quote assets cover nearly all readings. So rates are looked up once per quote asset and
     distinct time, and joined back on both.
     """
-    is_common = F.col("quote_asset") == currency
     volumes = (
-        tickers.select("symbol", "close_time", *finite_columns("quote_volume"))
-        .where(f"{IS_READING} AND quote_volume >= 0")
+        tickers.where(IS_READING)
+        .select("symbol", "close_time", *finite_columns("quote_volume"))
+        .where("quote_volume >= 0")
         .groupBy("symbol", "close_time")
-        .agg(F.expr("max(quote_volume) AS quote_volume"))
+        .agg(F.max("quote_volume").alias("quote_volume"))
     )
     readings = materialize(lookup_join(volumes, pairs.select("symbol", "quote_asset"), "symbol"))
 
-    quote_assets = pairs.select("quote_asset").distinct()
-    rate_pairs = pairs.where(is_common).selectExpr("symbol", "base_asset AS quote_asset")
-    rates = (
-        lookup_join(priced_readings(tickers), rate_pairs.join(quote_assets, "quote_asset", "left_semi"), "symbol")
-        .groupBy("quote_asset", "close_time")
-        .agg(F.expr("max(price) AS rate"))
-    )
+    is_common = F.col("quote_asset") == currency
     moments = readings.where(~is_common).select("quote_asset", "close_time").distinct()
-    known = asof_join(moments, rates, "quote_asset", max_age_ms).where("match IS NOT NULL")
+    known = asof_join(moments, _quote_asset_rates(tickers, pairs, currency), "quote_asset", max_age_ms)
     return (
-        lookup_join(readings, materialize(known), ["quote_asset", "close_time"], "left")
+        lookup_join(readings, with_known_size(known.dropna()), ["quote_asset", "close_time"], "left")
         .select(
             "symbol",
             "close_time",
@@ -159,7 +132,21 @@ def turnover_in(
             F.when(is_common, 1.0).otherwise(F.col("match.rate")).alias("rate"),
             F.when(is_common, F.col("close_time")).otherwise(F.col("match.close_time")).alias("rate_time"),
         )
-        .withColumn("common_volume", F.expr("quote_volume * rate"))
+        .withColumn("common_volume", F.col("quote_volume") * F.col("rate"))
+    )
+
+
+def _quote_asset_rates(tickers: DataFrame, pairs: DataFrame, currency: str) -> DataFrame:
+    """The price in `currency`, as `rate`, of each asset that quotes other pairs, at each close time."""
+    rate_pairs = (
+        pairs.where(F.col("quote_asset") == currency)
+        .select("symbol", F.col("base_asset").alias("quote_asset"))
+        .join(pairs.select("quote_asset").distinct(), "quote_asset", "left_semi")
+    )
+    return (
+        lookup_join(priced_readings(tickers), with_known_size(rate_pairs), "symbol")
+        .groupBy("quote_asset", "close_time")
+        .agg(F.max("price").alias("rate"))
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import finite_columns
+from quotemill.functions.structs import fan_out, record
 from quotemill.operators.graph import best_paths, connected_components
 from quotemill.operators.joins import lookup_join
 from quotemill.operators.laplacian import solve_laplacian
@@ -12,18 +13,16 @@ from quotemill.schema import COMMON_CURRENCY
 from quotemill.sources.tables import read_pairs, read_tickers
 from quotemill.storage.scratch import materialize, materialize_measured
 
+_AS_LINK = {"base_asset": "src", "quote_asset": "dst"}
+
 
 def market_components(tickers: DataFrame, pairs: DataFrame, currency: str = COMMON_CURRENCY) -> DataFrame:
     """Group the assets that traded pairs connect; each group is named by its first asset."""
     traded = tickers.where("trade_count > 0").select("symbol").distinct()
-    links = pairs.join(traded, "symbol").selectExpr("base_asset AS src", "quote_asset AS dst")
-    members = materialize(
-        _for_all_assets(pairs, connected_components(links)).selectExpr(
-            "asset", "coalesce(component, asset) AS component"
-        )
-    )
+    components = connected_components(pairs.join(traded, "symbol").withColumnsRenamed(_AS_LINK))
+    members = materialize(_for_all_assets(pairs, components).withColumn("component", F.coalesce("component", "asset")))
     groups = members.groupBy("component").agg(
-        F.expr("count(*) AS n_assets"), F.bool_or(F.col("asset") == currency).alias("reaches_common")
+        F.count("*").alias("n_assets"), F.bool_or(F.col("asset") == currency).alias("reaches_common")
     )
     return lookup_join(members, groups, "component").select("asset", *groups.columns)
 
@@ -31,36 +30,39 @@ def market_components(tickers: DataFrame, pairs: DataFrame, currency: str = COMM
 def valuations(tickers: DataFrame, pairs: DataFrame, currency: str = COMMON_CURRENCY) -> DataFrame:
     """Each asset's value in `currency` at the latest prices, through the fewest conversions."""
     # Values spread outwards from the currency, so a link's rate converts its `dst` into its `src`.
-    links = pairs.join(latest_prices(tickers), "symbol").selectExpr(
-        "symbol",
-        "stack(2, quote_asset, base_asset, price, base_asset, quote_asset, 1 / price) AS (src, dst, rate)",
+    both_ways = fan_out(
+        {"src": "quote_asset", "dst": "base_asset", "rate": "price"},
+        {"src": "base_asset", "dst": "quote_asset", "rate": 1 / F.col("price")},
     )
+    closer = F.col("label")
     reached = best_paths(
-        links,
+        pairs.join(latest_prices(tickers), "symbol").select("symbol", both_ways),
         currency,
-        first_label="struct(0 AS hops, string(NULL) AS via_symbol, 1D AS unit_value)",
-        next_label="struct(label.hops + 1 AS hops, symbol AS via_symbol, rate * label.unit_value AS unit_value)",
+        first_label=record(hops=F.lit(0), via_symbol=F.lit(None).cast("string"), unit_value=F.lit(1.0)),
+        next_label=record(hops=closer.hops + 1, via_symbol="symbol", unit_value=F.col("rate") * closer.unit_value),
     )
     return _for_all_assets(pairs, reached).select("asset", "label.*")
 
 
 def cheapest_routes(tickers: DataFrame, pairs: DataFrame, currency: str = COMMON_CURRENCY) -> DataFrame:
     """Each asset's chain of pairs to `currency` with the least sum of mean half-spreads."""
+    bid, ask, closer = F.col("bid_price"), F.col("ask_price"), F.col("label")
     costs = (
         tickers.select("symbol", *finite_columns("bid_price", "ask_price"))
-        .where("0 < bid_price AND bid_price < ask_price")
+        .where((bid > 0) & (bid < ask))
         .groupBy("symbol")
-        .agg(F.expr("avg((ask_price - bid_price) / (ask_price + bid_price)) AS cost"))
-    )
-    links = pairs.join(costs, "symbol").selectExpr(
-        "symbol", "cost", "stack(2, base_asset, quote_asset, quote_asset, base_asset) AS (src, dst)"
+        .agg(F.avg((ask - bid) / (ask + bid)).alias("cost"))
     )
+    both_ways = fan_out({"src": "base_asset", "dst": "quote_asset"}, {"src": "quote_asset", "dst": "base_asset"})
     reached = best_paths(
-        links,
+        pairs.join(costs, "symbol").select("symbol", "cost", both_ways),
         currency,
-        first_label="struct(0D AS total_cost, 0 AS hops, CAST(array() AS array<string>) AS route)",
-        next_label="""struct(label.total_cost + cost AS total_cost, label.hops + 1 AS hops,
-                             array(symbol) || label.route AS route)""",
+        first_label=record(total_cost=F.lit(0.0), hops=F.lit(0), route=F.array().cast("array<string>")),
+        next_label=record(
+            total_cost=closer.total_cost + F.col("cost"),
+            hops=closer.hops + 1,
+            route=F.concat(F.array("symbol"), closer.route),
+        ),
     )
     return _for_all_assets(pairs, reached).select("asset", "label.total_cost", "label.route")
 
@@ -71,47 +73,40 @@ def centrality(tickers: DataFrame, pairs: DataFrame, damping: float = 0.85) -> D
     Links go both ways, so score divided by an asset's total weight solves a symmetric linear
     system. Solving that gives the limit itself rather than some number of steps towards it.
     """
-    weights = tickers.groupBy("symbol").agg(F.expr("double(max(trade_count)) AS weight"))
-    links = materialize(
-        pairs.join(weights, "symbol")
-        .where("weight > 0 AND base_asset != quote_asset")
-        .selectExpr("base_asset AS src", "quote_asset AS dst", "weight")
-    )
+    weights = tickers.groupBy("symbol").agg(F.max("trade_count").cast("double").alias("weight"))
+    links = materialize(pairs.join(weights, "symbol").withColumnsRenamed(_AS_LINK).where("weight > 0 AND src != dst"))
     assets, counts = materialize_measured(
-        links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)", "weight")
+        links.select(fan_out({"node": "src", "other": "dst"}, {"node": "dst", "other": "src"}), "weight")
         .groupBy("node")
-        .agg(F.expr("count(DISTINCT other) AS n_links"), F.expr("sum(weight) AS total")),
-        n="count(*)",
+        .agg(F.count_distinct("other").alias("n_links"), F.sum("weight").alias("total")),
+        n_assets=F.count("*"),
     )
     solution = solve_laplacian(
         links.withColumn("weight", damping * F.col("weight")),
         assets.withColumns({"leak": (1 - damping) * F.col("total"), "load": F.lit(1 - damping)}),
     )
-    return assets.join(solution, "node").selectExpr(
-        "node AS asset", "n_links", f"x * total / {max(1, counts['n'])} AS score"
-    )
+    score = F.col("x") * F.col("total") / counts["n_assets"]
+    return assets.join(solution, "node").select(F.col("node").alias("asset"), "n_links", score.alias("score"))
 
 
 def cross_rates(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each priced pair beside the price implied by a least-squares fit of one log value per asset."""
-    quoted = materialize(pairs.where("base_asset != quote_asset").join(latest_prices(tickers), "symbol"))
-    log_values = solve_laplacian(
-        quoted.selectExpr("base_asset AS src", "quote_asset AS dst", "1D AS weight"),
-        quoted.selectExpr(
-            "stack(2, base_asset, ln(price), quote_asset, -ln(price)) AS (node, load)", "0D AS leak"
-        ),
-    )
-    fitted = lookup_join(quoted, log_values.toDF("base_asset", "base_x"), "base_asset")
-    return lookup_join(fitted, log_values.toDF("quote_asset", "quote_x"), "quote_asset").selectExpr(
+    links = materialize(pairs.withColumnsRenamed(_AS_LINK).where("src != dst").join(latest_prices(tickers), "symbol"))
+    loads = fan_out({"node": "src", "load": F.ln("price")}, {"node": "dst", "load": -F.ln("price")})
+    log_values = solve_laplacian(links.withColumn("weight", F.lit(1.0)), links.select(loads, F.lit(0.0).alias("leak")))
+
+    fitted = lookup_join(links, log_values.toDF("src", "base_x"), "src")
+    log_implied = F.col("base_x") - F.col("quote_x")
+    return lookup_join(fitted, log_values.toDF("dst", "quote_x"), "dst").select(
         "symbol",
-        "price AS last_price",
-        "exp(base_x - quote_x) AS implied_price",
-        "exp(ln(price) - base_x + quote_x) AS price_ratio",
+        F.col("price").alias("last_price"),
+        F.exp(log_implied).alias("implied_price"),
+        F.exp(F.ln("price") - log_implied).alias("price_ratio"),
     )
 
 
 def _for_all_assets(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    assets = pairs.selectExpr("explode(array(base_asset, quote_asset)) AS asset").distinct()
+    assets = pairs.select(F.explode(F.array("base_asset", "quote_asset")).alias("asset")).distinct()
     return assets.join(nodes.withColumnRenamed("node", "asset"), "asset", "left")
 
 

@@ -1,49 +1,38 @@
 """The headline figures and extracts of the stored history."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.errors import NoBatchError
 from quotemill.functions.batches import batch_day
+from quotemill.functions.numbers import is_finite
 from quotemill.operators.kpis import (
+    batch_lists,
     kpi_aggregates,
     kpi_records,
     merge_tallies,
+    overall_list,
     priced,
     row_tallies,
     tradable,
     volume_lists,
     with_metrics,
 )
+from quotemill.operators.snapshots import newest_batch
 from quotemill.sources.tables import read_pairs, read_tickers
 
-_LISTED = ("batch_id", "symbol", "last_price", "quote_volume")
-
-
-def newest_batch(tickers: DataFrame) -> DataFrame:
-    """The rows of the greatest `batch_id`.
-
-    The id is looked up first and then used as a constant, so the second scan skips the partitions
-    and row groups of all other batches.
-    """
-    newest = tickers.selectExpr("max(batch_id)").first()[0]
-    if newest is None:
-        raise NoBatchError("the history holds no batch")
-    return tickers.where(F.col("batch_id") == newest)
+_METRIC_COLUMNS = ("batch_id", "symbol", "last_price", "quote_volume")
 
 
 def peak_volume_lists(tickers: DataFrame) -> DataFrame:
-    """The symbols with the highest and the lowest peak volume, each shown by its peak row."""
-    peak = "min(struct(-quote_volume AS rank_key, batch_id, last_price, quote_volume)) AS peak"
+    """The symbols with the highest and the lowest peak volume, each shown by its earliest peak row."""
+    peak = F.min(F.struct(-F.col("quote_volume"), "batch_id", "last_price", "quote_volume"))
     peaks = (
         tradable(with_metrics(tickers, finite_only=True))
         .where("symbol IS NOT NULL")
         .groupBy("symbol")
-        .agg(F.expr(peak))
+        .agg(peak.alias("peak"))
     )
-    return volume_lists(peaks.select("symbol", "peak.*").drop("rank_key"), keys=())
+    return volume_lists(peaks.select("symbol", "peak.batch_id", "peak.last_price", "peak.quote_volume"))
 
 
 def kpis_by_day_and_quote(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -52,38 +41,32 @@ def kpis_by_day_and_quote(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
     Rows shrink to one tally per day and symbol before they meet the pair list or are cubed.
     Unlisted symbols have a null `quote_asset`.
     """
-    metrics = with_metrics(tickers, finite_only=True).withColumn("batch_day", batch_day())
-    daily = merge_tallies(row_tallies(metrics, ["batch_day"]), ["batch_day"])
-    grain = "element_at(array('day_quote', 'day', 'quote', 'all'), int(grouping_id()) + 1) AS grain"
+    metrics = with_metrics(tickers, finite_only=True).select("*", batch_day())
+    grain = F.get(F.lit(["day_quote", "day", "quote", "all"]), F.grouping_id().cast("int"))
     cube = (
-        daily.join(pairs.select("symbol", "quote_asset"), "symbol", "left")
+        merge_tallies(row_tallies(metrics, ["batch_day"]), ["batch_day"])
+        .join(pairs.select("symbol", "quote_asset"), "symbol", "left")
         .cube("batch_day", "quote_asset")
-        .agg(F.expr(grain), *kpi_aggregates(symbols_repeat=True))
+        .agg(grain.alias("grain"), *kpi_aggregates(symbols_repeat=True))
     )
     return cube.select("grain", *cube.drop("grain").columns)
 
 
+def latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest batch with all its columns, and price and volume as numbers."""
+    return with_metrics(newest_batch(read_tickers(spark, data_dir)))
+
+
 def latest_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest batch's key columns, with price and volume as numbers."""
     return latest_batch(spark, data_dir).select(
-        "batch_id",
-        "symbol",
-        "close_time",
-        "trade_count",
-        "last_price",
-        "quote_volume",
-        "timestamp_ingestion",
+        "batch_id", "symbol", "close_time", "trade_count", "last_price", "quote_volume", "timestamp_ingestion"
     )
 
 
-def latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest batch with all its columns, and price and volume as numbers."""
-    return with_metrics(newest_batch(read_tickers(spark, data_dir)))
-
-
 def history_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's price and volume as numbers, null where the text is none."""
-    return with_metrics(read_tickers(spark, data_dir)).select(*_LISTED, "timestamp_ingestion")
+    return with_metrics(read_tickers(spark, data_dir)).select(*_METRIC_COLUMNS, "timestamp_ingestion")
 
 
 def priced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,48 +76,48 @@ def priced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tradable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the volume lists are drawn from."""
-    return tradable(history_metrics(spark, data_dir)).select(*_LISTED)
+    return tradable(history_metrics(spark, data_dir)).select(*_METRIC_COLUMNS)
 
 
 def tradable_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tradable rows, with `is_finite` telling which are free of NaN and infinities."""
-    is_finite = "greatest(abs(last_price), abs(quote_volume)) < double('Infinity') AS is_finite"
-    return tradable_rows(spark, data_dir).selectExpr("*", is_finite)
-
-
-def history_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One KPI record for the whole history. Selecting from it prunes the columns scanned."""
-    return kpi_records(history_metrics(spark, data_dir), keys=())
+    return tradable_rows(spark, data_dir).withColumn("is_finite", is_finite("last_price") & is_finite("quote_volume"))
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in the history."""
-    return _overall(spark, data_dir, "n_rows")
+    return _history_kpi(spark, data_dir, "n_rows")
 
 
 def distinct_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of different symbols in the history."""
-    return history_kpis(spark, data_dir).select("count_cryptos")
+    return _history_kpi(spark, data_dir, "count_cryptos")
 
 
 def lowest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest price other than 0."""
-    return _overall(spark, data_dir, "last_price_min")
+    return _history_kpi(spark, data_dir, "last_price_min")
 
 
 def highest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest price, 0 included."""
-    return _overall(spark, data_dir, "last_price_max")
+    return _history_kpi(spark, data_dir, "last_price_max")
 
 
 def mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unweighted mean of the prices other than 0."""
-    return _overall(spark, data_dir, "last_price_avg")
+    return _history_kpi(spark, data_dir, "last_price_avg")
 
 
 def latest_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of the most recent write."""
-    return _overall(spark, data_dir, "latest_ingestion")
+    return _history_kpi(spark, data_dir, "latest_ingestion")
+
+
+def _history_kpi(spark: SparkSession, data_dir: str, kpi: str) -> DataFrame:
+    """One KPI over the whole history. The optimizer drops the others, and the columns they need."""
+    tallies = row_tallies(history_metrics(spark, data_dir), keys=())
+    return tallies.agg(*kpi_aggregates(symbols_repeat=True)).select(kpi)
 
 
 def newest_batch_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,17 +132,17 @@ def kpis_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smallest_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 tradable rows of the whole history with the smallest volume."""
-    return volume_lists(tradable_rows(spark, data_dir).drop("batch_id"), keys=(), sides=["asc"])
+    return overall_list(tradable_rows(spark, data_dir).drop("batch_id"), "asc")
 
 
 def largest_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 tradable rows of the whole history with the largest volume."""
-    return volume_lists(tradable_rows(spark, data_dir).drop("batch_id"), keys=(), sides=["desc"])
+    return overall_list(tradable_rows(spark, data_dir).drop("batch_id"), "desc")
 
 
 def volume_lists_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both volume lists of every batch."""
-    return volume_lists(tradable_rows(spark, data_dir))
+    return batch_lists(history_metrics(spark, data_dir))
 
 
 def all_time_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,9 +153,3 @@ def all_time_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's KPIs by day, by quote asset, by both and overall."""
     return kpis_by_day_and_quote(read_tickers(spark, data_dir), read_pairs(spark, data_dir))
-
-
-def _overall(spark: SparkSession, data_dir: str, kpi: str) -> DataFrame:
-    """One KPI that needs no grouping by symbol; the optimizer drops the others."""
-    tallies = row_tallies(history_metrics(spark, data_dir), keys=())
-    return tallies.agg(*kpi_aggregates(symbols_repeat=True)).select(kpi)

@@ -3,39 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.batches import is_dump_batch
 from quotemill.functions.clock import HOUR_MS
-from quotemill.functions.numbers import finite, number
+from quotemill.functions.numbers import finite, is_finite, number
+from quotemill.functions.structs import fan_out, named
+from quotemill.functions.windows import batch_order
 from quotemill.operators.joins import lookup_join
 from quotemill.operators.prices import IS_READING, price_points
 from quotemill.operators.quantiles import exact_percentiles
-from quotemill.operators.ranking import running_totals
-from quotemill.operators.snapshots import snapshot_calendar, snapshots
+from quotemill.operators.ranking import in_even_ranges, running_totals
+from quotemill.operators.snapshots import snapshots
 from quotemill.operators.timeline import with_neighbours
 from quotemill.schema import DECIMAL_COLUMNS
 from quotemill.sources.tables import read_pairs, read_tickers
+from quotemill.storage.scratch import materialize
 
 
 def profile_decimals(tickers: DataFrame) -> DataFrame:
     """Per batch and decimal field: how many values are of each sort, and their finite range."""
-    is_finite = "abs(value) < double('Infinity')"
+    text, value = F.col("text"), F.col("value")
+    finite_value = F.when(is_finite("value"), value)
     sorts = {
-        "n_null": "text IS NULL",
-        "n_blank": "value IS NULL AND trim(text) = ''",
-        "n_unparsable": "value IS NULL AND trim(text) != ''",
-        "n_nonfinite": f"NOT {is_finite}",
-        "n_negative": f"value < 0 AND {is_finite}",
-        "n_zero": "value = 0",
-        "n_positive": f"value > 0 AND {is_finite}",
+        "n_null": text.isNull(),
+        "n_blank": value.isNull() & (F.trim(text) == ""),
+        "n_unparsable": value.isNull() & (F.trim(text) != ""),
+        "n_nonfinite": ~is_finite("value"),
+        "n_negative": finite_value < 0,
+        "n_zero": value == 0,
+        "n_positive": finite_value > 0,
     }
     return (
         tickers.unpivot("batch_id", list(DECIMAL_COLUMNS), "field_name", "text")
         .withColumn("value", number("text"))
         .groupBy("batch_id", "field_name")
         .agg(
-            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in sorts.items()),
-            F.expr(f"min(IF({is_finite}, value, NULL)) AS min_value"),
-            F.expr(f"max(IF({is_finite}, value, NULL)) AS max_value"),
+            *(F.count_if(condition).alias(name) for name, condition in sorts.items()),
+            F.min(finite_value).alias("min_value"),
+            F.max(finite_value).alias("max_value"),
         )
     )
 
@@ -43,109 +46,87 @@ def profile_decimals(tickers: DataFrame) -> DataFrame:
 def first_copies(tickers: DataFrame) -> DataFrame:
     """One row per symbol and close time: its first landed copy, and whether the copies disagree."""
     kept = ("batch_id", "timestamp_ingestion", "last_price", "quote_volume")
-    nulls_last = ", ".join(f"{column} IS NULL AS no_{column}, {column}" for column in kept)
-    figures = "struct(last_price, quote_volume)"
-    # The set of a reading's batches is bounded by the calendar, and saves a second shuffle.
+    nulls_last = F.struct(*(part for column in kept for part in (F.isnull(column), column)))
+    figures = F.struct("last_price", "quote_volume")
     return (
         tickers.where(IS_READING)
         .groupBy("symbol", "close_time")
         .agg(
-            F.expr(f"min(struct({nulls_last})) AS first"),
-            F.expr("count(*) AS n_copies"),
-            F.expr("bigint(size(collect_set(batch_id))) AS n_batches"),
-            F.expr(f"min({figures}) != max({figures}) AS conflicting"),
+            *(F.min(nulls_last)[column].alias(column) for column in kept),
+            F.count("*").alias("n_copies"),
+            # A reading's batches are bounded by the calendar, and collecting them saves a second shuffle.
+            F.size(F.collect_set("batch_id")).cast("bigint").alias("n_batches"),
+            (F.min(figures) != F.max(figures)).alias("conflicting"),
         )
-        .select("symbol", "close_time", *(f"first.{column}" for column in kept), "n_copies", "n_batches", "conflicting")
     )
 
 
-def judge_snapshots(tickers: DataFrame, lookback: int = 24) -> DataFrame:
+def check_snapshots(tickers: DataFrame, lookback: int = 24) -> DataFrame:
     """Give each snapshot a `status`: doubled, short, unpriced or ok.
 
     A snapshot is short if it has under four fifths of the median number of symbols of the
     `lookback` snapshots before it, and doubled if it was written at more than one time.
     """
-    before = f"(PARTITION BY is_dump ORDER BY batch_id ROWS BETWEEN {lookback} PRECEDING AND 1 PRECEDING)"
-    status = """CASE WHEN n_writes > 1 THEN 'doubled'
-                     WHEN 5 * n_symbols < 4 * expected_symbols THEN 'short'
-                     WHEN n_priced = 0 THEN 'unpriced'
-                     ELSE 'ok' END"""
+    status = (
+        F.when(F.col("n_writes") > 1, "doubled")
+        .when(5 * F.col("n_symbols") < 4 * F.col("expected_symbols"), "short")
+        .when(F.col("n_priced") == 0, "unpriced")
+        .otherwise("ok")
+    )
     return (
         snapshots(tickers)
         .groupBy("batch_id")
         .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(DISTINCT symbol) AS n_symbols"),
-            F.expr("count(DISTINCT timestamp_ingestion) AS n_writes"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct("symbol").alias("n_symbols"),
+            F.count_distinct("timestamp_ingestion").alias("n_writes"),
             F.count_if(finite("last_price") > 0).alias("n_priced"),
         )
-        .withColumn("is_dump", is_dump_batch())
-        .withColumn("expected_symbols", F.expr(f"percentile(n_symbols, 0.5) OVER {before}"))
-        .withColumn("status", F.expr(status))
-        .drop("is_dump")
+        .withColumn("expected_symbols", F.percentile("n_symbols", 0.5).over(batch_order().rowsBetween(-lookback, -1)))
+        .withColumn("status", status)
     )
 
 
 def landing_lags(tickers: DataFrame, stale_ms: int = HOUR_MS) -> DataFrame:
     """Per batch, how old its readings were when they landed, with exact percentiles."""
-    lags = tickers.selectExpr("batch_id", "unix_millis(timestamp_ingestion) - close_time AS lag")
-    percentiles = exact_percentiles(
-        lags, ["batch_id"], "lag", {"p50_lag_ms": 50, "p99_lag_ms": 99}, interpolate=False
-    )
-    return (
-        lags.groupBy("batch_id")
-        .agg(
-            F.expr("count(lag) AS n_timed"),
-            F.expr("count_if(lag < 0) AS n_future"),
-            F.expr(f"count_if(lag > {stale_ms}) AS n_stale"),
-            F.expr("max(lag) AS max_lag_ms"),
-        )
-        .join(percentiles, "batch_id", "left")
-        .select("batch_id", "n_timed", "n_future", "n_stale", "p50_lag_ms", "p99_lag_ms", "max_lag_ms")
+    lags = tickers.select("batch_id", (F.unix_millis("timestamp_ingestion") - F.col("close_time")).alias("lag"))
+    lag, percents = F.col("lag"), {"p50_lag_ms": 50, "p99_lag_ms": 99}
+    figures = named(n_future=F.count_if(lag < 0), n_stale=F.count_if(lag > stale_ms), max_lag_ms=F.max(lag))
+    return exact_percentiles(lags, ["batch_id"], "lag", percents, figures, interpolate=False).select(
+        "batch_id", F.col("n_values").alias("n_timed"), "n_future", "n_stale", *percents, "max_lag_ms"
     )
 
 
-def find_bad_ticks(
-    tickers: DataFrame, reach: int = 5, min_neighbours: int = 4, factor: float = 2.0
-) -> DataFrame:
+def find_bad_ticks(tickers: DataFrame, reach: int = 5, min_neighbours: int = 4, factor: float = 2.0) -> DataFrame:
     """Prices more than `factor` off the median of the `reach` points before and after them."""
     offsets = [offset for offset in range(-reach, reach + 1) if offset]
     neighbours = {f"near_{index}": ("price", offset) for index, offset in enumerate(offsets)}
-    # Sorting in falling order puts the nulls of missing neighbours last.
+    price, count, median = F.col("price"), F.col("n_neighbours"), F.col("local_median")
+    middle_two = F.get("prices", F.shiftright(count - 1, 1)) + F.get("prices", F.shiftright(count, 1))
     return (
         with_neighbours(price_points(tickers), neighbours)
-        .selectExpr(
-            "symbol",
-            "close_time",
-            "price AS last_price",
-            f"sort_array(array({', '.join(neighbours)}), false) AS prices",
-            f"{' + '.join(f'int({name} IS NOT NULL)' for name in neighbours)} AS n_neighbours",
-        )
-        .where(f"n_neighbours >= {min_neighbours}")
-        .selectExpr(
-            "symbol",
-            "close_time",
-            "last_price",
-            "(get(prices, (n_neighbours - 1) >> 1) + get(prices, n_neighbours >> 1)) / 2 AS local_median",
-            "n_neighbours",
-        )
-        .where(f"last_price > local_median * {factor}D OR last_price < local_median / {factor}D")
+        # Most prices are close even to their furthest neighbour, and need no sorting.
+        .where(~price.between(F.greatest(*neighbours) / factor, F.least(*neighbours) * factor))
+        .withColumn("prices", F.sort_array(F.array_compact(F.array(*neighbours))))
+        .withColumn("n_neighbours", F.size("prices"))
+        .withColumn("local_median", middle_two / 2)
+        .where((count >= min_neighbours) & ~price.between(median / factor, median * factor))
+        .select("symbol", "close_time", price.alias("last_price"), median, count)
     )
 
 
 def find_unlisted(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
     """Symbols that the pair list lacks, with the pair they match but for case and outer spaces."""
-    tidied = F.expr("upper(trim(symbol)) AS tidied")
-    suggestions = pairs.groupBy(tidied).agg(F.expr("min(symbol) AS suggested_symbol"))
+    tidied = F.upper(F.trim("symbol")).alias("tidied")
+    suggestions = pairs.groupBy(tidied).agg(F.min("symbol").alias("suggested_symbol"))
     return (
-        tickers.where("symbol IS NOT NULL")
+        lookup_join(tickers.where("symbol IS NOT NULL"), pairs.select("symbol"), "symbol", "left_anti")
         .groupBy("symbol")
         .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("min(batch_id) AS first_batch_id"),
-            F.expr("max(batch_id) AS last_batch_id"),
+            F.count("*").alias("n_rows"),
+            F.min("batch_id").alias("first_batch_id"),
+            F.max("batch_id").alias("last_batch_id"),
         )
-        .join(pairs, "symbol", "left_anti")
         .select("*", tidied)
         .join(suggestions, "tidied", "left")
         .drop("tidied")
@@ -159,28 +140,31 @@ def volume_drift(tickers: DataFrame) -> DataFrame:
     functions are then running counts, which no single task has to hold.
     """
     volumes = snapshots(tickers).select("batch_id", finite("quote_volume").alias("volume"))
-    calendar = snapshot_calendar(volumes, n_values="count(volume)")
-    steps = (
-        lookup_join(volumes.where("volume IS NOT NULL"), calendar, "batch_id")
-        .selectExpr(
-            "volume",
-            """stack(2, true, batch_id, n_values, prev_n_values,
-                        false, next_batch_id, next_n_values, n_values)
-               AS (is_own, batch_id, n_own, n_prev)""",
-        )
-        .where("n_own > 0 AND n_prev > 0")
-        .groupBy("batch_id", "n_own", "n_prev", "volume")
-        .agg(F.expr("count_if(is_own) AS own"), F.expr("count_if(NOT is_own) AS prev"))
+    neighbours = {
+        "prev_batch_id": F.lag("batch_id").over(batch_order()),
+        "n_prev_values": F.lag("n_values").over(batch_order()),
+        "next_batch_id": F.lead("batch_id").over(batch_order()),
+    }
+    sizes = materialize(volumes.groupBy("batch_id").agg(F.count("volume").alias("n_values")).withColumns(neighbours))
+
+    both_comparisons = fan_out(
+        {"batch_id": "batch_id", "is_own": F.lit(True)}, {"batch_id": "next_batch_id", "is_own": F.lit(False)}
     )
-    distances = (
-        running_totals(steps, ["batch_id"], ["volume"], {"own_up_to": "own", "prev_up_to": "prev"})
-        .groupBy("batch_id")
-        .agg(F.expr("max(abs(own_up_to / n_own - prev_up_to / n_prev)) AS ks_distance"))
+    steps = (
+        lookup_join(volumes, sizes, "batch_id")
+        .select("volume", both_comparisons)
+        .dropna()
+        .groupBy("batch_id", "volume")
+        .agg(F.count_if("is_own").alias("own"), F.count_if(~F.col("is_own")).alias("prev"))
     )
+    ranges = in_even_ranges(steps, ["batch_id", "volume"])
+    cumulative = running_totals(ranges, ["batch_id"], ["volume"], own_up_to="own", prev_up_to="prev")
+    gap = F.abs(F.try_divide("own_up_to", "n_values") - F.try_divide("prev_up_to", "n_prev_values"))
+    distances = lookup_join(cumulative, sizes, "batch_id").groupBy("batch_id").agg(F.max(gap).alias("ks_distance"))
     return (
-        calendar.where("prev_batch_id IS NOT NULL")
-        .selectExpr("batch_id", "prev_batch_id", "n_values", "prev_n_values AS n_prev_values")
+        sizes.where("prev_batch_id IS NOT NULL")
         .join(distances, "batch_id", "left")
+        .select("batch_id", "prev_batch_id", "n_values", "n_prev_values", "ks_distance")
     )
 
 
@@ -196,7 +180,7 @@ def reading_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the history's snapshots that were cut short, written twice or empty of prices."""
-    return judge_snapshots(read_tickers(spark, data_dir))
+    return check_snapshots(read_tickers(spark, data_dir))
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

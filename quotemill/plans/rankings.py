@@ -1,13 +1,15 @@
 """Who leads the market, by volume and by price change."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import finite
+from quotemill.functions.numbers import finite, finite_columns
+from quotemill.functions.windows import step_before
 from quotemill.operators.joins import lookup_join
 from quotemill.operators.kpis import tradable, with_metrics
+from quotemill.operators.prices import latest
 from quotemill.operators.ranking import numbered, top_k
-from quotemill.operators.snapshots import snapshot_before, snapshot_calendar, snapshots, unbroken_runs
+from quotemill.operators.snapshots import snapshot_calendar, snapshots, unbroken_runs
 from quotemill.schema import LIST_LENGTH
 from quotemill.sources.tables import read_pairs, read_tickers
 
@@ -18,10 +20,10 @@ def biggest_movers(tickers: DataFrame, pairs: DataFrame, length: int = LIST_LENG
         tickers.select("batch_id", "symbol", "close_time", finite("price_change_percent").alias("change"))
         .where("change IS NOT NULL")
         .groupBy("batch_id", "symbol")
-        .agg(F.expr("max(struct(close_time, change)).change AS change_percent"))
+        .agg(latest("change").alias("change_percent"))
         .where("change_percent != 0")
         .join(pairs.select("symbol", "quote_asset"), "symbol")
-        .withColumn("side", F.expr("IF(change_percent > 0, 'gain', 'loss')"))
+        .withColumn("side", F.when(F.col("change_percent") > 0, "gain").otherwise("loss"))
     )
     keys = ["batch_id", "quote_asset", "side"]
     ranked = top_k(changes, keys, [F.abs("change_percent").desc(), "symbol"], length)
@@ -30,59 +32,53 @@ def biggest_movers(tickers: DataFrame, pairs: DataFrame, length: int = LIST_LENG
 
 def concentration(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per batch and quote asset: the turnover, its top-20 share, its Herfindahl index and its leader."""
-    keys = ["batch_id", "quote_asset"]
+    keys, volume, total = ["batch_id", "quote_asset"], F.col("quote_volume"), F.col("total_volume")
     volumes = (
-        tickers.select("batch_id", "symbol", finite("quote_volume").alias("volume"))
-        .where("volume > 0")
+        tickers.select("batch_id", "symbol", *finite_columns("quote_volume"))
+        .where(volume > 0)
         .groupBy("batch_id", "symbol")
-        .agg(F.expr("max(volume) AS volume"))
+        .agg(F.max(volume).alias("quote_volume"))
         .join(pairs.select("symbol", "quote_asset"), "symbol")
     )
     totals = volumes.groupBy(*keys).agg(
-        F.expr("count(*) AS n_pairs"),
-        F.expr("sum(volume) AS total_volume"),
-        F.expr("sum(volume * volume) AS squares"),
+        F.count("*").alias("n_pairs"), F.sum(volume).alias("total_volume"), F.sum(volume * volume).alias("squares")
     )
     leaders = (
-        top_k(volumes, keys, [F.desc("volume"), "symbol"], LIST_LENGTH)
+        top_k(volumes, keys, _by_volume(), LIST_LENGTH)
         .groupBy(*keys)
-        .agg(F.expr("sum(volume) AS top_volume"), F.expr("min_by(symbol, list_rank) AS leader"))
+        .agg(F.sum(volume).alias("top_volume"), F.min_by("symbol", "list_rank").alias("leader"))
     )
-    return totals.join(leaders, keys).selectExpr(
-        *keys,
-        "n_pairs",
-        "total_volume",
-        f"IF(n_pairs > {LIST_LENGTH}, least(top_volume / total_volume, 1), 1) AS top_20_share",
-        "least(squares / total_volume / total_volume, 1) AS hhi",
-        "leader",
+    # Sums in different orders differ in their last digits, which must not push a share past 1.
+    top_share = F.least(F.when(F.col("n_pairs") > LIST_LENGTH, F.col("top_volume") / total), F.lit(1.0))
+    hhi = F.least(F.col("squares") / total / total, F.lit(1.0))
+    return totals.join(leaders, keys).select(
+        *keys, "n_pairs", total, top_share.alias("top_20_share"), hhi.alias("hhi"), "leader"
     )
 
 
 def rank_changes(tickers: DataFrame) -> DataFrame:
     """Every symbol's volume rank in every snapshot, beside its rank in the snapshot before."""
     ranked = numbered(_snapshot_volumes(tickers), ["batch_id"], _by_volume(), "volume_rank")
+    rank, previous = F.col("volume_rank"), F.col("prev_rank")
     return (
         lookup_join(ranked, snapshot_calendar(tickers), "batch_id")
-        .selectExpr(*ranked.columns, f"{snapshot_before('volume_rank')} AS prev_rank")
-        .selectExpr(
-            "*",
-            "prev_rank - volume_rank AS places_gained",
-            f"volume_rank <= {LIST_LENGTH} AND (prev_rank <= {LIST_LENGTH}) IS NOT TRUE AS entered_top_20",
-        )
+        .select(*ranked.columns, step_before("volume_rank", "snapshot_no").alias("prev_rank"))
+        .withColumn("places_gained", previous - rank)
+        .withColumn("entered_top_20", (rank <= LIST_LENGTH) & (previous.isNull() | (previous > LIST_LENGTH)))
     )
 
 
 def list_tenure(tickers: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """For every symbol that ever made a snapshot's top list: how often, how high and how steadily."""
     listed = top_k(_snapshot_volumes(tickers), ["batch_id"], _by_volume(), length)
-    stays = unbroken_runs(listed, snapshot_calendar(tickers), F.expr("min(list_rank) AS best_rank"))
+    stays = unbroken_runs(listed, snapshot_calendar(tickers), F.min("list_rank").alias("best_rank"))
     return stays.groupBy("symbol").agg(
-        F.expr("sum(n_snapshots) AS n_lists"),
-        F.expr("min(best_rank) AS best_rank"),
-        F.expr("min(first_batch_id) AS first_batch_id"),
-        F.expr("max(last_batch_id) AS last_batch_id"),
-        F.expr("count(*) AS n_stays"),
-        F.expr("max(n_snapshots) AS longest_stay"),
+        F.sum("n_snapshots").alias("n_lists"),
+        F.min("best_rank").alias("best_rank"),
+        F.min("first_batch_id").alias("first_batch_id"),
+        F.max("last_batch_id").alias("last_batch_id"),
+        F.count("*").alias("n_stays"),
+        F.max("n_snapshots").alias("longest_stay"),
     )
 
 
@@ -91,12 +87,12 @@ def _snapshot_volumes(tickers: DataFrame) -> DataFrame:
         tradable(with_metrics(snapshots(tickers), finite_only=True))
         .where("symbol IS NOT NULL")
         .groupBy("batch_id", "symbol")
-        .agg(F.expr("max(quote_volume) AS quote_volume"))
+        .agg(F.max("quote_volume").alias("quote_volume"))
     )
 
 
-def _by_volume() -> list:
-    return [F.desc("quote_volume"), "symbol"]
+def _by_volume() -> list[Column]:
+    return [F.desc("quote_volume"), F.asc("symbol")]
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:

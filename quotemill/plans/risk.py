@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import day_of, hour_of, trade_date
-from quotemill.operators.joins import lookup_join
+from quotemill.functions.clock import HOUR_MS, day_of, hour_of, period_of, trade_date
+from quotemill.functions.structs import named, record
+from quotemill.functions.windows import by_symbol, earlier, so_far
+from quotemill.operators.joins import lookup_join, with_known_size
 from quotemill.operators.prices import hourly_returns, price_points
-from quotemill.operators.ranking import numbered
 from quotemill.operators.timeline import with_neighbours
 from quotemill.schema import LEAD_PAIR
 from quotemill.sources.tables import read_pairs, read_tickers
@@ -22,16 +23,17 @@ MARKETS_PER_TILE = 32
 def daily_volatility(tickers: DataFrame) -> DataFrame:
     """Per symbol and day, the root of the summed squared log returns between its price points."""
     before = {"price_before": ("price", -1), "time_before": ("close_time", -1)}
+    change = F.ln(F.col("price") / F.col("price_before"))
     return (
         with_neighbours(price_points(tickers), before)
         .where("price_before IS NOT NULL")
-        .withColumns({"day": day_of("close_time"), "change": F.expr("ln(price / price_before)")})
+        .select("*", day_of())
         .groupBy("symbol", trade_date())
         .agg(
-            F.expr("count(*) AS n_returns"),
-            F.expr("sqrt(sum(change * change)) AS realized_vol"),
-            F.expr("max(abs(change)) AS max_abs_return"),
-            F.expr("max(close_time - time_before) AS max_gap_ms"),
+            F.count("*").alias("n_returns"),
+            F.sqrt(F.sum(change * change)).alias("realized_vol"),
+            F.max(F.abs(change)).alias("max_abs_return"),
+            F.max(F.col("close_time") - F.col("time_before")).alias("max_gap_ms"),
         )
     )
 
@@ -42,62 +44,63 @@ def worst_drawdowns(tickers: DataFrame) -> DataFrame:
     A point's peak is the greater of the running peak within its hour and the peak of all earlier
     hours, so only hourly summaries are ever ordered per symbol.
     """
-    points = materialize(price_points(tickers).withColumn("hour", hour_of("close_time")))
+    points = materialize(price_points(tickers).select("*", hour_of()))
     # Of equal prices the earliest is the peak, hence the negated time.
-    peak = "struct(price, -close_time AS minus_time)"
-    hours = points.groupBy("symbol", "hour").agg(F.expr(f"max({peak}) AS high"))
-    earlier = "OVER (PARTITION BY symbol ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    in_hour = "OVER (PARTITION BY symbol, hour ORDER BY close_time ROWS UNBOUNDED PRECEDING)"
+    height = record(price="price", earliness=-F.col("close_time"))
+    hours = points.groupBy("symbol", "hour").agg(F.max(height).alias("high"))
+    carried = hours.select("symbol", "hour", F.max("high").over(earlier(by_symbol("hour"))).alias("carried"))
+    in_hour = so_far(Window.partitionBy("symbol", "hour").orderBy("close_time"))
+    depth = record(ratio=F.col("price") / F.col("peak.price"), trough_time="close_time", peak="peak")
     troughs = materialize(
-        points.join(hours.selectExpr("symbol", "hour", f"max(high) {earlier} AS carried"), ["symbol", "hour"])
-        .withColumn("peak", F.expr(f"greatest(carried, max({peak}) {in_hour})"))
+        points.join(carried, ["symbol", "hour"])
+        .withColumn("peak", F.greatest("carried", F.max(height).over(in_hour)))
         .groupBy("symbol")
-        .agg(F.expr("min(struct(price / peak.price AS ratio, close_time AS trough_time, peak)) AS worst"))
+        .agg(F.min(depth).alias("worst"))
         .select("symbol", "worst.*")
     )
+    has_fallen = F.col("ratio") < 1
+    return troughs.join(_recoveries(points, hours, troughs.where(has_fallen)), "symbol", "left").select(
+        "symbol",
+        (1 - F.col("ratio")).alias("drawdown"),
+        F.when(has_fallen, -F.col("peak.earliness")).alias("peak_time"),
+        F.when(has_fallen, F.col("trough_time")).alias("trough_time"),
+        "recovery_time",
+    )
+
+
+def _recoveries(points: DataFrame, hours: DataFrame, troughs: DataFrame) -> DataFrame:
+    """When each symbol was first back at its peak. Only the hours that got that high are searched."""
     hours_back_up = (
-        hours.join(troughs.where("ratio < 1"), "symbol")
-        .where(F.col("hour") >= hour_of("trough_time"))
+        hours.join(troughs, "symbol")
+        .where(F.col("hour") >= period_of("trough_time", HOUR_MS))
         .where("high.price >= peak.price")
     )
-    recoveries = (
+    return (
         points.join(hours_back_up, ["symbol", "hour"])
         .where("close_time > trough_time AND price >= peak.price")
         .groupBy("symbol")
-        .agg(F.expr("min(close_time) AS recovery_time"))
-    )
-    return troughs.join(recoveries, "symbol", "left").selectExpr(
-        "symbol",
-        "1 - ratio AS drawdown",
-        "IF(ratio < 1, -peak.minus_time, NULL) AS peak_time",
-        "IF(ratio < 1, trough_time, NULL) AS trough_time",
-        "recovery_time",
+        .agg(F.min("close_time").alias("recovery_time"))
     )
 
 
 def risk_figures(tickers: DataFrame, lead: str = LEAD_PAIR, min_returns: int = 20) -> DataFrame:
     """Per symbol: 95% value at risk and expected shortfall of hourly returns, and beta to `lead`."""
     lead_returns = hourly_returns(tickers.where(F.col("symbol") == lead))
-    lead_returns = materialize(lead_returns.selectExpr("hour", "log_return AS lead_return"))
-    worst_first = "PARTITION BY symbol ORDER BY log_return"
-    returns = hourly_returns(tickers).selectExpr(
-        "*",
-        f"""row_number() OVER ({worst_first})
-            <= (count(*) OVER (PARTITION BY symbol) + 19) DIV 20 AS in_tail""",
-    )
-    beta = f"""IF(count(lead_return) >= {min_returns} AND min(lead_return) < max(lead_return),
-                  regr_slope(log_return, lead_return), NULL)"""
+    lead_returns = with_known_size(lead_returns.select("hour", F.col("log_return").alias("lead_return")))
+    tail_size = F.ceil(F.count("*").over(Window.partitionBy("symbol")) / 20)
+    tail_loss = F.when(F.row_number().over(by_symbol("log_return")) <= tail_size, 0 - F.col("log_return"))
+    has_beta = (F.count("lead_return") >= min_returns) & _varies("lead_return")
     return (
-        lookup_join(returns, lead_returns, "hour", "left")
+        lookup_join(hourly_returns(tickers).withColumn("tail_loss", tail_loss), lead_returns, "hour", "left")
         .groupBy("symbol")
         .agg(
-            F.expr("count(*) AS n_returns"),
-            F.expr("0 - max(IF(in_tail, log_return, NULL)) AS var_95"),
-            F.expr("0 - avg(IF(in_tail, log_return, NULL)) AS shortfall_95"),
-            F.expr("count(lead_return) AS n_common"),
-            F.expr(f"{beta} AS beta"),
+            F.count("*").alias("n_returns"),
+            F.min("tail_loss").alias("var_95"),
+            F.avg("tail_loss").alias("shortfall_95"),
+            F.count("lead_return").alias("n_common"),
+            F.when(has_beta, F.regr_slope("log_return", "lead_return")).alias("beta"),
         )
-        .where(f"n_returns >= {min_returns}")
+        .where(F.col("n_returns") >= min_returns)
     )
 
 
@@ -114,52 +117,47 @@ def sibling_correlations(
     are matched tile against tile and hour by hour, which keeps every join key small even for an
     asset that is quoted in very many others.
     """
-    returns = (
+    returns = materialize(
         hourly_returns(tickers)
-        .withColumn("n_returns", F.expr("count(*) OVER (PARTITION BY symbol)"))
-        .where(f"n_returns >= {min_hours}")
+        .withColumn("n_returns", F.count("*").over(Window.partitionBy("symbol")))
+        .where(F.col("n_returns") >= min_hours)
+        .join(_tiled_markets(pairs, markets_per_tile), "symbol")
     )
-    returns = materialize(returns.join(_tiled_markets(pairs, markets_per_tile), "symbol"))
-    first = returns.selectExpr(
-        "base_asset",
-        "hour",
-        "tile AS tile_a",
-        "explode(sequence(tile, last_tile)) AS tile_b",
-        "symbol AS symbol_a",
-        "log_return AS a",
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
+    first = returns.select(
+        "base_asset", "hour", *named(tile_a="tile", tile_b=every_tile, symbol_a="symbol", a="log_return")
     )
-    second = returns.withColumn("lag_hours", F.explode(F.lit(list(lags)))).selectExpr(
+    second = returns.withColumn("lag_hours", F.explode(F.lit(list(lags)))).select(
         "base_asset",
-        "hour - lag_hours AS hour",
-        "explode(sequence(0L, tile)) AS tile_a",
-        "tile AS tile_b",
-        "symbol AS symbol_b",
         "lag_hours",
-        "log_return AS b",
+        (F.col("hour") - F.col("lag_hours")).alias("hour"),
+        *named(tile_a=every_tile, tile_b="tile", symbol_b="symbol", b="log_return"),
     )
-    correlation = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return (
         first.join(second, ["base_asset", "hour", "tile_a", "tile_b"])
         .where("symbol_a < symbol_b")
         .groupBy("base_asset", "symbol_a", "symbol_b", "lag_hours")
-        .agg(
-            F.expr("count(*) AS n_hours"),
-            F.expr(f"IF(min(a) < max(a) AND min(b) < max(b), {correlation}, NULL) AS correlation"),
-        )
-        .where(f"n_hours >= {min_hours}")
+        .agg(F.count("*").alias("n_hours"), F.when(_varies("a") & _varies("b"), correlation).alias("correlation"))
+        .where(F.col("n_hours") >= min_hours)
     )
 
 
 def _tiled_markets(pairs: DataFrame, markets_per_tile: int) -> DataFrame:
-    """The symbols of assets with several markets, each with its `tile` and its asset's last."""
-    sizes = pairs.groupBy("base_asset").agg(F.expr("count(*) AS n_markets")).where("n_markets > 1")
-    markets = lookup_join(pairs.select("symbol", "base_asset"), sizes, "base_asset")
-    return numbered(markets, ["base_asset"], ["symbol"], "position").selectExpr(
-        "symbol",
-        "base_asset",
-        f"(position - 1) DIV {markets_per_tile} AS tile",
-        f"(n_markets - 1) DIV {markets_per_tile} AS last_tile",
+    """The symbols of assets with several markets, each hashed to a `tile` of its asset's `n_tiles`."""
+    tilings = (
+        pairs.groupBy("base_asset")
+        .count()
+        .where("count > 1")
+        .select("base_asset", F.ceil(F.col("count") / markets_per_tile).alias("n_tiles"))
     )
+    markets = lookup_join(pairs.select("symbol", "base_asset"), tilings, "base_asset")
+    return markets.withColumn("tile", F.pmod(F.xxhash64("symbol"), "n_tiles"))
+
+
+def _varies(column: str) -> Column:
+    """An aggregate: whether the values differ. A computed variance could be floating-point noise."""
+    return F.min(column) < F.max(column)
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

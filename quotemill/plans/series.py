@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.clock import DAY_MS, HOUR_MS, day_of, hour_of, hour_start, trade_date
 from quotemill.functions.numbers import finite
-from quotemill.operators.prices import BY_HOUR, hourly_closes, price_points, priced_readings
+from quotemill.functions.structs import fan_out
+from quotemill.functions.windows import by_symbol
+from quotemill.operators.prices import hourly_closes, price_points, priced_readings
 from quotemill.operators.timeline import asof_join, trailing_stats, with_neighbours
 from quotemill.sources.tables import read_tickers
 
@@ -18,58 +20,61 @@ def candles(tickers: DataFrame, intervals: Sequence[int] = (1, 4, 24)) -> DataFr
     """Open, high, low and close per symbol, for each interval length in hours."""
     return (
         price_points(tickers)
-        .withColumn("hour", hour_of("close_time"))
-        .withColumn("interval_hours", F.explode(F.lit(list(intervals))))
-        .groupBy("symbol", "interval_hours", hour_start("hour - pmod(hour, interval_hours)"))
+        .select("*", hour_of(), F.explode(F.lit(list(intervals))).alias("interval_hours"))
+        .withColumn("hour", F.col("hour") - F.pmod("hour", "interval_hours"))
+        .groupBy("symbol", "interval_hours", hour_start().alias("interval_start"))
         .agg(
-            F.expr("min_by(price, close_time) AS open_price"),
-            F.expr("max(price) AS high_price"),
-            F.expr("min(price) AS low_price"),
-            F.expr("max_by(price, close_time) AS close_price"),
-            F.expr("count(*) AS n_points"),
+            F.min_by("price", "close_time").alias("open_price"),
+            F.max("price").alias("high_price"),
+            F.min("price").alias("low_price"),
+            F.max_by("price", "close_time").alias("close_price"),
+            F.count("*").alias("n_points"),
         )
-        .withColumnRenamed("hour_start", "interval_start")
     )
 
 
 def filled_hours(tickers: DataFrame, max_age_hours: int = 24) -> DataFrame:
     """Hourly closes, each carried over the gap that follows it for at most `max_age_hours`."""
-    gap = f"coalesce(lead(hour) {BY_HOUR} - hour - 1, 0)"
+    gap = F.coalesce(F.lead("hour").over(by_symbol("hour")) - F.col("hour") - 1, F.lit(0))
     return (
         hourly_closes(tickers)
-        .withColumn("n_filled", F.expr(f"int(least({gap}, {max_age_hours}))"))
-        .withColumn("age_hours", F.expr("explode(sequence(0, n_filled))"))
-        .select("symbol", hour_start("hour + age_hours"), "close_price", "age_hours")
+        .withColumn("n_filled", F.least(gap, F.lit(max_age_hours)).cast("int"))
+        .withColumn("age_hours", F.explode(F.sequence(F.lit(0), "n_filled")))
+        .withColumn("hour", F.col("hour") + F.col("age_hours"))
+        .select("symbol", hour_start(), "close_price", "age_hours")
     )
 
 
 def price_bands(tickers: DataFrame, hours: int = 24) -> DataFrame:
     """For each price point: the mean, standard deviation and range over the `hours` up to it."""
-    return trailing_stats(price_points(tickers), "price", hours).selectExpr(
+    is_flat = F.col("low") == F.col("high")
+    variance = F.try_divide(F.when(is_flat, 0.0).otherwise(F.col("m2")), F.col("n") - 1)
+    return trailing_stats(price_points(tickers), "price", hours).select(
         "symbol",
         "close_time",
-        "price AS last_price",
-        "n AS n_points",
-        "IF(low = high, low, mean) AS avg_price",
-        "CASE WHEN n = 1 THEN NULL WHEN low = high THEN 0 ELSE sqrt(m2 / (n - 1)) END AS stddev_price",
-        "low AS min_price",
-        "high AS max_price",
+        F.col("price").alias("last_price"),
+        F.col("n").alias("n_points"),
+        F.when(is_flat, F.col("price")).otherwise(F.col("mean")).alias("avg_price"),
+        F.sqrt(variance).alias("stddev_price"),
+        F.col("low").alias("min_price"),
+        F.col("high").alias("max_price"),
     )
 
 
 def audit_opening_prices(tickers: DataFrame, tolerance_ms: int = 2 * HOUR_MS) -> DataFrame:
     """Set each point's price and reported opening price against the price held a day before."""
+    opening, past_price = finite("open_price"), F.col("match.last_price")
     points = (
-        priced_readings(tickers, finite("open_price").alias("open"))
+        priced_readings(tickers, "open_price")
         .groupBy("symbol", "close_time")
-        .agg(F.expr("max(price) AS last_price"), F.expr("max(IF(open > 0, open, NULL)) AS reported_open"))
+        .agg(F.max("price").alias("last_price"), F.max(F.when(opening > 0, opening)).alias("reported_open"))
     )
-    return asof_join(points, points, "symbol", tolerance_ms, delay_ms=DAY_MS).selectExpr(
+    return asof_join(points, points, "symbol", tolerance_ms, delay_ms=DAY_MS).select(
         *points.columns,
-        "match.close_time AS past_time",
-        "match.last_price AS past_price",
-        "last_price / match.last_price AS day_ratio",
-        "reported_open / match.last_price AS open_ratio",
+        F.col("match.close_time").alias("past_time"),
+        past_price.alias("past_price"),
+        (F.col("last_price") / past_price).alias("day_ratio"),
+        (F.col("reported_open") / past_price).alias("open_ratio"),
     )
 
 
@@ -78,23 +83,19 @@ def daily_twap(tickers: DataFrame, max_hold_ms: int = 2 * HOUR_MS) -> DataFrame:
 
     A price holds until the next point, for at most `max_hold_ms`, which is a day or less.
     """
+    held = F.least(F.col("next_time") - F.col("close_time"), F.lit(max_hold_ms))
+    to_midnight = DAY_MS - F.pmod("close_time", DAY_MS)
+    today_and_tomorrow = fan_out(
+        {"day": "day", "held": F.least(held, to_midnight)}, {"day": F.col("day") + 1, "held": held - to_midnight}
+    )
     return (
         with_neighbours(price_points(tickers), {"next_time": ("close_time", 1)})
         .where("next_time IS NOT NULL")
-        .withColumn("day", day_of("close_time"))
-        .selectExpr(
-            "*",
-            f"least(next_time - close_time, {max_hold_ms}) AS held",
-            f"(day + 1) * {DAY_MS} - close_time AS to_midnight",
-        )
-        .selectExpr(
-            "symbol",
-            "price",
-            "stack(2, day, least(held, to_midnight), day + 1, held - to_midnight) AS (day, held)",
-        )
+        .select("*", day_of())
+        .select("symbol", "price", today_and_tomorrow)
         .where("held > 0")
         .groupBy("symbol", trade_date())
-        .agg(F.expr("sum(held) AS covered_ms"), F.expr("sum(price * held) / sum(held) AS twap"))
+        .agg(F.sum("held").alias("covered_ms"), (F.sum(F.col("price") * F.col("held")) / F.sum("held")).alias("twap"))
     )
 
 

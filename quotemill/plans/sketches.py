@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.batches import batch_day
 from quotemill.functions.numbers import finite
+from quotemill.functions.structs import fan_out
 from quotemill.operators.joins import lookup_join
 from quotemill.operators.membership import ReadingFilter
 from quotemill.operators.prices import IS_READING
 from quotemill.operators.records import ticker_records
 from quotemill.operators.sampling import exact_sample
-from quotemill.sources.inbox import judge_dumps
+from quotemill.sources.inbox import screen_dumps
 from quotemill.sources.tables import read_pairs, read_table, read_tickers
 from quotemill.storage.scratch import scratch_path
 from quotemill.storage.versioned import VersionedTable
@@ -28,44 +29,43 @@ class DistinctSketches:
     """One row per batch with HyperLogLog sketches of its symbols and readings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "batch_id string, n_rows bigint, symbols binary, readings binary"
-        self._table = VersionedTable(spark, path, schema)
+        self._table = VersionedTable(spark, path, "batch_id string, n_rows bigint, symbols binary, readings binary")
 
     def add(self, tickers: DataFrame) -> None:
         """Summarise whole batches, replacing earlier summaries of them."""
-        # Values are hashed first, because the sketch would pass over the empty symbol.
         fresh = tickers.groupBy("batch_id").agg(
-            F.expr("count(*) AS n_rows"),
-            _sketch("IF(symbol IS NOT NULL, xxhash64(symbol), NULL)").alias("symbols"),
-            _sketch(f"IF({IS_READING}, xxhash64(symbol, close_time), NULL)").alias("readings"),
+            F.count("*").alias("n_rows"),
+            _distinct_sketch(F.isnotnull("symbol"), "symbol").alias("symbols"),
+            _distinct_sketch(F.expr(IS_READING), "symbol", "close_time").alias("readings"),
         )
         self._table.commit(fresh.union(self._table.read().join(fresh, "batch_id", "left_anti")))
 
     def rollup(self) -> DataFrame:
         """Estimates at each `grain` (batch, day, all), from the stored sketches alone."""
-        periods = "stack(3, 'batch', batch_id, 'day', batch_day, 'all', 'all') AS (grain, period_id)"
+        periods = fan_out(
+            {"grain": F.lit("batch"), "period_id": "batch_id"},
+            {"grain": F.lit("day"), "period_id": batch_day()},
+            {"grain": F.lit("all"), "period_id": F.lit("all")},
+        )
         return (
             self._table.read()
-            .select("*", batch_day())
-            .selectExpr("*", periods)
+            .select("*", periods)
             .groupBy("grain", "period_id")
             .agg(
-                F.expr("sum(n_rows) AS n_rows"),
-                F.expr("hll_sketch_estimate(hll_union_agg(symbols)) AS approx_symbols"),
-                F.expr("hll_sketch_estimate(hll_union_agg(readings)) AS approx_readings"),
+                F.sum("n_rows").alias("n_rows"),
+                F.hll_sketch_estimate(F.hll_union_agg("symbols")).alias("approx_symbols"),
+                F.hll_sketch_estimate(F.hll_union_agg("readings")).alias("approx_readings"),
             )
         )
 
 
-def _sketch(value: str) -> Column:
-    return F.expr(f"hll_sketch_agg({value}, {_LOG2_REGISTERS})")
+def _distinct_sketch(counts: Column, *columns: str) -> Column:
+    """Values are hashed first, because the sketch would pass over empty text."""
+    return F.hll_sketch_agg(F.when(counts, F.xxhash64(*columns)), _LOG2_REGISTERS)
 
 
 def volume_quantiles(
-    tickers: DataFrame,
-    pairs: DataFrame,
-    percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99),
-    accuracy: int = 10_000,
+    tickers: DataFrame, pairs: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99), accuracy: int = 10_000
 ) -> DataFrame:
     """Volume percentiles per quote asset, each off by at most 1/`accuracy` of the values in rank."""
     volumes = tickers.select("symbol", finite("quote_volume").alias("volume"))
@@ -73,9 +73,9 @@ def volume_quantiles(
     return (
         lookup_join(volumes, pairs.select("symbol", "quote_asset"), "symbol")
         .groupBy("quote_asset")
-        .agg(F.expr("count(volume) AS n_values"), estimates.alias("approx_volume"))
+        .agg(F.count("volume").alias("n_values"), estimates.alias("approx_volume"))
         .withColumn("pct", F.lit(list(percents)))
-        .selectExpr("quote_asset", "n_values", "inline(arrays_zip(pct, approx_volume))")
+        .select("quote_asset", "n_values", F.inline(F.arrays_zip("pct", "approx_volume")))
         .select("quote_asset", "pct", "n_values", "approx_volume")
     )
 
@@ -86,23 +86,23 @@ def flooding_symbols(tickers: DataFrame, share: float = 0.01) -> DataFrame:
     A frequent-items sketch with 100/`share` counters is off by under 4% of `share`, so reporting
     from three quarters of `share` on leaves room on both sides.
     """
-    top = f"approx_top_k(symbol, {math.ceil(2 / share)}, {math.ceil(100 / share)})"
+    most_frequent = F.expr(f"approx_top_k(symbol, {math.ceil(2 / share)}, {math.ceil(100 / share)})")
     return (
         tickers.where("symbol IS NOT NULL")
         .groupBy(batch_day())
-        .agg(F.expr("count(*) AS n_day_rows"), F.expr(f"{top} AS top"))
-        .selectExpr("batch_day", "inline(top) AS (symbol, approx_rows)", "n_day_rows")
-        .where(f"approx_rows >= {0.75 * share}D * n_day_rows")
+        .agg(F.count("*").alias("n_day_rows"), most_frequent.alias("top"))
+        .select("batch_day", F.inline("top").alias("symbol", "approx_rows"), "n_day_rows")
+        .where(F.col("approx_rows") >= 0.75 * share * F.col("n_day_rows"))
     )
 
 
 def dump_novelty(dumps: DataFrame, history: ReadingFilter) -> DataFrame:
     """Per accepted dump: its records that name a reading, and how many of those may be known."""
-    records = ticker_records(judge_dumps(dumps), "dump_id").select("dump_id", "symbol", "close_time")
+    records = ticker_records(screen_dumps(dumps), "dump_id").select("dump_id", "symbol", "close_time")
     return (
         history.probe(records)
         .groupBy("dump_id")
-        .agg(F.expr(f"count_if({IS_READING}) AS n_keyed"), F.expr("count_if(maybe_known) AS n_maybe_known"))
+        .agg(F.count_if(F.expr(IS_READING)).alias("n_keyed"), F.count_if("maybe_known").alias("n_maybe_known"))
     )
 
 

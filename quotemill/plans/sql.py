@@ -68,7 +68,7 @@ SELECT hour_start, (SELECT count(*) FROM runs WHERE runs.hour_start = hours.hour
 FROM hours LEFT JOIN held USING (hour_start)"""
 
 RETRIES_BY_RUN = f"""
-WITH {sql.ATTEMPTS}, judged AS (
+WITH {sql.ATTEMPTS}, tried AS (
     SELECT *, min(attempt) FILTER (good) OVER request AS first_good, count(*) OVER request AS tries,
            epoch_us(sent_at) - min(epoch_us(sent_at)) OVER request AS elapsed
     FROM attempts WINDOW request AS (PARTITION BY run_id, request_id))
@@ -80,7 +80,7 @@ SELECT run_id, count(DISTINCT request_id) AS n_requests, count(*) AS n_attempts,
        count(DISTINCT request_id) FILTER (first_good > 1) AS n_recovered,
        count(DISTINCT request_id) FILTER (tries >= 5 AND first_good IS NULL) AS n_exhausted,
        max(elapsed) AS max_span_us
-FROM judged GROUP BY run_id"""
+FROM tried GROUP BY run_id"""
 
 DUMP_SCHEMA = f"""
 WITH {sql.DUMPS}, members AS (

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.batches import batch_id_at
+from quotemill.functions.clock import microsecond_text
 from quotemill.functions.payloads import ACCEPTED, payload_status, without_trailer
 from quotemill.schema import DUMP_SUFFIX
 from quotemill.storage.files import find_empty_files, write_files
@@ -91,8 +92,7 @@ def restore_inbox(dumps: DataFrame, inbox: str) -> int:
     root = Folder(dumps.sparkSession, inbox)
     root.make()
     second = F.translate(batch_id_at("picked_at"), "_", "T")
-    fraction = F.expr("pmod(unix_micros(picked_at), 1000000)")
-    path = F.format_string("%s/%s.%06dZ/%d.json", F.lit(root.uri), second, fraction, "dump_id")
+    path = F.format_string("%s/%s.%sZ/%d.json", F.lit(root.uri), second, microsecond_text("picked_at"), "dump_id")
     return write_files(dumps.select(path.alias("path"), F.expr("coalesce(binary(payload), X'FF') AS content")))
 
 

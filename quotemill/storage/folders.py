@@ -6,6 +6,7 @@ grows with the number of files belongs in `quotemill.storage.files`.
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,12 +60,14 @@ class Folder:
         self.move(relative, f"_replaced/{uuid.uuid4().hex}/{relative}")
 
     def write_text(self, relative: str, text: str) -> None:
-        """Create a small file, which must not exist yet."""
-        stream = self._fs.create(self._path(relative), False)
+        """Create a small file, which must not exist yet. It appears whole or not at all."""
+        draft = posixpath.join(posixpath.dirname(relative), f"_draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.move(draft, relative)
 
     def read_text(self, relative: str) -> str:
         """The content of a small file."""

@@ -38,7 +38,7 @@ class PartitionedTable:
         Rows are first rebalanced, which gives small partitions one file and spreads large ones
         over many tasks. Pass `clustered` to save that shuffle when each task holds few partitions.
         """
-        rows = rows.select(*self.schema.names)
+        rows = rows.to(self.schema)
         if not clustered:
             rows = rows.hint("rebalance", *self.by)
         observation = Observation()

@@ -21,17 +21,15 @@ _KEY_TYPES = {"batch_id": "string", "run_id": "bigint"}
 class ReportStore:
     """Three outputs in which publishing a batch again replaces it and leaves the others alone.
 
-    `file_format` is `parquet`, or `json` for one document per line. `keys` is what a record belongs
-    to: a `batch_id`, followed by a `run_id` where several runs may share a batch.
+    `keys` is what a record belongs to: a `batch_id`, followed by a `run_id` where several runs may
+    share a batch.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, file_format: str = "parquet", keys: Sequence[str] = ("batch_id",)
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ("batch_id",)):
         owner = ", ".join(f"{key} {_KEY_TYPES[key]}" for key in keys)
         stats_schema, list_schema = f"{owner}, {KPI_SCHEMA}, created_at string", f"{owner}, {LIST_SCHEMA}"
-        self._stats = PartitionedTable(spark, f"{path}/stats", stats_schema, keys, file_format)
-        self._lists = PartitionedTable(spark, f"{path}/top_lists", list_schema, ["side", *keys], file_format)
+        self._stats = PartitionedTable(spark, f"{path}/stats", stats_schema, keys)
+        self._lists = PartitionedTable(spark, f"{path}/top_lists", list_schema, ["side", *keys])
 
     def write_kpis(self, records: DataFrame) -> set[tuple]:
         """Store KPI records and return their keys. An empty or absent `created_at` is null."""

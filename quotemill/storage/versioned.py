@@ -63,20 +63,27 @@ class VersionedTable:
         following = {
             "version": current["version"] + 1,
             "mark": current["mark"] if mark is None else mark,
-            "folders": kept | self._write(rows.select(*self.schema.names)),
+            "folders": kept | self._write(rows.to(self.schema)),
         }
-        draft = f"versions/{uuid.uuid4().hex}.draft"
-        self.folder.write_text(draft, json.dumps(following))
-        self.folder.move(draft, f"versions/{following['version']:012d}.json")
-
-    def merge(self, fresh: DataFrame, combine: Callable[[DataFrame], DataFrame], mark: int | None = None) -> None:
+        self.folder.write_text(f"versions/{following['version']:012d}.json", json.dumps(following))
+
+    def merge(
+        self,
+        fresh: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        mark: int | None = None,
+        touched: Iterable | None = None,
+    ) -> None:
         """Store `combine` of the fresh rows and the stored rows of the partitions they touch.
 
         A merge whose `mark` has been reached before does nothing, so a retry counts nothing twice.
+        Naming the `touched` partitions saves a pass over the fresh rows.
         """
-        if mark is None or not self.has_merged(mark):
-            touched = calendar_values(fresh, self.by) if self.by and self.partitions() else None
-            self.commit(combine(fresh.unionByName(self.read(touched))), mark)
+        if mark is not None and self.has_merged(mark):
+            return
+        if touched is None and self.by and self.partitions():
+            touched = calendar_values(fresh, self.by)
+        self.commit(combine(fresh.unionByName(self.read(touched))), mark)
 
     def superseded(self) -> list[str]:
         """The data folders that the current version does not use.

@@ -14,9 +14,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from quotemill.functions.clock import hour_of
+from quotemill.functions.windows import by_symbol, earlier
 from quotemill.operators.prices import priced_readings
 from quotemill.sources.tables import read_tickers
 from quotemill.storage.partitioned import PartitionedTable
@@ -26,8 +26,13 @@ from quotemill.streaming.runtime import StreamJob, in_batch_order, replay
 
 RISE, FALL = 1.05, 0.95
 
+_ALERT_SCHEMA = (
+    "symbol string, close_time bigint, batch_id string, direction string, "
+    "anchor_price double, last_price double, epoch bigint"
+)
 _POINT_SCHEMA = "symbol string, hour bigint, close_time bigint, batch_id string, price double"
-_POINT_COLUMNS = ("symbol", "hour", "close_time", "batch_id", "price")
+
+# Widens the tests of the first walk, so that floating-point error can only keep a point.
 _SLACK = 1 + 1e-9
 
 
@@ -43,38 +48,17 @@ class PriceAlerts(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._anchors = VersionedTable(spark, f"{path}/anchors", "symbol string, close_time bigint, price double")
-        schema = (
-            "symbol string, close_time bigint, batch_id string, direction string, "
-            "anchor_price double, last_price double, epoch bigint"
-        )
-        self._alerts = PartitionedTable(spark, f"{path}/alerts", schema, ["epoch"])
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply)
+        self._alerts = PartitionedTable(spark, f"{path}/alerts", _ALERT_SCHEMA, ["epoch"])
 
-    def apply(self, tickers: DataFrame, epoch: int) -> None:
+    def apply(self, rows: DataFrame, epoch: int) -> None:
         if self._anchors.has_merged(epoch):
             return
-        # A stored anchor has the time of its symbol's last point, and so comes first in the walk.
-        anchors = self._anchors.read()
-        readings = priced_readings(tickers, "batch_id", hour_of("close_time").alias("hour"))
+        anchors, readings = self._anchors.read(), priced_readings(rows, "batch_id", hour_of())
         moves = materialize(anchor_moves(_taken(readings, anchors), anchors))
-        self._alerts.write(
-            moves.where("anchor_price IS NOT NULL").selectExpr(
-                "*",
-                "IF(price > anchor_price, 'up', 'down') AS direction",
-                "price AS last_price",
-                f"{epoch}L AS epoch",
-            ),
-            clustered=True,
-        )
-        following = (
-            moves.selectExpr("symbol", "close_time", "struct(close_time, price) AS anchor")
-            .unionByName(readings.select("symbol", "close_time"), allowMissingColumns=True)
-            .groupBy("symbol")
-            .agg(F.expr("max(close_time) AS close_time"), F.expr("max(anchor).price AS price"))
-        )
-        self._anchors.commit(following, epoch)
+        direction = F.when(F.col("price") > F.col("anchor_price"), "up").otherwise("down")
+        alerts = moves.where("anchor_price IS NOT NULL").withColumns({"direction": direction, "epoch": F.lit(epoch)})
+        self._alerts.write(alerts.withColumnRenamed("price", "last_price"), clustered=True)
+        self._anchors.commit(_next_anchors(moves, readings), epoch)
         release(moves)
 
     def result(self) -> DataFrame:
@@ -82,9 +66,12 @@ class PriceAlerts(StreamJob):
 
 
 def anchor_moves(points: DataFrame, anchors: DataFrame) -> DataFrame:
-    """The points that become their symbol's anchor, each with the `anchor_price` before it."""
+    """The points that become their symbol's anchor, each with the `anchor_price` before it.
+
+    A stored anchor has the time of its symbol's last point, and so comes first in the walk.
+    """
     candidates = (
-        points.select(*_POINT_COLUMNS)
+        points.select("symbol", "hour", "close_time", "batch_id", "price")
         .repartition("symbol", "hour")
         .sortWithinPartitions("symbol", "close_time")
         .mapInArrow(_possible_alerts, _POINT_SCHEMA)
@@ -100,23 +87,32 @@ def anchor_moves(points: DataFrame, anchors: DataFrame) -> DataFrame:
 def _taken(readings: DataFrame, anchors: DataFrame) -> DataFrame:
     """One point per symbol and time, for the times that are later than all of earlier batches."""
     block = ["symbol", "batch_id", "hour"]
-    points = readings.groupBy(*block, "close_time").agg(F.expr("max(price) AS price"))
-    earlier = "OVER (PARTITION BY symbol ORDER BY batch_id, hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    points = readings.groupBy(*block, "close_time").agg(F.max("price").alias("price"))
     horizons = (
         readings.groupBy(*block)
-        .agg(F.expr("max(close_time) AS close_time"))
+        .agg(F.max("close_time").alias("close_time"))
         .unionByName(anchors.drop("price"), allowMissingColumns=True)
-        .selectExpr(*block, f"max(close_time) {earlier} AS horizon")
+        .select(*block, F.max("close_time").over(earlier(by_symbol("batch_id", "hour"))).alias("horizon"))
     )
     return points.join(horizons, block).where("horizon IS NULL OR close_time > horizon")
 
 
+def _next_anchors(moves: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each symbol's last anchor price, with the time of its last reading."""
+    return (
+        moves.select("symbol", "close_time", F.col("close_time").alias("moved_at"), "price")
+        .unionByName(readings.select("symbol", "close_time"), allowMissingColumns=True)
+        .groupBy("symbol")
+        .agg(F.max("close_time").alias("close_time"), F.max_by("price", "moved_at").alias("price"))
+    )
+
+
 def _possible_alerts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Follow the range in which each hour's unknown anchor can lie, and keep what may leave it."""
     current, low, high = None, 0.0, math.inf
     for batch in batches:
         kept = []
-        blocks = zip(batch["symbol"].to_pylist(), batch["hour"].to_numpy().tolist())
+        blocks = zip(batch["symbol"].to_numpy(zero_copy_only=False), batch["hour"].to_numpy().tolist())
         for block, price in zip(blocks, batch["price"].to_numpy().tolist()):
             if block != current:
                 current, low, high = block, 0.0, math.inf
@@ -129,10 +125,12 @@ def _possible_alerts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep each symbol's first point and every point that is five percent off the last one kept."""
     current, anchor = None, None
     for batch in batches:
         rows, before = [], []
-        for row, (symbol, price) in enumerate(zip(batch["symbol"].to_pylist(), batch["price"].to_numpy().tolist())):
+        points = zip(batch["symbol"].to_numpy(zero_copy_only=False), batch["price"].to_numpy().tolist())
+        for row, (symbol, price) in enumerate(points):
             if symbol != current:
                 current, anchor = symbol, None
             if anchor is None or not FALL < price / anchor < RISE:

@@ -2,23 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from quotemill.frames import calendar_values
 from quotemill.functions.clock import DAY_MS, period_of
 from quotemill.functions.payloads import ACCEPTED
+from quotemill.functions.structs import named, record
 from quotemill.operators.records import as_dump_batch, ticker_records
 from quotemill.schema import TABLE_SCHEMAS
-from quotemill.sources.inbox import judge_dumps
+from quotemill.sources.inbox import screen_dumps
 from quotemill.sources.landing import LandingArea
 from quotemill.sources.responses import distinct_attempts
 from quotemill.sources.tables import read_table
-from quotemill.storage.partitioned import PartitionedTable, partitions_of
+from quotemill.storage.partitioned import PartitionedTable
 from quotemill.storage.versioned import VersionedTable
 from quotemill.streaming.runtime import StreamJob, in_any_order, replay
 
 RECOVERY_US = 120_000_000
 
 _DAY_US = 1_000 * DAY_MS
+_SHELF_SCHEMA = f"{TABLE_SCHEMAS['json_dumps']}, outcome string, n_records bigint, shelf string, epoch bigint"
+_ATTEMPT_SCHEMA = (
+    "request_id bigint, attempt int, run_id bigint, http_status int, is_success boolean, "
+    "sent_us bigint, day bigint, recovery struct<recovered_attempt: int, recovery_us: bigint>"
+)
 
 
 class DumpInbox(StreamJob):
@@ -30,29 +36,26 @@ class DumpInbox(StreamJob):
     def __init__(self, spark: SparkSession, path: str, landing: str | None = None):
         super().__init__(spark, path)
         self.area = LandingArea(spark, landing or f"{path}/landing")
-        schema = f"{TABLE_SCHEMAS['json_dumps']}, outcome string, n_records bigint, shelf string, epoch bigint"
-        self._dumps = PartitionedTable(spark, f"{path}/dumps", schema, ["shelf", "epoch"])
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply)
-
-    def apply(self, dumps: DataFrame, epoch: int) -> None:
-        judged = judge_dumps(dumps).withColumn("epoch", F.lit(epoch))
-        self.area.land(as_dump_batch(ticker_records(judged, "picked_at", "epoch"), "picked_at"), piece="epoch")
-        shelved = judged.selectExpr(
-            "*",
-            f"IF(verdict = '{ACCEPTED}', 'landed', verdict) AS outcome",
-            "bigint(coalesce(json_array_length(accepted_json), 0)) AS n_records",
-            f"IF(verdict = '{ACCEPTED}', 'archive', 'refused') AS shelf",
-        )
-        self._dumps.write(shelved, clustered=True)
+        self._dumps = PartitionedTable(spark, f"{path}/dumps", _SHELF_SCHEMA, ["shelf", "epoch"])
+
+    def apply(self, rows: DataFrame, epoch: int) -> None:
+        dumps = screen_dumps(rows).withColumn("epoch", F.lit(epoch))
+        self.area.land(as_dump_batch(ticker_records(dumps, "picked_at", "epoch"), "picked_at"), piece="epoch")
+        has_landed = F.col("status") == ACCEPTED
+        fate = {
+            "outcome": F.when(has_landed, "landed").otherwise(F.col("status")),
+            "n_records": F.coalesce(F.json_array_length("accepted_json"), F.lit(0)),
+            "shelf": F.when(has_landed, "archive").otherwise("refused"),
+        }
+        self._dumps.write(dumps.withColumns(fate), clustered=True)
 
     def refused(self) -> DataFrame:
         """The dumps that landed nothing, whole, with the reason as `outcome`."""
         return self._dumps.read().where("shelf = 'refused'").drop("n_records", "shelf", "epoch")
 
     def result(self) -> DataFrame:
-        return self._dumps.read().selectExpr("dump_id", "outcome", "n_records", "shelf = 'archive' AS archived")
+        is_archived = F.col("shelf") == "archive"
+        return self._dumps.read().select("dump_id", "outcome", "n_records", is_archived.alias("archived"))
 
 
 class RetryRecovery(StreamJob):
@@ -64,28 +67,14 @@ class RetryRecovery(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = (
-            "request_id bigint, attempt int, run_id bigint, http_status int, is_success boolean, "
-            "sent_us bigint, day bigint, recovery struct<recovered_attempt: int, recovery_us: bigint>"
-        )
-        self._attempts = VersionedTable(spark, f"{path}/attempts", schema, by="day")
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply)
-
-    def apply(self, responses: DataFrame, epoch: int) -> None:
-        if self._attempts.has_merged(epoch):
-            return
-        in_reach = (period_of(f"unix_micros(sent_at) + {shift}", _DAY_US) for shift in (-RECOVERY_US, RECOVERY_US))
-        days = partitions_of(responses.select(F.explode(F.array(*in_reach)).alias("day")), "day")
-        fresh = (
-            distinct_attempts(responses)
-            .withColumn("sent_us", F.unix_micros("sent_at"))
-            .withColumn("day", period_of("sent_us", _DAY_US))
-            .drop("sent_at")
-        )
-        attempts = fresh.unionByName(self._attempts.read(days), allowMissingColumns=True)
-        self._attempts.commit(_matched(attempts), epoch)
+        self._attempts = VersionedTable(spark, f"{path}/attempts", _ATTEMPT_SCHEMA, by="day")
+
+    def apply(self, rows: DataFrame, epoch: int) -> None:
+        sent_us = F.unix_micros("sent_at")
+        days_in_reach = F.array(*(period_of(sent_us + shift, _DAY_US) for shift in (-RECOVERY_US, RECOVERY_US)))
+        timed = {"sent_us": sent_us, "day": period_of(sent_us, _DAY_US), "recovery": F.lit(None)}
+        fresh = distinct_attempts(rows).withColumns(timed).drop("sent_at")
+        self._attempts.merge(fresh, _matched, epoch, calendar_values(rows, F.explode(days_in_reach)))
 
     def result(self) -> DataFrame:
         failures = self._attempts.read().where("NOT is_success")
@@ -94,13 +83,14 @@ class RetryRecovery(StreamJob):
 
 def _matched(attempts: DataFrame) -> DataFrame:
     """Each attempt once, with the better of its earlier match and any that these attempts offer."""
-    successes = attempts.where("is_success").selectExpr("request_id", "attempt AS good_attempt", "sent_us AS good_us")
-    heals = f"NOT is_success AND good_attempt > attempt AND good_us - sent_us BETWEEN 0 AND {RECOVERY_US}"
-    offer = f"IF({heals}, struct(good_attempt AS recovered_attempt, good_us - sent_us AS recovery_us), NULL)"
+    successes = attempts.where("is_success").select("request_id", *named(good_attempt="attempt", good_us="sent_us"))
+    delay = F.col("good_us") - F.col("sent_us")
+    heals = ~F.col("is_success") & (F.col("good_attempt") > F.col("attempt")) & delay.between(0, RECOVERY_US)
+    offer = F.when(heals, record(recovered_attempt="good_attempt", recovery_us=delay))
     return (
         attempts.join(successes, "request_id", "left")
         .groupBy(*attempts.drop("recovery").columns)
-        .agg(F.expr(f"min(least(recovery, {offer})) AS recovery"))
+        .agg(F.min(F.least("recovery", offer)).alias("recovery"))
     )
 
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quotemill.frames import calendar_values
 from quotemill.functions.batches import batch_day
 from quotemill.functions.clock import hour_of
 from quotemill.operators.kpis import (
+    KPI_INPUTS,
     TALLY_SCHEMA,
     kpi_aggregates,
     merge_tallies,
@@ -17,11 +19,14 @@ from quotemill.operators.kpis import (
 )
 from quotemill.operators.prices import IS_READING
 from quotemill.sources.tables import read_tickers
-from quotemill.storage.partitioned import partitions_of
 from quotemill.storage.reports import ReportStore
 from quotemill.storage.versioned import VersionedTable
 from quotemill.streaming.runtime import StreamJob, in_any_order, replay
 
+_TALLY_KEYS = ("batch_day", "batch_id")
+_TALLY_SCHEMA = f"batch_day string, batch_id string, {TALLY_SCHEMA}"
+_BOARD_SCHEMA = "side string, list_rank int, symbol string, close_time bigint, last_price double, quote_volume double"
+
 
 class IncrementalKpis(StreamJob):
     """One KPI record per batch, right even when a batch arrives in pieces.
@@ -30,23 +35,20 @@ class IncrementalKpis(StreamJob):
     batch and symbol, and rewrites the records of the batches that a micro-batch touches.
     """
 
-    columns = ("batch_id", "symbol", "last_price", "quote_volume", "timestamp_ingestion")
+    columns = ("batch_id", *KPI_INPUTS)
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = f"batch_day string, batch_id string, {TALLY_SCHEMA}"
-        self._tallies = VersionedTable(spark, f"{path}/tallies", schema, by="batch_day")
+        self._tallies = VersionedTable(spark, f"{path}/tallies", _TALLY_SCHEMA, by="batch_day")
         self._store = ReportStore(spark, f"{path}/reports")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply)
-
-    def apply(self, tickers: DataFrame, epoch: int) -> None:
-        keys = ["batch_day", "batch_id"]
-        fresh = row_tallies(with_metrics(tickers).withColumn("batch_day", batch_day()), keys)
-        days = self._tallies.merge(fresh, lambda tallies: merge_tallies(tallies, keys), epoch)
-        touched = self._tallies.read(days).where(F.col("batch_id").isin(partitions_of(tickers, "batch_id")))
-        self._store.write_kpis(touched.groupBy("batch_id").agg(*kpi_aggregates()))
+    def apply(self, rows: DataFrame, epoch: int) -> None:
+        fresh = row_tallies(with_metrics(rows).select("*", batch_day()), _TALLY_KEYS)
+        touched = calendar_values(fresh, F.struct(*_TALLY_KEYS))
+        days, batches = {key.batch_day for key in touched}, [key.batch_id for key in touched]
+        self._tallies.merge(fresh, lambda tallies: merge_tallies(tallies, _TALLY_KEYS), epoch, days)
+        tallies = self._tallies.read(days).where(F.col("batch_id").isin(batches))
+        self._store.write_kpis(tallies.groupBy("batch_id").agg(*kpi_aggregates()))
 
     def result(self) -> DataFrame:
         return self._store.kpis().drop("created_at")
@@ -63,20 +65,19 @@ class VolumeLeaders(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = "side string, list_rank int, symbol string, close_time bigint, last_price double, quote_volume double"
-        self._board = VersionedTable(spark, f"{path}/board", schema)
+        self._board = VersionedTable(spark, f"{path}/board", _BOARD_SCHEMA)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         current = (
-            tradable(with_metrics(stream, finite_only=True))
-            .where(IS_READING)
+            tradable(with_metrics(stream.where(IS_READING), finite_only=True))
             .groupBy("symbol")
-            .agg(F.expr("max(struct(close_time, quote_volume, last_price)) AS newest"))
+            .agg(F.max(F.struct("close_time", "quote_volume", "last_price")).alias("newest"))
+            .select("symbol", "newest.*")
         )
-        return current.writeStream.outputMode("complete").foreachBatch(self._publish)
+        return current.writeStream.outputMode("complete")
 
-    def _publish(self, current: DataFrame, epoch: int) -> None:
-        self._board.commit(volume_lists(current.select("symbol", "newest.*"), keys=()), epoch)
+    def apply(self, rows: DataFrame, epoch: int) -> None:
+        self._board.commit(volume_lists(rows), epoch)
 
     def result(self) -> DataFrame:
         return self._board.read()
@@ -84,7 +85,7 @@ class VolumeLeaders(StreamJob):
 
 def stream_incremental_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the history with its batches split by hour of reading, and return the KPI table."""
-    piece = hour_of("coalesce(close_time, unix_millis(timestamp_ingestion))")
+    piece = hour_of(F.coalesce("close_time", F.unix_millis("timestamp_ingestion")))
     return replay(IncrementalKpis, read_tickers(spark, data_dir), in_any_order("batch_id", piece))
 
 

@@ -1,20 +1,28 @@
 """Jobs that pass readings downstream: each only once, or split by how late it is."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from quotemill.frames import calendar_values
 from quotemill.functions.clock import HOUR_MS, day_of
+from quotemill.functions.structs import named
+from quotemill.functions.windows import earlier
 from quotemill.operators.joins import lookup_join
 from quotemill.operators.prices import IS_READING
 from quotemill.schema import TABLE_SCHEMAS
 from quotemill.sources.tables import read_tickers
-from quotemill.storage.partitioned import PartitionedTable, partitions_of
+from quotemill.storage.partitioned import PartitionedTable
 from quotemill.storage.versioned import VersionedTable
 from quotemill.streaming.runtime import StreamJob, in_any_order, in_batch_order, replay
 
 ALLOWED_LATENESS_MS = 2 * HOUR_MS
 
+_READING_SCHEMA = (
+    "symbol string, close_time bigint, last_id bigint, last_price string, quote_volume string, day bigint, epoch bigint"
+)
+_CUTOFF_SCHEMA = "batch_id string, newest_time bigint, cutoff_time bigint"
+_ROUTED_SCHEMA = f"{TABLE_SCHEMAS['tickers']}, reason string, route string, epoch bigint"
+
 
 class UniqueReadings(StreamJob):
     """Appends each distinct reading once, however much later it is repeated.
@@ -27,22 +35,13 @@ class UniqueReadings(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = (
-            "symbol string, close_time bigint, last_id bigint, last_price string, quote_volume string, "
-            "day bigint, epoch bigint"
-        )
-        self._readings = PartitionedTable(spark, f"{path}/readings", schema, ["day", "epoch"])
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply)
+        self._readings = PartitionedTable(spark, f"{path}/readings", _READING_SCHEMA, ["day", "epoch"])
 
-    def apply(self, tickers: DataFrame, epoch: int) -> None:
-        fresh = tickers.where(IS_READING).select(*self.columns, day_of("close_time").alias("day"))
-        on_same_days = F.col("day").isin(partitions_of(fresh, "day"))
-        seen = self._readings.read().where(on_same_days).where(f"epoch < {epoch}")
-        same = F.expr(" AND ".join(f"fresh.{column} <=> seen.{column}" for column in self.columns))
-        new = fresh.distinct().alias("fresh").join(seen.alias("seen"), same, "left_anti")
-        self._readings.write(new.withColumn("epoch", F.lit(epoch)))
+    def apply(self, rows: DataFrame, epoch: int) -> None:
+        fresh = rows.where(IS_READING).select(*self.columns, day_of())
+        seen = self._readings.read().where(F.col("day").isin(calendar_values(fresh, "day")) & (F.col("epoch") < epoch))
+        is_repeat = [fresh[column].eqNullSafe(seen[column]) for column in self.columns]
+        self._readings.write(fresh.distinct().join(seen, is_repeat, "left_anti").withColumn("epoch", F.lit(epoch)))
 
     def result(self) -> DataFrame:
         return self._readings.read().select(*self.columns)
@@ -58,28 +57,22 @@ class LateRouting(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._cutoffs = VersionedTable(spark, f"{path}/cutoffs", "batch_id string, newest_time bigint, cutoff_time bigint")
-        schema = f"{TABLE_SCHEMAS['tickers']}, reason string, route string, epoch bigint"
-        self._routed = PartitionedTable(spark, f"{path}/tickers", schema, ["route", "epoch"])
+        self._cutoffs = VersionedTable(spark, f"{path}/cutoffs", _CUTOFF_SCHEMA)
+        self._routed = PartitionedTable(spark, f"{path}/tickers", _ROUTED_SCHEMA, ["route", "epoch"])
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply)
-
-    def apply(self, tickers: DataFrame, epoch: int) -> None:
-        times = tickers.selectExpr("batch_id", "close_time AS newest_time", "bigint(NULL) AS cutoff_time")
+    def apply(self, rows: DataFrame, epoch: int) -> None:
+        times = rows.select("batch_id", *named(newest_time="close_time", cutoff_time=F.lit(None)))
         self._cutoffs.merge(times, _with_cutoffs, epoch)
-        reason = "CASE WHEN close_time IS NULL THEN 'untimed' WHEN close_time < cutoff_time THEN 'late' END"
-        routed = (
-            lookup_join(tickers, self._cutoffs.read(), "batch_id")
-            .selectExpr("*", f"{reason} AS reason", f"{epoch}L AS epoch")
-            .selectExpr("*", "IF(reason IS NULL, 'main', 'side') AS route")
-        )
-        self._routed.write(routed, clustered=True)
+        reason = F.when(F.isnull("close_time"), "untimed").when(F.col("close_time") < F.col("cutoff_time"), "late")
+        routing = {"reason": reason, "route": F.when(reason.isNull(), "main").otherwise("side"), "epoch": F.lit(epoch)}
+        self._routed.write(lookup_join(rows, self._cutoffs.read(), "batch_id").withColumns(routing), clustered=True)
 
     def main_table(self) -> DataFrame:
+        """The rows that came on time."""
         return self._routed.read().where("route = 'main'").drop("reason", "route", "epoch")
 
     def side_table(self) -> DataFrame:
+        """The other rows, with `late` or `untimed` as their `reason`."""
         return self._routed.read().where("route = 'side'").drop("route", "epoch")
 
     def result(self) -> DataFrame:
@@ -88,18 +81,19 @@ class LateRouting(StreamJob):
             self._routed.read()
             .groupBy("batch_id")
             .agg(
-                F.expr("count_if(route = 'main') AS n_on_time"),
-                F.expr("count_if(reason = 'late') AS n_late"),
-                F.expr("count_if(reason = 'untimed') AS n_untimed"),
+                F.count_if(F.col("route") == "main").alias("n_on_time"),
+                F.count_if(F.col("reason") == "late").alias("n_late"),
+                F.count_if(F.col("reason") == "untimed").alias("n_untimed"),
             )
         )
         return self._cutoffs.read().drop("newest_time").join(counts, "batch_id")
 
 
 def _with_cutoffs(times: DataFrame) -> DataFrame:
-    earlier = "OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    batches = times.groupBy("batch_id").agg(F.expr("max(newest_time) AS newest_time"))
-    return batches.selectExpr("*", f"max(newest_time) {earlier} - {ALLOWED_LATENESS_MS} AS cutoff_time")
+    """One row per batch, so the window over all of them is bounded by the calendar."""
+    newest_before = F.max("newest_time").over(earlier(Window.orderBy("batch_id")))
+    batches = times.groupBy("batch_id").agg(F.max("newest_time").alias("newest_time"))
+    return batches.withColumn("cutoff_time", newest_before - ALLOWED_LATENESS_MS)
 
 
 def stream_unique_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,13 +35,17 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or go on at an interval such as `1 minute`."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(stream).option("checkpointLocation", f"{self.path}/checkpoint")
+        writer = self.writer(stream).foreachBatch(self.apply).option("checkpointLocation", f"{self.path}/checkpoint")
         with _defaults(self.spark, _STATE_ON_DISK):
             return writer.trigger(**trigger).start()
 
-    @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The streaming plan and its sink. Spark may hand the sink the same micro-batch twice."""
+        """The part of the job that Spark runs as a streaming plan; by default the input as it is."""
+        return stream.writeStream
+
+    @abstractmethod
+    def apply(self, rows: DataFrame, epoch: int) -> None:
+        """Store the effect of one micro-batch. After a stop, Spark may hand over the same one again."""
 
     @abstractmethod
     def result(self) -> DataFrame:

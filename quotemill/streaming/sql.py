@@ -65,9 +65,9 @@ FROM anchors WHERE anchor_price IS NOT NULL"""
 
 DUMP_OUTCOMES = f"""
 WITH {sql.DUMPS}
-SELECT dump_id, IF(verdict = 'accepted', 'landed', verdict) AS outcome,
+SELECT dump_id, IF(payload_status = 'accepted', 'landed', payload_status) AS outcome,
        (SELECT count(*) FROM dump_items WHERE dump_items.dump_id = dumps.dump_id) AS n_records,
-       verdict = 'accepted' AS archived
+       payload_status = 'accepted' AS archived
 FROM dumps"""
 
 RETRY_RECOVERIES = f"""

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from quotemill.functions.clock import MINUTE_MS, day_of, hour_of, hour_start, period_of
+from quotemill.frames import calendar_values
+from quotemill.functions.clock import HOUR_MS, MINUTE_MS, day_of, hour_of, hour_start, period_of
 from quotemill.functions.numbers import finite
+from quotemill.functions.structs import named, record
+from quotemill.functions.windows import by_symbol, earlier, so_far
 from quotemill.operators.joins import lookup_join
 from quotemill.operators.prices import IS_READING, priced_readings
 from quotemill.sources.tables import read_pairs, read_tickers
@@ -16,56 +18,59 @@ CANDLE_MS = 15 * MINUTE_MS
 MOOD_HOURS = 6
 SESSION_GAP_MS = 90 * MINUTE_MS
 
+_CANDLE_SCHEMA = (
+    "day bigint, symbol string, start_ms bigint, high_price double, low_price double, n_rows bigint, "
+    "open struct<earliness: bigint, price: double>, close struct<close_time: bigint, price: double>"
+)
+_MOOD_SCHEMA = (
+    "hour bigint, quote_asset string, n_rows bigint, n_rising bigint, n_falling bigint, "
+    "min_change double, max_change double, day bigint"
+)
+_SESSION_SCHEMA = "symbol string, start_time bigint, end_time bigint, n_rows bigint, day bigint"
+
 
 class LiveCandles(StreamJob):
-    """Quarter-hour candles per symbol. A candle keeps the times of its open and close, so that a
-    late reading can be merged into it."""
+    """Quarter-hour candles per symbol.
+
+    A candle keeps the times of its open and close, so that a late reading can be merged into it.
+    """
 
     columns = ("symbol", "close_time", "last_price")
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = (
-            "day bigint, symbol string, start_ms bigint, high_price double, low_price double, n_rows bigint, "
-            "open struct<earliness: bigint, price: double>, close struct<close_time: bigint, price: double>"
-        )
-        self._candles = VersionedTable(spark, f"{path}/candles", schema, by="day")
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply)
+        self._candles = VersionedTable(spark, f"{path}/candles", _CANDLE_SCHEMA, by="day")
 
-    def apply(self, tickers: DataFrame, epoch: int) -> None:
-        fresh = priced_readings(tickers, day_of("close_time").alias("day")).selectExpr(
-            "day",
+    def apply(self, rows: DataFrame, epoch: int) -> None:
+        fresh = priced_readings(rows).select(
+            day_of(),
             "symbol",
-            f"close_time - pmod(close_time, {CANDLE_MS}) AS start_ms",
-            "price AS high_price",
-            "price AS low_price",
-            "1L AS n_rows",
-            "struct(-close_time AS earliness, price) AS open",
-            "struct(close_time, price) AS close",
+            (period_of("close_time", CANDLE_MS) * CANDLE_MS).alias("start_ms"),
+            *named(high_price="price", low_price="price", n_rows=F.lit(1)),
+            record(earliness=-F.col("close_time"), price="price").alias("open"),
+            F.struct("close_time", "price").alias("close"),
         )
         self._candles.merge(fresh, _merged_candles, epoch)
 
     def result(self) -> DataFrame:
-        return self._candles.read().selectExpr(
+        return self._candles.read().select(
             "symbol",
-            "timestamp_millis(start_ms) AS window_start",
-            "open.price AS open_price",
+            F.timestamp_millis("start_ms").alias("window_start"),
+            F.col("open.price").alias("open_price"),
             "high_price",
             "low_price",
-            "close.price AS close_price",
+            F.col("close.price").alias("close_price"),
             "n_rows",
         )
 
 
 def _merged_candles(candles: DataFrame) -> DataFrame:
     return candles.groupBy("symbol", "start_ms", "day").agg(
-        F.expr("max(high_price) AS high_price"),
-        F.expr("min(low_price) AS low_price"),
-        F.expr("sum(n_rows) AS n_rows"),
-        F.expr("max(open) AS open"),
-        F.expr("max(close) AS close"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.sum("n_rows").alias("n_rows"),
+        F.max("open").alias("open"),
+        F.max("close").alias("close"),
     )
 
 
@@ -80,45 +85,30 @@ class MarketMood(StreamJob):
     def __init__(self, spark: SparkSession, path: str, pairs: DataFrame):
         super().__init__(spark, path)
         self._pairs = pairs.select("symbol", "quote_asset")
-        schema = (
-            "hour bigint, quote_asset string, n_rows bigint, n_rising bigint, n_falling bigint, "
-            "min_change double, max_change double, day bigint"
-        )
-        self._windows = VersionedTable(spark, f"{path}/windows", schema, by="day")
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply)
+        self._windows = VersionedTable(spark, f"{path}/windows", _MOOD_SCHEMA, by="day")
 
-    def apply(self, tickers: DataFrame, epoch: int) -> None:
-        changes = tickers.select(
-            "symbol", hour_of("close_time").alias("hour"), finite("price_change_percent").alias("change")
-        ).where("hour IS NOT NULL AND change IS NOT NULL")
-        moods = lookup_join(changes, self._pairs, "symbol", "left").selectExpr(
+    def apply(self, rows: DataFrame, epoch: int) -> None:
+        change, hour, timed = F.col("change"), F.col("hour"), rows.where("close_time IS NOT NULL")
+        changes = timed.select("symbol", hour_of(), finite("price_change_percent").alias("change"))
+        moods = lookup_join(changes.where(change.isNotNull()), self._pairs, "symbol", "left").select(
             "hour",
             "quote_asset",
-            "1L AS n_rows",
-            "bigint(change > 0) AS n_rising",
-            "bigint(change < 0) AS n_falling",
-            "change AS min_change",
-            "change AS max_change",
+            *named(n_rows=F.lit(1), n_rising=(change > 0).cast("int"), n_falling=(change < 0).cast("int")),
+            *named(min_change=change, max_change=change),
         )
-        fresh = (
-            _merged_moods(moods)
-            .withColumn("hour", F.expr(f"explode(sequence(hour - {MOOD_HOURS - 1}, hour))"))
-            .withColumn("day", period_of("hour", 24))
-        )
-        self._windows.merge(fresh, _merged_moods, epoch)
+        fresh = _merged_moods(moods).withColumn("hour", F.explode(F.sequence(hour - (MOOD_HOURS - 1), hour)))
+        days_in_reach = F.array(day_of(F.col("close_time") - (MOOD_HOURS - 1) * HOUR_MS), day_of())
+        self._windows.merge(fresh, _merged_moods, epoch, calendar_values(timed, F.explode(days_in_reach)))
 
     def result(self) -> DataFrame:
-        windows = self._windows.read().withColumn("hour", hour_start())
-        return windows.withColumnRenamed("hour", "window_start").drop("day")
+        return self._windows.read().select(hour_start().alias("window_start"), "*").drop("hour", "day")
 
 
 def _merged_moods(moods: DataFrame) -> DataFrame:
     return moods.groupBy("hour", "quote_asset").agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in ("n_rows", "n_rising", "n_falling")),
-        F.expr("min(min_change) AS min_change"),
-        F.expr("max(max_change) AS max_change"),
+        *(F.sum(name).alias(name) for name in ("n_rows", "n_rising", "n_falling")),
+        F.min("min_change").alias("min_change"),
+        F.max("max_change").alias("max_change"),
         period_of("hour", 24).alias("day"),
     )
 
@@ -134,22 +124,16 @@ class FeedSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = "symbol string, start_time bigint, end_time bigint, n_rows bigint, day bigint"
-        self._sessions = VersionedTable(spark, f"{path}/sessions", schema, by="day")
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply)
+        self._sessions = VersionedTable(spark, f"{path}/sessions", _SESSION_SCHEMA, by="day")
 
-    def apply(self, tickers: DataFrame, epoch: int) -> None:
-        readings = tickers.where(IS_READING)
-        first_day = readings.select(F.min(day_of(f"close_time - {SESSION_GAP_MS}"))).first()[0]
+    def apply(self, rows: DataFrame, epoch: int) -> None:
+        readings = rows.where(IS_READING)
+        first_day = readings.agg(F.min(day_of(F.col("close_time") - SESSION_GAP_MS))).first()[0]
         if first_day is None or self._sessions.has_merged(epoch):
             return
         # Readings within one gap-long block always share a session, so each block is one row.
         fresh = readings.groupBy("symbol", period_of("close_time", SESSION_GAP_MS).alias("block")).agg(
-            F.expr("min(close_time) AS start_time"),
-            F.expr("max(close_time) AS end_time"),
-            F.expr("count(*) AS n_rows"),
+            F.min("close_time").alias("start_time"), F.max("close_time").alias("end_time"), F.count("*").alias("n_rows")
         )
         days = [day for day in self._sessions.partitions() if int(day) >= first_day]
         stretches = fresh.drop("block").unionByName(self._sessions.read(days).drop("day"))
@@ -160,18 +144,18 @@ class FeedSessions(StreamJob):
 
 
 def _joined_up(stretches: DataFrame) -> DataFrame:
-    in_order = "PARTITION BY symbol ORDER BY start_time"
-    reach = f"max(end_time) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    in_order = by_symbol("start_time")
+    gap = F.col("start_time") - F.max("end_time").over(earlier(in_order))
     return (
-        stretches.selectExpr("*", f"start_time - {reach} > {SESSION_GAP_MS} AS follows_gap")
-        .selectExpr("*", f"count_if(follows_gap) OVER ({in_order}) AS session")
+        stretches.withColumn("follows_gap", gap > SESSION_GAP_MS)
+        .withColumn("session", F.count_if("follows_gap").over(so_far(in_order)))
         .groupBy("symbol", "session")
         .agg(
-            F.expr("min(start_time) AS start_time"),
-            F.expr("max(end_time) AS end_time"),
-            F.expr("sum(n_rows) AS n_rows"),
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            F.sum("n_rows").alias("n_rows"),
         )
-        .withColumn("day", day_of("end_time"))
+        .select("*", day_of("end_time"))
     )
 
 
