@@ -1,5 +1,7 @@
 """Documents for the dashboards' document store: KPIs, volume lists, and each pair's day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,11 @@ DAY_DOCUMENT_SCHEMA = (
 )
 
 
-def send_batch(reports: ReportStore, batch_id: str, store: DocumentStore) -> None:
-    """Add a published batch's KPI record and volume lists to the document store."""
-    of_batch = F.col("batch_id") == batch_id
-    store.add_kpis(reports.kpis().where(of_batch))
-    store.add_lists(reports.lists().where(of_batch))
+def send_batches(reports: ReportStore, batch_ids: Sequence[str], store: DocumentStore) -> None:
+    """Add the KPI records and volume lists of published batches to the document store."""
+    is_wanted = F.col("batch_id").isin(*batch_ids)
+    store.add_kpis(reports.kpis().where(is_wanted))
+    store.add_lists(reports.lists().where(is_wanted))
 
 
 def day_documents(tickers: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.errors import IngestError
+from quotemill.frames import session_defaults
 from quotemill.functions.payloads import ACCEPTED
 from quotemill.operators.records import as_dump_batch, ticker_records
 from quotemill.sources.inbox import batch_of_pickup, pickup_folders, read_dump_files, restore_inbox, screen_dumps
@@ -21,6 +22,9 @@ from quotemill.storage.scratch import materialize_measured, release, scratch_pat
 
 log = logging.getLogger(__name__)
 
+# Dumps are mostly a few kilobytes. Spark reckons 4 MiB per file, which would give a task 32 of them.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 @dataclass(frozen=True)
 class DumpIngest:
@@ -45,12 +49,14 @@ def ingest_dumps(
         raise IngestError(f"the inbox {source.uri} is missing")
     picked_at = picked_at or datetime.now(timezone.utc)
     is_accepted = F.col("status") == ACCEPTED
-    dumps, found = materialize_measured(
-        _screened_files(spark, [source.uri, *(source / name for name in pickup_folders(source))], picked_at),
-        n_refused=F.count_if(~is_accepted),
-        pickups=F.collect_set(F.when(is_accepted, F.col("pickup"))),
-    )
-    dumps.where(~is_accepted).select("path", "picked_at", F.col("status").alias("reason")).write.parquet(rejects, "append")
+    with session_defaults(spark, _SMALL_FILES):
+        dumps, found = materialize_measured(
+            _screened_files(spark, [source.uri, *(source / name for name in pickup_folders(source))], picked_at),
+            n_refused=F.count_if(~is_accepted),
+            pickups=F.collect_set(F.when(is_accepted, F.col("pickup"))),
+        )
+    refused = dumps.where(~is_accepted).select("path", "picked_at", F.col("status").alias("reason"))
+    refused.write.parquet(rejects, "append")
     log.info("%d dumps refused, listed in %s", found["n_refused"], rejects)
 
     accepted = dumps.where(is_accepted)

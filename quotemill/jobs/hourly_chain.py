@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from quotemill.frames import cached, calendar_values
 from quotemill.functions.batches import batch_id_at
+from quotemill.jobs.documents import send_batches
 from quotemill.jobs.snapshot_ingest import ingest_snapshots
 from quotemill.operators.kpis import KPI_INPUTS, batch_lists, kpi_records, with_metrics
 from quotemill.sources.landing import LandingArea
 from quotemill.sources.tables import read_table
+from quotemill.storage.documents import DocumentStore
 from quotemill.storage.ledger import COMPLETED, INGEST_FAILED, LANDED, STARTED, Run, RunLedger
 from quotemill.storage.reports import ReportStore
 from quotemill.storage.scratch import scratch_path
@@ -26,14 +28,18 @@ class HourlyChain:
     """A chain whose whole state is on storage, so a new instance resumes where another stopped.
 
     A step's output is written before its ledger entry, and writing it again changes nothing. A stop
-    at any point therefore neither loses nor doubles a batch or a list.
+    at any point therefore neither loses nor doubles a batch or a list. What is published also goes
+    to `documents`, if given, which after a stop may get the same documents under the same `_id`.
     """
 
-    def __init__(self, spark: SparkSession, landing: str, reports: str, state: str):
+    def __init__(
+        self, spark: SparkSession, landing: str, reports: str, state: str, documents: DocumentStore | None = None
+    ):
         self.area = LandingArea(spark, landing)
         self.store = ReportStore(spark, reports, keys=_RUN_KEYS)
         self.ledger = RunLedger(spark, f"{state}/ledger")
         self._rejects = f"{state}/rejects"
+        self._documents = documents
 
     def run(self, responses: DataFrame, runs: DataFrame) -> list[Run]:
         """Take every run that has fetched something as far as it can go, and return those that failed."""
@@ -66,6 +72,8 @@ class HourlyChain:
         with cached(with_metrics(landed).select("batch_id", run_id, *KPI_INPUTS)) as metrics:
             published = self.store.write_kpis(kpi_records(metrics, _RUN_KEYS).join(labels, "run_id"))
             self.store.write_lists(batch_lists(metrics, _RUN_KEYS), published)
+        if self._documents:
+            send_batches(self.store, [run.batch_id for run in due], self._documents)
         self.ledger.note(due, COMPLETED)
 
     def outcomes(self) -> DataFrame:
