@@ -45,23 +45,13 @@ class Segments:
     scales: list[float]
     centres: list[list[float]]
 
-    def standardised(self) -> list[Column]:
-        """The features in the model's units."""
-        return [(F.col(name) - mean) * scale for name, mean, scale in zip(FEATURES, self.means, self.scales)]
-
-    def nearest(self) -> Column:
-        """The number of the nearest centre, the lowest on ties."""
-        point = self.standardised()
-
-        def distance_to(centre: Column, number: Column) -> Column:
-            squared = sum((value - centre[axis]) ** 2 for axis, value in enumerate(point))
-            return record(squared=squared, number=number)
-
-        return F.array_min(F.transform(F.lit(self.centres), distance_to)).number
+    def point(self) -> Column:
+        """A symbol's features in the model's units, as an array."""
+        return F.array(*((F.col(name) - mean) * scale for name, mean, scale in zip(FEATURES, self.means, self.scales)))
 
     def assign(self, features: DataFrame) -> DataFrame:
         """Add the `cluster_id` of the nearest centre."""
-        return features.withColumn("cluster_id", self.nearest())
+        return features.withColumn("cluster_id", _nearest(self.point(), _matrix(self.centres)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a new folder."""
@@ -82,14 +72,18 @@ def fit_segments(features: DataFrame, k: int = 6) -> Segments:
     n_symbols, model = _single_segment(features)
     if n_symbols == 0:
         return model
+    point = F.col("point")
+    points = numbered(features, [], ["activity", "symbol"], "place").select("place", model.point().alias("point"))
     tier = F.floor((F.col("place") - 1) * k / n_symbols)
-    model, _ = _regrouped(model, numbered(features, [], ["activity", "symbol"], "place"), tier)
-    refined, _ = _regrouped(model, features, model.nearest())
-    for _ in range(MAX_ITERATIONS):
-        following, n_moved = _regrouped(model, features, refined.nearest())
-        if n_moved <= SETTLED_SHARE * n_symbols:
+    centres, _ = _group_means(points.withColumns({"group": tier, "group_before": tier}))
+
+    groups = {"group": _nearest(point, F.col("centres")), "group_before": _nearest(point, F.col("centres_before"))}
+    for iteration in range(MAX_ITERATIONS):
+        both = {"centres": _matrix(centres), "centres_before": _matrix(model.centres)}
+        following, n_moved = _group_means(points.withColumns(both).withColumns(groups))
+        if iteration > 0 and n_moved <= SETTLED_SHARE * n_symbols:
             return model
-        model, refined = refined, following
+        model, centres = replace(model, centres=centres), following
     raise ConvergenceError(f"k-means did not settle in {MAX_ITERATIONS} iterations")
 
 
@@ -106,17 +100,25 @@ def _single_segment(features: DataFrame) -> tuple[int, Segments]:
     return n_symbols, Segments(*scaling, centres=[[0.0] * len(FEATURES)])
 
 
-def _regrouped(model: Segments, features: DataFrame, group: Column) -> tuple[Segments, int]:
-    """The model centred on the means of the groups, and how many symbols `model` puts in another group."""
-    centre = F.array(*map(F.avg, model.standardised()))
-    groups = (
-        model.assign(features)
-        .withColumn("group", group)
-        .groupBy("group")
-        .agg(centre.alias("centre"), F.count_if(F.col("group") != F.col("cluster_id")).alias("n_moved"))
-    )
-    rows = sorted(groups.collect())
-    return replace(model, centres=[row.centre for row in rows]), sum(row.n_moved for row in rows)
+def _group_means(points: DataFrame) -> tuple[list[list[float]], int]:
+    """The mean point of each `group`, and how many points were in another `group_before`."""
+    centre = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(FEATURES)))).alias("centre")
+    n_moved = F.count_if(F.col("group") != F.col("group_before")).alias("n_moved")
+    groups = sorted(points.groupBy("group").agg(centre, n_moved).collect())
+    return [group.centre for group in groups], sum(group.n_moved for group in groups)
+
+
+def _nearest(point: Column, centres: Column) -> Column:
+    """The number of the centre nearest to a point, the lowest on ties."""
+
+    def distance_to(centre: Column, number: Column) -> Column:
+        return record(squared=sum((point[axis] - centre[axis]) ** 2 for axis in range(len(FEATURES))), number=number)
+
+    return F.array_min(F.transform(centres, distance_to)).number
+
+
+def _matrix(rows: list[list[float]]) -> Column:
+    return F.from_json(F.lit(json.dumps(rows)), "array<array<double>>")
 
 
 def pair_liquidity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ def in_even_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     Rows should be unique in `order`, because equal rows share a range.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    positions = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(ranges.withColumns(positions))
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -51,7 +52,7 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 def running_totals(ranges: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: str) -> DataFrame:
     """Add running sums over each group in `order`; `totals` maps new columns to those they sum.
 
-    The rows must have a `_range` that never falls along `order`, such as `in_even_ranges` adds.
+    The rows must have a `_range`, such as `in_even_ranges` adds, which goes before `order`.
     """
     piece = [*keys, "_range"]
     offsets = (

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import lookup_join, with_known_size
-from quotemill.operators.ranking import in_even_ranges, running_totals
+from quotemill.operators.ranking import running_totals
 
+RANGES_PER_STRATUM = 1_024
 COPIES_PER_TASK = 100_000
 
 
@@ -16,10 +17,14 @@ def exact_sample(rows: DataFrame, stratum: str, one_in: int, seed: int = 0) -> D
     is hashed too. So each row has the same chance, copies are separate candidates, and the order of
     the input does not matter. Copies travel as one row with a count until the very end.
     """
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    shuffled = in_even_ranges(distinct.withColumn("_lot", F.xxhash64(*rows.columns, F.lit(seed))), [stratum, "_lot"])
-    lined_up = running_totals(shuffled, [stratum], ["_lot", *rows.columns], _up_to="_copies")
-    sizes = shuffled.groupBy(stratum).agg(F.sum("_copies").alias("_size"))
+    lot = F.xxhash64(*rows.columns, F.lit(seed))
+    distinct = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumns({"_range": F.pmod(lot, RANGES_PER_STRATUM), "_lot": lot})
+    )
+    lined_up = running_totals(distinct, [stratum], ["_lot", *rows.columns], _up_to="_copies")
+    sizes = rows.groupBy(stratum).agg(F.count("*").alias("_size"))
 
     size, up_to = F.col("_size"), F.col("_up_to")
     n_wanted, start = F.ceil(size / one_in), F.pmod(F.xxhash64(stratum, F.lit(seed)), size)

@@ -107,18 +107,14 @@ def _moments(value: Column, window: WindowSpec | None = None) -> Column:
 def _whole_hours(points: DataFrame, key: str, value: str, hours: int) -> DataFrame:
     """For each hour with points, the pooled moments of the `hours` before it, as `body`."""
     hourly = points.groupBy(key, _hour("close_time").alias("_hour")).agg(_moments(F.col(value)).alias("own"))
-    before = Window.partitionBy(key).orderBy("_hour").rangeBetween(-hours, -1)
-    n = F.sum("own.n").over(before)
-    totals = {
-        "n": n,
-        "mean": F.sum(F.col("own.n") * F.col("own.mean")).over(before) / n,
-        "low": F.min("own.low").over(before),
-        "high": F.max("own.high").over(before),
-        "parts": F.collect_list("own").over(before),
-    }
-    m2 = F.aggregate("parts", F.lit(0.0), lambda total, part: total + part.m2 + part.n * (part.mean - F.col("mean")) ** 2)
-    body = record(n="n", mean="mean", m2=m2, low="low", high="high")
-    return hourly.withColumns(totals).select(key, "_hour", body.alias("body"))
+    own, before = F.col("own"), Window.partitionBy(key).orderBy("_hour").rangeBetween(-hours, -1)
+    n = F.sum(own.n).over(before)
+    mean = F.sum(own.n * own.mean).over(before) / n
+    # Spark has no weighted variance. Two covariances give that of the hourly means just as stably.
+    spread = F.covar_pop(own.n * own.mean, own.mean).over(before) - mean * F.covar_pop(own.n, own.mean).over(before)
+    m2 = F.sum(own.m2).over(before) + F.count("*").over(before) * F.greatest(spread, F.lit(0.0))
+    body = record(n=n, mean=mean, m2=m2, low=F.min(own.low).over(before), high=F.max(own.high).over(before))
+    return hourly.select(key, "_hour", body.alias("body"))
 
 
 def _pooled(some: Column, more: Column) -> Column:

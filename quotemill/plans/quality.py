@@ -17,29 +17,30 @@ from quotemill.schema import DECIMAL_COLUMNS
 from quotemill.sources.tables import read_pairs, read_tickers
 from quotemill.storage.scratch import materialize
 
+_VALUE_SORTS = ("n_null", "n_blank", "n_unparsable", "n_nonfinite", "n_negative", "n_zero", "n_positive")
+
 
 def profile_decimals(tickers: DataFrame) -> DataFrame:
     """Per batch and decimal field: how many values are of each sort, and their finite range."""
     text, value = F.col("text"), F.col("value")
-    finite_value = F.when(is_finite("value"), value)
-    sorts = {
-        "n_null": text.isNull(),
-        "n_blank": value.isNull() & (F.trim(text) == ""),
-        "n_unparsable": value.isNull() & (F.trim(text) != ""),
-        "n_nonfinite": ~is_finite("value"),
-        "n_negative": finite_value < 0,
-        "n_zero": value == 0,
-        "n_positive": finite_value > 0,
-    }
-    return (
+    without_number = F.when(text.isNull(), "n_null").when(F.trim(text) == "", "n_blank").otherwise("n_unparsable")
+    sort = (
+        F.when(value.isNull(), without_number)
+        .when(~is_finite("value"), "n_nonfinite")
+        .when(value < 0, "n_negative")
+        .when(value == 0, "n_zero")
+        .otherwise("n_positive")
+    )
+    by_sort = (
         tickers.unpivot("batch_id", list(DECIMAL_COLUMNS), "field_name", "text")
         .withColumn("value", number("text"))
-        .groupBy("batch_id", "field_name")
-        .agg(
-            *(F.count_if(condition).alias(name) for name, condition in sorts.items()),
-            F.min(finite_value).alias("min_value"),
-            F.max(finite_value).alias("max_value"),
-        )
+        .groupBy("batch_id", "field_name", sort.alias("sort"))
+        .agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
+    )
+    return by_sort.groupBy("batch_id", "field_name").agg(
+        *(F.sum(F.when(F.col("sort") == name, F.col("n")).otherwise(0)).alias(name) for name in _VALUE_SORTS),
+        F.min(F.when(is_finite("low"), F.col("low"))).alias("min_value"),
+        F.max(F.when(is_finite("high"), F.col("high"))).alias("max_value"),
     )
 
 

@@ -58,4 +58,4 @@ class ReportStore:
 def _write_small_partitions(table: PartitionedTable, rows: DataFrame) -> set[tuple]:
     """Share folders of at most 20 rows among all cores. Going by bytes, Spark would leave them to one task."""
     n_tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return table.write(rows.repartition(n_tasks, *table.by), clustered=True)
+    return table.write(rows.repartition(n_tasks, F.xxhash64(*table.by)), clustered=True)

@@ -19,36 +19,35 @@ from quotemill.operators.kpis import (
 )
 from quotemill.operators.prices import IS_READING
 from quotemill.sources.tables import read_tickers
+from quotemill.storage.partitioned import PartitionedTable
 from quotemill.storage.reports import ReportStore
 from quotemill.storage.versioned import VersionedTable
 from quotemill.streaming.runtime import StreamJob, in_any_order, replay
 
-_TALLY_KEYS = ("batch_day", "batch_id")
-_TALLY_SCHEMA = f"batch_day string, batch_id string, {TALLY_SCHEMA}"
+_TALLY_SCHEMA = f"batch_id string, {TALLY_SCHEMA}, batch_day string, epoch bigint"
 _BOARD_SCHEMA = "side string, list_rank int, symbol string, close_time bigint, last_price double, quote_volume double"
 
 
 class IncrementalKpis(StreamJob):
     """One KPI record per batch, right even when a batch arrives in pieces.
 
-    Finished records cannot be merged, as they hold a distinct count. So the job keeps a tally per
-    batch and symbol, and rewrites the records of the batches that a micro-batch touches.
+    Finished records cannot be merged, as they hold a distinct count. So each micro-batch adds a
+    tally per batch and symbol, and the records of the batches it touches are made anew from those.
     """
 
     columns = ("batch_id", *KPI_INPUTS)
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._tallies = VersionedTable(spark, f"{path}/tallies", _TALLY_SCHEMA, by="batch_day")
+        self._tallies = PartitionedTable(spark, f"{path}/tallies", _TALLY_SCHEMA, ["batch_day", "epoch"])
         self._store = ReportStore(spark, f"{path}/reports")
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
-        fresh = row_tallies(with_metrics(rows).select("*", batch_day()), _TALLY_KEYS)
-        touched = calendar_values(fresh, F.struct(*_TALLY_KEYS))
-        days, batches = {key.batch_day for key in touched}, [key.batch_id for key in touched]
-        self._tallies.merge(fresh, lambda tallies: merge_tallies(tallies, _TALLY_KEYS), epoch, days)
-        tallies = self._tallies.read(days).where(F.col("batch_id").isin(batches))
-        self._store.write_kpis(tallies.groupBy("batch_id").agg(*kpi_aggregates()))
+        fresh = merge_tallies(row_tallies(with_metrics(rows), ["batch_id"]), ["batch_id"])
+        days = [day for day, _ in self._tallies.write(fresh.select("*", batch_day(), F.lit(epoch).alias("epoch")))]
+        is_touched = F.col("batch_day").isin(days) & F.col("batch_id").isin(calendar_values(rows, "batch_id"))
+        tallies = self._tallies.read().where(is_touched)
+        self._store.write_kpis(tallies.groupBy("batch_id").agg(*kpi_aggregates(symbols_repeat=True)))
 
     def result(self) -> DataFrame:
         return self._store.kpis().drop("created_at")

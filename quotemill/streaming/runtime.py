@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from quotemill.frames import session_defaults
 from quotemill.operators.instalments import INSTALMENTS, consecutive_ranges
 from quotemill.storage.folders import Folder
+from quotemill.storage.options import PLAIN_FEED_COLUMNS
 from quotemill.storage.scratch import scratch_path
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -36,7 +36,7 @@ class StreamJob(ABC):
         """Process what has arrived and stop, or go on at an interval such as `1 minute`."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).foreachBatch(self.apply).option("checkpointLocation", f"{self.path}/checkpoint")
-        with _defaults(self.spark, _STATE_ON_DISK):
+        with session_defaults(self.spark, _STATE_ON_DISK):
             return writer.trigger(**trigger).start()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -55,8 +55,8 @@ class StreamJob(ABC):
 def watch_folder(
     spark: SparkSession, path: str, schema: str | StructType, max_bytes_per_trigger: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive anywhere below `path`, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """The Parquet files that arrive in a table's folder or its partitions, as a stream."""
+    reader = spark.readStream.schema(schema)
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(path)
@@ -73,10 +73,10 @@ def replay(job_type: type[StreamJob], rows: DataFrame, delivery: Column, **optio
     needed = list(job_type.columns or rows.columns)
     with home.staging() as staging:
         deliveries = rows.select(*needed, F.lpad(delivery, 6, "0").alias("delivery"))
-        deliveries.write.partitionBy("delivery").parquet(home / f"{staging}/due")
+        deliveries.write.options(**PLAIN_FEED_COLUMNS).partitionBy("delivery").parquet(home / f"{staging}/due")
         for due in home.folders(f"{staging}/due/delivery=*"):
             home.move(due, f"arrived/{due.rpartition('=')[2]}")
-            stream = watch_folder(spark, home / "arrived", rows.select(*needed).schema)
+            stream = watch_folder(spark, home / "arrived/*", rows.select(*needed).schema)
             job_type(spark, home / "job", **options).start(stream).awaitTermination()
     return job_type(spark, home / "job", **options).result()
 
@@ -90,16 +90,3 @@ def in_batch_order(tickers: DataFrame) -> Column:
     """Delivery numbers that bring whole batches, in the order of their ids."""
     ranges = consecutive_ranges(tickers, F.col("batch_id"))
     return F.coalesce(*(F.when(inside, number) for number, inside in enumerate(ranges)), F.lit(0))
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not made itself. A query copies them as it starts."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
