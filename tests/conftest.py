@@ -4,17 +4,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests.rough_market import rough_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone far from UTC, so that any reliance on the session's zone shows."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.driver.memory", "4g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -30,6 +32,12 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def rough_dir(tmp_path_factory) -> str:
+    """The tables of a tiny market with every kind of dirt."""
+    return write_tables(tmp_path_factory.mktemp("rough"), **rough_tables())
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""
@@ -51,4 +59,19 @@ def settings(spark):
 @pytest.fixture
 def as_on_a_cluster(settings):
     """Treat small inputs as large ones: nothing is broadcast, and partitions are not merged."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.shuffle.partitions": 3,
+        }
+    )
+
+
+@pytest.fixture(params=["stored", "rough"])
+def tables(request) -> str:
+    """The stored tables, and then the rough ones on the code paths that large inputs take."""
+    if request.param == "stored":
+        return request.getfixturevalue("data_dir")
+    request.getfixturevalue("as_on_a_cluster")
+    return request.getfixturevalue("rough_dir")

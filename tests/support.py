@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.schema import TABLE_SCHEMAS
 
 HOUR = 3_600_000
 MIDNIGHT = 1_709_251_200_000
+FIRST_BATCH, SECOND_BATCH, THIRD_BATCH = "20240301_000000", "20240301_010000", "20240301_020000"
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -43,6 +49,25 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def ticker(symbol: str | None, price, volume="1", batch_id: str = FIRST_BATCH, **others) -> dict:
+    """A `tickers` row. Numbers become decimal text, and the columns not given are null."""
+    price, volume = (value if value is None else str(value) for value in (price, volume))
+    return {"batch_id": batch_id, "symbol": symbol, "last_price": price, "quote_volume": volume, **others}
+
+
+def payload(*symbols: str, price: str = "2") -> str:
+    """A JSON array with one ticker per symbol."""
+    return json.dumps([{"symbol": symbol, "lastPrice": price, "quoteVolume": "7"} for symbol in symbols])
+
+
+@contextmanager
+def stopping_at(owner, method: str) -> Iterator[None]:
+    """Expect the block to die when it reaches a method."""
+    death = RuntimeError("stopped by the test")
+    with mock.patch.object(owner, method, side_effect=death), pytest.raises(Exception, match=str(death)):
+        yield
+
+
 def write_tables(folder: Path, **tables: list) -> str:
     """A data folder with all tables; those not given are empty."""
     for name in TABLE_SCHEMAS:
@@ -61,18 +86,14 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as sorted tuples, with timestamps in UTC and without a zone."""
     if isinstance(table, DataFrame):
         table = table.toArrow()
-    columns = [
-        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
-    ]
+    columns = [column.cast("timestamp[us]") if pa.types.is_timestamp(column.type) else column for column in table]
     return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Compare two tables or lists of tuples in any order, allowing for floating-point error."""
     actual, expected = (
-        sorted(side, key=_sort_key) if isinstance(side, list) else rows_of(side)
-        for side in (actual, expected)
+        sorted(side, key=_sort_key) if isinstance(side, list) else rows_of(side) for side in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
         assert _is_close(got, wanted, tolerance), f"\n{got}\n!=\n{wanted}"
