@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 import pkgutil
+import re
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +25,7 @@ from quotemill.jobs.restatement import HourlyBars
 from quotemill.jobs.star_schema import StarSchema
 from quotemill.schema import TABLE_SCHEMAS
 from quotemill.sources.exchange import FIRST_PAUSE_S
-from quotemill.sources.inbox import watch_inbox
+from quotemill.sources.inbox import restore_inbox, watch_inbox
 from quotemill.sources.landing import LandingArea
 from quotemill.sources.tables import read_pairs, read_table, read_tickers, table_path
 from quotemill.storage.documents import DocumentStore
@@ -31,19 +35,8 @@ from quotemill.streaming.runtime import watch_folder
 
 log = logging.getLogger(__name__)
 
-PATHS = {
-    "data": "folder of the stored tables",
-    "landing": "landing area, with one CSV folder per batch",
-    "inbox": "folder of saved JSON dumps",
-    "archive": "where dumps go once they have landed",
-    "rejects": "table of refused input, with reasons",
-    "reports": "the published KPI records and volume lists",
-    "state": "where the job notes its progress",
-    "output": "where the result is written",
-}
-
 # The streaming jobs that follow a stored table, each with that table.
-STREAMS = {
+_STREAMS = {
     "kpis": (dashboards.IncrementalKpis, "tickers"),
     "volume-leaders": (dashboards.VolumeLeaders, "tickers"),
     "unique-readings": (readings.UniqueReadings, "tickers"),
@@ -93,16 +86,23 @@ def hourly_chain(spark: SparkSession, args: Namespace) -> None:
         raise IngestError(f"runs {[run.run_id for run in failed]} have fetched no ticker")
 
 
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Put the recorded dumps and landed lines back as files, to run jobs on them again."""
+    restore_inbox(read_table(spark, args.data, "json_dumps"), args.inbox)
+    LandingArea(spark, args.landing).restore(read_table(spark, args.data, "landed_lines"))
+
+
 def process(spark: SparkSession, args: Namespace) -> None:
     """Turn the landed CSV lines into a typed table and a quarantine."""
     ProcessedTable(spark, args.output).load(LandingArea(spark, args.landing).lines())
 
 
 def load_history(spark: SparkSession, args: Namespace) -> None:
-    """Load landed batches into the `tickers` table, replacing those it has."""
-    area = LandingArea(spark, args.landing)
-    delivered = area.read([batch_id for batch_id in area.batches() if batch_id >= args.since])
-    history.load_batches(history.history_by_batch(spark, table_path(args.data, "tickers")), delivered)
+    """Add to the `tickers` table the landed batches that it lacks."""
+    area, stored = LandingArea(spark, args.landing), history.history_by_batch(spark, table_path(args.data, "tickers"))
+    held = set() if args.replace else {batch_id for (batch_id,) in stored.partitions()}
+    wanted = [batch_id for batch_id in area.batches() if batch_id >= args.since and batch_id not in held]
+    history.load_batches(stored, area.read(wanted))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -145,7 +145,7 @@ def export_days(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Follow a stored table with a streaming job."""
-    job_type, table = STREAMS[args.name]
+    job_type, table = _STREAMS[args.job]
     options = {"pairs": read_pairs(spark, args.data)} if job_type is windows.MarketMood else {}
     rows = watch_folder(spark, table_path(args.data, table), TABLE_SCHEMAS[table])
     job_type(spark, args.output, **options).start(rows, args.every).awaitTermination()
@@ -162,90 +162,104 @@ def report(spark: SparkSession, args: Namespace) -> None:
     args.name(spark, args.data).write.save(args.output, args.format)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("quotemill").setLevel(logging.INFO)
-    settings = {"spark.app.name": "quotemill", "spark.ui.enabled": "false"} | dict(args.conf)
-    try:
-        args.command(SparkSession.builder.config(map=settings).getOrCreate(), args)
-    except JobError as error:
-        log.error("%s", error)
-        return 1
-    return 0
+def _logs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, args.data, "api_responses"), read_table(spark, args.data, "job_runs")
 
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="quotemill", description=__doc__)
-    parser.add_argument("--conf", **_SETTINGS, help="a Spark setting")
-    commands = parser.add_subparsers(required=True, metavar="command")
+def _tickers(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_tickers(spark, args.data).where(F.col("batch_id") >= args.since)
 
-    def add(command: Callable, *paths: str) -> ArgumentParser:
-        name, purpose = command.__name__.replace("_", "-"), command.__doc__
-        options = commands.add_parser(name, help=purpose, description=purpose)
-        options.set_defaults(command=command)
-        for path in paths:
-            options.add_argument(f"--{path}", required=True, metavar="PATH", help=PATHS[path])
-        return options
-
-    fetching = add(fetch, "data")
-    add(ingest_snapshots, "data", "landing", "rejects")
-    add(ingest_dumps, "inbox", "landing", "archive", "rejects")
-    publishing = add(publish_latest, "landing", "reports")
-    chaining = add(hourly_chain, "data", "landing", "reports", "state")
-    for options in (fetching, chaining):
-        options.add_argument("--url", action="append", required=options is fetching, help="a request for tickers")
-        options.add_argument("--first-pause", type=float, default=FIRST_PAUSE_S, help="seconds before the first retry")
-    for options in (fetching, publishing, chaining):
-        options.add_argument("--created-at", help="a label that is stored with the KPI record")
-    for options in (publishing, chaining):
-        options.add_argument("--store", metavar="SOURCE", help="also send documents through this Spark data source")
-        options.add_argument("--store-option", **_SETTINGS, help="an option of it; one must hold {collection}")
-
-    add(process, "landing", "output")
-    for options in (
-        add(load_history, "landing", "data"),
-        add(backfill, "data", "reports"),
-        *(add(command, "data", "output") for command in (refresh, validate, export_csv)),
-    ):
-        options.add_argument("--since", default="", metavar="yyyyMMdd", help="leave out the batches of earlier days")
-    add(export_days, "data", "output")
-    add(compact, "data", "output")
-
-    streaming = add(stream, "data", "output")
-    streaming.add_argument("name", choices=STREAMS)
-    for options in (streaming, add(stream_dumps, "inbox", "landing", "archive", "state")):
-        options.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '1 minute'")
-
-    reporting = add(report, "data", "output")
-    reporting.add_argument("name", type=_report_named, help="its place in the package, such as plans.series.price_candles")
-    reporting.add_argument("--format", default="parquet", help="a Spark data source")
-    return parser
+
+def _document_store(spark: SparkSession, args: Namespace) -> DocumentStore | None:
+    return DocumentStore(spark, args.store, dict(args.store_option)) if args.store else None
 
 
 def _report_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    try:
-        return pkgutil.resolve_name(f"quotemill.{name}")
-    except (AttributeError, ValueError) as error:
-        raise ArgumentTypeError(f"there is no report {name}") from error
+    with suppress(AttributeError, TypeError, ValueError):
+        found = pkgutil.resolve_name(f"quotemill.{name}")
+        if list(inspect.signature(found).parameters) == ["spark", "data_dir"]:
+            return found
+    raise ArgumentTypeError(f"there is no report {name}")
 
 
-def _setting(text: str) -> tuple[str, str]:
-    key, value = text.split("=", 1)
-    return key, value
+def _day(text: str) -> str:
+    if not re.fullmatch("[0-9]{8}|", text):
+        raise ArgumentTypeError(f"{text} is not of the form yyyyMMdd")
+    return text
 
 
-_SETTINGS = {"action": "append", "default": [], "type": _setting, "metavar": "KEY=VALUE"}
+def _setting(text: str) -> list[str]:
+    if "=" not in text:
+        raise ArgumentTypeError(f"{text} is not of the form KEY=VALUE")
+    return text.split("=", 1)
 
 
-def _logs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, args.data, "api_responses"), read_table(spark, args.data, "job_runs")
+_PATH = {"required": True, "metavar": "PATH"}
+_SETTINGS = {"action": "append", "default": [], "type": _setting, "metavar": "KEY=VALUE"}
+_ARGUMENTS = {
+    "--data": {**_PATH, "help": "folder of the stored tables"},
+    "--landing": {**_PATH, "help": "landing area, with one CSV folder per batch"},
+    "--inbox": {**_PATH, "help": "folder of saved JSON dumps"},
+    "--archive": {**_PATH, "help": "where dumps go once they have landed"},
+    "--rejects": {**_PATH, "help": "table of refused input, with reasons"},
+    "--reports": {**_PATH, "help": "the published KPI records and volume lists"},
+    "--state": {**_PATH, "help": "where the job notes its progress"},
+    "--output": {**_PATH, "help": "where the result is written"},
+    "--url": {"action": "append", "default": [], "help": "a request for tickers; may be repeated"},
+    "--first-pause": {"type": float, "default": FIRST_PAUSE_S, "help": "seconds before the first retry"},
+    "--created-at": {"help": "a label that is stored with the KPI record"},
+    "--store": {"metavar": "SOURCE", "help": "also send documents through this Spark data source"},
+    "--store-option": {**_SETTINGS, "help": "an option of that source; one must hold {collection}"},
+    "--since": {"type": _day, "default": "", "metavar": "yyyyMMdd", "help": "leave out the batches of earlier days"},
+    "--replace": {"action": "store_true", "help": "also load the batches that are there already"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, such as every '1 minute'"},
+    "--format": {"default": "parquet", "help": "a Spark data source"},
+    "job": {"choices": _STREAMS},
+    "name": {"type": _report_named, "help": "such as plans.series.price_candles"},
+}
+_COMMANDS = {
+    fetch: "--data --url --first-pause --created-at",
+    ingest_snapshots: "--data --landing --rejects",
+    ingest_dumps: "--inbox --landing --archive --rejects",
+    publish_latest: "--landing --reports --created-at --store --store-option",
+    hourly_chain: "--data --landing --reports --state --url --first-pause --created-at --store --store-option",
+    restore: "--data --inbox --landing",
+    process: "--landing --output",
+    load_history: "--landing --data --since --replace",
+    compact: "--data --output",
+    backfill: "--data --reports --since",
+    refresh: "--data --output --since",
+    validate: "--data --output --since",
+    export_csv: "--data --output --since",
+    export_days: "--data --output",
+    stream: "job --data --output --every",
+    stream_dumps: "--inbox --landing --archive --state --every",
+    report: "name --data --output --format",
+}
 
 
-def _tickers(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_tickers(spark, args.data).where(F.col("batch_id") >= args.since)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="quotemill", description=__doc__)
+    parser.add_argument("--conf", **_SETTINGS, help="a Spark setting")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for command, arguments in _COMMANDS.items():
+        name, purpose = command.__name__.replace("_", "-"), command.__doc__
+        subparser = commands.add_parser(name, help=purpose, description=purpose)
+        subparser.set_defaults(command=command)
+        for argument in arguments.split():
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
+    return parser
 
 
-def _document_store(spark: SparkSession, args: Namespace) -> DocumentStore | None:
-    return DocumentStore(spark, args.store, dict(args.store_option)) if args.store else None
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("quotemill").setLevel(logging.INFO)
+    settings = {"spark.app.name": "quotemill", "spark.ui.enabled": "false"} | dict(args.conf)
+    try:
+        args.command(SparkSession.builder.config(map=settings).getOrCreate(), args)
+    except (JobError, AnalysisException) as error:
+        log.error("%s", error)
+        return 1
+    return 0

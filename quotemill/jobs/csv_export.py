@@ -6,18 +6,25 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from quotemill.errors import RowCountError
-from quotemill.schema import LANDED_COLUMNS, TABLE_SCHEMAS
-from quotemill.sources.landing import HEADER, LINES_PER_FILE, csv_reader, rows_per_batch, write_csv
+from quotemill.frames import as_struct
+from quotemill.functions.cells import CSV_DIALECT
+from quotemill.schema import TABLE_SCHEMAS
+from quotemill.sources.landing import HEADER, rows_per_batch, write_csv
 from quotemill.sources.tables import read_tickers
 from quotemill.storage.folders import Folder
+from quotemill.storage.options import EXACT_TIMESTAMPS, MULTI_LINE
+from quotemill.storage.partitioned import for_writing
 from quotemill.storage.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
+ROWS_PER_TASK = 200_000
 
-def export_batches(tickers: DataFrame, destination: str, rows_per_task: int = LINES_PER_FILE) -> DataFrame:
+
+def export_batches(tickers: DataFrame, destination: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Write a new folder with one CSV file per batch, check it, and return its rows read back.
 
     A batch of more than `rows_per_task` rows is written in parts by many tasks, and the file
@@ -36,12 +43,7 @@ def export_batches(tickers: DataFrame, destination: str, rows_per_task: int = LI
     if large:
         with_line_breaks |= _write_in_parts(tickers.where(is_large), folder, rows_per_task)
 
-    exported = (
-        csv_reader(tickers.sparkSession, bool(with_line_breaks))
-        .csv(folder.uri, TABLE_SCHEMAS["tickers"])
-        .select("batch_id", *LANDED_COLUMNS)
-        .fillna("", ["batch_id"])
-    )
+    exported = _read_back(tickers.sparkSession, folder, with_line_breaks)
     differences = expected.items() ^ rows_per_batch(exported).items()
     if differences:
         raise RowCountError(f"rows written and read back differ: {sorted(differences)}")
@@ -51,7 +53,7 @@ def export_batches(tickers: DataFrame, destination: str, rows_per_task: int = LI
 
 def _write_in_parts(rows: DataFrame, folder: Folder, rows_per_task: int) -> set[str]:
     with folder.staging() as staging:
-        parts = rows.hint("rebalance", "batch_id")
+        parts = for_writing(rows, ["batch_id"])
         with_line_breaks = write_csv(parts, folder / staging, ["batch_id"], header=False, lines_per_file=rows_per_task)
         for staged in folder.folders(f"{staging}/batch_id=*"):
             folder.write_text(f"{staged}/header", ",".join(HEADER) + "\n")
@@ -60,6 +62,21 @@ def _write_in_parts(rows: DataFrame, folder: Folder, rows_per_task: int) -> set[
     return with_line_breaks
 
 
+def _read_back(spark: SparkSession, folder: Folder, with_line_breaks: set[str]) -> DataFrame:
+    """Files are split among tasks, except those of the batches in which a value spans lines."""
+    fields = as_struct(TABLE_SCHEMAS["tickers"])
+    schema = StructType([StructField(name, field.dataType) for name, field in zip(("batch_id", *HEADER), fields)])
+
+    def scan(**options) -> DataFrame:
+        reader = spark.read.options(header=True, **CSV_DIALECT, **EXACT_TIMESTAMPS, **options)
+        return reader.csv(folder.uri, schema).select(*schema.names).toDF(*fields.names).fillna("", ["batch_id"])
+
+    if not with_line_breaks:
+        return scan()
+    spans_lines = F.col("batch_id").isin(with_line_breaks)
+    return scan().where(~spans_lines).union(scan(**MULTI_LINE).where(spans_lines))
+
+
 def batch_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole history and return the rows as the exported files hold them."""
     return export_batches(read_tickers(spark, data_dir), scratch_path(spark, "export"))

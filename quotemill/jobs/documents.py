@@ -1,12 +1,12 @@
 """Documents for the dashboards' document store: KPIs, volume lists, and each pair's day."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import period_of, trade_date
-from quotemill.functions.structs import named, record
+from quotemill.functions.structs import record
 from quotemill.operators.kpis import batch_lists, kpi_records, with_metrics
 from quotemill.operators.prices import hourly_closes
 from quotemill.sources.tables import read_pairs, read_tickers
@@ -21,7 +21,7 @@ DAY_DOCUMENT_SCHEMA = (
 )
 
 
-def send_batches(reports: ReportStore, batch_ids: Sequence[str], store: DocumentStore) -> None:
+def send_batches(reports: ReportStore, batch_ids: Iterable[str], store: DocumentStore) -> None:
     """Add the KPI records and volume lists of published batches to the document store."""
     is_wanted = F.col("batch_id").isin(*batch_ids)
     store.add_kpis(reports.kpis().where(is_wanted))
@@ -36,7 +36,8 @@ def day_documents(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
         .join(pairs, "symbol", "left")
         .groupBy("symbol", "base_asset", "quote_asset", period_of("hour", 24).alias("day"))
         .agg(F.sort_array(F.collect_list(bar)).alias("bars"))
-        .select("symbol", trade_date(), "base_asset", "quote_asset", *named(close_hours="bars.hour", closes="bars.close"))
+        .withColumns({"close_hours": F.col("bars.hour"), "closes": F.col("bars.close")})
+        .select("symbol", trade_date(), "base_asset", "quote_asset", "close_hours", "closes")
     )
 
 

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from quotemill.errors import IngestError
 from quotemill.schema import TABLE_SCHEMAS
 from quotemill.sources.exchange import FIRST_PAUSE_S, fetch_responses
 from quotemill.sources.tables import table_path
@@ -26,8 +27,8 @@ def fetch_run(
     Together the URLs should cover every ticker once. The id is the run's start in epoch
     milliseconds, so neither log has to be read to find a new one.
     """
-    if len(urls) > MAX_REQUESTS_PER_RUN:
-        raise ValueError(f"a run can make at most {MAX_REQUESTS_PER_RUN} requests")
+    if not 0 < len(urls) <= MAX_REQUESTS_PER_RUN:
+        raise IngestError(f"a run needs between 1 and {MAX_REQUESTS_PER_RUN} URLs")
     started_at = datetime.now(timezone.utc)
     run_id = int(started_at.timestamp() * 1_000)
     run = spark.createDataFrame([(run_id, started_at, date_arg)], TABLE_SCHEMAS["job_runs"])

@@ -72,7 +72,7 @@ def compact(history: PartitionedTable, compacted: PartitionedTable, full_days: i
     if compacted.folder.uri == history.folder.uri:
         raise ValueError("a history must be compacted into another folder than its own")
     before = history.size()
-    compacted.write(thinned(history.read(), full_days))
+    compacted.write(thinned(history.read(), full_days), max_pieces=1)
     report = Compaction(*before, *compacted.size())
     log.info("%s", report)
     return report

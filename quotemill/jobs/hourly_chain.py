@@ -36,7 +36,7 @@ class HourlyChain:
         self, spark: SparkSession, landing: str, reports: str, state: str, documents: DocumentStore | None = None
     ):
         self.area = LandingArea(spark, landing)
-        self.store = ReportStore(spark, reports, keys=_RUN_KEYS)
+        self.store = ReportStore(spark, reports)
         self.ledger = RunLedger(spark, f"{state}/ledger")
         self._rejects = f"{state}/rejects"
         self._documents = documents
@@ -55,7 +55,7 @@ class HourlyChain:
             return []
         self.ledger.note(due, STARTED)
         attempts = responses.where(F.col("run_id").isin([run.run_id for run in due]))
-        landed = set(ingest_snapshots(attempts, runs, self.area.folder.uri, self._rejects, per_run=True).folders)
+        landed = set(ingest_snapshots(attempts, runs, self.area.folder.uri, self._rejects).folders)
         failed = [run for run in due if _folder_of(run) not in landed]
         self.ledger.note([run for run in due if _folder_of(run) in landed], LANDED)
         self.ledger.note(failed, INGEST_FAILED)
@@ -63,21 +63,25 @@ class HourlyChain:
 
     def publish(self) -> None:
         """Publish the KPI record and both lists of every run that has landed and gone no further."""
-        due = [run for run, status in self.ledger.progress().items() if status == LANDED]
+        progress = self.ledger.progress()
+        due = [run for run, status in progress.items() if status == LANDED]
         if not due:
             return
-        landed = self.area.read_pieces([_folder_of(run) for run in due])
-        labels = self.ledger.entries().where(F.col("status") == LANDED).select("run_id", "created_at")
+        # A batch is published whole, so runs that started in the same second go together.
+        batch_ids = {run.batch_id for run in due}
+        landed = [run for run in progress if run.batch_id in batch_ids and progress[run] in (LANDED, COMPLETED)]
+        rows = self.area.read_pieces([_folder_of(run) for run in landed])
         run_id = F.col("piece").cast("bigint").alias("run_id")
-        with cached(with_metrics(landed).select("batch_id", run_id, *KPI_INPUTS)) as metrics:
-            published = self.store.write_kpis(kpi_records(metrics, _RUN_KEYS).join(labels, "run_id"))
-            self.store.write_lists(batch_lists(metrics, _RUN_KEYS), published)
+        labels = self.ledger.entries().where(F.col("status") == LANDED).select("run_id", "created_at")
+        with cached(with_metrics(rows).select("batch_id", run_id, *KPI_INPUTS)) as metrics:
+            self.store.write_kpis(kpi_records(metrics, _RUN_KEYS).join(labels, "run_id"))
+            self.store.write_lists(batch_lists(metrics, _RUN_KEYS), batch_ids)
         if self._documents:
-            send_batches(self.store, [run.batch_id for run in due], self._documents)
+            send_batches(self.store, batch_ids, self._documents)
         self.ledger.note(due, COMPLETED)
 
     def outcomes(self) -> DataFrame:
-        """Each run's `status`, with its KPI record if it has one."""
+        """Each run's `status`, with the KPI record that it published, unless another job has replaced that."""
         return self.ledger.statuses().select("run_id", "status").join(self.store.kpis(), "run_id", "left")
 
 

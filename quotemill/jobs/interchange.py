@@ -14,8 +14,9 @@ from quotemill.storage.scratch import scratch_path
 def reconcile(source: DataFrame, stored: DataFrame) -> DataFrame:
     """Per batch, the rows that went into a write (`n_source`) and the rows stored (`n_stored`)."""
     sides = source.select("batch_id", F.lit(True).alias("is_source")).union(stored.select("batch_id", F.lit(False)))
-    is_source = F.col("is_source")
-    return sides.groupBy("batch_id").agg(F.count_if(is_source).alias("n_source"), F.count_if(~is_source).alias("n_stored"))
+    return sides.groupBy("batch_id").agg(
+        F.count_if("is_source").alias("n_source"), F.count_if(~F.col("is_source")).alias("n_stored")
+    )
 
 
 def csv_land_and_read(spark: SparkSession, data_dir: str) -> DataFrame:

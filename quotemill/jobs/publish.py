@@ -25,8 +25,8 @@ def publish_latest(area: LandingArea, store: ReportStore, created_at: str | None
     with cached(with_metrics(area.read([batch_id])).select("batch_id", *KPI_INPUTS)) as metrics:
         # Aggregating without a key gives a batch of no rows its record too.
         record = kpi_records(metrics, keys=()).withColumns(labels)
-        published = store.write_kpis(record.observe(read, F.sum("n_rows").alias("n_rows")))
-        store.write_lists(batch_lists(metrics), published)
+        store.write_kpis(record.observe(read, F.sum("n_rows").alias("n_rows")))
+        store.write_lists(batch_lists(metrics), [batch_id])
     log.info("batch %s: %d rows read and published", batch_id, read.get["n_rows"])
     return batch_id
 
@@ -38,16 +38,16 @@ def backfill_kpis(tickers: DataFrame, store: ReportStore) -> None:
 
 def backfill_lists(tickers: DataFrame, store: ReportStore) -> None:
     """Store both volume lists of every batch."""
-    batches = {(batch_id,) for batch_id in calendar_values(tickers, "batch_id")}
-    store.write_lists(batch_lists(with_metrics(tickers)), batches)
+    store.write_lists(batch_lists(with_metrics(tickers)), calendar_values(tickers, "batch_id"))
 
 
 def batch_report(store: ReportStore, batch_id: str) -> DataFrame:
     """All that is published for a batch, by `target` (stats, top_asc, top_desc) and `list_rank`."""
     target = F.concat(F.lit("top_"), "side").alias("target")
     lists = store.lists().select("batch_id", target, "list_rank", "symbol", "last_price", "quote_volume")
-    stats = store.kpis().drop("n_rows", "created_at").withColumns({"target": F.lit("stats"), "list_rank": F.lit(1)})
-    return lists.unionByName(stats, allowMissingColumns=True).where(F.col("batch_id") == batch_id)
+    stats = store.kpis().withColumns({"target": F.lit("stats"), "list_rank": F.lit(1)})
+    published = lists.unionByName(stats.drop("n_rows", "created_at", "run_id"), allowMissingColumns=True)
+    return published.where(F.col("batch_id") == batch_id)
 
 
 def latest_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +62,11 @@ def kpi_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the KPI record of every batch in the history and read the records back."""
     store = ReportStore(spark, scratch_path(spark, "kpi-history"))
     backfill_kpis(read_tickers(spark, data_dir), store)
-    return store.kpis().drop("created_at")
+    return store.kpis().drop("created_at", "run_id")
 
 
 def top_lists_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both volume lists of every batch in the history and read the lists back."""
     store = ReportStore(spark, scratch_path(spark, "top-lists"))
     backfill_lists(read_tickers(spark, data_dir), store)
-    return store.lists()
+    return store.lists().drop("run_id")

@@ -28,14 +28,12 @@ class SnapshotIngest:
     n_rejected: int
 
 
-def ingest_snapshots(
-    responses: DataFrame, runs: DataFrame, landing: str, rejects: str, per_run: bool = False
-) -> SnapshotIngest:
+def ingest_snapshots(responses: DataFrame, runs: DataFrame, landing: str, rejects: str) -> SnapshotIngest:
     """Land the accepted answers of all `runs`, and append the other requests to `rejects`.
 
-    A batch is stamped with its run's start. Batches that have landed before are left untouched, and
-    a run without an accepted answer lands nothing. With `per_run`, each run gets a subfolder of its
-    batch, which keeps apart two runs that started in the same second.
+    A batch is stamped with its run's start. Runs that have landed before are left untouched, and a
+    run without an accepted answer lands nothing. Within the batch's folder the files lie under the
+    run's id, which keeps apart two runs that started in the same second.
     """
     is_accepted = F.col("status") == ACCEPTED
     answers, counts = materialize_measured(_answers_of_runs(responses, runs), n_rejected=F.count_if(~is_accepted))
@@ -45,7 +43,7 @@ def ingest_snapshots(
 
     area = LandingArea(responses.sparkSession, landing)
     records = ticker_records(answers.where(is_accepted), "run_id", "started_at")
-    folders = area.land(as_snapshot(records, "started_at"), piece="run_id" if per_run else None)
+    folders = area.land(as_snapshot(records, "started_at"), piece="run_id")
     release(answers)
     return SnapshotIngest(folders, area.report_rows(folders), counts["n_rejected"])
 

@@ -56,9 +56,10 @@ class StarSchema:
         last_key = stored.agg(F.zeroifnull(F.max("pair_key"))).first()[0]
         newcomers = seen.union(pairs.select("symbol")).distinct().join(stored, "symbol", "left_anti")
         newcomers = numbered(newcomers, [], ["symbol"], "pair_key").withColumn("pair_key", F.col("pair_key") + last_key)
+        listing = pairs.select("symbol", *named(listed_base="base_asset", listed_quote="quote_asset"))
         return (
             stored.unionByName(newcomers, allowMissingColumns=True)
-            .join(pairs.select("symbol", *named(listed_base="base_asset", listed_quote="quote_asset")), "symbol", "left")
+            .join(listing, "symbol", "left")
             .withColumn("base_asset", F.coalesce("listed_base", "base_asset"))
             .withColumn("quote_asset", F.coalesce("listed_quote", "quote_asset"))
             .withColumn("is_placeholder", F.isnull("base_asset"))

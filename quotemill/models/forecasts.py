@@ -60,7 +60,8 @@ def backtest_direction(tickers: DataFrame, model_path: str) -> Backtest:
     LogisticRegression(regParam=1e-3, tol=1e-4, family="binomial").fit(train).save(model_path)
     scored = LogisticRegressionModel.load(model_path).transform(test)
     scored = scored.withColumn("prob_up", vector_to_array("probability")[1])
-    areas = [BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(scored) for score in ("prob_up", "log_return")]
+    evaluators = (BinaryClassificationEvaluator(rawPredictionCol=score) for score in ("prob_up", "log_return"))
+    areas = [evaluator.evaluate(scored) for evaluator in evaluators]
     log.info("direction model: test AUC %.4f, baseline %.4f", *areas)
     return Backtest(scored.select(*columns), *areas)
 
@@ -85,8 +86,11 @@ def backtest_trade_counts(tickers: DataFrame) -> Backtest:
 
 
 def _direction_examples(tickers: DataFrame) -> DataFrame:
-    """The inputs are the last two moves against the symbol's usual size (`push`), whether its moves
-    have tended to continue, and the sign of any jump that is likely to be taken back."""
+    """One example per hour with a return that is followed by a move.
+
+    The inputs are the last two moves against the symbol's usual size (`push`), whether its moves
+    have tended to continue, and the sign of any jump that is likely to be taken back.
+    """
     is_plausible, past = F.abs("log_return") < _IMPLAUSIBLE_RETURN, so_far(by_symbol("hour"))
     push, push_before = F.col("push"), F.col("push_before")
     inputs = F.array(
@@ -111,8 +115,9 @@ def _direction_examples(tickers: DataFrame) -> DataFrame:
 
 
 def _trade_examples(tickers: DataFrame) -> DataFrame:
-    """The inputs are the time of day and how far the last hour was from several earlier mean levels.
+    """One example per hour with a trade count that follows another.
 
+    The inputs are the time of day and how far the last hour was from several earlier mean levels.
     They are all 0 after an hour without trades, since a halted pair mostly stays halted.
     """
 
@@ -120,7 +125,7 @@ def _trade_examples(tickers: DataFrame) -> DataFrame:
         level = F.avg(F.log1p("trades")).over(by_symbol("hour").rangeBetween(first_hour, last_hour))
         return F.coalesce(level - F.log1p("prev_trades"), F.lit(0.0))
 
-    gaps = [gap_to_mean(Window.unboundedPreceding, -1), gap_to_mean(-24, -1), gap_to_mean(-3, -1), gap_to_mean(-24, -24)]
+    gaps = [gap_to_mean(*hours) for hours in ((Window.unboundedPreceding, -1), (-24, -1), (-3, -1), (-24, -24))]
     phase = F.pmod("hour", 24) * math.tau / 24
     was_trading = (F.col("prev_trades") > 0).cast("double")
     inputs = F.array(*(was_trading * value for value in (1, *gaps, F.sin(phase), F.cos(phase))))

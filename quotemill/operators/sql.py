@@ -4,30 +4,36 @@ That SQL states each result in the plainest way, with no regard for scale. The t
 code to it. Timestamps are given in UTC without a zone.
 """
 
-from quotemill.schema import FEED_FIELDS, LANDED_COLUMNS
+from quotemill.schema import DECIMAL_COLUMNS, FEED_FIELDS, INTEGER_COLUMNS, LANDED_COLUMNS
 
 
 def number(text: str) -> str:
+    """Decimal text as a double, or null."""
     return f"(try_cast(trim({text}) AS double) + 0)"
 
 
 def finite(text: str) -> str:
+    """Decimal text as a finite double, or null."""
     return f"(CASE WHEN isfinite({number(text)}) THEN {number(text)} END)"
 
 
 def period(value: str, length: int) -> str:
+    """The number of whole periods from the epoch."""
     return f"floor(({value}) / {length})::bigint"
 
 
 def utc(instant: str) -> str:
+    """An instant as a UTC timestamp without a zone."""
     return f"make_timestamp(epoch_us({instant}))"
 
 
 def batch_id_at(instant: str) -> str:
+    """The id of the snapshot taken at an instant."""
     return f"strftime({utc(instant)}, '%Y%m%d_%H%M%S')"
 
 
 def payload_status(text: str) -> str:
+    """`accepted`, or the first reason to refuse a JSON payload."""
     return f"""CASE WHEN {text} IS NULL THEN 'unreadable'
         WHEN NOT json_valid({text}) THEN 'bad_json'
         WHEN json_type({text}) != 'ARRAY' THEN 'not_array'
@@ -66,13 +72,8 @@ METRICS = f"""metrics AS (
                       {utc("timestamp_ingestion")} AS timestamp_ingestion)
     FROM tickers)"""
 
-FINITE = "finite AS (SELECT * REPLACE ({}) FROM tickers)".format(
-    ", ".join(
-        f"{finite(field.column)} AS {field.column}"
-        for field in FEED_FIELDS
-        if field.sql_type == "string" and field.column != "symbol"
-    )
-)
+FINITE = f"""finite AS (
+    SELECT * REPLACE ({", ".join(f"{finite(column)} AS {column}" for column in DECIMAL_COLUMNS)}) FROM tickers)"""
 
 CALENDAR = f"""calendar AS (
     SELECT batch_id, row_number() OVER (ORDER BY batch_id) AS n
@@ -143,13 +144,15 @@ LINES = """lines AS (
 
 
 def cell(column: str) -> str:
+    """The text of a landed column in the `cells` of `LINES`."""
     return f"cells[{LANDED_COLUMNS.index(column) + 1}]"
 
 
 def typed_cell(column: str) -> str:
+    """A landed cell in its landed type, or null."""
     if column == "timestamp_ingestion":
         return f"try_strptime({cell(column)}, ['%Y-%m-%dT%H:%M:%S.%fZ', '%Y-%m-%dT%H:%M:%SZ'])"
-    if (column, "bigint") in {(field.column, field.sql_type) for field in FEED_FIELDS}:
+    if column in INTEGER_COLUMNS:
         return f"try_cast(regexp_extract({cell(column)}, '^[+-]?[0-9]+$') AS bigint)"
     return cell(column)
 

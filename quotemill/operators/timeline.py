@@ -95,7 +95,8 @@ def trailing_stats(points: DataFrame, value: str, hours: int, key: str = "symbol
 
 
 def _hour(time: Column | str) -> Column:
-    return period_of(time, HOUR_MS)
+    """Never null, so joins on it add no filter to one branch, which would keep branches from sharing a scan."""
+    return F.coalesce(period_of(time, HOUR_MS), F.lit(0))
 
 
 def _moments(value: Column, window: WindowSpec | None = None) -> Column:

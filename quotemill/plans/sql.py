@@ -208,8 +208,8 @@ LISTING_SPANS = f"""
 WITH {sql.CALENDAR},
 present AS (SELECT DISTINCT symbol, batch_id, n FROM tickers JOIN calendar USING (batch_id) WHERE symbol IS NOT NULL),
 runs AS (SELECT *, n - row_number() OVER (PARTITION BY symbol ORDER BY n) AS run FROM present)
-SELECT symbol, (row_number() OVER spans)::int AS span_no, min(batch_id) AS first_batch_id, max(batch_id) AS last_batch_id,
-       count(*) AS n_snapshots, min(n) - lag(max(n)) OVER spans - 1 AS missed_before,
+SELECT symbol, (row_number() OVER spans)::int AS span_no, min(batch_id) AS first_batch_id,
+       max(batch_id) AS last_batch_id, count(*) AS n_snapshots, min(n) - lag(max(n)) OVER spans - 1 AS missed_before,
        max(n) = (SELECT max(n) FROM calendar) AS is_current
 FROM runs GROUP BY symbol, run WINDOW spans AS (PARTITION BY symbol ORDER BY run)"""
 
@@ -284,8 +284,9 @@ FROM stays GROUP BY symbol"""
 
 PRICE_QUARTILES = f"""
 WITH {sql.FINITE}, quartiles AS (
-    SELECT batch_id, count(*) AS n_prices, quantile_cont(last_price, 0.25) AS p25, quantile_cont(last_price, 0.5) AS p50,
-           quantile_cont(last_price, 0.75) AS p75, quantile_cont(last_price, 0.99) AS p99
+    SELECT batch_id, count(*) AS n_prices, quantile_cont(last_price, 0.25) AS p25,
+           quantile_cont(last_price, 0.5) AS p50, quantile_cont(last_price, 0.75) AS p75,
+           quantile_cont(last_price, 0.99) AS p99
     FROM finite WHERE last_price > 0 GROUP BY batch_id)
 SELECT *, p50 / lag(p50) OVER (PARTITION BY {sql.IS_SNAPSHOT} ORDER BY batch_id) AS median_ratio FROM quartiles"""
 
@@ -358,7 +359,8 @@ FROM reached WHERE hour <= last_hour GROUP BY ALL"""
 PRICE_BANDS = f"""
 WITH {sql.POINTS}
 SELECT symbol, close_time, price AS last_price, count(*) OVER past AS n_points, avg(price) OVER past AS avg_price,
-       stddev_samp(price) OVER past AS stddev_price, min(price) OVER past AS min_price, max(price) OVER past AS max_price
+       stddev_samp(price) OVER past AS stddev_price,
+       min(price) OVER past AS min_price, max(price) OVER past AS max_price
 FROM points
 WINDOW past AS (PARTITION BY symbol ORDER BY close_time RANGE BETWEEN 86399999 PRECEDING AND CURRENT ROW)"""
 
@@ -378,9 +380,11 @@ WITH {sql.POINTS}, stretches AS (
     SELECT symbol, price, close_time AS since, lead(close_time) OVER (PARTITION BY symbol ORDER BY close_time) AS next,
            least(next, since + 7200000) AS until FROM points QUALIFY next IS NOT NULL),
 days AS (
-    SELECT *, unnest(range({sql.period("since", 86_400_000)} * 86400000, until, 86400000)) AS close_time FROM stretches),
+    SELECT *, unnest(range({sql.period("since", 86_400_000)} * 86400000, until, 86400000)) AS close_time
+    FROM stretches),
 held AS (SELECT *, least(until, close_time + 86400000) - greatest(since, close_time) AS ms FROM days)
-SELECT symbol, {sql.TRADE_DATE}, sum(ms)::bigint AS covered_ms, sum(price * ms) / sum(ms) AS twap FROM held GROUP BY ALL"""
+SELECT symbol, {sql.TRADE_DATE}, sum(ms)::bigint AS covered_ms, sum(price * ms) / sum(ms) AS twap
+FROM held GROUP BY ALL"""
 
 # Risk
 

@@ -14,17 +14,15 @@ from quotemill.schema import SIDES
 STATS = "stats"
 LISTS = {side: f"batch_top_20_{side}" for side in SIDES}
 
-# The three collections and the members that the dashboards read from their documents. `_id` and
+# The members that the dashboards read from a KPI document and from a list entry. `_id` and
 # `batch_id` tell the batches apart, and let a store that writes by key take a batch twice.
-COLLECTIONS = {
-    STATS: (
-        "_id string, batch_id string, count_cryptos bigint, last_price_min double, last_price_max double, "
-        "last_price_avg double, current_timestamp string, created_at string"
-    ),
-    **dict.fromkeys(
-        LISTS.values(), "_id string, batch_id string, list_rank int, symbol string, lastPrice double, quoteVolume double"
-    ),
-}
+_KPI_MEMBERS = (
+    "_id string, batch_id string, count_cryptos bigint, last_price_min double, last_price_max double, "
+    "last_price_avg double, current_timestamp string, created_at string"
+)
+_LIST_MEMBERS = "_id string, batch_id string, list_rank int, symbol string, lastPrice double, quoteVolume double"
+
+COLLECTIONS = {STATS: _KPI_MEMBERS} | dict.fromkeys(LISTS.values(), _LIST_MEMBERS)
 
 
 class DocumentStore:
@@ -61,7 +59,8 @@ class DocumentStore:
 
     def _append(self, collection: str, rows: DataFrame) -> None:
         documents = rows.to(as_struct(COLLECTIONS[collection]))
-        documents.write.save(format=self._source, mode="append", **self._for(collection))
+        writer = documents.write.option("ignoreNullFields", False).options(**self._for(collection))
+        writer.save(format=self._source, mode="append")
 
     def _for(self, collection: str) -> dict[str, str]:
         return {name: value.replace("{collection}", collection) for name, value in self._options.items()}

@@ -89,6 +89,7 @@ class _Stores:
         self._folders = set()
 
     def locate(self, uri: str) -> tuple[arrow_fs.FileSystem, str]:
+        """The file system of a URI, and the path within it."""
         scheme, authority = urlsplit(uri)[:2]
         if (scheme, authority) not in self._connections:
             root = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"

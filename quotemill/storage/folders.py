@@ -120,6 +120,7 @@ class StagingFolder:
         self.uri = parent / self._name
 
     def discard(self) -> None:
+        """Delete the folder and all that was written to it."""
         self._parent._fs.delete(self._parent._path(self._name), True)
 
     def __enter__(self) -> str:

@@ -5,6 +5,9 @@ from quotemill.schema import FEED_COLUMNS
 # Text formats cut timestamps to milliseconds unless told otherwise.
 EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# For CSV files whose quoted values hold line breaks. Naming the separator keeps those breaks as they are.
+MULTI_LINE = {"multiLine": "true", "lineSep": "\n"}
+
 # Feed values hardly repeat within a file. Building Parquet dictionaries for them, only to give
 # them up, doubles the time of a write.
 PLAIN_FEED_COLUMNS = {f"parquet.enable.dictionary#{column}": "false" for column in FEED_COLUMNS}

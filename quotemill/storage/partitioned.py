@@ -13,6 +13,8 @@ from quotemill.frames import as_struct, no_rows
 from quotemill.storage.folders import Folder
 from quotemill.storage.options import EXACT_TIMESTAMPS, PLAIN_FEED_COLUMNS
 
+MAX_PIECES = 8
+
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -32,15 +34,15 @@ class PartitionedTable:
         self.by = list(by)
         self.file_format = file_format
 
-    def write(self, rows: DataFrame, clustered: bool = False) -> set[tuple]:
+    def write(self, rows: DataFrame, clustered: bool = False, max_pieces: int = MAX_PIECES) -> set[tuple]:
         """Replace the partitions that `rows` fall in, and return their values.
 
-        Rows are first rebalanced, which gives small partitions one file and spreads large ones
-        over many tasks. Pass `clustered` to save that shuffle when each task holds few partitions.
+        Rows are first brought together by `for_writing`. Pass `clustered` to save that shuffle when
+        each task holds few partitions as it is.
         """
         rows = rows.to(self.schema)
         if not clustered:
-            rows = rows.hint("rebalance", *self.by)
+            rows = for_writing(rows, self.by, max_pieces)
         observation = Observation()
         (
             rows.observe(observation, F.collect_set(F.struct(*self.by)).alias("written"))
@@ -63,7 +65,7 @@ class PartitionedTable:
     def size(self) -> tuple[int, int]:
         """The number of rows, and of files that hold them."""
         per_file = self.read().groupBy(F.input_file_name()).count()
-        return tuple(per_file.selectExpr("coalesce(sum(count), 0)", "count(*)").first())
+        return tuple(per_file.agg(F.zeroifnull(F.sum("count")), F.count("*")).first())
 
     def partitions(self) -> dict[tuple[str, ...], str]:
         """The stored partitions' values, as text, with their folders."""
@@ -79,6 +81,16 @@ class PartitionedTable:
                     self.folder.set_aside(path)
 
 
+def for_writing(rows: DataFrame, by: Sequence[str], max_pieces: int = MAX_PIECES) -> DataFrame:
+    """Shuffle rows so that a small partition makes few files and a large one is shared among tasks.
+
+    Rows are salted by the task they come from, so only a partition that already spans several
+    tasks is cut, into at most `max_pieces`. Adaptive execution splits pieces that are still large.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % max_pieces)
+    return salted.hint("rebalance", *by, "_salt").drop("_salt")
+
+
 def partition_values(path: str) -> tuple[str, ...]:
     """The values that the `column=value` segments of a path stand for."""
     texts = (segment.partition("=")[2] for segment in path.split("/") if "=" in segment)

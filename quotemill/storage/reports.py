@@ -7,7 +7,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,36 +15,31 @@ from pyspark.sql import functions as F
 from quotemill.schema import KPI_SCHEMA, LIST_SCHEMA, SIDES
 from quotemill.storage.partitioned import PartitionedTable
 
-_KEY_TYPES = {"batch_id": "string", "run_id": "bigint"}
+_STATS_SCHEMA = f"batch_id string, {KPI_SCHEMA}, created_at string, run_id bigint"
+_LISTS_SCHEMA = f"batch_id string, run_id bigint, {LIST_SCHEMA}"
 
 
 class ReportStore:
     """Three outputs in which publishing a batch again replaces it and leaves the others alone.
 
-    `keys` is what a record belongs to: a `batch_id`, followed by a `run_id` where several runs may
-    share a batch.
+    `run_id` names the scheduled run that a record comes from, and `created_at` is a free label.
+    Both are null where the rows that are written lack them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ("batch_id",)):
-        owner = ", ".join(f"{key} {_KEY_TYPES[key]}" for key in keys)
-        stats_schema, list_schema = f"{owner}, {KPI_SCHEMA}, created_at string", f"{owner}, {LIST_SCHEMA}"
-        self._stats = PartitionedTable(spark, f"{path}/stats", stats_schema, keys)
-        self._lists = PartitionedTable(spark, f"{path}/top_lists", list_schema, ["side", *keys])
+    def __init__(self, spark: SparkSession, path: str):
+        self._stats = PartitionedTable(spark, f"{path}/stats", _STATS_SCHEMA, ["batch_id"])
+        self._lists = PartitionedTable(spark, f"{path}/top_lists", _LISTS_SCHEMA, ["side", "batch_id"])
 
-    def write_kpis(self, records: DataFrame) -> set[tuple]:
-        """Store KPI records and return their keys. An empty or absent `created_at` is null."""
-        label = F.expr("nullif(created_at, '')" if "created_at" in records.columns else "string(NULL)")
-        return _write_small_partitions(self._stats, records.withColumn("created_at", label))
+    def write_kpis(self, records: DataFrame) -> None:
+        """Store KPI records. An empty `created_at` becomes null."""
+        _write_small_partitions(self._stats, records.to(self._stats.schema).replace("", None, "created_at"))
 
-    def write_lists(self, lists: DataFrame, published: set[tuple]) -> None:
-        """Store the lists of the `published` keys.
-
-        An empty list is not written, and an earlier version of it no longer shows.
-        """
+    def write_lists(self, lists: DataFrame, batch_ids: Iterable[str]) -> None:
+        """Store the lists of some batches. An empty list is not written, and an earlier version of it goes."""
         had_lists = self._lists.folder.exists()
         written = _write_small_partitions(self._lists, lists)
         if had_lists:
-            self._lists.withdraw({(side, *key) for side in SIDES for key in published} - written)
+            self._lists.withdraw({(side, batch_id) for batch_id in batch_ids for side in SIDES} - written)
 
     def kpis(self) -> DataFrame:
         """Every stored KPI record."""
@@ -56,6 +51,6 @@ class ReportStore:
 
 
 def _write_small_partitions(table: PartitionedTable, rows: DataFrame) -> set[tuple]:
-    """Share folders of at most 20 rows among all cores. Going by bytes, Spark would leave them to one task."""
+    """Share folders of a few rows among all cores. Going by bytes, Spark would leave them to one task."""
     n_tasks = rows.sparkSession.sparkContext.defaultParallelism
     return table.write(rows.repartition(n_tasks, F.xxhash64(*table.by)), clustered=True)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quotemill.frames import as_struct, calendar_values, no_rows
 from quotemill.storage.folders import Folder
-from quotemill.storage.partitioned import partition_values
+from quotemill.storage.partitioned import for_writing, partition_values
 
 _WHOLE = "all"
 
@@ -100,7 +100,7 @@ class VersionedTable:
         if self.by is None:
             rows.write.parquet(self.folder / target)
             return {_WHOLE: target}
-        parts = rows.withColumn("part", F.col(self.by)).hint("rebalance", "part")
+        parts = for_writing(rows.withColumn("part", F.col(self.by)), ["part"])
         parts.write.partitionBy("part").parquet(self.folder / target)
         return {partition_values(path)[0]: path for path in self.folder.folders(f"{target}/part=*")}
 

@@ -50,7 +50,7 @@ class IncrementalKpis(StreamJob):
         self._store.write_kpis(tallies.groupBy("batch_id").agg(*kpi_aggregates(symbols_repeat=True)))
 
     def result(self) -> DataFrame:
-        return self._store.kpis().drop("created_at")
+        return self._store.kpis().drop("created_at", "run_id")
 
 
 class VolumeLeaders(StreamJob):

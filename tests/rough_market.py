@@ -166,5 +166,5 @@ def _line(draw: random.Random, row: dict, folder: str) -> str:
     row = row | draw.choice([{}] * 12 + [{"trade_count": "1.0"}, {"last_id": 2**63}, {"first_id": " 1"}])
     cells = [*(row.get(field.column) for field in FEED_FIELDS), written, "2024-03-01"]
     line = ",".join(map(spelled, cells + ["saved"] * folder.endswith("_test")))
-    damaged = ["", "  ", ",", "#1,2", line + ",x,y", line + ',"open, to the end', line[:40].strip('"'), ",".join(HEADER)]
-    return draw.choice([line] * 25 + damaged)
+    too_short = ["", "  ", ",", "#1,2", '1,"', line[:40]]
+    return draw.choice([*[line] * 25, *too_short, line + ",x,y", line + ',"open, to the end', ",".join(HEADER)])

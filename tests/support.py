@@ -117,12 +117,14 @@ def _column_types(table: pa.Table) -> list[tuple[str, int]]:
 
 
 def _is_close(got, wanted, tolerance: float) -> bool:
+    if got == wanted:
+        return True
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
         return len(got) == len(wanted) and all(_is_close(a, b, tolerance) for a, b in zip(got, wanted))
     if isinstance(got, float) and isinstance(wanted, (float, int)):
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=1e-13)
-    return got == wanted
+    return False
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -8,9 +8,10 @@ from quotemill.cli import main
 from quotemill.jobs.current_tickers import CurrentTickers
 from quotemill.jobs.processing import ProcessedTable
 from quotemill.sources.landing import LandingArea
+from quotemill.sources.tables import read_table
 from quotemill.storage.reports import ReportStore
 from quotemill.streaming.dashboards import IncrementalKpis
-from tests.support import MIDNIGHT, assert_same_rows, frame, payload
+from tests.support import MIDNIGHT, assert_same_rows, file_states, frame, payload
 
 
 @pytest.fixture
@@ -34,7 +35,11 @@ def test_a_fetched_snapshot_reaches_every_output(spark, run, tmp_path):
     stats = spark.read.json(f"{tmp_path}/documents/stats")
     assert_same_rows(stats.select("count_cryptos", "last_price_avg", "created_at"), [(2, 2.0, "today")])
 
+    assert run("ingest-snapshots", "data landing rejects") == 0
     assert run("load-history", "landing data") == 0
+    loaded = file_states(tmp_path / "data")
+    assert run("load-history", "landing data") == 0
+    assert file_states(tmp_path / "data") == loaded
     assert run("process", "landing", f"--output={tmp_path}/process") == 0
     assert run("backfill", "data", f"--reports={tmp_path}/backfill") == 0
     for command in ("refresh", "validate", "compact", "export-csv", "export-days"):
@@ -64,6 +69,12 @@ def test_a_saved_dump_is_landed_and_published(spark, run, tmp_path, command, not
     assert_same_rows(ReportStore(spark, f"{tmp_path}/reports").kpis().select("count_cryptos"), [(2,)])
 
 
+def test_recorded_files_are_restored(spark, run, rough_dir, tmp_path):
+    assert run("restore", "inbox landing", f"--data={rough_dir}") == 0
+    assert len(file_states(tmp_path / "inbox")) == read_table(spark, rough_dir, "json_dumps").count()
+    assert LandingArea(spark, f"{tmp_path}/landing").newest_batch() == "20240305_000000_test"
+
+
 def test_jobs_that_get_nothing_exit_with_a_failure(spark, run, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox/saved.json").write_text("[]")

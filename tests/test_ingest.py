@@ -8,6 +8,7 @@ import pytest
 from quotemill.errors import IngestError
 from quotemill.jobs.dump_ingest import DumpIngest, ingest_dumps
 from quotemill.jobs.hourly_chain import HourlyChain
+from quotemill.jobs.publish import publish_latest
 from quotemill.jobs.snapshot_ingest import ingest_snapshots
 from quotemill.sources.exchange import attempts
 from quotemill.sources.landing import LandingArea
@@ -21,6 +22,7 @@ from tests.support import (
     instant,
     payload,
     stopping_at,
+    ticker,
 )
 
 START = instant("2024-03-01T00:00:00")
@@ -46,6 +48,12 @@ def logs(spark):
     return responses, frame(spark, "job_runs", [(run, START + timedelta(hours=run - 1), None) for run in (1, 2, 3)])
 
 
+@pytest.fixture
+def chain(spark, tmp_path):
+    """A function that starts the chain anew on the same folders."""
+    return lambda: HourlyChain(spark, *(f"{tmp_path}/{name}" for name in ("landing", "reports", "state")))
+
+
 def test_a_request_is_retried_with_doubling_pauses_until_it_brings_json():
     get = mock.Mock(side_effect=[(429, None), (None, None), (200, "<p>"), (200, "[]")])
     with mock.patch("time.sleep") as sleep:
@@ -77,10 +85,7 @@ def test_a_write_error_fails_the_ingest(logs, tmp_path):
     [(LandingArea, "land"), (LandingArea, "report_rows"), (HourlyChain, "publish"), (ReportStore, "write_lists")],
     ids=lambda stop: stop[1],
 )
-def test_the_chain_resumes_from_any_stop_and_publishes_once(spark, logs, tmp_path, stop):
-    def chain() -> HourlyChain:
-        return HourlyChain(spark, *(f"{tmp_path}/{name}" for name in ("landing", "reports", "state")))
-
+def test_the_chain_resumes_from_any_stop_and_publishes_once(chain, logs, tmp_path, stop):
     with stopping_at(*stop):
         chain().run(*logs)
     landed_before = file_states(tmp_path / "landing")
@@ -97,6 +102,20 @@ def test_the_chain_resumes_from_any_stop_and_publishes_once(spark, logs, tmp_pat
     assert file_states(tmp_path) == finished
 
 
+def test_runs_of_the_same_second_each_keep_their_record(spark, chain):
+    runs = frame(spark, "job_runs", [(1, START, ""), (2, START + timedelta(microseconds=5), "2024-03-01")])
+    for run_id, body in enumerate([payload("A"), payload("A", "B")], 1):
+        chain().run(frame(spark, "api_responses", [(run_id, run_id, 1, START, 200, body)]), runs)
+    assert_same_rows(chain().outcomes().select("run_id", "n_rows", "created_at"), [(1, 1, None), (2, 2, "2024-03-01")])
+
+
+def test_the_chain_shares_its_reports_with_other_publishers(spark, chain, logs):
+    chain().run(*logs)
+    chain().area.land(frame(spark, "tickers", [ticker("A", 1, batch_id=f"{THIRD_BATCH}_test")]))
+    newest = publish_latest(chain().area, chain().store)
+    assert_same_rows(chain().store.kpis().select("batch_id"), [(FIRST_BATCH,), (THIRD_BATCH,), (newest,)])
+
+
 class TestDumps:
     @pytest.fixture(autouse=True)
     def folders(self, spark, tmp_path):

@@ -153,7 +153,8 @@ def test_trade_counts_are_predicted_better_than_by_the_last_hour(spark, data_dir
 
 def test_predictions_do_not_depend_on_the_hour_they_predict(spark, tmp_path):
     draw = np.random.default_rng(7)
-    prices, counters = np.exp(draw.normal(0, 0.01, (4, 40)).cumsum(axis=1)), draw.integers(1, 99, (4, 40)).cumsum(axis=1)
+    prices = np.exp(draw.normal(0, 0.01, (4, 40)).cumsum(axis=1))
+    counters = draw.integers(1, 99, (4, 40)).cumsum(axis=1)
     outcomes = []
     for last_hour_factor in (1, 3):
         prices[:, -1] *= last_hour_factor
@@ -205,7 +206,8 @@ def test_planted_manipulations_get_the_top_scores_and_their_names(spark):
 
 def test_planted_spells_of_stress_are_found(spark):
     is_stressed = np.array([20 <= hour < 32 or 60 <= hour < 68 for hour in range(90)])
-    prices = np.exp((np.random.default_rng(9).normal(size=(25, 90)) * np.where(is_stressed, 0.02, 0.008)).cumsum(axis=1))
+    moves = np.random.default_rng(9).normal(size=(25, 90)) * np.where(is_stressed, 0.02, 0.008)
+    prices = np.exp(moves.cumsum(axis=1))
     counters = np.where(is_stressed, 300, 100).cumsum()
     rows = [
         ticker(f"S{number}", prices[number, hour], close_time=hour * HOUR, last_id=counters[hour])

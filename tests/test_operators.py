@@ -18,6 +18,7 @@ from quotemill.operators.timeline import asof_join, trailing_stats, with_neighbo
 from quotemill.plans import sql
 from quotemill.plans.risk import sibling_correlations
 from quotemill.sources.tables import read_pairs, read_tickers
+from quotemill.storage.partitioned import for_writing
 from tests.support import HOUR, assert_matches_sql, assert_same_rows, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -58,6 +59,11 @@ def test_a_hot_key_is_shared_among_tasks(spark, skewed, settings):
         assert max(Counter(rows_of(tasks)).values()) < 1_000
 
 
+def test_a_hot_partition_is_written_by_several_tasks(skewed):
+    writers = set(rows_of(for_writing(skewed, ["key"]).select("key", F.spark_partition_id())))
+    assert sum(key == -1 for key, _ in writers) > 1
+
+
 def test_numbers_and_totals_equal_those_of_a_window(skewed):
     in_order = Window.partitionBy("key").orderBy(F.desc("id"))
     assert_same_rows(numbered(skewed, ["key"], [F.desc("id")], "n"), skewed.withColumn("n", F.rank().over(in_order)))
@@ -110,7 +116,8 @@ def test_an_asof_join_takes_the_latest_row_in_reach(spark, points, within_ms, de
 def test_trailing_statistics_keep_small_deviations_of_large_values(spark, points):
     def described(symbol: str, time: int) -> tuple:
         window = [price for other, at, price in points if other == symbol and time - 4 * HOUR < at <= time]
-        return len(window), statistics.mean(window), statistics.pvariance(window) * len(window), min(window), max(window)
+        squares = statistics.pvariance(window) * len(window)
+        return len(window), statistics.mean(window), squares, min(window), max(window)
 
     found = trailing_stats(frame(spark, POINT_SCHEMA, points), "price", hours=4)
     assert_same_rows(found, [(*point, *described(*point[:2])) for point in points], tolerance=1e-7)

@@ -64,7 +64,7 @@ def test_publishing_keeps_earlier_batches_and_replaces_its_own(spark, area, stor
 def test_a_batch_of_only_a_header_gets_a_record_and_no_lists(area, store, tmp_path):
     area.folder.write_text(f"{FIRST_BATCH}/part.csv", ",".join(HEADER) + "\n")
     publish_latest(area, store)
-    assert_same_rows(store.kpis(), [(FIRST_BATCH, 0, 0, None, None, None, None, None)])
+    assert_same_rows(store.kpis(), [(FIRST_BATCH, 0, 0, *[None] * 6)])
     assert not list(tmp_path.glob("reports/top_lists/side=*"))
 
 

@@ -40,7 +40,8 @@ def test_volume_quantiles_are_values_close_to_their_rank(spark, tables):
 
 def test_flooding_symbols_stand_out_among_more_symbols_than_counters(spark):
     shares = "WHEN id % 3 = 0 THEN 'HOT' WHEN id % 99 = 1 THEN '' WHEN id % 201 = 2 THEN 'MILD'"
-    rows = spark.range(199_000).selectExpr(f"'{FIRST_BATCH}' AS batch_id", f"CASE {shares} ELSE string(id) END AS symbol")
+    symbol = f"CASE {shares} ELSE string(id) END AS symbol"
+    rows = spark.range(199_000).selectExpr(f"'{FIRST_BATCH}' AS batch_id", symbol)
     found = sketches.flooding_symbols(rows.union(frame(spark, "batch_id string, symbol string", [(FIRST_BATCH, None)])))
     truth = {"HOT": 66_334, "": 2_011}
     assert {(row.symbol, row.n_day_rows) for row in found.collect()} == {(symbol, 199_000) for symbol in truth}

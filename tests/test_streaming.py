@@ -20,7 +20,7 @@ from quotemill.streaming.dashboards import IncrementalKpis, VolumeLeaders
 from quotemill.streaming.readings import LateRouting, UniqueReadings
 from quotemill.streaming.runtime import watch_folder
 from quotemill.streaming.windows import FeedSessions, LiveCandles, MarketMood
-from tests.support import HOUR, MIDNIGHT, assert_matches_sql, assert_same_rows, frame, payload, ticker
+from tests.support import HOUR, MIDNIGHT, SECOND_BATCH, assert_matches_sql, assert_same_rows, frame, payload, ticker
 
 JOBS = {
     IncrementalKpis: ("tickers", sql.KPI_TABLE),
@@ -87,6 +87,14 @@ def test_a_late_reading_joins_two_sessions_across_midnight(spark, tmp_path):
     assert_same_rows(job.result(), [("A", MIDNIGHT - gap, MIDNIGHT + gap, 3), ("A", alone, alone, 1)])
 
 
+def test_late_and_untimed_rows_go_to_the_side_table_with_their_reason(spark, tmp_path):
+    job, times = LateRouting(spark, str(tmp_path)), {"JUST_IN": -2 * HOUR, "LATE": -2 * HOUR - 1, "UNTIMED": None}
+    job.apply(frame(spark, "tickers", [ticker("FIRST", 1, close_time=0)]), 0)
+    job.apply(frame(spark, "tickers", [ticker(name, 1, 1, SECOND_BATCH, close_time=times[name]) for name in times]), 1)
+    assert_same_rows(job.main_table().select("symbol"), [("FIRST",), ("JUST_IN",)])
+    assert_same_rows(job.side_table().select("symbol", "reason"), [("LATE", "late"), ("UNTIMED", "untimed")])
+
+
 def test_thinning_crowded_hours_drops_no_alert(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 97})
     draw, points, expected = random.Random(10), [], []
@@ -100,5 +108,6 @@ def test_thinning_crowded_hours_drops_no_alert(spark, settings):
                 anchor = price
 
     series = frame(spark, "symbol string, close_time bigint, batch_id string, price double", points)
-    moves = anchor_moves(series.select("*", hour_of()), no_rows(spark, "symbol string, close_time bigint, price double"))
+    no_anchors = no_rows(spark, "symbol string, close_time bigint, price double")
+    moves = anchor_moves(series.select("*", hour_of()), no_anchors)
     assert_same_rows(moves.select("symbol", "close_time", "anchor_price"), expected)

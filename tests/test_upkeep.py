@@ -72,7 +72,8 @@ def test_loading_batches_leaves_the_files_of_the_others_alone(spark, tmp_path):
 def test_compacting_twice_equals_compacting_once(spark, tmp_path):
     batches = [f"2024030{day}_0{hour}0000" for day in (1, 2, 3) for hour in (0, 1)]
     history = history_by_batch(spark, f"{tmp_path}/history")
-    history.write(frame(spark, "tickers", [ticker(symbol, 1, 1, name) for name in batches for symbol in ("", None, None)]))
+    rows = [ticker(symbol, 1, batch_id=batch_id) for batch_id in batches for symbol in ("", None, None)]
+    history.write(frame(spark, "tickers", rows), max_pieces=1)
     source = file_states(tmp_path / "history")
     once, twice = history_by_day(spark, f"{tmp_path}/once"), history_by_day(spark, f"{tmp_path}/twice")
 
