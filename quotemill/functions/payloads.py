@@ -21,9 +21,8 @@ _JSON_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 
 def without_trailer(column: str) -> Column:
     """A dump less its trailing white space and then one `%`, which shells leave in captures."""
-    space = r"[\s\x1c-\x1f]"
-    # A match may only start where a run of spaces starts, which keeps indented files linear.
-    return F.regexp_replace(column, rf"(?U)(?:%|{space}(?<!{space}{{2}})){space}*+\z", "")
+    # Backtracking from the end stops at the last character that is no space: before a `%`, after any other.
+    return F.regexp_extract(column, r"(?sU)\A.*(?:(?=%)|[^\s\x1c-\x1f])", 0)
 
 
 def is_json(column: str) -> Column:

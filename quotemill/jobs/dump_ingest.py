@@ -18,6 +18,7 @@ from quotemill.sources.landing import LandingArea
 from quotemill.sources.tables import read_table
 from quotemill.storage.files import move_files
 from quotemill.storage.folders import Folder
+from quotemill.storage.partitioned import FEW_PARTITIONS
 from quotemill.storage.scratch import materialize_measured, release, scratch_path
 
 log = logging.getLogger(__name__)
@@ -61,8 +62,8 @@ def ingest_dumps(
 
     accepted = dumps.where(is_accepted)
     records = ticker_records(_with_archived(accepted, found["pickups"], store, picked_at), "picked_at")
-    area = LandingArea(spark, landing)
-    rows_per_batch = area.report_rows(area.land(as_dump_batch(records, "picked_at"), replace=True))
+    area, are_few = LandingArea(spark, landing), len(found["pickups"]) <= FEW_PARTITIONS
+    rows_per_batch = area.report_rows(area.land(as_dump_batch(records, "picked_at"), replace=True, clustered=are_few))
 
     n_unarchived = _archive(accepted, store)
     release(dumps)

@@ -49,12 +49,12 @@ class HourlyChain:
 
     def land(self, responses: DataFrame, runs: DataFrame) -> list[Run]:
         """Ingest the runs in `responses` that have neither landed nor failed yet, and return those that fail."""
-        progress = self.ledger.progress()
-        due = [run for run in _fetched_runs(responses, runs) if progress.get(run, STARTED) == STARTED]
+        unfinished = self._not_ingested(runs)
+        attempts = responses.where(F.col("run_id").isin(list(unfinished)))
+        due = [unfinished[run_id] for run_id in calendar_values(attempts, "run_id")]
         if not due:
             return []
         self.ledger.note(due, STARTED)
-        attempts = responses.where(F.col("run_id").isin([run.run_id for run in due]))
         landed = set(ingest_snapshots(attempts, runs, self.area.folder.uri, self._rejects).folders)
         failed = [run for run in due if _folder_of(run) not in landed]
         self.ledger.note([run for run in due if _folder_of(run) in landed], LANDED)
@@ -84,10 +84,11 @@ class HourlyChain:
         """Each run's `status`, with the KPI record that it published, unless another job has replaced that."""
         return self.ledger.statuses().select("run_id", "status").join(self.store.kpis(), "run_id", "left")
 
-
-def _fetched_runs(responses: DataFrame, runs: DataFrame) -> list[Run]:
-    fetched = runs.join(responses.select("run_id").distinct(), "run_id")
-    return [Run(*run) for run in calendar_values(fetched, F.struct("run_id", batch_id_at("started_at"), "date_arg"))]
+    def _not_ingested(self, runs: DataFrame) -> dict[int, Run]:
+        """The logged runs, by id, that the ledger does not show as landed or failed."""
+        progress = self.ledger.progress()
+        logged = map(Run._make, calendar_values(runs, F.struct("run_id", batch_id_at("started_at"), "date_arg")))
+        return {run.run_id: run for run in logged if progress.get(run, STARTED) == STARTED}
 
 
 def _folder_of(run: Run) -> str:

@@ -36,8 +36,9 @@ class PriceVersions:
         if newest is None:
             return
         versions = _continued(self._table.read([_OPEN]), snapshot_prices(fresh))
-        closed_by = F.when(F.isnull("valid_to"), _OPEN).otherwise(f"load-{newest}")
-        self._table.commit(versions.withColumn("closed_by", closed_by), mark=newest)
+        this_load = f"load-{newest}"
+        closed_by = F.when(F.isnull("valid_to"), _OPEN).otherwise(this_load)
+        self._table.commit(versions.withColumn("closed_by", closed_by), newest, [_OPEN, this_load])
 
     def read(self) -> DataFrame:
         """All versions, open and closed."""

@@ -42,7 +42,7 @@ class HourlyBars:
         release(late)
         if changed["days"]:
             unchanged = self.table.read(changed["days"]).join(changes, ["symbol", "hour"], "left_anti")
-            self.table.commit(unchanged.unionByName(changes.drop("old")))
+            self.table.commit(unchanged.unionByName(changes.drop("old")), partitions=changed["days"])
         return changes.where(_differs_in(*_PRICES)).select(
             "symbol",
             hour_start(),

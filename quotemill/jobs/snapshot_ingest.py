@@ -14,6 +14,7 @@ from quotemill.operators.records import as_snapshot, ticker_records
 from quotemill.sources.landing import LandingArea
 from quotemill.sources.responses import request_answers
 from quotemill.sources.tables import read_table
+from quotemill.storage.partitioned import FEW_PARTITIONS
 from quotemill.storage.scratch import materialize_measured, release, scratch_path
 
 log = logging.getLogger(__name__)
@@ -36,14 +37,18 @@ def ingest_snapshots(responses: DataFrame, runs: DataFrame, landing: str, reject
     run's id, which keeps apart two runs that started in the same second.
     """
     is_accepted = F.col("status") == ACCEPTED
-    answers, counts = materialize_measured(_answers_of_runs(responses, runs), n_rejected=F.count_if(~is_accepted))
+    answers, counts = materialize_measured(
+        _answers_of_runs(responses, runs),
+        n_rejected=F.count_if(~is_accepted),
+        n_runs=F.size(F.collect_set("started_at")),
+    )
     rejected = answers.where(~is_accepted).select("run_id", "request_id", F.col("status").alias("reason"))
     rejected.write.parquet(rejects, "append")
     log.info("%d requests rejected, listed in %s", counts["n_rejected"], rejects)
 
     area = LandingArea(responses.sparkSession, landing)
-    records = ticker_records(answers.where(is_accepted), "run_id", "started_at")
-    folders = area.land(as_snapshot(records, "started_at"), piece="run_id")
+    records = as_snapshot(ticker_records(answers.where(is_accepted), "run_id", "started_at"), "started_at")
+    folders = area.land(records, piece="run_id", clustered=counts["n_runs"] <= FEW_PARTITIONS)
     release(answers)
     return SnapshotIngest(folders, area.report_rows(folders), counts["n_rejected"])
 

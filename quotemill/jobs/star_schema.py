@@ -10,8 +10,8 @@ from quotemill.operators.instalments import consecutive_ranges
 from quotemill.operators.kpis import with_metrics
 from quotemill.operators.ranking import numbered
 from quotemill.sources.tables import read_pairs, read_tickers
-from quotemill.storage.partitioned import PartitionedTable
-from quotemill.storage.scratch import materialize, release, scratch_path
+from quotemill.storage.partitioned import FEW_PARTITIONS, PartitionedTable
+from quotemill.storage.scratch import materialize_measured, release, scratch_path
 from quotemill.storage.versioned import VersionedTable
 
 _DIMENSION_SCHEMA = "symbol string, pair_key bigint, base_asset string, quote_asset string, is_placeholder boolean"
@@ -34,9 +34,10 @@ class StarSchema:
 
     def load(self, tickers: DataFrame, pairs: DataFrame) -> None:
         """Load whole days of tickers, replacing those days' facts."""
-        daily = materialize(_daily_figures(tickers))
+        daily, found = materialize_measured(_daily_figures(tickers), days=F.collect_set("batch_day"))
         self.dimension.commit(self._dimension_with(daily.select("symbol"), pairs))
-        self.facts.write(daily.join(self.dimension.read(), "symbol", "left"))
+        facts = daily.join(self.dimension.read(), "symbol", "left")
+        self.facts.write(facts, clustered=len(found["days"]) <= FEW_PARTITIONS)
         release(daily)
 
     def verify(self) -> None:

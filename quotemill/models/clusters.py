@@ -77,6 +77,7 @@ def fit_segments(features: DataFrame, k: int = 6) -> Segments:
     tier = F.floor((F.col("place") - 1) * k / n_symbols)
     centres, _ = _group_means(points.withColumns({"group": tier, "group_before": tier}))
 
+    # `centres` are the means of the groups that `model` makes. One pass both tests and refines them.
     groups = {"group": _nearest(point, F.col("centres")), "group_before": _nearest(point, F.col("centres_before"))}
     for iteration in range(MAX_ITERATIONS):
         both = {"centres": _matrix(centres), "centres_before": _matrix(model.centres)}

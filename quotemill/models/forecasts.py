@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 
 TEST_HOURS = 24
 
+# Beyond this, a still larger hourly return says little more.
+_LARGE_RETURN = 0.03
+
 # A move this large is nearly always a bad tick, or the return from one.
 _IMPLAUSIBLE_RETURN = 0.5
 
@@ -88,26 +91,21 @@ def backtest_trade_counts(tickers: DataFrame) -> Backtest:
 def _direction_examples(tickers: DataFrame) -> DataFrame:
     """One example per hour with a return that is followed by a move.
 
-    The inputs are the last two moves against the symbol's usual size (`push`), whether its moves
-    have tended to continue, and the sign of any jump that is likely to be taken back.
+    The inputs are the move itself, the move against the symbol's usual size, and the sign of any
+    jump that is likely to be taken back.
     """
-    is_plausible, past = F.abs("log_return") < _IMPLAUSIBLE_RETURN, so_far(by_symbol("hour"))
-    push, push_before = F.col("push"), F.col("push_before")
+    is_plausible, move = F.abs("log_return") < _IMPLAUSIBLE_RETURN, F.col("move")
+    usual_move = F.avg(F.abs(move)).over(so_far(by_symbol("hour")))
     inputs = F.array(
-        push,
-        F.signum("move"),
-        push_before,
-        push * F.avg(push * push_before).over(past),
+        F.tanh(move / _LARGE_RETURN),
+        F.coalesce(F.tanh(F.try_divide(move, 3 * usual_move)), F.lit(0.0)),
         F.col("jump") + F.coalesce(step_before("jump", "hour"), F.lit(0.0)),
     )
     return (
         hourly_returns(tickers)
         .withColumn("move", F.when(is_plausible, F.col("log_return")).otherwise(0.0))
         .withColumn("jump", F.when(is_plausible, 0.0).otherwise(F.signum("log_return")))
-        .withColumn("usual_move", F.avg(F.abs("move")).over(past))
         .withColumn("next_return", step_after("log_return", "hour"))
-        .withColumn("push", F.zeroifnull(F.tanh(F.try_divide("move", 3 * F.col("usual_move")))))
-        .withColumn("push_before", F.coalesce(step_before("push", "hour"), F.lit(0.0)))
         .withColumns({"inputs": inputs, "label": (F.col("next_return") > 0).cast("double")})
         .where("next_return != 0")
         .select("symbol", "hour", "log_return", "inputs", "label")

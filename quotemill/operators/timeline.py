@@ -8,14 +8,14 @@ hour by hour, and only a few rows per hour meet in the task that stitches a key'
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import HOUR_MS, period_of
 from quotemill.functions.structs import fan_out, record
-from quotemill.functions.windows import so_far
+from quotemill.functions.windows import earlier, so_far
 
 
 def with_neighbours(points: DataFrame, neighbours: Mapping[str, tuple[str, int]], key: str = "symbol") -> DataFrame:
@@ -68,29 +68,28 @@ def asof_join(probes: DataFrame, history: DataFrame, key: str, within_ms: int, d
 
 
 def trailing_stats(points: DataFrame, value: str, hours: int, key: str = "symbol") -> DataFrame:
-    """Describe, for each point, the key's values in the `hours` (two or more) that end with it, start excluded.
+    """Describe, for each point, the key's values in the `hours` that end with it, start excluded.
 
     Gives the key, time and value with `n`, `mean`, `m2` (the sum of squared deviations), `low` and
-    `high`. A sliding frame would revisit the whole window for every point. Here the window is
-    the head of the point's own hour, some whole hours, and the tail of one hour before those, each
-    of which is found in a single pass.
+    `high`. A sliding frame would revisit the whole window for every point. Instead, time is cut
+    into periods as long as the window, and every point is echoed one period later. A point's window
+    is then the points of its period up to it, and the echoes of its period after it. Both are
+    running figures, found within the point's hour and over the period's other hours.
     """
-    # Every point is echoed one window later, into the hour whose points need it for their tail.
     with_echo = fan_out(
-        {"close_time": "close_time", "_is_echo": F.lit(False)},
-        {"close_time": F.col("close_time") + hours * HOUR_MS, "_is_echo": F.lit(True)},
+        {"close_time": "close_time", "_own": value, "_echo": F.lit(None)},
+        {"close_time": F.col("close_time") + hours * HOUR_MS, "_own": F.lit(None), "_echo": value},
     )
-    is_echo, in_hour = F.col("_is_echo"), so_far(Window.partitionBy(key, "_hour"))
+    echoed = points.select(key, with_echo).withColumn("_hour", _hour("close_time"))
+    in_hour = so_far(Window.partitionBy(key, "_hour"))
     return (
-        points.select(key, value, with_echo)
-        .withColumn("_hour", _hour("close_time"))
-        .join(_whole_hours(points, key, value, hours - 1), [key, "_hour"])
-        .withColumn("tail", _moments(F.when(is_echo, F.col(value)), in_hour.orderBy(F.desc("close_time"), is_echo)))
-        .where(~is_echo)
-        .withColumn("head", _moments(F.col(value), in_hour.orderBy("close_time")))
-        .withColumn("recent", _pooled(F.col("head"), F.col("body")))
-        .withColumn("window", _pooled(F.col("recent"), F.col("tail")))
-        .select(key, "close_time", value, "window.*")
+        echoed.join(_other_hours(echoed, key, hours), [key, "_hour"])
+        .withColumn("tail", _moments("_echo", in_hour.orderBy(F.desc("close_time"), F.asc_nulls_first("_echo"))))
+        .where("_own IS NOT NULL")
+        .withColumn("head", _moments("_own", in_hour.orderBy("close_time")))
+        .withColumn("ends", _pooled(F.col("head"), F.col("tail")))
+        .withColumn("window", _pooled(F.col("ends"), F.col("body")))
+        .select(key, "close_time", F.col("_own").alias(value), "window.*")
     )
 
 
@@ -99,25 +98,26 @@ def _hour(time: Column | str) -> Column:
     return F.coalesce(period_of(time, HOUR_MS), F.lit(0))
 
 
-def _moments(value: Column, window: WindowSpec | None = None) -> Column:
+def _other_hours(echoed: DataFrame, key: str, hours: int) -> DataFrame:
+    """For each hour with points: its period's earlier points and later echoes together, as `body`."""
+    period = earlier(Window.partitionBy(key, "_period"))
+    return (
+        echoed.groupBy(key, "_hour")
+        .agg(_moments("_own").alias("own"), _moments("_echo").alias("echo"))
+        .withColumn("_period", period_of("_hour", hours))
+        .withColumn("later", _pooled_over(F.col("echo"), period.orderBy(F.desc("_hour"))))
+        .where("own.n > 0")
+        .withColumn("sooner", _pooled_over(F.col("own"), period.orderBy("_hour")))
+        .select(key, "_hour", _pooled(F.col("sooner"), F.col("later")).alias("body"))
+    )
+
+
+def _moments(value: str, window: WindowSpec | None = None) -> Column:
     aggregates = [function(value) for function in (F.count, F.avg, F.var_pop, F.min, F.max)]
     n, mean, variance, low, high = (aggregate.over(window) for aggregate in aggregates) if window else aggregates
     return record(n=n, mean=mean, m2=variance * n, low=low, high=high)
 
 
-def _whole_hours(points: DataFrame, key: str, value: str, hours: int) -> DataFrame:
-    """For each hour with points, the pooled moments of the `hours` before it, as `body`."""
-    hourly = points.groupBy(key, _hour("close_time").alias("_hour")).agg(_moments(F.col(value)).alias("own"))
-    own, before = F.col("own"), Window.partitionBy(key).orderBy("_hour").rangeBetween(-hours, -1)
-    n = F.sum(own.n).over(before)
-    mean = F.sum(own.n * own.mean).over(before) / n
-    # Spark has no weighted variance. Two covariances give that of the hourly means just as stably.
-    spread = F.covar_pop(own.n * own.mean, own.mean).over(before) - mean * F.covar_pop(own.n, own.mean).over(before)
-    m2 = F.sum(own.m2).over(before) + F.count("*").over(before) * F.greatest(spread, F.lit(0.0))
-    body = record(n=n, mean=mean, m2=m2, low=F.min(own.low).over(before), high=F.max(own.high).over(before))
-    return hourly.select(key, "_hour", body.alias("body"))
-
-
 def _pooled(some: Column, more: Column) -> Column:
     """The moments of two sets together, without the cancellation of a sum of squares."""
     n, shift = some.n + more.n, more.mean - some.mean
@@ -128,4 +128,18 @@ def _pooled(some: Column, more: Column) -> Column:
         low=F.least(some.low, more.low),
         high=F.greatest(some.high, more.high),
     )
-    return F.when(more.n > 0, together).otherwise(some)
+    return F.when((some.n > 0) & (more.n > 0), together).when(some.n > 0, some).otherwise(more)
+
+
+def _pooled_over(part: Column, window: WindowSpec) -> Column:
+    """The moments of all sets in a window together."""
+
+    def over(aggregate: Callable[..., Column], *values: Column) -> Column:
+        return aggregate(*values).over(window)
+
+    n = over(F.sum, part.n)
+    mean = F.try_divide(over(F.sum, part.n * part.mean), n)
+    # Spark has no weighted variance. Two covariances give that of the sets' means just as stably.
+    spread = over(F.covar_pop, part.n * part.mean, part.mean) - mean * over(F.covar_pop, part.n, part.mean)
+    m2 = over(F.sum, part.m2) + over(F.count, part.mean) * F.greatest(spread, F.lit(0.0))
+    return record(n=n, mean=mean, m2=m2, low=over(F.min, part.low), high=over(F.max, part.high))

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import HOUR_MS, day_of, hour_of, period_of, trade_date
+from quotemill.functions.clock import day_of, hour_of, trade_date
 from quotemill.functions.structs import named, record
 from quotemill.functions.windows import by_symbol, earlier, so_far
 from quotemill.operators.joins import lookup_join, with_known_size
-from quotemill.operators.prices import hourly_returns, price_points
+from quotemill.operators.prices import hourly_returns, price_points, priced_readings
 from quotemill.operators.timeline import with_neighbours
 from quotemill.schema import LEAD_PAIR
 from quotemill.sources.tables import read_pairs, read_tickers
@@ -39,47 +39,48 @@ def daily_volatility(tickers: DataFrame) -> DataFrame:
 
 
 def worst_drawdowns(tickers: DataFrame) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, with the times of peak, trough and recovery.
-
-    A point's peak is the greater of the running peak within its hour and the peak of all earlier
-    hours, so only hourly summaries are ever ordered per symbol.
-    """
-    points = materialize(price_points(tickers).select("*", hour_of()))
-    # Of equal prices the earliest is the peak, hence the negated time.
-    height = record(price="price", earliness=-F.col("close_time"))
-    hours = points.groupBy("symbol", "hour").agg(F.max(height).alias("high"))
-    carried = hours.select("symbol", "hour", F.max("high").over(earlier(by_symbol("hour"))).alias("carried"))
-    in_hour = so_far(Window.partitionBy("symbol", "hour").orderBy("close_time"))
-    depth = record(ratio=F.col("price") / F.col("peak.price"), trough_time="close_time", peak="peak")
-    troughs = materialize(
-        points.join(carried, ["symbol", "hour"])
-        .withColumn("peak", F.greatest("carried", F.max(height).over(in_hour)))
+    """Each symbol's deepest fall from an earlier peak, with the times of peak, trough and recovery."""
+    falls, has_fallen = materialize(_deepest_falls(price_points(tickers))), F.col("ratio") < 1
+    recoveries = (
+        lookup_join(priced_readings(tickers), falls.where(has_fallen), "symbol")
+        .where("close_time > trough_time AND price >= peak_price")
         .groupBy("symbol")
-        .agg(F.min(depth).alias("worst"))
-        .select("symbol", "worst.*")
+        .agg(F.min("close_time").alias("recovery_time"))
     )
-    has_fallen = F.col("ratio") < 1
-    return troughs.join(_recoveries(points, hours, troughs.where(has_fallen)), "symbol", "left").select(
+    return falls.join(recoveries, "symbol", "left").select(
         "symbol",
         (1 - F.col("ratio")).alias("drawdown"),
-        F.when(has_fallen, -F.col("peak.earliness")).alias("peak_time"),
+        F.when(has_fallen, F.col("peak_time")).alias("peak_time"),
         F.when(has_fallen, F.col("trough_time")).alias("trough_time"),
         "recovery_time",
     )
 
 
-def _recoveries(points: DataFrame, hours: DataFrame, troughs: DataFrame) -> DataFrame:
-    """When each symbol was first back at its peak. Only the hours that got that high are searched."""
-    hours_back_up = (
-        hours.join(troughs, "symbol")
-        .where(F.col("hour") >= period_of("trough_time", HOUR_MS))
-        .where("high.price >= peak.price")
+def _deepest_falls(points: DataFrame) -> DataFrame:
+    """Each symbol's least `ratio` of a price to the peak before it, the earliest on ties.
+
+    A fall either lies within one hour, or leads from the peak of all earlier hours to an hour's
+    low. So only hourly summaries are ever ordered per symbol.
+    """
+
+    def fall(trough: Column, peak: Column) -> Column:
+        times = {"trough_time": trough.close_time, "peak_time": -peak.earliness}
+        return record(ratio=trough.price / peak.price, **times, peak_price=peak.price)
+
+    # Of equal prices the earliest is the peak, hence the negated time.
+    point, height = F.struct("price", "close_time"), record(price="price", earliness=-F.col("close_time"))
+    hours = (
+        points.select("*", hour_of())
+        .withColumn("peak", F.max(height).over(so_far(Window.partitionBy("symbol", "hour").orderBy("close_time"))))
+        .groupBy("symbol", "hour")
+        .agg(*named(high=F.max("peak"), low=F.min(point), within=F.min(fall(point, F.col("peak")))))
     )
+    across = F.when(F.isnotnull("carried"), fall(F.col("low"), F.col("carried")))
     return (
-        points.join(hours_back_up, ["symbol", "hour"])
-        .where("close_time > trough_time AND price >= peak.price")
+        hours.withColumn("carried", F.max("high").over(earlier(by_symbol("hour"))))
         .groupBy("symbol")
-        .agg(F.min("close_time").alias("recovery_time"))
+        .agg(F.min(F.least("within", across)).alias("deepest"))
+        .select("symbol", "deepest.*")
     )
 
 
@@ -134,8 +135,9 @@ def sibling_correlations(
         *named(tile_a=every_tile, tile_b="tile", symbol_b="symbol", b="log_return"),
     )
     correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    # Spark's size estimate overlooks the copies made above, so neither side may be broadcast.
     return (
-        first.join(second, ["base_asset", "hour", "tile_a", "tile_b"])
+        first.join(second.hint("merge"), ["base_asset", "hour", "tile_a", "tile_b"])
         .where("symbol_a < symbol_b")
         .groupBy("base_asset", "symbol_a", "symbol_b", "lag_hours")
         .agg(F.count("*").alias("n_hours"), F.when(_varies("a") & _varies("b"), correlation).alias("correlation"))

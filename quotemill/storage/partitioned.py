@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,6 +15,9 @@ from quotemill.storage.options import EXACT_TIMESTAMPS, PLAIN_FEED_COLUMNS
 
 MAX_PIECES = 8
 
+# Up to this many partitions, every task may as well write its own file to each.
+FEW_PARTITIONS = 16
+
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -53,14 +56,22 @@ class PartitionedTable:
         )
         return {tuple(values) for values in observation.get["written"]}
 
-    def read(self) -> DataFrame:
-        """The whole table; empty before the first write."""
-        if not self.folder.exists():
+    def read(self, among: Iterable | None = None) -> DataFrame:
+        """The table, which is empty before the first write.
+
+        With `among`, only the folders for those values of the first partition column are listed.
+        """
+        if among is None:
+            paths = [self.folder.uri] if self.folder.exists() else []
+        else:
+            wanted, stored = {(str(value),) for value in among}, self.folder.folders(f"{self.by[0]}=*")
+            paths = [self.folder / path for path in stored if partition_values(path) in wanted]
+        if not paths:
             return no_rows(self.spark, self.schema)
-        stored = self.spark.read.load(self.folder.uri, self.file_format, self.schema, **EXACT_TIMESTAMPS)
+        rows = self.spark.read.load(paths, self.file_format, self.schema, basePath=self.folder.uri, **EXACT_TIMESTAMPS)
         # Spark reads an empty partition value as null.
         text_keys = [name for name in self.by if self.schema[name].dataType == StringType()]
-        return stored.select(*self.schema.names).fillna("", text_keys)
+        return rows.select(*self.schema.names).fillna("", text_keys)
 
     def size(self) -> tuple[int, int]:
         """The number of rows, and of files that hold them."""

@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.frames import as_struct, calendar_values, no_rows
 from quotemill.storage.folders import Folder
-from quotemill.storage.partitioned import for_writing, partition_values
+from quotemill.storage.partitioned import FEW_PARTITIONS, for_writing, partition_values
 
 _WHOLE = "all"
 
@@ -55,15 +55,16 @@ class VersionedTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def commit(self, rows: DataFrame, mark: int | str | None = None, vacate: Iterable = ()) -> None:
-        """Replace the partitions that `rows` fall in, and empty any others named in `vacate`."""
-        current = self._current()
-        vacated = {str(value) for value in vacate}
-        kept = {value: path for value, path in current["folders"].items() if value not in vacated}
+    def commit(self, rows: DataFrame, mark: int | str | None = None, partitions: Collection = ()) -> None:
+        """Make `rows` the content of the table, or of its named `partitions` if it has any."""
+        current, replaced = self._current(), {str(value) for value in partitions}
+        written = self._write(rows.to(self.schema), clustered=len(replaced) <= FEW_PARTITIONS)
+        if self.by and not replaced.issuperset(written):
+            raise ValueError(f"rows fall in partitions that were not named: {sorted(written.keys() - replaced)}")
         following = {
             "version": current["version"] + 1,
             "mark": current["mark"] if mark is None else mark,
-            "folders": kept | self._write(rows.to(self.schema)),
+            "folders": {value: path for value, path in current["folders"].items() if value not in replaced} | written,
         }
         self.folder.write_text(f"versions/{following['version']:012d}.json", json.dumps(following))
 
@@ -72,7 +73,7 @@ class VersionedTable:
         fresh: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         mark: int | None = None,
-        touched: Iterable | None = None,
+        touched: Collection | None = None,
     ) -> None:
         """Store `combine` of the fresh rows and the stored rows of the partitions they touch.
 
@@ -81,9 +82,9 @@ class VersionedTable:
         """
         if mark is not None and self.has_merged(mark):
             return
-        if touched is None and self.by and self.partitions():
-            touched = calendar_values(fresh, self.by)
-        self.commit(combine(fresh.unionByName(self.read(touched))), mark)
+        if touched is None:
+            touched = calendar_values(fresh, self.by) if self.by else [_WHOLE]
+        self.commit(combine(fresh.unionByName(self.read(touched))), mark, touched)
 
     def superseded(self) -> list[str]:
         """The data folders that the current version does not use.
@@ -95,13 +96,13 @@ class VersionedTable:
         written = self.folder.folders("data/*/part=*" if self.by else "data/*")
         return [self.folder / path for path in written if path not in in_use]
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, clustered: bool) -> dict[str, str]:
         target = f"data/{uuid.uuid4().hex}"
         if self.by is None:
             rows.write.parquet(self.folder / target)
             return {_WHOLE: target}
-        parts = for_writing(rows.withColumn("part", F.col(self.by)), ["part"])
-        parts.write.partitionBy("part").parquet(self.folder / target)
+        parts = rows if clustered else for_writing(rows, [self.by])
+        parts.withColumn("part", F.col(self.by)).write.partitionBy("part").parquet(self.folder / target)
         return {partition_values(path)[0]: path for path in self.folder.folders(f"{target}/part=*")}
 
     def _current(self) -> dict:

@@ -82,7 +82,10 @@ class RetryRecovery(StreamJob):
 
 
 def _matched(attempts: DataFrame) -> DataFrame:
-    """Each attempt once, with the better of its earlier match and any that these attempts offer."""
+    """Each attempt once, with the better of its earlier match and any that these attempts offer.
+
+    Repeated log rows are gone by now, and a request has a handful of attempts, so no join key is hot.
+    """
     successes = attempts.where("is_success").select("request_id", *named(good_attempt="attempt", good_us="sent_us"))
     delay = F.col("good_us") - F.col("sent_us")
     heals = ~F.col("is_success") & (F.col("good_attempt") > F.col("attempt")) & delay.between(0, RECOVERY_US)

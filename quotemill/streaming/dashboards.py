@@ -19,7 +19,7 @@ from quotemill.operators.kpis import (
 )
 from quotemill.operators.prices import IS_READING
 from quotemill.sources.tables import read_tickers
-from quotemill.storage.partitioned import PartitionedTable
+from quotemill.storage.partitioned import FEW_PARTITIONS, PartitionedTable
 from quotemill.storage.reports import ReportStore
 from quotemill.storage.versioned import VersionedTable
 from quotemill.streaming.runtime import StreamJob, in_any_order, replay
@@ -43,10 +43,11 @@ class IncrementalKpis(StreamJob):
         self._store = ReportStore(spark, f"{path}/reports")
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
-        fresh = merge_tallies(row_tallies(with_metrics(rows), ["batch_id"]), ["batch_id"])
-        days = [day for day, _ in self._tallies.write(fresh.select("*", batch_day(), F.lit(epoch).alias("epoch")))]
-        is_touched = F.col("batch_day").isin(days) & F.col("batch_id").isin(calendar_values(rows, "batch_id"))
-        tallies = self._tallies.read().where(is_touched)
+        touched = calendar_values(rows, F.struct("batch_id", batch_day()))
+        batch_ids, days = {key.batch_id for key in touched}, {key.batch_day for key in touched}
+        fresh = merge_tallies(row_tallies(with_metrics(rows), ["batch_id"]), ["batch_id"]).select("*", batch_day())
+        self._tallies.write(fresh.withColumn("epoch", F.lit(epoch)), clustered=len(days) <= FEW_PARTITIONS)
+        tallies = self._tallies.read(days).where(F.col("batch_id").isin(batch_ids))
         self._store.write_kpis(tallies.groupBy("batch_id").agg(*kpi_aggregates(symbols_repeat=True)))
 
     def result(self) -> DataFrame:

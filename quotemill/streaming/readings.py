@@ -11,7 +11,7 @@ from quotemill.operators.joins import lookup_join
 from quotemill.operators.prices import IS_READING
 from quotemill.schema import TABLE_SCHEMAS
 from quotemill.sources.tables import read_tickers
-from quotemill.storage.partitioned import PartitionedTable
+from quotemill.storage.partitioned import FEW_PARTITIONS, PartitionedTable
 from quotemill.storage.versioned import VersionedTable
 from quotemill.streaming.runtime import StreamJob, in_any_order, in_batch_order, replay
 
@@ -39,9 +39,11 @@ class UniqueReadings(StreamJob):
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
         fresh = rows.where(IS_READING).select(*self.columns, day_of())
-        seen = self._readings.read().where(F.col("day").isin(calendar_values(fresh, "day")) & (F.col("epoch") < epoch))
+        days = calendar_values(fresh, "day")
+        seen = self._readings.read(days).where(F.col("epoch") < epoch)
         is_repeat = [fresh[column].eqNullSafe(seen[column]) for column in self.columns]
-        self._readings.write(fresh.distinct().join(seen, is_repeat, "left_anti").withColumn("epoch", F.lit(epoch)))
+        new = fresh.distinct().join(seen, is_repeat, "left_anti")
+        self._readings.write(new.withColumn("epoch", F.lit(epoch)), clustered=len(days) <= FEW_PARTITIONS)
 
     def result(self) -> DataFrame:
         return self._readings.read().select(*self.columns)

@@ -72,11 +72,12 @@ def replay(job_type: type[StreamJob], rows: DataFrame, delivery: Column, **optio
     home = Folder(spark, scratch_path(spark, "replay"))
     needed = list(job_type.columns or rows.columns)
     with home.staging() as staging:
+        feed = Folder(spark, home / staging)
         deliveries = rows.select(*needed, F.lpad(delivery, 6, "0").alias("delivery"))
-        deliveries.write.options(**PLAIN_FEED_COLUMNS).partitionBy("delivery").parquet(home / f"{staging}/due")
-        for due in home.folders(f"{staging}/due/delivery=*"):
-            home.move(due, f"arrived/{due.rpartition('=')[2]}")
-            stream = watch_folder(spark, home / "arrived/*", rows.select(*needed).schema)
+        deliveries.write.options(**PLAIN_FEED_COLUMNS).partitionBy("delivery").parquet(feed / "due")
+        for number, due in enumerate(feed.folders("due/delivery=*")):
+            feed.move(due, f"arrived/{number}")
+            stream = watch_folder(spark, feed / "arrived/*", rows.select(*needed).schema)
             job_type(spark, home / "job", **options).start(stream).awaitTermination()
     return job_type(spark, home / "job", **options).result()
 

@@ -116,8 +116,8 @@ def _merged_moods(moods: DataFrame) -> DataFrame:
 class FeedSessions(StreamJob):
     """The stretches in which each symbol was reported with no gap of over 90 minutes.
 
-    Sessions are filed by the day on which they end. One that ended more than a gap before the
-    oldest new reading cannot change, so its day is not read.
+    Sessions are filed by the day on which they end. Those that ended two days or more before the
+    oldest new reading cannot change, so they are not read.
     """
 
     columns = ("symbol", "close_time")
@@ -128,16 +128,16 @@ class FeedSessions(StreamJob):
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
         readings = rows.where(IS_READING)
-        first_day = readings.agg(F.min(day_of(F.col("close_time") - SESSION_GAP_MS))).first()[0]
-        if first_day is None or self._sessions.has_merged(epoch):
+        days = set(calendar_values(readings, day_of()))
+        if not days or self._sessions.has_merged(epoch):
             return
+        days |= {day for day in map(int, self._sessions.partitions()) if day >= min(days) - 1}
         # Readings within one gap-long block always share a session, so each block is one row.
         fresh = readings.groupBy("symbol", period_of("close_time", SESSION_GAP_MS).alias("block")).agg(
             F.min("close_time").alias("start_time"), F.max("close_time").alias("end_time"), F.count("*").alias("n_rows")
         )
-        days = [day for day in self._sessions.partitions() if int(day) >= first_day]
         stretches = fresh.drop("block").unionByName(self._sessions.read(days).drop("day"))
-        self._sessions.commit(_joined_up(stretches), epoch, vacate=days)
+        self._sessions.commit(_joined_up(stretches), epoch, days)
 
     def result(self) -> DataFrame:
         return self._sessions.read().drop("day")

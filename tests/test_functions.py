@@ -67,9 +67,10 @@ def test_cells_must_be_spelled_like_their_type(spark):
 def test_dumps_are_refused_for_their_first_fault(spark):
     statuses = {
         **dict.fromkeys(["[{}]", ' [{"a": [1]}, {}]', "[{}]%", "[{}]\n% \r\n", '[{"seal": {"x": 1}}]'], "accepted"),
+        **dict.fromkeys(['[{"a": "5%"}]', "[{}]%\u00a0\x1c"], "accepted"),
         None: "unreadable",
         **dict.fromkeys(["", "%", "[{}", "[{}][{}]", "[{}],[{}]", "[{}]%%", "[{},]", "[{'a': 1}]"], "bad_json"),
-        **dict.fromkeys(['[{"a": NaN}]', "[{}]]", "<p>", "1 2"], "bad_json"),
+        **dict.fromkeys(['[{"a": NaN}]', "[{}]]", "<p>", "1 2", " \n", "[{}]% x"], "bad_json"),
         **dict.fromkeys(["null", "{}", "7", '"[{}]"'], "not_array"),
         **dict.fromkeys(["[]", " [\n] "], "empty_array"),
         **dict.fromkeys(["[{}, null]", '["{}"]', "[[{}]]", "[{}, 1]", '[{}, ""]', "[[]]"], "bad_element"),

@@ -119,7 +119,7 @@ def test_a_stored_model_assigns_new_pairs_and_ignores_constant_features(spark, t
     assert_same_rows(assigned.select("symbol", "cluster_id"), [("quiet", 0), ("busy", 1)])
 
 
-def test_direction_is_predicted_at_least_as_well_as_by_the_last_return(spark, data_dir, tmp_path):
+def test_direction_is_predicted_about_as_well_as_by_the_last_return(spark, data_dir, tmp_path):
     held_out = f"""
         WITH {sql.RETURNS}, examples AS (
             SELECT a.*, b.r > 0 AS went_up FROM returns a JOIN returns b ON (a.symbol, a.hour + 1) = (b.symbol, b.hour)

@@ -48,14 +48,21 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_commit_changes_only_its_partitions_and_spares_earlier_readers(spark, tmp_path):
     schema = "day bigint, value string"
     table = VersionedTable(spark, str(tmp_path), schema, by="day")
-    table.commit(frame(spark, schema, [(1, "kept"), (2, "old"), (3, "gone")]))
+    table.commit(frame(spark, schema, [(1, "kept"), (2, "old"), (3, "gone")]), partitions=range(99))
     earlier = table.read()
-    table.commit(frame(spark, schema, [(2, "new")]), vacate=[3])
+    table.commit(frame(spark, schema, [(2, "new")]), partitions=[2, 3])
     assert_same_rows(table.read(), [(1, "kept"), (2, "new")])
     assert_same_rows(earlier, [(1, "kept"), (2, "old"), (3, "gone")])
     assert [path.rpartition("/")[2] for path in table.superseded()] == ["part=2", "part=3"]
 
 
+def test_rows_outside_the_named_partitions_are_refused(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "day bigint", by="day")
+    with pytest.raises(ValueError, match="not named"):
+        table.commit(frame(spark, "day bigint", [(1,), (2,)]), partitions=[2])
+    assert table.read().isEmpty()
+
+
 def test_loading_batches_leaves_the_files_of_the_others_alone(spark, tmp_path):
     history = history_by_batch(spark, str(tmp_path))
     history.write(frame(spark, "tickers", [ticker("A", 1), *[ticker("OLD", 1, batch_id=SECOND_BATCH)] * 2]))
