@@ -57,20 +57,19 @@ def best_paths(links: DataFrame, start: str, first_label: Column, next_label: Co
     labels = links.sparkSession.range(1).select(
         F.lit(start).alias("node"), first_label.alias("label"), F.lit(True).alias("improved")
     )
-    n_improved = 1
-    while n_improved:
+    followed = links.where(F.col("src") == start).withColumn("label", first_label)
+    while True:
         previous = labels
-        frontier = previous.where("improved").select(F.col("node").alias("src"), "label")
-        offers = lookup_join(links, frontier, "src").select("dst", next_label, F.lit(True))
         # An offer that only equals a node's label loses, since false sorts before true.
         best = (
             previous.withColumn("improved", F.lit(False))
-            .union(offers)
+            .union(followed.select("dst", next_label, F.lit(True)))
             .groupBy("node")
             .agg(F.min(F.struct("label", "improved")).alias("best"))
         )
         labels, counts = materialize_measured(best.select("node", "best.*"), n_improved=F.count_if("improved"))
         release(previous)
-        n_improved = counts["n_improved"]
-    release(links)
-    return labels.drop("improved")
+        if counts["n_improved"] == 0:
+            release(links)
+            return labels.drop("improved")
+        followed = lookup_join(links, labels.where("improved").select(F.col("node").alias("src"), "label"), "src")
