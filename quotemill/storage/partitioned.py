@@ -18,7 +18,8 @@ MAX_PIECES = 8
 # Up to this many partitions, every task may as well write its own file to each.
 FEW_PARTITIONS = 16
 
-_BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# What Spark writes in a folder's name for an empty value.
+BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class PartitionedTable:
@@ -105,4 +106,4 @@ def for_writing(rows: DataFrame, by: Sequence[str], max_pieces: int = MAX_PIECES
 def partition_values(path: str) -> tuple[str, ...]:
     """The values that the `column=value` segments of a path stand for."""
     texts = (segment.partition("=")[2] for segment in path.split("/") if "=" in segment)
-    return tuple("" if text == _BLANK_PARTITION else unquote(text) for text in texts)
+    return tuple("" if text == BLANK_PARTITION else unquote(text) for text in texts)

@@ -30,6 +30,11 @@ def test_landed_rows_come_back_unchanged(area, awkward):
     assert_same_rows(area.read(), awkward)
 
 
+def test_ids_that_are_no_folder_names_come_back_unchanged(spark, area):
+    rows = frame(spark, "tickers", [ticker("A", 1, batch_id=batch_id) for batch_id in ("", "a/b", "1+1=2%")])
+    assert_same_rows(area.read(area.land(rows)), rows)
+
+
 def test_batches_with_and_without_a_source_are_read_together(spark, area):
     area.land(frame(spark, "tickers", [ticker("A", 1)]).drop("source"))
     area.land(frame(spark, "tickers", [ticker("B", 1, batch_id=f"{FIRST_BATCH}_test", source="saved")]))
