@@ -106,11 +106,11 @@ class PieceModel:
     def _merge_side_by_side(self, words: np.ndarray, salts: np.ndarray, limit: int) -> np.ndarray:
         """Run the agendas of equally long words, one per column. A symbol that is merged away becomes -1.
 
-        A last row of `_no_piece` stands after each word and, reached by a negative index, before it.
+        Each word is a ring of linked symbols, closed by a last row of `_no_piece` that merges with none.
         """
         length, n_words = words.shape
         symbols, salts = np.append(words, np.full(n_words, self._no_piece)), salts.ravel()
-        following, preceding = np.arange(len(symbols)) + n_words, np.arange(len(symbols)) - n_words
+        following, preceding = (np.roll(np.arange(len(symbols)), shift) for shift in (-n_words, n_words))
         agenda = np.full(len(symbols), _NOTHING_DUE)
         changed = np.arange(words.size)
         while len(changed):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.buffers import flat_bytes, ranges, slices, true_runs
-from quotemill.llm.columns import digest, document_key, text_or_empty, unpack_row, whole_row
+from quotemill.llm.columns import digest, document_key, text_or_empty, unpack_row, whole_row, with_fields
 from quotemill.llm.suffix_array import permuted_common_prefixes, suffix_array
 from quotemill.llm.tables import read_documents, store, store_counted
 from quotemill.storage.scratch import release
