@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 import re
+import time
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from contextlib import suppress
@@ -25,7 +26,7 @@ from quotemill.jobs.restatement import HourlyBars
 from quotemill.jobs.star_schema import StarSchema
 from quotemill.schema import TABLE_SCHEMAS
 from quotemill.sources.exchange import FIRST_PAUSE_S
-from quotemill.sources.inbox import restore_inbox, watch_inbox
+from quotemill.sources.inbox import restore_inbox
 from quotemill.sources.landing import LandingArea
 from quotemill.sources.tables import read_pairs, read_table, read_tickers, table_path
 from quotemill.storage.documents import DocumentStore
@@ -98,11 +99,9 @@ def process(spark: SparkSession, args: Namespace) -> None:
 
 
 def load_history(spark: SparkSession, args: Namespace) -> None:
-    """Add to the `tickers` table the landed batches that it lacks."""
-    area, stored = LandingArea(spark, args.landing), history.history_by_batch(spark, table_path(args.data, "tickers"))
-    held = set() if args.replace else {batch_id for (batch_id,) in stored.partitions()}
-    wanted = [batch_id for batch_id in area.batches() if batch_id >= args.since and batch_id not in held]
-    history.load_batches(stored, area.read(wanted))
+    """Load into the `tickers` table the landed batches that are new or have changed."""
+    stored = history.history_by_batch(spark, table_path(args.data, "tickers"))
+    history.load_landed(stored, LandingArea(spark, args.landing), args.since, args.replace)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -153,8 +152,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def stream_dumps(spark: SparkSession, args: Namespace) -> None:
     """Follow an inbox, landing and archiving its dumps as they arrive."""
-    dumps = watch_inbox(spark, args.inbox, clear_to=args.archive)
-    arrivals.DumpInbox(spark, args.state, args.landing).start(dumps, args.every).awaitTermination()
+    job = arrivals.DumpInbox(spark, args.state, args.landing)
+    pause_s = args.every and _seconds(spark, args.every)
+    job.take_from(args.inbox, args.archive)
+    while args.every:
+        time.sleep(pause_s)
+        job.take_from(args.inbox, args.archive)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -174,6 +177,10 @@ def _document_store(spark: SparkSession, args: Namespace) -> DocumentStore | Non
     return DocumentStore(spark, args.store, dict(args.store_option)) if args.store else None
 
 
+def _seconds(spark: SparkSession, interval: str) -> float:
+    return spark.range(1).select(F.expr(f"INTERVAL '{interval}'")).first()[0].total_seconds()
+
+
 def _report_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
     with suppress(AttributeError, TypeError, ValueError):
         found = pkgutil.resolve_name(f"quotemill.{name}")

@@ -3,78 +3,115 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from quotemill.errors import RowCountError
+from quotemill.errors import JobError, RowCountError
 from quotemill.frames import as_struct
 from quotemill.functions.cells import CSV_DIALECT
+from quotemill.functions.windows import earlier
 from quotemill.schema import TABLE_SCHEMAS
-from quotemill.sources.landing import HEADER, rows_per_batch, write_csv
+from quotemill.sources.landing import HEADER, batch_named, rows_per_batch, write_csv
 from quotemill.sources.tables import read_tickers
+from quotemill.storage.files import join_files, list_files, read_files, write_files
 from quotemill.storage.folders import Folder
-from quotemill.storage.options import EXACT_TIMESTAMPS, MULTI_LINE
+from quotemill.storage.options import EXACT_TIMESTAMPS
 from quotemill.storage.partitioned import for_writing
-from quotemill.storage.scratch import scratch_path
+from quotemill.storage.scratch import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_TASK = 200_000
+ROWS_PER_PART = 200_000
+FILE_NAME = "tickers.csv"
 
+# Sorts before the parts that Spark writes.
+_HEADER_PART = "header"
 
-def export_batches(tickers: DataFrame, destination: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+
+def export_batches(tickers: DataFrame, destination: str, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Write a new folder with one CSV file per batch, check it, and return its rows read back.
 
-    A batch of more than `rows_per_task` rows is written in parts by many tasks, and the file
-    system then joins the parts. Only on a store that cannot join files does it stream through one.
+    All tasks format the rows, in parts. A file system such as HDFS then joins a batch's parts
+    without copying them. On any other, one task per batch streams their bytes into one file.
     """
-    folder = Folder(tickers.sparkSession, destination)
-    expected = rows_per_batch(tickers)
-    large = [batch_id for batch_id, n_rows in expected.items() if n_rows > rows_per_task]
-    if large and not folder.can_concatenate():
-        log.warning("%s cannot join files, so each batch is written by one task", folder.uri)
-        large = []
-
-    is_large = F.col("batch_id").isin(large)
-    whole = tickers.where(~is_large).repartition("batch_id")
-    with_line_breaks = write_csv(whole, folder.uri, ["batch_id"], lines_per_file=0)
-    if large:
-        with_line_breaks |= _write_in_parts(tickers.where(is_large), folder, rows_per_task)
-
-    exported = _read_back(tickers.sparkSession, folder, with_line_breaks)
-    differences = expected.items() ^ rows_per_batch(exported).items()
+    spark = tickers.sparkSession
+    folder = Folder(spark, destination)
+    if folder.exists():
+        raise JobError(f"{folder.uri} exists already")
+    with folder.staging() as staging:
+        rows = for_writing(tickers, ["batch_id"])
+        written = write_csv(rows, folder / staging, ["batch_id"], header=False, lines_per_file=rows_per_part)
+        batches = folder.folders(f"{staging}/batch_id=*")
+        parts = _parts_with_headers(spark, [folder / batch for batch in batches])
+        joined = _join_in_place(folder, batches) if folder.can_concatenate() else _join_by_tasks(parts)
+        for batch in batches:
+            folder.move(f"{batch}/{joined}", f"{batch.removeprefix(staging + '/')}/{FILE_NAME}")
+
+    exported = _read_back(folder, parts, written.with_line_breaks)
+    differences = written.rows_per_batch.items() ^ rows_per_batch(exported).items()
     if differences:
         raise RowCountError(f"rows written and read back differ: {sorted(differences)}")
-    log.info("%d rows exported in %d files", sum(expected.values()), len(expected))
+    log.info("%d rows exported in %d files", sum(written.rows_per_batch.values()), len(batches))
     return exported
 
 
-def _write_in_parts(rows: DataFrame, folder: Folder, rows_per_task: int) -> set[str]:
-    with folder.staging() as staging:
-        parts = for_writing(rows, ["batch_id"])
-        with_line_breaks = write_csv(parts, folder / staging, ["batch_id"], header=False, lines_per_file=rows_per_task)
-        for staged in folder.folders(f"{staging}/batch_id=*"):
-            folder.write_text(f"{staged}/header", ",".join(HEADER) + "\n")
-            pieces = [f"{staged}/header", *folder.files(f"{staged}/part-*")]
-            folder.concatenate(pieces, f"{staged.removeprefix(staging + '/')}/tickers.csv")
-    return with_line_breaks
-
-
-def _read_back(spark: SparkSession, folder: Folder, with_line_breaks: set[str]) -> DataFrame:
-    """Files are split among tasks, except those of the batches in which a value spans lines."""
-    fields = as_struct(TABLE_SCHEMAS["tickers"])
-    schema = StructType([StructField(name, field.dataType) for name, field in zip(("batch_id", *HEADER), fields)])
+def _parts_with_headers(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Put a header into each folder, and store all parts with the `start` that they have when joined."""
+    paths = F.lit([f"{folder}/{_HEADER_PART}" for folder in folders]).cast("array<string>")
+    header = F.lit((",".join(HEADER) + "\n").encode())
+    write_files(spark.range(1).select(F.explode(paths).alias("path"), header.alias("content")))
+    start = F.zeroifnull(F.sum("size").over(earlier(Window.partitionBy("folder").orderBy("path"))))
+    return materialize(list_files(spark, folders).withColumn("start", start))
+
 
-    def scan(**options) -> DataFrame:
-        reader = spark.read.options(header=True, **CSV_DIALECT, **EXACT_TIMESTAMPS, **options)
-        return reader.csv(folder.uri, schema).select(*schema.names).toDF(*fields.names).fillna("", ["batch_id"])
+def _join_in_place(folder: Folder, batches: list[str]) -> str:
+    """Append each batch's parts to its header. HDFS joins only files that lie in one folder."""
+    for batch in batches:
+        folder.concatenate(f"{batch}/{_HEADER_PART}", folder.files(f"{batch}/part-*"))
+    return _HEADER_PART
 
+
+def _join_by_tasks(parts: DataFrame) -> str:
+    in_order = parts.groupBy("folder").agg(F.sort_array(F.collect_list("path")).alias("parts"))
+    join_files(in_order.withColumn("path", F.concat("folder", F.lit(f"/{FILE_NAME}"))))
+    return FILE_NAME
+
+
+def _read_back(folder: Folder, parts: DataFrame, with_line_breaks: set[str]) -> DataFrame:
+    """Every file is shared among tasks. One whose values span lines is split where its parts were joined."""
+    spark, fields, options = parts.sparkSession, as_struct(TABLE_SCHEMAS["tickers"]), CSV_DIALECT | EXACT_TIMESTAMPS
+    schema = StructType([StructField(name, field.dataType) for name, field in zip(("batch_id", *HEADER), fields)])
+    by_lines = spark.read.options(header=True, **options).csv(folder.uri, schema)
+    by_lines = by_lines.select(*schema.names).toDF(*fields.names).fillna("", ["batch_id"])
     if not with_line_breaks:
-        return scan()
-    spans_lines = F.col("batch_id").isin(with_line_breaks)
-    return scan().where(~spans_lines).union(scan(**MULTI_LINE).where(spans_lines))
+        return by_lines
+
+    batch, spans_lines = F.substring_index("folder", "/", -1), F.col("batch_id").isin(with_line_breaks)
+    spans = parts.where("start > 0").select(
+        batch_named(F.substring_index(batch, "=", -1)),
+        F.concat_ws("/", F.lit(folder.uri), batch, F.lit(FILE_NAME)).alias("path"),
+        "start",
+        "size",
+    )
+    spans = spans.where(spans_lines).repartition(spark.sparkContext.defaultParallelism, "path", "start")
+    records = read_files(spans, ("start", "size")).mapInArrow(_records, "batch_id string, record string")
+    cells = F.from_csv("record", StructType(fields.fields[1:]).toDDL(), options)
+    return by_lines.where(~spans_lines).union(records.withColumn("cells", cells).select("batch_id", "cells.*"))
+
+
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut CSV text at the line feeds that follow an even number of quotes."""
+    for part in (row for batch in batches for row in batch.to_pylist()):
+        data = np.frombuffer(part["content"], np.uint8)
+        feeds, quotes = np.flatnonzero(data == ord("\n")), np.flatnonzero(data == ord('"'))
+        ends = feeds[np.searchsorted(quotes, feeds) % 2 == 0].tolist()
+        records = [part["content"][after + 1 : end].decode() for after, end in zip([-1, *ends], ends)]
+        yield pa.record_batch({"batch_id": [part["batch_id"]] * len(records), "record": records})
 
 
 def batch_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Documents for the dashboards' document store: KPIs, volume lists, and each pair's day."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,11 @@ DAY_DOCUMENT_SCHEMA = (
 )
 
 
-def send_batches(reports: ReportStore, batch_ids: Iterable[str], store: DocumentStore) -> None:
-    """Add the KPI records and volume lists of published batches to the document store."""
+def send_batches(reports: ReportStore, batch_ids: Collection[str], store: DocumentStore) -> None:
+    """Send the KPI records and volume lists of published batches to the document store."""
     is_wanted = F.col("batch_id").isin(*batch_ids)
     store.add_kpis(reports.kpis().where(is_wanted))
-    store.add_lists(reports.lists().where(is_wanted))
+    store.add_lists(reports.lists().where(is_wanted), batch_ids)
 
 
 def day_documents(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -58,16 +58,20 @@ def symbol_day_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the KPI document of every batch in the history as JSON and read the documents back."""
+    """Send every batch's KPI document to JSON files twice, as a rerun would, and read back the one copy."""
     store = _json_store(spark)
-    store.add_kpis(kpi_records(with_metrics(read_tickers(spark, data_dir))))
+    with cached(kpi_records(with_metrics(read_tickers(spark, data_dir)))) as records:
+        store.add_kpis(records)
+        store.add_kpis(records)
     return store.read(STATS).drop("_id")
 
 
 def top_list_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the list documents of every batch in the history as JSON and read both sides back."""
+    """Send every batch's list documents to JSON files twice, and read back the one copy of both sides."""
     store = _json_store(spark)
-    store.add_lists(batch_lists(with_metrics(read_tickers(spark, data_dir))))
+    with cached(batch_lists(with_metrics(read_tickers(spark, data_dir)))) as lists:
+        store.add_lists(lists)
+        store.add_lists(lists)
     smallest, largest = (store.read(name).select(F.lit(side).alias("side"), "*") for side, name in LISTS.items())
     return smallest.union(largest).drop("_id")
 

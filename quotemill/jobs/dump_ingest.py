@@ -4,27 +4,33 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.errors import IngestError
-from quotemill.frames import session_defaults
 from quotemill.functions.payloads import ACCEPTED
 from quotemill.operators.records import as_dump_batch, ticker_records
-from quotemill.sources.inbox import batch_of_pickup, pickup_folders, read_dump_files, restore_inbox, screen_dumps
+from quotemill.sources.inbox import (
+    archive_dumps,
+    batch_of_pickup,
+    described,
+    pick_up,
+    pickup_folders,
+    read_pickups,
+    restore_inbox,
+    screen_dumps,
+    with_payloads,
+)
 from quotemill.sources.landing import LandingArea
 from quotemill.sources.tables import read_table
-from quotemill.storage.files import move_files
 from quotemill.storage.folders import Folder
-from quotemill.storage.partitioned import FEW_PARTITIONS
+from quotemill.storage.partitioned import FEW_PARTITIONS, PartitionedTable
 from quotemill.storage.scratch import materialize_measured, release, scratch_path
 
 log = logging.getLogger(__name__)
 
-# Dumps are mostly a few kilobytes. Spark reckons 4 MiB per file, which would give a task 32 of them.
-_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+_REJECT_SCHEMA = "path string, picked_at timestamp, reason string, pickup string"
 
 
 @dataclass(frozen=True)
@@ -41,40 +47,32 @@ def ingest_dumps(
 ) -> DumpIngest:
     """Land the good dumps of an inbox, each pickup replacing its own batch, and then archive them.
 
-    Loose files count as picked up at `picked_at`, by default now. Refused dumps stay in the inbox
-    and are appended to `rejects` with their reason. A dump that cannot be archived stays too, and
-    its landing stands. Archiving moves files and neither deletes nor overwrites any.
+    Loose files first move into the pickup of `picked_at`, by default now. Refused dumps stay in their
+    pickup, and are listed once in `rejects` with their reason. A dump that cannot be archived stays
+    too, and its landing stands. Archiving moves files and neither deletes nor overwrites any.
     """
-    source, store = Folder(spark, inbox), Folder(spark, archive)
-    if not source.exists():
-        raise IngestError(f"the inbox {source.uri} is missing")
-    picked_at = picked_at or datetime.now(timezone.utc)
+    files, store = pick_up(spark, inbox, picked_at), Folder(spark, archive)
     is_accepted = F.col("status") == ACCEPTED
-    with session_defaults(spark, _SMALL_FILES):
-        dumps, found = materialize_measured(
-            _screened_files(spark, [source.uri, *(source / name for name in pickup_folders(source))], picked_at),
-            n_refused=F.count_if(~is_accepted),
-            pickups=F.collect_set(F.when(is_accepted, F.col("pickup"))),
-        )
-    refused = dumps.where(~is_accepted).select("path", "picked_at", F.col("status").alias("reason"))
-    refused.write.parquet(rejects, "append")
+    dumps, found = materialize_measured(
+        screen_dumps(with_payloads(described(files))).drop("payload"),
+        n_refused=F.count_if(~is_accepted),
+        pickups=F.collect_set(F.when(is_accepted, F.col("pickup"))),
+    )
+    refused = dumps.where(~is_accepted).withColumnRenamed("status", "reason")
+    PartitionedTable(spark, rejects, _REJECT_SCHEMA, ["pickup"]).write(refused, max_pieces=1)
     log.info("%d dumps refused, listed in %s", found["n_refused"], rejects)
 
     accepted = dumps.where(is_accepted)
-    records = ticker_records(_with_archived(accepted, found["pickups"], store, picked_at), "picked_at")
-    area, are_few = LandingArea(spark, landing), len(found["pickups"]) <= FEW_PARTITIONS
-    rows_per_batch = area.report_rows(area.land(as_dump_batch(records, "picked_at"), replace=True, clustered=are_few))
+    records = as_dump_batch(ticker_records(_with_archived(accepted, found["pickups"], store), "picked_at"), "picked_at")
+    area = LandingArea(spark, landing)
+    area.land(records, replace=True, clustered=len(found["pickups"]) <= FEW_PARTITIONS)
 
-    n_unarchived = _archive(accepted, store)
-    release(dumps)
-    return DumpIngest(rows_per_batch, found["n_refused"], n_unarchived)
+    ingest = DumpIngest(area.report_rows(), found["n_refused"], archive_dumps(accepted, store))
+    release(files, dumps)
+    return ingest
 
 
-def _screened_files(spark: SparkSession, folders: list[str], picked_at: datetime) -> DataFrame:
-    return screen_dumps(read_dump_files(spark, folders, picked_at)).drop("payload")
-
-
-def _with_archived(accepted: DataFrame, pickups: list[str], store: Folder, picked_at: datetime) -> DataFrame:
+def _with_archived(accepted: DataFrame, pickups: list[str], store: Folder) -> DataFrame:
     """Add the dumps of the same batches that an earlier run has archived.
 
     A run that stopped while archiving leaves part of a pickup in the inbox. Replacing the batch by
@@ -84,20 +82,11 @@ def _with_archived(accepted: DataFrame, pickups: list[str], store: Folder, picke
     archived = [store / name for name in pickup_folders(store) if batch_of_pickup(name) in landing_now]
     if not archived:
         return accepted
-    earlier = _screened_files(accepted.sparkSession, archived, picked_at)
+    earlier = screen_dumps(read_pickups(accepted.sparkSession, archived)).drop("payload")
     not_redelivered = earlier.join(accepted, ["pickup", "file_name"], "left_anti")
     return accepted.unionByName(not_redelivered)
 
 
-def _archive(accepted: DataFrame, store: Folder) -> int:
-    target = F.concat_ws("/", F.lit(store.uri), "pickup", "file_name")
-    moves = move_files(accepted.select("path", target.alias("target")))
-    n_failed, example = moves.agg(F.count("error"), F.min(F.concat("path", F.lit(": "), "error"))).first()
-    if n_failed:
-        log.warning("%d landed dumps were not archived, such as %s", n_failed, example)
-    return n_failed
-
-
 def dump_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every recorded dump from an inbox and return the rows as the landed files hold them."""
     work = scratch_path(spark, "dump-ingest")

@@ -13,7 +13,7 @@ from quotemill.functions.batches import batch_day
 from quotemill.functions.cells import typed_cell
 from quotemill.operators.joins import lookup_join, with_known_size
 from quotemill.schema import LANDED_COLUMNS, TABLE_SCHEMAS
-from quotemill.sources.landing import data_lines, with_cells
+from quotemill.sources.landing import LandingArea, data_lines, with_cells
 from quotemill.sources.tables import read_table, read_tickers
 from quotemill.storage.partitioned import PartitionedTable
 from quotemill.storage.scratch import scratch_path
@@ -67,6 +67,24 @@ def load_batches(history: PartitionedTable, delivered: DataFrame) -> DataFrame:
     )
 
 
+def load_landed(history: PartitionedTable, area: LandingArea, since: str = "", replace: bool = False) -> list[str]:
+    """Load the landed batches that are new or have changed, or with `replace` all, and return their ids.
+
+    Streams and runs of the same second add pieces to a batch after it has landed. So each partition
+    notes the fingerprint that its batch had before it was read.
+    """
+    batches = [batch_id for batch_id in area.batches() if batch_id >= since]
+    notes = {batch_id: f"batch_id={batch_id}/_LOADED_{area.fingerprint(batch_id)}" for batch_id in batches}
+    due = [batch_id for batch_id in batches if replace or not history.folder.exists(notes[batch_id])]
+    if due:
+        loaded = history.write(area.read(due))
+        history.withdraw({(batch_id,) for batch_id in due} - loaded)
+        for (batch_id,) in loaded:
+            history.folder.write_text(notes[batch_id], "")
+    log.info("%d batches loaded", len(due))
+    return due
+
+
 def compact(history: PartitionedTable, compacted: PartitionedTable, full_days: int = FULL_DAYS) -> Compaction:
     """Rewrite a history by day, thinned. The source is only read, so a stop loses nothing."""
     if compacted.folder.uri == history.folder.uri:

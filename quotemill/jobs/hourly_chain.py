@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotemill.frames import cached, calendar_values
 from quotemill.functions.batches import batch_id_at
 from quotemill.jobs.documents import send_batches
-from quotemill.jobs.snapshot_ingest import ingest_snapshots
+from quotemill.jobs.snapshot_ingest import ingest_snapshots, run_folder
 from quotemill.operators.kpis import KPI_INPUTS, batch_lists, kpi_records, with_metrics
 from quotemill.sources.landing import LandingArea
 from quotemill.sources.tables import read_table
@@ -50,7 +50,7 @@ class HourlyChain:
     def land(self, responses: DataFrame, runs: DataFrame) -> list[Run]:
         """Ingest the runs in `responses` that have neither landed nor failed yet, and return those that fail."""
         unfinished = self._not_ingested(runs)
-        attempts = responses.where(F.col("run_id").isin(list(unfinished)))
+        attempts, runs = (rows.where(F.col("run_id").isin(list(unfinished))) for rows in (responses, runs))
         due = [unfinished[run_id] for run_id in calendar_values(attempts, "run_id")]
         if not due:
             return []
@@ -81,7 +81,7 @@ class HourlyChain:
         self.ledger.note(due, COMPLETED)
 
     def outcomes(self) -> DataFrame:
-        """Each run's `status`, with the KPI record that it published, unless another job has replaced that."""
+        """Each run's `status`, with its KPI record as it stands, even if another job has published it again."""
         return self.ledger.statuses().select("run_id", "status").join(self.store.kpis(), "run_id", "left")
 
     def _not_ingested(self, runs: DataFrame) -> dict[int, Run]:
@@ -92,7 +92,7 @@ class HourlyChain:
 
 
 def _folder_of(run: Run) -> str:
-    return f"{run.batch_id}/run_id={run.run_id}"
+    return run_folder(run.batch_id, run.run_id)
 
 
 def hourly_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,27 +18,29 @@ log = logging.getLogger(__name__)
 
 
 def publish_latest(area: LandingArea, store: ReportStore, created_at: str | None = None) -> str:
-    """Publish the newest landed batch and return its id. Only that batch's files are read, and only once."""
-    batch_id = area.newest_batch()
-    labels = {"batch_id": F.lit(batch_id), "created_at": F.lit(created_at).cast("string")}
-    read = Observation()
+    """Publish the newest landed batch and return its id. Only that batch's files are read, and only once.
+
+    A batch that was published before keeps its `run_id`, and its `created_at` unless one is given.
+    """
+    batch_id, read = area.newest_batch(), Observation()
     with cached(with_metrics(area.read([batch_id])).select("batch_id", *KPI_INPUTS)) as metrics:
+        store.write_lists(store.with_labels(batch_lists(metrics), [batch_id]), [batch_id])
         # Aggregating without a key gives a batch of no rows its record too.
-        record = kpi_records(metrics, keys=()).withColumns(labels)
-        store.write_kpis(record.observe(read, F.sum("n_rows").alias("n_rows")))
-        store.write_lists(batch_lists(metrics), [batch_id])
+        record = store.with_labels(kpi_records(metrics, keys=()).withColumn("batch_id", F.lit(batch_id)), [batch_id])
+        record = record.withColumn("created_at", F.coalesce(F.lit(created_at), "created_at"))
+        store.write_kpis(record.observe(read, F.max("n_rows").alias("n_rows")))
     log.info("batch %s: %d rows read and published", batch_id, read.get["n_rows"])
     return batch_id
 
 
 def backfill_kpis(tickers: DataFrame, store: ReportStore) -> None:
-    """Store the KPI record of every batch, as the hourly runs would have left them."""
-    store.write_kpis(kpi_records(with_metrics(tickers)))
+    """Store the KPI record of every batch, as the hourly runs would have left them. Stored labels stay."""
+    store.write_kpis(store.with_labels(kpi_records(with_metrics(tickers))))
 
 
 def backfill_lists(tickers: DataFrame, store: ReportStore) -> None:
-    """Store both volume lists of every batch."""
-    store.write_lists(batch_lists(with_metrics(tickers)), calendar_values(tickers, "batch_id"))
+    """Store both volume lists of every batch, under the run that has published it, if any has."""
+    store.write_lists(store.with_labels(batch_lists(with_metrics(tickers))), calendar_values(tickers, "batch_id"))
 
 
 def batch_report(store: ReportStore, batch_id: str) -> DataFrame:

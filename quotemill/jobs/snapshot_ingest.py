@@ -8,21 +8,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.frames import calendar_values
+from quotemill.functions.batches import batch_id_at
 from quotemill.functions.payloads import ACCEPTED
 from quotemill.operators.joins import lookup_join
 from quotemill.operators.records import as_snapshot, ticker_records
 from quotemill.sources.landing import LandingArea
 from quotemill.sources.responses import request_answers
 from quotemill.sources.tables import read_table
-from quotemill.storage.partitioned import FEW_PARTITIONS
+from quotemill.storage.partitioned import FEW_PARTITIONS, PartitionedTable
 from quotemill.storage.scratch import materialize_measured, release, scratch_path
 
 log = logging.getLogger(__name__)
 
+_REJECT_SCHEMA = "run_id bigint, request_id bigint, reason string"
+
 
 @dataclass(frozen=True)
 class SnapshotIngest:
-    """What an ingest did: the folders of its batches, their rows, and how many requests failed."""
+    """The folders of the runs that have landed, now or before, the rows written now, and the requests rejected."""
 
     folders: list[str]
     rows_per_batch: dict[str, int]
@@ -30,27 +34,41 @@ class SnapshotIngest:
 
 
 def ingest_snapshots(responses: DataFrame, runs: DataFrame, landing: str, rejects: str) -> SnapshotIngest:
-    """Land the accepted answers of all `runs`, and append the other requests to `rejects`.
+    """Land the accepted answers of all `runs`, and list each run's other requests once in `rejects`.
 
-    A batch is stamped with its run's start. Runs that have landed before are left untouched, and a
+    A batch is stamped with its run's start. Runs that have landed before are not even parsed, and a
     run without an accepted answer lands nothing. Within the batch's folder the files lie under the
     run's id, which keeps apart two runs that started in the same second.
     """
-    is_accepted = F.col("status") == ACCEPTED
+    spark, is_accepted = responses.sparkSession, F.col("status") == ACCEPTED
+    area = LandingArea(spark, landing)
+    landed_before = _landed_runs(area, runs)
     answers, counts = materialize_measured(
-        _answers_of_runs(responses, runs),
+        _answers_of_runs(responses.where(~F.col("run_id").isin(list(landed_before))), runs),
         n_rejected=F.count_if(~is_accepted),
         n_runs=F.size(F.collect_set("started_at")),
     )
-    rejected = answers.where(~is_accepted).select("run_id", "request_id", F.col("status").alias("reason"))
-    rejected.write.parquet(rejects, "append")
+    are_few = counts["n_runs"] <= FEW_PARTITIONS
+    rejected = answers.where(~is_accepted).withColumnRenamed("status", "reason")
+    PartitionedTable(spark, rejects, _REJECT_SCHEMA, ["run_id"]).write(rejected, clustered=are_few)
     log.info("%d requests rejected, listed in %s", counts["n_rejected"], rejects)
 
-    area = LandingArea(responses.sparkSession, landing)
     records = as_snapshot(ticker_records(answers.where(is_accepted), "run_id", "started_at"), "started_at")
-    folders = area.land(records, piece="run_id", clustered=counts["n_runs"] <= FEW_PARTITIONS)
+    folders = area.land(records, piece="run_id", clustered=are_few)
     release(answers)
-    return SnapshotIngest(folders, area.report_rows(folders), counts["n_rejected"])
+    return SnapshotIngest([*landed_before.values(), *folders], area.report_rows(), counts["n_rejected"])
+
+
+def run_folder(batch_id: str, run_id: int) -> str:
+    """Where in the landing area a run's files lie."""
+    return f"{batch_id}/run_id={run_id}"
+
+
+def _landed_runs(area: LandingArea, runs: DataFrame) -> dict[int, str]:
+    batches = set(area.batches())
+    logged = calendar_values(runs, F.struct(batch_id_at("started_at"), "run_id")) if batches else []
+    folders = {run.run_id: run_folder(*run) for run in logged if run.batch_id in batches}
+    return {run_id: folder for run_id, folder in folders.items() if area.folder.exists(folder)}
 
 
 def _answers_of_runs(responses: DataFrame, runs: DataFrame) -> DataFrame:

@@ -1,28 +1,31 @@
 """The inbox of saved JSON dumps.
 
-A dump is one whole UTF-8 file. It lies either loose in the inbox, or in a pickup folder whose name
-is the UTC time at which it was picked up, such as `20240301T151802.240665Z`.
+A dump is one whole UTF-8 file, of any name, size and age. It arrives loose in the inbox. Before it is
+read it moves into a pickup folder, named after the UTC time of the pickup, such as
+`20240301T151802.240665Z`. That fixes its batch, however often a job has to try again.
 """
 
 from __future__ import annotations
 
-import re
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.errors import IngestError
 from quotemill.functions.batches import batch_id_at
 from quotemill.functions.clock import microsecond_text
 from quotemill.functions.payloads import ACCEPTED, payload_status, without_trailer
 from quotemill.schema import DUMP_SUFFIX
-from quotemill.storage.files import find_empty_files, write_files
+from quotemill.storage.files import list_files, move_files, read_files, write_files
 from quotemill.storage.folders import Folder
+from quotemill.storage.scratch import materialize_measured
+
+log = logging.getLogger(__name__)
 
 _PICKUP = r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d\.\d{6})Z"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def screen_dumps(dumps: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def screen_dumps(dumps: DataFrame) -> DataFrame:
 
 def pickup_folders(root: Folder) -> list[str]:
     """The names of the pickup folders in an inbox or archive."""
-    return [name for name in root.folders() if re.fullmatch(_PICKUP, name)]
+    return root.folders(f"{'[0-9]' * 8}T{'[0-9]' * 6}.{'[0-9]' * 6}Z")
 
 
 def batch_of_pickup(name: str) -> str:
@@ -48,56 +51,64 @@ def batch_of_pickup(name: str) -> str:
     return name.partition(".")[0].replace("T", "_") + DUMP_SUFFIX
 
 
-def read_dump_files(spark: SparkSession, folders: Sequence[str], picked_at: datetime) -> DataFrame:
-    """The files directly in `folders`: `path`, `file_name`, `pickup`, `picked_at` and `payload`.
+def pick_up(spark: SparkSession, inbox: str, picked_at: datetime | None = None) -> DataFrame:
+    """Move the loose files into the pickup of `picked_at`, by default now, and store the `path` of every dump.
 
-    Files outside a pickup folder count as picked up at `picked_at`. The payload is null for a
-    file that is not UTF-8.
+    Raises IngestError if the inbox is missing or a file cannot be moved.
     """
-    contents = spark.read.load(list(folders), "binaryFile", _FILE_SCHEMA).select("path", _payload())
-    empty = find_empty_files(spark.createDataFrame(pa.table({"folder": list(folders)})))
-    parent = F.expr("split_part(path, '/', -2)")
-    loose = picked_at.astimezone(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
-    return (
-        contents.unionByName(empty.withColumn("payload", F.lit("")))
-        .withColumn("pickup", F.when(parent.rlike(rf"\A{_PICKUP}\z"), parent).otherwise(loose))
-        .withColumn("picked_at", F.to_timestamp_ltz(F.regexp_replace("pickup", _PICKUP, "$1-$2-$3T$4:$5:$6Z")))
-        .select("path", _file_name(), "pickup", "picked_at", "payload")
+    root = Folder(spark, inbox)
+    if not root.exists():
+        raise IngestError(f"the inbox {root.uri} is missing")
+    pickup = root / (picked_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
+    target = F.when(F.col("folder") == root.uri, F.concat(F.lit(f"{pickup}/"), _file_name())).otherwise(F.col("path"))
+    files = list_files(spark, [root.uri, *(root / name for name in pickup_folders(root))])
+    moves = move_files(files.withColumn("target", target)).select(F.col("target").alias("path"), "error")
+    picked, found = materialize_measured(moves, error=F.min("error"))
+    if found["error"]:
+        raise IngestError(f"a dump could not be picked up: {found['error']}")
+    return picked
+
+
+def described(files: DataFrame) -> DataFrame:
+    """Each `path` in a pickup folder with what it tells: `pickup`, `file_name`, `picked_at` and a `dump_id`."""
+    return files.select("path", F.expr("split_part(path, '/', -2) AS pickup"), _file_name()).withColumns(
+        {
+            "picked_at": F.to_timestamp_ltz(F.regexp_replace("pickup", _PICKUP, "$1-$2-$3T$4:$5:$6Z")),
+            "dump_id": F.xxhash64("pickup", "file_name"),
+        }
     )
 
 
-def watch_inbox(spark: SparkSession, inbox: str, clear_to: str | None = None) -> DataFrame:
-    """The files arriving in `inbox` as a stream with the columns of the `json_dumps` table.
+def with_payloads(dumps: DataFrame) -> DataFrame:
+    """Add the text of each `path` as `payload`, which is null for a file that is not UTF-8."""
+    return read_files(dumps).withColumn("payload", F.expr("try_validate_utf8(string(content))")).drop("content")
 
-    A file counts as picked up when it was last modified, which a restart cannot change. With
-    `clear_to`, Spark moves each file there some time after its micro-batch has been committed.
-    """
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    if clear_to:
-        reader = reader.options(cleanSource="archive", sourceArchiveDir=clear_to)
-    return reader.load(inbox).select(
-        F.xxhash64("path", "modificationTime").alias("dump_id"),
-        _file_name(),
-        F.col("modificationTime").alias("picked_at"),
-        _payload(),
-    )
+
+def read_pickups(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The dumps in some pickup folders, described and with their payloads."""
+    return with_payloads(described(list_files(spark, folders)))
 
 
-def restore_inbox(dumps: DataFrame, inbox: str) -> int:
+def archive_dumps(dumps: DataFrame, archive: Folder) -> int:
+    """Move described dumps to the same pickups in the archive, and return how many had to stay."""
+    target = F.concat_ws("/", F.lit(archive.uri), "pickup", "file_name")
+    n_failed, example = move_files(dumps.withColumn("target", target)).agg(F.count("error"), F.min("error")).first()
+    if n_failed:
+        log.warning("%d landed dumps were not archived, such as %s", n_failed, example)
+    return n_failed
+
+
+def restore_inbox(dumps: DataFrame, inbox: str) -> None:
     """Put the files recorded in a `json_dumps` table back into an inbox, to ingest them again.
 
     Files are named by `dump_id`, since their own names repeat. A dump recorded as unreadable
-    comes back as a byte that is not UTF-8, and so stays unreadable. Returns the number of files.
+    comes back as a byte that is not UTF-8, and so stays unreadable.
     """
     root = Folder(dumps.sparkSession, inbox)
     root.make()
     second = F.translate(batch_id_at("picked_at"), "_", "T")
     path = F.format_string("%s/%s.%sZ/%d.json", F.lit(root.uri), second, microsecond_text("picked_at"), "dump_id")
-    return write_files(dumps.select(path.alias("path"), F.expr("coalesce(binary(payload), X'FF') AS content")))
-
-
-def _payload() -> Column:
-    return F.expr("try_validate_utf8(string(content)) AS payload")
+    write_files(dumps.select(path.alias("path"), F.expr("coalesce(binary(payload), X'FF') AS content")))
 
 
 def _file_name() -> Column:

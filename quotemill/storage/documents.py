@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.frames import cached, as_struct
+from quotemill.frames import as_struct, cached
 from quotemill.functions.clock import microsecond_text, utc_text
 from quotemill.schema import SIDES
+from quotemill.storage.partitioned import PartitionedTable
 
 STATS = "stats"
 LISTS = {side: f"batch_top_20_{side}" for side in SIDES}
@@ -24,43 +25,63 @@ _LIST_MEMBERS = "_id string, batch_id string, list_rank int, symbol string, last
 
 COLLECTIONS = {STATS: _KPI_MEMBERS} | dict.fromkeys(LISTS.values(), _LIST_MEMBERS)
 
+_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "xml")
+
 
 class DocumentStore:
-    """Appends KPI records and volume lists to three collections.
+    """Sends KPI records and volume lists to three collections.
 
     `source` and `options` are those of a Spark writer, with `{collection}` wherever the
     collection's name belongs. For example `json` with `{"path": "/exports/{collection}"}`, or
     `mongodb` with `{"database": "market", "collection": "{collection}"}`.
+
+    Files lie in one folder per batch, which sending the batch again replaces, unless `append` is
+    set. Any other store is appended to, and can tell a document that it has by its `_id`.
     """
 
-    def __init__(self, spark: SparkSession, source: str, options: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, source: str, options: Mapping[str, str], append: bool = False):
         if not any("{collection}" in value for value in options.values()):
             raise ValueError("one of the options must hold {collection}")
         self._spark = spark
         self._source = source
-        self._options = options
+        self._options = {"ignoreNullFields": "false", **options}
+        self._replaces = source.lower() in _FILE_FORMATS and not append
 
     def add_kpis(self, records: DataFrame) -> None:
-        """Append one document per KPI record. Its time is UTC text, without a fraction of zero."""
+        """Send one document per KPI record. Its time is UTC text, without a fraction of zero."""
         fraction = F.nullif(microsecond_text("latest_ingestion"), F.lit("000000"))
         time_text = F.when(F.isnotnull("latest_ingestion"), F.concat_ws(".", utc_text("latest_ingestion"), fraction))
-        self._append(STATS, records.withColumns({"_id": F.col("batch_id"), "current_timestamp": time_text}))
+        self._send(STATS, records.withColumns({"_id": F.col("batch_id"), "current_timestamp": time_text}))
+
+    def add_lists(self, lists: DataFrame, batch_ids: Collection[str] = ()) -> None:
+        """Send one document per list entry to the collection of its side.
 
-    def add_lists(self, lists: DataFrame) -> None:
-        """Append one document per list entry to the collection of its side."""
+        Those of `batch_ids` that no longer have a list lose the files of their earlier one.
+        """
         documents = lists.withColumnsRenamed({"last_price": "lastPrice", "quote_volume": "quoteVolume"})
         with cached(documents.withColumn("_id", F.concat_ws("/", "batch_id", "list_rank"))) as keyed:
             for side, collection in LISTS.items():
-                self._append(collection, keyed.where(F.col("side") == side))
+                self._send(collection, keyed.where(F.col("side") == side), batch_ids)
 
     def read(self, collection: str) -> DataFrame:
         """All documents of one of the `COLLECTIONS`."""
+        if self._replaces:
+            return self._files(collection).read().drop("batch")
         return self._spark.read.load(format=self._source, schema=COLLECTIONS[collection], **self._for(collection))
 
-    def _append(self, collection: str, rows: DataFrame) -> None:
+    def _send(self, collection: str, rows: DataFrame, batch_ids: Collection[str] = ()) -> None:
         documents = rows.to(as_struct(COLLECTIONS[collection]))
-        writer = documents.write.option("ignoreNullFields", False).options(**self._for(collection))
-        writer.save(format=self._source, mode="append")
+        if self._replaces:
+            files = self._files(collection)
+            written = files.write_small_partitions(documents.withColumn("batch", F.col("batch_id")))
+            files.withdraw({(batch_id,) for batch_id in batch_ids} - written)
+        else:
+            documents.write.save(format=self._source, mode="append", **self._for(collection))
+
+    def _files(self, collection: str) -> PartitionedTable:
+        """The batch id is kept in each document as well as in its folder's name, since importers see only lines."""
+        schema = f"{COLLECTIONS[collection]}, batch string"
+        return PartitionedTable(self._spark, schema=schema, by=["batch"], file_format=self._source, **self._for(collection))
 
     def _for(self, collection: str) -> dict[str, str]:
         return {name: value.replace("{collection}", collection) for name, value in self._options.items()}

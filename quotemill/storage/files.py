@@ -6,16 +6,68 @@ Paths are fully qualified, as `Folder` and Spark's file sources give them.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+_FILES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 16 * 2**20
 
-def write_files(files: DataFrame) -> int:
-    """Write each row's `content` to its `path`, and return the number of files."""
+
+def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The `folder`, `path` and `size` of each file directly in some folders, shared evenly among tasks.
+
+    Unlike Spark's file sources, this includes empty files and names that start with `_` or `.`.
+    It leaves out only what Hadoop itself puts there: checksum files, and copies still in progress.
+    """
+
+    def is_hadoops(name: str) -> bool:
+        return name.endswith("._COPYING_") or name.startswith(".") and name.endswith(".crc")
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores = _Stores()
+        for uri in (folders[number] for batch in batches for number in batch["id"].to_pylist()):
+            store, path = stores.locate(uri)
+            entries = store.get_file_info(arrow_fs.FileSelector(path))
+            files = [entry for entry in entries if entry.is_file and not is_hadoops(entry.base_name)]
+            for first in range(0, len(files), _FILES_PER_BATCH):
+                some = files[first : first + _FILES_PER_BATCH]
+                rows = [{"folder": uri, "path": f"{uri}/{file.base_name}", "size": file.size} for file in some]
+                yield pa.RecordBatch.from_pylist(rows)
+
+    listing = spark.range(len(folders)).mapInArrow(list_folders, "folder string, path string, size bigint")
+    return shared_among_cores(listing)
+
+
+def read_files(files: DataFrame, span: tuple[str, str] | None = None) -> DataFrame:
+    """Add the bytes of each `path` as `content`. `span` names two columns with a start and a size to read."""
+
+    def read_one(stores: _Stores, file: dict) -> bytes:
+        store, path = stores.locate(file["path"])
+        with store.open_input_file(path) as stream:
+            return stream.read_at(file[span[1]], file[span[0]]) if span else stream.read()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores = _Stores()
+        for batch in batches:
+            contents, n_bytes = [], 0
+            for end, file in enumerate(batch.select(["path", *(span or ())]).to_pylist(), 1):
+                contents.append(read_one(stores, file))
+                n_bytes += len(contents[-1])
+                if n_bytes >= _BYTES_PER_BATCH or end == len(batch):
+                    yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                    contents, n_bytes = [], 0
+
+    return files.mapInArrow(read, files.withColumn("content", F.lit(None).cast("binary")).schema)
+
+
+def write_files(files: DataFrame) -> None:
+    """Write each row's `content` to its `path`."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores = _Stores()
@@ -26,45 +78,44 @@ def write_files(files: DataFrame) -> int:
                     stream.write(content.as_buffer())
             yield batch.select(["path"])
 
-    return files.select("path", "content").mapInArrow(write, "path string").count()
-
+    _run(shared_among_cores(files.select("path", "content")).mapInArrow(write, "path string"))
 
-def find_empty_files(folders: DataFrame) -> DataFrame:
-    """The `path` of each visible file of no bytes directly in a `folder`.
 
-    Spark's file sources pass over such files without a word.
-    """
+def join_files(files: DataFrame) -> None:
+    """Write to each row's `path` the bytes of the files in its array `parts`. A file appears whole or not at all."""
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores = _Stores()
         for batch in batches:
-            for uri in batch["folder"].to_pylist():
-                store, path = stores.locate(uri)
-                found = [
-                    f"{uri}/{entry.base_name}"
-                    for entry in store.get_file_info(arrow_fs.FileSelector(path))
-                    if entry.is_file and entry.size == 0 and entry.base_name[0] not in "._"
-                ]
-                yield pa.record_batch({"path": pa.array(found, pa.string())})
+            for file in batch.to_pylist():
+                store, path = stores.locate(file["path"])
+                draft = f"{path}-{uuid.uuid4().hex}"
+                with store.open_output_stream(draft, compression=None) as stream:
+                    for part in file["parts"]:
+                        with store.open_input_stream(stores.locate(part)[1], compression=None) as source:
+                            while chunk := source.read_buffer(_BYTES_PER_BATCH):
+                                stream.write(chunk)
+                store.move(draft, path)
+            yield batch.select(["path"])
 
-    return folders.mapInArrow(find, "path string")
+    _run(shared_among_cores(files.select("path", "parts")).mapInArrow(join, "path string"))
 
 
 def move_files(moves: DataFrame) -> DataFrame:
     """Move each `path` to its `target` on the same file system when the result is computed.
 
-    Gives the `path` and an `error`, which is null on success. A target is never overwritten, and
-    a file that an earlier attempt of the task has already moved counts as a success.
+    Gives the `target` and an `error`, which is null on success. A target is never overwritten, and
+    a file that is there already, or that an earlier attempt of the task has moved, counts as a success.
     """
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores = _Stores()
         for batch in batches:
             routes = zip(batch["path"].to_pylist(), batch["target"].to_pylist())
-            errors = [_move_one(stores, source, target) for source, target in routes]
-            yield pa.record_batch({"path": batch["path"], "error": pa.array(errors, pa.string())})
+            errors = [None if source == target else _move_one(stores, source, target) for source, target in routes]
+            yield pa.record_batch({"target": batch["target"], "error": pa.array(errors, pa.string())})
 
-    return moves.select("path", "target").mapInArrow(move, "path string, error string")
+    return moves.select("path", "target").mapInArrow(move, "target string, error string")
 
 
 def _move_one(stores: _Stores, source_uri: str, target_uri: str) -> str | None:
@@ -72,15 +123,24 @@ def _move_one(stores: _Stores, source_uri: str, target_uri: str) -> str | None:
         store, source = stores.locate(source_uri)
         target_store, target = stores.prepare(target_uri)
         if target_store is not store:
-            return "the target is on another file system"
+            return f"{source_uri}: the target is on another file system"
         if store.get_file_info(target).is_file:
-            return "the target exists" if store.get_file_info(source).is_file else None
+            return f"{source_uri}: the target exists" if store.get_file_info(source).is_file else None
         store.move(source, target)
     except OSError as error:
-        return str(error)
+        return f"{source_uri}: {error}"
     return None
 
 
+def shared_among_cores(files: DataFrame) -> DataFrame:
+    """Deal rows out by `path`. Going by the bytes of the rows, Spark would leave them to one task."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, F.xxhash64("path"))
+
+
+def _run(work: DataFrame) -> None:
+    work.write.save(format="noop", mode="overwrite")
+
+
 class _Stores:
     """The file systems that one task has connected to, and the folders it has made."""
 

@@ -77,17 +77,20 @@ class Folder:
         finally:
             stream.close()
 
+    def size(self, relative: str = "") -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(relative)).getLength()
+
     def can_concatenate(self) -> bool:
-        """Whether the file system joins files by itself, as HDFS does without copying."""
-        return self._plain_fs().hasPathCapability(self._path(""), "fs.capability.paths.concat")
+        """Whether the file system joins files without copying them, as HDFS does."""
+        return self._fs.hasPathCapability(self._path(""), "fs.capability.paths.concat")
 
-    def concatenate(self, sources: list[str], target: str) -> None:
-        """Turn files into one new file that holds their bytes in the order given."""
+    def concatenate(self, target: str, sources: list[str]) -> None:
+        """Append files to a file in the same folder, after which they are gone."""
         paths = self._spark.sparkContext._gateway.new_array(self._to_path, len(sources))
         for position, source in enumerate(sources):
             paths[position] = self._path(source)
-        self._plain_fs().create(self._path(target), False).close()
-        self._plain_fs().concat(self._path(target), paths)
+        self._fs.concat(self._path(target), paths)
 
     def staging(self, prefix: str = "_staging") -> StagingFolder:
         """A new subfolder for unfinished or intermediate output."""
@@ -96,10 +99,6 @@ class Folder:
     def _path(self, relative: str):
         return self._to_path(self / relative)
 
-    def _plain_fs(self):
-        """The local file system's checksum layer hides that it can join files."""
-        return self._fs.getRawFileSystem() if self.uri.startswith("file:") else self._fs
-
     def _matches(self, pattern: str, directories: bool) -> list[str]:
         statuses = self._fs.globStatus(self._path(pattern)) or []
         return sorted(self._relative(status) for status in statuses if status.isDirectory() == directories)
@@ -116,15 +115,15 @@ class StagingFolder:
 
     def __init__(self, parent: Folder, prefix: str):
         self._parent = parent
-        self._name = f"{prefix}-{uuid.uuid4().hex}"
-        self.uri = parent / self._name
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.uri = parent / self.name
 
-    def discard(self) -> None:
-        """Delete the folder and all that was written to it."""
-        self._parent._fs.delete(self._parent._path(self._name), True)
+    def discard(self, inside: str = "") -> None:
+        """Delete the folder and all that was written to it, or only one subfolder."""
+        self._parent._fs.delete(self._parent._path(f"{self.name}/{inside}"), True)
 
     def __enter__(self) -> str:
-        return self._name
+        return self.name
 
     def __exit__(self, *exception) -> None:
         self.discard()

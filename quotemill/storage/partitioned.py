@@ -30,13 +30,20 @@ class PartitionedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, by: Sequence[str], file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        by: Sequence[str],
+        file_format: str = "parquet",
+        **options: str,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = as_struct(schema)
         self.by = list(by)
         self.file_format = file_format
+        self._options = EXACT_TIMESTAMPS | options
 
     def write(self, rows: DataFrame, clustered: bool = False, max_pieces: int = MAX_PIECES) -> set[tuple]:
         """Replace the partitions that `rows` fall in, and return their values.
@@ -51,12 +58,17 @@ class PartitionedTable:
         (
             rows.observe(observation, F.collect_set(F.struct(*self.by)).alias("written"))
             .write.format(self.file_format)
-            .options(partitionOverwriteMode="dynamic", **EXACT_TIMESTAMPS, **PLAIN_FEED_COLUMNS)
+            .options(partitionOverwriteMode="dynamic", **self._options, **PLAIN_FEED_COLUMNS)
             .partitionBy(*self.by)
             .save(self.folder.uri, mode="overwrite")
         )
         return {tuple(values) for values in observation.get["written"]}
 
+    def write_small_partitions(self, rows: DataFrame) -> set[tuple]:
+        """`write`, with folders of a few rows shared among all cores. Spark would leave them to one task."""
+        n_tasks = self.spark.sparkContext.defaultParallelism
+        return self.write(rows.repartition(n_tasks, F.xxhash64(*self.by)), clustered=True)
+
     def read(self, among: Iterable | None = None) -> DataFrame:
         """The table, which is empty before the first write.
 
@@ -69,7 +81,7 @@ class PartitionedTable:
             paths = [self.folder / path for path in stored if partition_values(path) in wanted]
         if not paths:
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.load(paths, self.file_format, self.schema, basePath=self.folder.uri, **EXACT_TIMESTAMPS)
+        rows = self.spark.read.load(paths, self.file_format, self.schema, basePath=self.folder.uri, **self._options)
         # Spark reads an empty partition value as null.
         text_keys = [name for name in self.by if self.schema[name].dataType == StringType()]
         return rows.select(*self.schema.names).fillna("", text_keys)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotemill.schema import KPI_SCHEMA, LIST_SCHEMA, SIDES
 from quotemill.storage.partitioned import PartitionedTable
@@ -32,15 +31,24 @@ class ReportStore:
 
     def write_kpis(self, records: DataFrame) -> None:
         """Store KPI records. An empty `created_at` becomes null."""
-        _write_small_partitions(self._stats, records.to(self._stats.schema).replace("", None, "created_at"))
+        self._stats.write_small_partitions(records.to(self._stats.schema).replace("", None, "created_at"))
 
     def write_lists(self, lists: DataFrame, batch_ids: Iterable[str]) -> None:
         """Store the lists of some batches. An empty list is not written, and an earlier version of it goes."""
         had_lists = self._lists.folder.exists()
-        written = _write_small_partitions(self._lists, lists)
+        written = self._lists.write_small_partitions(lists)
         if had_lists:
             self._lists.withdraw({(side, batch_id) for batch_id in batch_ids for side in SIDES} - written)
 
+    def with_labels(self, rows: DataFrame, batch_ids: Iterable[str] | None = None) -> DataFrame:
+        """Give rows that are to be published again the `run_id` and `created_at` stored for their batch.
+
+        A batch that several runs have published gets its rows once for each. Naming the `batch_ids`
+        saves reading the records of all others.
+        """
+        labels = self._stats.read(batch_ids).select("batch_id", "run_id", "created_at")
+        return rows.join(labels, "batch_id", "left")
+
     def kpis(self) -> DataFrame:
         """Every stored KPI record."""
         return self._stats.read()
@@ -48,9 +56,3 @@ class ReportStore:
     def lists(self) -> DataFrame:
         """Every stored list entry, by `side` and `list_rank`."""
         return self._lists.read()
-
-
-def _write_small_partitions(table: PartitionedTable, rows: DataFrame) -> set[tuple]:
-    """Share folders of a few rows among all cores. Going by bytes, Spark would leave them to one task."""
-    n_tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return table.write(rows.repartition(n_tasks, F.xxhash64(*table.by)), clustered=True)

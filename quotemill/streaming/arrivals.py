@@ -1,5 +1,7 @@
 """Jobs on the way in: landing dumps as they arrive, and following failed fetches."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,17 +11,21 @@ from quotemill.functions.payloads import ACCEPTED
 from quotemill.functions.structs import named, record
 from quotemill.operators.records import as_dump_batch, ticker_records
 from quotemill.schema import TABLE_SCHEMAS
-from quotemill.sources.inbox import screen_dumps
+from quotemill.sources.inbox import archive_dumps, described, pick_up, screen_dumps, with_payloads
 from quotemill.sources.landing import LandingArea
 from quotemill.sources.responses import distinct_attempts
 from quotemill.sources.tables import read_table
+from quotemill.storage.files import shared_among_cores
+from quotemill.storage.folders import Folder
 from quotemill.storage.partitioned import PartitionedTable
+from quotemill.storage.scratch import materialize_measured, release
 from quotemill.storage.versioned import VersionedTable
-from quotemill.streaming.runtime import StreamJob, in_any_order, replay
+from quotemill.streaming.runtime import StreamJob, in_any_order, replay, watch_folder
 
 RECOVERY_US = 120_000_000
 
 _DAY_US = 1_000 * DAY_MS
+_FILE_KEY = ["picked_at", "file_name"]
 _SHELF_SCHEMA = f"{TABLE_SCHEMAS['json_dumps']}, outcome string, n_records bigint, shelf string, epoch bigint"
 _ATTEMPT_SCHEMA = (
     "request_id bigint, attempt int, run_id bigint, http_status int, is_success boolean, "
@@ -37,6 +43,31 @@ class DumpInbox(StreamJob):
         super().__init__(spark, path)
         self.area = LandingArea(spark, landing or f"{path}/landing")
         self._dumps = PartitionedTable(spark, f"{path}/dumps", _SHELF_SCHEMA, ["shelf", "epoch"])
+        self._journal = Folder(spark, f"{path}/journal")
+
+    def take_from(self, inbox: str, archive: str, picked_at: datetime | None = None) -> None:
+        """Land the files that have come into an inbox since the last call, and move the good ones to `archive`.
+
+        Spark's file source passes over empty and hidden files, and would archive refused ones. So
+        new files are entered in a journal, which the stream follows. Files leave only after it has
+        committed their records, and whatever a stop leaves undone is done by the next call.
+        """
+        files = pick_up(self.spark, inbox, picked_at)
+        self._enter_new(described(files))
+        self.start(watch_folder(self.spark, self._journal / "entry-*", TABLE_SCHEMAS["json_dumps"])).awaitTermination()
+        landed = self._dumps.read(["archive"])
+        archive_dumps(described(files).join(landed, _FILE_KEY, "left_semi"), Folder(self.spark, archive))
+        release(files)
+
+    def _enter_new(self, dumps: DataFrame) -> None:
+        self._journal.make("entry-0")
+        entered = self.spark.read.schema(TABLE_SCHEMAS["json_dumps"]).parquet(self._journal / "entry-*")
+        new, found = materialize_measured(dumps.join(entered, _FILE_KEY, "left_anti"), n_files=F.count("*"))
+        if found["n_files"]:
+            with self._journal.staging("_entry") as staging:
+                with_payloads(shared_among_cores(new)).select(*entered.columns).write.parquet(self._journal / staging)
+                self._journal.move(staging, staging.removeprefix("_"))
+        release(new)
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
         dumps = screen_dumps(rows).withColumn("epoch", F.lit(epoch))

@@ -14,6 +14,9 @@ from quotemill.storage.folders import Folder
 from quotemill.storage.options import PLAIN_FEED_COLUMNS
 from quotemill.storage.scratch import scratch_path
 
+# By default Spark ignores files a week older than the newest, and `mv` keeps a file's age.
+_ANY_FILE_AGE = "100000d"
+
 
 class StreamJob(ABC):
     """A job whose checkpoint and outputs all lie under `path`; a new instance there resumes it."""
@@ -47,8 +50,8 @@ class StreamJob(ABC):
 def watch_folder(
     spark: SparkSession, path: str, schema: str | StructType, max_bytes_per_trigger: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a table's folder or its partitions, as a stream."""
-    reader = spark.readStream.schema(schema)
+    """The Parquet files that arrive in a table's folder or its partitions, however old, as a stream."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(path)

@@ -1,16 +1,19 @@
 """Fetching, the two ingests and the hourly chain. All responses and dumps are made up for the tests."""
 
 from datetime import timedelta
+from http.client import IncompleteRead
 from unittest import mock
+from urllib.error import HTTPError, URLError
 
 import pytest
 
 from quotemill.errors import IngestError
 from quotemill.jobs.dump_ingest import DumpIngest, ingest_dumps
+from quotemill.jobs.history import history_by_batch, load_landed
 from quotemill.jobs.hourly_chain import HourlyChain
-from quotemill.jobs.publish import publish_latest
+from quotemill.jobs.publish import backfill_kpis, backfill_lists, publish_latest
 from quotemill.jobs.snapshot_ingest import ingest_snapshots
-from quotemill.sources.exchange import attempts
+from quotemill.sources.exchange import TIMEOUT_S, attempts, http_get
 from quotemill.sources.landing import LandingArea
 from quotemill.storage.reports import ReportStore
 from tests.support import (
@@ -21,6 +24,7 @@ from tests.support import (
     frame,
     instant,
     payload,
+    rows_of,
     stopping_at,
     ticker,
 )
@@ -65,11 +69,34 @@ def test_a_request_is_given_up_after_five_attempts():
     assert [attempt["attempt"] for attempt in attempts("any", lambda url: (503, None), 0)] == [1, 2, 3, 4, 5]
 
 
+@pytest.mark.parametrize(
+    ("failure", "status"),
+    [
+        (HTTPError("any", 429, "Too Many Requests", {}, None), 429),
+        (TimeoutError(), None),
+        (URLError("no route"), None),
+        (IncompleteRead(b"["), None),
+    ],
+)
+def test_a_refusal_gives_its_status_and_no_response_gives_none(failure, status):
+    with mock.patch("quotemill.sources.exchange.urlopen", side_effect=failure) as urlopen:
+        assert http_get("https://exchange.example") == (status, None)
+    urlopen.assert_called_once_with("https://exchange.example", timeout=TIMEOUT_S)
+
+
+def test_a_response_gives_its_status_and_text():
+    with mock.patch("quotemill.sources.exchange.urlopen") as urlopen:
+        urlopen().__enter__().configure_mock(status=200, read=lambda: '["Ø"]'.encode())
+        assert http_get("https://exchange.example") == (200, '["Ø"]')
+
+
 def test_first_answers_land_and_the_other_requests_are_reported(spark, logs, tmp_path):
     ingest = ingest_snapshots(*logs, f"{tmp_path}/landing", f"{tmp_path}/rejects")
     assert (ingest.rows_per_batch, ingest.n_rejected) == ({FIRST_BATCH: 2, THIRD_BATCH: 1}, 4)
+    again = ingest_snapshots(*logs, f"{tmp_path}/landing", f"{tmp_path}/rejects")
+    assert (again.folders, again.rows_per_batch) == (ingest.folders, {})
     assert_same_rows(
-        spark.read.parquet(f"{tmp_path}/rejects"),
+        spark.read.parquet(f"{tmp_path}/rejects").select("run_id", "request_id", "reason"),
         [(2, 20, "unanswered"), (2, 21, "empty_array"), (2, 22, "not_array"), (9, 90, "unknown_run")],
     )
 
@@ -116,6 +143,25 @@ def test_the_chain_shares_its_reports_with_other_publishers(spark, chain, logs):
     assert_same_rows(chain().store.kpis().select("batch_id"), [(FIRST_BATCH,), (THIRD_BATCH,), (newest,)])
 
 
+def test_a_batch_that_is_published_again_keeps_its_run_and_label(spark, chain, logs):
+    responses, runs = logs
+    chain().run(responses, runs.fillna("2024-03-01"))
+    before = rows_of(chain().outcomes()), rows_of(chain().store.lists())
+    publish_latest(chain().area, chain().store)
+    backfill_kpis(chain().area.read(), chain().store)
+    backfill_lists(chain().area.read(), chain().store)
+    assert (rows_of(chain().outcomes()), rows_of(chain().store.lists())) == before
+
+
+def test_the_history_takes_in_a_piece_that_lands_later(spark, tmp_path):
+    area, history = LandingArea(spark, f"{tmp_path}/landing"), history_by_batch(spark, f"{tmp_path}/history")
+    for epoch, symbol in enumerate("AB"):
+        area.land(frame(spark, "tickers", [ticker(symbol, 1)]).selectExpr("*", f"{epoch} AS epoch"), piece="epoch")
+        assert load_landed(history, area) == [FIRST_BATCH]
+    assert load_landed(history, area) == []
+    assert_same_rows(history.read().select("symbol"), [("A",), ("B",)])
+
+
 class TestDumps:
     @pytest.fixture(autouse=True)
     def folders(self, spark, tmp_path):
@@ -125,9 +171,9 @@ class TestDumps:
         (self.root / path).parent.mkdir(parents=True, exist_ok=True)
         (self.root / path).write_bytes(content.encode() if isinstance(content, str) else content)
 
-    def ingest(self) -> DumpIngest:
+    def ingest(self, hours_later: int = 0) -> DumpIngest:
         paths = (f"{self.root}/{name}" for name in ("inbox", "landing", "archive", "rejects"))
-        return ingest_dumps(self.spark, *paths, picked_at=START)
+        return ingest_dumps(self.spark, *paths, picked_at=START + timedelta(hours=hours_later))
 
     def names_in(self, folder: str) -> set[str]:
         return {path.name for path in file_states(self.root / folder)}
@@ -163,3 +209,18 @@ class TestDumps:
         self.put(f"archive/{PICKUP}/a.json", payload("A"))
         self.put(f"inbox/{PICKUP}/b.json", payload("B", "C"))
         assert self.ingest().rows_per_batch == {DUMP_BATCH: 3}
+
+    def test_a_loose_dump_that_could_not_be_archived_lands_once_and_rejects_are_listed_once(self):
+        self.put("inbox/a.json", payload("A"))
+        self.put("inbox/bad.json", "[")
+        self.put(f"archive/{PICKUP}", "a file where the folder should be")
+        for hours_later in range(2):
+            assert self.ingest(hours_later) == DumpIngest({DUMP_BATCH: 1}, n_refused=1, n_unarchived=1)
+        assert LandingArea(self.spark, f"{self.root}/landing").read().count() == 1
+        assert self.spark.read.parquet(f"{self.root}/rejects").count() == 1
+
+    def test_hidden_names_land_but_copies_in_progress_wait(self):
+        for name in ("_b.json", ".c.json", "d.json._COPYING_"):
+            self.put(f"inbox/{name}", payload("A"))
+        assert self.ingest() == DumpIngest({DUMP_BATCH: 2}, n_refused=0, n_unarchived=0)
+        assert (self.root / "inbox/d.json._COPYING_").exists()

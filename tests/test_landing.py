@@ -1,6 +1,8 @@
 """Landing CSV batches, reading them back, processing and exporting them. Damaged lines are made up."""
 
 import csv
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -22,7 +24,7 @@ def area(spark, tmp_path):
 def awkward(spark):
     written = instant("2024-03-01T23:59:59.999999")
     rows = [ticker(symbol, " 1.50", timestamp_ingestion=written, last_id=-1) for symbol in AWKWARD_SYMBOLS]
-    return frame(spark, "tickers", [*rows, {"batch_id": SECOND_BATCH}])
+    return frame(spark, "tickers", [*rows, {"batch_id": SECOND_BATCH}, ticker('"', 1, batch_id=SECOND_BATCH)])
 
 
 def test_landed_rows_come_back_unchanged(area, awkward):
@@ -74,6 +76,13 @@ def test_a_long_file_is_restored_in_parts_that_each_have_a_header(spark, area):
     assert_same_rows(area.read().select("ask_price"), [(str(number),) for number in range(2, 11)])
 
 
+def test_only_a_line_feed_ends_a_line_and_only_a_cut_drops_a_quote(spark, area):
+    cells = {'"""",x': ('"', "x"), 'a,""""': ("a", '"'), 'a,"': ("a", None), "a\rb,c": ("a\rb", "c"), '"a,"': ("a,", None)}
+    area.restore(frame(spark, "landed_lines", [(FIRST_BATCH, "f", *line) for line in enumerate(cells, 2)]))
+    area.folder.write_text(f"{SECOND_BATCH}/windows.csv", 'header\r\n1,2\r\n\r\n3,"4"\r\n')
+    assert_same_rows(area.read().select("ask_price", "ask_qty"), [*cells.values(), ("1", "2"), ("3", "4")])
+
+
 def test_damaged_lines_are_quarantined_until_their_batch_is_repaired(spark, tmp_path):
     sound = ",".join(["1"] * 21 + ["2024-03-01T00:00:00Z", "2024-03-01"])
     damaged = {"1,2": "2 cells", sound.replace("1", "NaN", 1): "bad ask_price", f"{sound},a,b": "25 cells"}
@@ -89,12 +98,22 @@ def test_damaged_lines_are_quarantined_until_their_batch_is_repaired(spark, tmp_
     assert (table.sound().count(), table.quarantined().count()) == (2, 0)
 
 
-@pytest.mark.parametrize("rows_per_task", [3, 1_000])
-def test_each_batch_is_exported_as_one_plain_csv_file(awkward, tmp_path, rows_per_task):
-    assert_same_rows(export_batches(awkward, f"{tmp_path}/export", rows_per_task), awkward)
+@pytest.mark.parametrize("rows_per_part", [3, 1_000])
+def test_each_batch_is_exported_as_one_plain_csv_file(awkward, tmp_path, rows_per_part):
+    assert_same_rows(export_batches(awkward, f"{tmp_path}/export", rows_per_part), awkward)
 
     (path,) = file_states(tmp_path / "export" / f"batch_id={FIRST_BATCH}")
     with path.open(newline="", encoding="utf-8") as file:
         header, *rows = csv.reader(file)
     assert tuple(header) == HEADER
     assert sorted(row[HEADER.index("symbol")] for row in rows) == sorted(symbol or "" for symbol in AWKWARD_SYMBOLS)
+
+
+def test_a_store_that_joins_files_is_asked_to_join_them_within_one_folder(awkward, tmp_path):
+    def concatenate(folder: Folder, target: str, sources: list[str]) -> None:
+        target, *sources = (Path((folder / path).removeprefix("file:")) for path in (target, *sources))
+        assert {source.parent for source in sources} == {target.parent}
+        target.write_bytes(b"".join(path.read_bytes() for path in (target, *sources)))
+
+    with mock.patch.multiple(Folder, can_concatenate=lambda _: True, concatenate=concatenate):
+        assert_same_rows(export_batches(awkward, f"{tmp_path}/export", rows_per_part=3), awkward)

@@ -105,6 +105,16 @@ def test_documents_have_the_members_that_the_dashboards_read(spark, store, tmp_p
         assert_same_rows(entries, [(f"{FIRST_BATCH}/1", "A", 2.0, 9.0)])
 
 
+@pytest.mark.parametrize(("append", "n_records", "n_entries"), [(False, 1, 0), (True, 3, 2)])
+def test_a_batch_sent_again_is_replaced_unless_appending(spark, store, tmp_path, append, n_records, n_entries):
+    documents = DocumentStore(spark, "json", {"path": str(tmp_path / "{collection}")}, append)
+    for price in (1, 1, 0):
+        backfill_kpis(frame(spark, "tickers", [ticker("A", price)]), store)
+        backfill_lists(frame(spark, "tickers", [ticker("A", price)]), store)
+        send_batches(store, [FIRST_BATCH], documents)
+    assert (documents.read("stats").count(), documents.read("batch_top_20_asc").count()) == (n_records, n_entries)
+
+
 def test_collections_must_not_share_one_place(spark):
     with pytest.raises(ValueError, match="collection"):
         DocumentStore(spark, "json", {"path": "exports"})
