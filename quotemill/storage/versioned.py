@@ -1,28 +1,40 @@
 """Parquet tables that are merged into: each change appears whole or not at all.
 
 A merge reads the table it changes, so overwriting in place could lose rows if the job stopped.
-Here a change is written to a new folder, and a small JSON file then names the current folder of
+Here a change is written to a new folder, and a small JSON file then names the current folders of
 each partition. Until that file is renamed into place, readers see the previous version.
 
     <path>/data/<random>/part=<value>/*.parquet
     <path>/versions/000000000001.json
+
+A process frees the folders that it wrote itself once the last two versions do without them. So a job
+that keeps running takes bounded space, and a reader has until the next commit but one to finish.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.frames import as_struct, calendar_values, no_rows
-from quotemill.storage.folders import Folder
+from quotemill.storage.folders import Folder, StagingFolder
 from quotemill.storage.partitioned import FEW_PARTITIONS, for_writing, partition_values
 
+# A partition of an AccumulatingTable is folded when it has more folders than this.
+MAX_INCREMENTS = 8
+
+Combine = Callable[[DataFrame], DataFrame]
+
 _WHOLE = "all"
 
+# For each table, the data folders that this process has written and not yet freed.
+_own_folders: defaultdict[str, dict[str, StagingFolder]] = defaultdict(dict)
+
 
 class VersionedTable:
     """A table with one writer at a time, optionally partitioned by a column that follows the calendar."""
@@ -42,38 +54,26 @@ class VersionedTable:
         merged = self.mark()
         return merged is not None and merged >= mark
 
-    def partitions(self) -> dict[str, str]:
-        """Each partition's value, as text, with the folder that holds it now."""
+    def partitions(self) -> dict[str, list[str]]:
+        """Each partition's value, as text, with the folders that hold it now, oldest first."""
         return self._current()["folders"]
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The current rows, of all partitions or of some. Later commits do not disturb them."""
+        """The current rows, of all partitions or of some. The next commit does not disturb them."""
         folders = self.partitions()
         wanted = folders if partitions is None else {str(value) for value in partitions}
-        paths = [self.folder / path for value, path in folders.items() if value in wanted]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._read(path for value, paths in folders.items() if value in wanted for path in paths)
 
     def commit(self, rows: DataFrame, mark: int | str | None = None, partitions: Collection = ()) -> None:
         """Make `rows` the content of the table, or of its named `partitions` if it has any."""
-        current, replaced = self._current(), {str(value) for value in partitions}
-        written = self._write(rows.to(self.schema), clustered=len(replaced) <= FEW_PARTITIONS)
+        replaced = {str(value) for value in partitions}
+        written = self._write(rows, clustered=len(replaced) <= FEW_PARTITIONS)
         if self.by and not replaced.issuperset(written):
             raise ValueError(f"rows fall in partitions that were not named: {sorted(written.keys() - replaced)}")
-        following = {
-            "version": current["version"] + 1,
-            "mark": current["mark"] if mark is None else mark,
-            "folders": {value: path for value, path in current["folders"].items() if value not in replaced} | written,
-        }
-        self.folder.write_text(f"versions/{following['version']:012d}.json", json.dumps(following))
+        self._publish({value: [] for value in replaced} | {value: [path] for value, path in written.items()}, mark)
 
     def merge(
-        self,
-        fresh: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        mark: int | None = None,
-        touched: Collection | None = None,
+        self, fresh: DataFrame, combine: Combine, mark: int | None = None, touched: Collection | None = None
     ) -> None:
         """Store `combine` of the fresh rows and the stored rows of the partitions they touch.
 
@@ -87,24 +87,82 @@ class VersionedTable:
         self.commit(combine(fresh.unionByName(self.read(touched))), mark, touched)
 
     def superseded(self) -> list[str]:
-        """The data folders that the current version does not use.
+        """The data folders that the current version does not use, such as those of earlier processes.
 
-        They are left in place for readers that are still at work. While no merge is running, a
-        retention policy may remove them.
+        While no merge is running, a retention policy may remove them.
         """
-        in_use = set(self.partitions().values())
+        in_use = set(chain(*self.partitions().values()))
         written = self.folder.folders("data/*/part=*" if self.by else "data/*")
         return [self.folder / path for path in written if path not in in_use]
 
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        paths = [self.folder / path for path in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
+
     def _write(self, rows: DataFrame, clustered: bool) -> dict[str, str]:
-        target = f"data/{uuid.uuid4().hex}"
+        rows, target = rows.to(self.schema), self.folder.staging("data/write")
         if self.by is None:
-            rows.write.parquet(self.folder / target)
-            return {_WHOLE: target}
-        parts = rows if clustered else for_writing(rows, [self.by])
-        parts.withColumn("part", F.col(self.by)).write.partitionBy("part").parquet(self.folder / target)
-        return {partition_values(path)[0]: path for path in self.folder.folders(f"{target}/part=*")}
+            rows.write.parquet(target.uri)
+            written = {_WHOLE: target.name}
+        else:
+            parts = rows if clustered else for_writing(rows, [self.by])
+            parts.withColumn("part", F.col(self.by)).write.partitionBy("part").parquet(target.uri)
+            written = {partition_values(path)[0]: path for path in self.folder.folders(f"{target.name}/part=*")}
+        _own_folders[self.folder.uri].update(dict.fromkeys(written.values() or [target.name], target))
+        return written
+
+    def _publish(self, changes: dict[str, list[str]], mark: int | str | None) -> None:
+        current = self._current()
+        following = {
+            "version": current["version"] + 1,
+            "mark": current["mark"] if mark is None else mark,
+            "folders": {value: paths for value, paths in (current["folders"] | changes).items() if paths},
+        }
+        self.folder.write_text(f"versions/{following['version']:012d}.json", json.dumps(following))
+
+        own = _own_folders[self.folder.uri]
+        for path in own.keys() - chain(*current["folders"].values(), *following["folders"].values()):
+            write = own.pop(path)
+            write.discard(path.removeprefix(write.name) if write in own.values() else "")
 
     def _current(self) -> dict:
         newest = self.folder.last_match("versions/*.json")
         return json.loads(self.folder.read_text(newest)) if newest else {"version": 0, "mark": None, "folders": {}}
+
+
+class AccumulatingTable(VersionedTable):
+    """A table of partial results, to which a change adds its own rows and rewrites no others.
+
+    `combine` merges partial results, and must give the same in whatever groups it meets them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Combine, by: str | None = None):
+        super().__init__(spark, path, schema, by)
+        self._combine = combine
+
+    def add(self, increment: DataFrame, mark: int) -> None:
+        """Add partial results, unless their `mark` has been reached before."""
+        if self.has_merged(mark):
+            return
+        written, folders = self._write(increment, clustered=False), self.partitions()
+        grown = {value: [*folders.get(value, []), path] for value, path in written.items()}
+        self._publish(grown, mark)
+        self._fold({value: paths for value, paths in grown.items() if len(paths) > MAX_INCREMENTS})
+
+    def combined(self) -> DataFrame:
+        """The final results."""
+        return self._combine(self.read())
+
+    def _fold(self, crowded: dict[str, list[str]]) -> None:
+        if crowded:
+            kept = {value: self._left_alone(paths) for value, paths in crowded.items()}
+            increments = self._read(path for value, paths in crowded.items() for path in paths[len(kept[value]) :])
+            written = self._write(self._combine(increments), clustered=len(crowded) <= FEW_PARTITIONS)
+            self._publish({value: [*kept[value], path] for value, path in written.items()}, None)
+
+    def _left_alone(self, paths: list[str]) -> list[str]:
+        """The oldest folders that each outweigh all later ones. A row is thus rewritten only as its folder doubles."""
+        sizes, n_kept = [self.folder.size(path) for path in paths], 0
+        while n_kept < len(paths) - 2 and sizes[n_kept] > sum(sizes[n_kept + 1 :]):
+            n_kept += 1
+        return paths[:n_kept]

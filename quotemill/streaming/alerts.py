@@ -1,22 +1,21 @@
 """Alerts for pairs that have moved five percent since their last alert.
 
 Whether a price alerts depends on the alert before it, so a symbol must be walked in order. To keep
-a flooding symbol out of any one task, each of its hours is first walked by itself with the anchor
-unknown. That drops every point which could not alert whatever the anchor is, and dropping a point
-that does not alert changes nothing. Only the few points left are walked per symbol.
+a flooding symbol out of any one task, each of its hours is first thinned by itself. That drops the
+points which could not alert whatever the anchor is, and dropping a point that does not alert changes
+nothing. Only the few points left are walked per symbol.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import hour_of
-from quotemill.functions.windows import by_symbol, earlier
+from quotemill.functions.windows import by_symbol, earlier, so_far
 from quotemill.operators.prices import priced_readings
 from quotemill.sources.tables import read_tickers
 from quotemill.storage.partitioned import PartitionedTable
@@ -32,8 +31,9 @@ _ALERT_SCHEMA = (
 )
 _POINT_SCHEMA = "symbol string, hour bigint, close_time bigint, batch_id string, price double"
 
-# Widens the tests of the first walk, so that floating-point error can only keep a point.
-_SLACK = 1 + 1e-9
+# Bands of the log price that are just too narrow for an alert, on two grids half a band apart.
+_BAND_WIDTH = 0.048
+_GRID_SHIFTS = (0, 0.5)
 
 
 class PriceAlerts(StreamJob):
@@ -70,12 +70,7 @@ def anchor_moves(points: DataFrame, anchors: DataFrame) -> DataFrame:
 
     A stored anchor has the time of its symbol's last point, and so comes first in the walk.
     """
-    candidates = (
-        points.select("symbol", "hour", "close_time", "batch_id", "price")
-        .repartition("symbol", "hour")
-        .sortWithinPartitions("symbol", "close_time")
-        .mapInArrow(_possible_alerts, _POINT_SCHEMA)
-    )
+    candidates = possible_alerts(points.select("symbol", "hour", "close_time", "batch_id", "price"))
     return (
         candidates.unionByName(anchors, allowMissingColumns=True)
         .repartition("symbol")
@@ -84,6 +79,27 @@ def anchor_moves(points: DataFrame, anchors: DataFrame) -> DataFrame:
     )
 
 
+def possible_alerts(points: DataFrame) -> DataFrame:
+    """Keep, of each stay of an hour's prices within one narrow band, only the new highs and lows.
+
+    A price between two earlier ones of its stay cannot alert. Either the anchor is older than the
+    stay and both those prices were near enough to it, or the anchor lies in the band itself. Prices
+    that hover at the edge of a band in one grid are in the middle of a band in the other.
+    """
+    price, in_hour = F.col("price"), Window.partitionBy("symbol", "hour").orderBy("close_time")
+    kept = points
+    for shift in _GRID_SHIFTS:
+        band = F.floor(F.ln(price) / _BAND_WIDTH + shift)
+        before = earlier(Window.partitionBy("symbol", "hour", "stay").orderBy("close_time"))
+        kept = (
+            kept.withColumn("has_left_band", band != F.lag(band).over(in_hour))
+            .withColumn("stay", F.count_if("has_left_band").over(so_far(in_hour)))
+            .withColumn("is_between", price.between(F.min(price).over(before), F.max(price).over(before)))
+            .where("is_between IS NOT TRUE")
+        )
+    return kept.select(*points.columns)
+
+
 def _taken(readings: DataFrame, anchors: DataFrame) -> DataFrame:
     """One point per symbol and time, for the times that are later than all of earlier batches."""
     block = ["symbol", "batch_id", "hour"]
@@ -107,23 +123,6 @@ def _next_anchors(moves: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def _possible_alerts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow the range in which each hour's unknown anchor can lie, and keep what may leave it."""
-    current, low, high = None, 0.0, math.inf
-    for batch in batches:
-        kept = []
-        blocks = zip(batch["symbol"].to_numpy(zero_copy_only=False), batch["hour"].to_numpy().tolist())
-        for block, price in zip(blocks, batch["price"].to_numpy().tolist()):
-            if block != current:
-                current, low, high = block, 0.0, math.inf
-            may_alert = price * _SLACK >= RISE * low or price <= FALL * high * _SLACK
-            if may_alert:
-                low, high = max(low, price / RISE / _SLACK), min(high, price / FALL * _SLACK)
-                low, high = (min(low, price), max(high, price)) if low <= high else (price, price)
-            kept.append(may_alert)
-        yield batch.filter(pa.array(kept, pa.bool_()))
-
-
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep each symbol's first point and every point that is five percent off the last one kept."""
     current, anchor = None, None

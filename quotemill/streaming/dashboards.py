@@ -1,6 +1,6 @@
 """The dashboards' KPI table and volume board, kept current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,13 +18,14 @@ from quotemill.operators.kpis import (
     with_metrics,
 )
 from quotemill.operators.prices import IS_READING
+from quotemill.schema import LIST_LENGTH
 from quotemill.sources.tables import read_tickers
-from quotemill.storage.partitioned import FEW_PARTITIONS, PartitionedTable
 from quotemill.storage.reports import ReportStore
-from quotemill.storage.versioned import VersionedTable
+from quotemill.storage.scratch import materialize, release
+from quotemill.storage.versioned import AccumulatingTable, VersionedTable
 from quotemill.streaming.runtime import StreamJob, in_any_order, replay
 
-_TALLY_SCHEMA = f"batch_id string, {TALLY_SCHEMA}, batch_day string, epoch bigint"
+_TALLY_SCHEMA = f"batch_id string, {TALLY_SCHEMA}, batch_day string"
 _BOARD_SCHEMA = "side string, list_rank int, symbol string, close_time bigint, last_price double, quote_volume double"
 
 
@@ -39,26 +40,38 @@ class IncrementalKpis(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._tallies = PartitionedTable(spark, f"{path}/tallies", _TALLY_SCHEMA, ["batch_day", "epoch"])
+        self._tallies = AccumulatingTable(spark, f"{path}/tallies", _TALLY_SCHEMA, _merged_tallies, by="batch_day")
         self._store = ReportStore(spark, f"{path}/reports")
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
-        touched = calendar_values(rows, F.struct("batch_id", batch_day()))
+        touched = self._add_tallies(rows, epoch)
         batch_ids, days = {key.batch_id for key in touched}, {key.batch_day for key in touched}
-        fresh = merge_tallies(row_tallies(with_metrics(rows), ["batch_id"]), ["batch_id"]).select("*", batch_day())
-        self._tallies.write(fresh.withColumn("epoch", F.lit(epoch)), clustered=len(days) <= FEW_PARTITIONS)
         tallies = self._tallies.read(days).where(F.col("batch_id").isin(batch_ids))
         self._store.write_kpis(tallies.groupBy("batch_id").agg(*kpi_aggregates(symbols_repeat=True)))
 
+    def _add_tallies(self, rows: DataFrame, epoch: int) -> list[Row]:
+        """Store a micro-batch's tallies, unless an earlier try has, and return its batches from the same scan."""
+        key = F.struct("batch_id", batch_day())
+        if self._tallies.has_merged(epoch):
+            return calendar_values(rows, key)
+        fresh, observation = _merged_tallies(row_tallies(with_metrics(rows), ["batch_id"])), Observation()
+        self._tallies.add(fresh.observe(observation, F.collect_set(key).alias("touched")), epoch)
+        return observation.get["touched"]
+
     def result(self) -> DataFrame:
         return self._store.kpis().drop("created_at", "run_id")
 
 
+def _merged_tallies(tallies: DataFrame) -> DataFrame:
+    return merge_tallies(tallies, ["batch_id"]).select("*", batch_day())
+
+
 class VolumeLeaders(StreamJob):
     """The pairs with the largest and smallest current volume, published after every micro-batch.
 
     A leader whose volume shrinks must make way for any other pair, so Spark's state store keeps the
-    newest reading of every symbol, not only of those on the board.
+    newest reading of every symbol, not only of those on the board. A micro-batch hands over only the
+    symbols that it changed. All others are looked at again only when the foot of a list has sunk.
     """
 
     columns = ("symbol", "close_time", "last_price", "quote_volume")
@@ -74,14 +87,35 @@ class VolumeLeaders(StreamJob):
             .agg(F.max(F.struct("close_time", "quote_volume", "last_price")).alias("newest"))
             .select("symbol", "newest.*")
         )
-        return current.writeStream.outputMode("complete")
+        return current.writeStream.outputMode("update")
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
-        self._board.commit(volume_lists(rows), epoch)
+        # Spark commits its state only if the rows are consumed, even in a micro-batch that is repeated.
+        changed = materialize(rows)
+        if not self._board.has_merged(epoch):
+            before = self._board.read()
+            unchanged = before.select(*changed.columns).distinct().join(changed, "symbol", "left_anti")
+            leaders = materialize(volume_lists(changed.unionByName(unchanged)))
+            feet = _feet(leaders)
+            has_sunk = any(feet[side] > foot for side, foot in _feet(before).items())
+            self._board.commit(volume_lists(self._all_symbols(changed, epoch)) if has_sunk else leaders, epoch)
+            release(leaders)
+        release(changed)
 
     def result(self) -> DataFrame:
         return self._board.read()
 
+    def _all_symbols(self, changed: DataFrame, epoch: int) -> DataFrame:
+        state = self.spark.read.load(f"{self.path}/checkpoint", "statestore", batchId=epoch - 1)
+        known = state.select("key.symbol", "value.*").toDF("symbol", "newest").select("symbol", "newest.*")
+        return changed.unionByName(known.join(changed, "symbol", "left_anti"))
+
+
+def _feet(board: DataFrame) -> dict[str, tuple[float, str]]:
+    """The sort key of the last entry of each full list. Every symbol that is not on the list has a greater one."""
+    last_entries = board.where(F.col("list_rank") == LIST_LENGTH).collect()
+    return {row.side: (row.quote_volume * (1 if row.side == "asc" else -1), row.symbol) for row in last_entries}
+
 
 def stream_incremental_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the history with its batches split by hour of reading, and return the KPI table."""

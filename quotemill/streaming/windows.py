@@ -1,17 +1,20 @@
-"""Tumbling, sliding and session windows that stay open to corrections for good."""
+"""Tumbling, sliding and session windows that stay open to corrections for good.
+
+Each micro-batch stores only the partial windows of its own rows, so it costs what those rows cost
+however late they are. The parts of a window are merged when it is read, and now and then in storage.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.frames import calendar_values
-from quotemill.functions.clock import HOUR_MS, MINUTE_MS, day_of, hour_of, hour_start, period_of
+from quotemill.functions.clock import MINUTE_MS, day_of, hour_of, hour_start, period_of
 from quotemill.functions.numbers import finite
 from quotemill.functions.structs import named, record
 from quotemill.functions.windows import by_symbol, earlier, so_far
 from quotemill.operators.joins import lookup_join
 from quotemill.operators.prices import IS_READING, priced_readings
 from quotemill.sources.tables import read_pairs, read_tickers
-from quotemill.storage.versioned import VersionedTable
+from quotemill.storage.versioned import AccumulatingTable
 from quotemill.streaming.runtime import StreamJob, in_any_order, replay
 
 CANDLE_MS = 15 * MINUTE_MS
@@ -39,7 +42,7 @@ class LiveCandles(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._candles = VersionedTable(spark, f"{path}/candles", _CANDLE_SCHEMA, by="day")
+        self._candles = AccumulatingTable(spark, f"{path}/candles", _CANDLE_SCHEMA, _merged_candles, by="day")
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
         fresh = priced_readings(rows).select(
@@ -50,10 +53,10 @@ class LiveCandles(StreamJob):
             record(earliness=-F.col("close_time"), price="price").alias("open"),
             F.struct("close_time", "price").alias("close"),
         )
-        self._candles.merge(fresh, _merged_candles, epoch)
+        self._candles.add(_merged_candles(fresh), epoch)
 
     def result(self) -> DataFrame:
-        return self._candles.read().select(
+        return self._candles.combined().select(
             "symbol",
             F.timestamp_millis("start_ms").alias("window_start"),
             F.col("open.price").alias("open_price"),
@@ -85,7 +88,7 @@ class MarketMood(StreamJob):
     def __init__(self, spark: SparkSession, path: str, pairs: DataFrame):
         super().__init__(spark, path)
         self._pairs = pairs.select("symbol", "quote_asset")
-        self._windows = VersionedTable(spark, f"{path}/windows", _MOOD_SCHEMA, by="day")
+        self._windows = AccumulatingTable(spark, f"{path}/windows", _MOOD_SCHEMA, _merged_moods, by="day")
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
         change, hour, timed = F.col("change"), F.col("hour"), rows.where("close_time IS NOT NULL")
@@ -97,11 +100,10 @@ class MarketMood(StreamJob):
             *named(min_change=change, max_change=change),
         )
         fresh = _merged_moods(moods).withColumn("hour", F.explode(F.sequence(hour - (MOOD_HOURS - 1), hour)))
-        days_in_reach = F.array(day_of(F.col("close_time") - (MOOD_HOURS - 1) * HOUR_MS), day_of())
-        self._windows.merge(fresh, _merged_moods, epoch, calendar_values(timed, F.explode(days_in_reach)))
+        self._windows.add(_merged_moods(fresh), epoch)
 
     def result(self) -> DataFrame:
-        return self._windows.read().select(hour_start().alias("window_start"), "*").drop("hour", "day")
+        return self._windows.combined().select(hour_start().alias("window_start"), "*").drop("hour", "day")
 
 
 def _merged_moods(moods: DataFrame) -> DataFrame:
@@ -116,31 +118,24 @@ def _merged_moods(moods: DataFrame) -> DataFrame:
 class FeedSessions(StreamJob):
     """The stretches in which each symbol was reported with no gap of over 90 minutes.
 
-    Sessions are filed by the day on which they end. Those that ended two days or more before the
-    oldest new reading cannot change, so they are not read.
+    A stretch is filed by the day on which it ends, so a session may have a part under several days.
     """
 
     columns = ("symbol", "close_time")
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._sessions = VersionedTable(spark, f"{path}/sessions", _SESSION_SCHEMA, by="day")
+        self._sessions = AccumulatingTable(spark, f"{path}/sessions", _SESSION_SCHEMA, _joined_up, by="day")
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
-        readings = rows.where(IS_READING)
-        days = set(calendar_values(readings, day_of()))
-        if not days or self._sessions.has_merged(epoch):
-            return
-        days |= {day for day in map(int, self._sessions.partitions()) if day >= min(days) - 1}
         # Readings within one gap-long block always share a session, so each block is one row.
-        fresh = readings.groupBy("symbol", period_of("close_time", SESSION_GAP_MS).alias("block")).agg(
+        fresh = rows.where(IS_READING).groupBy("symbol", period_of("close_time", SESSION_GAP_MS)).agg(
             F.min("close_time").alias("start_time"), F.max("close_time").alias("end_time"), F.count("*").alias("n_rows")
         )
-        stretches = fresh.drop("block").unionByName(self._sessions.read(days).drop("day"))
-        self._sessions.commit(_joined_up(stretches), epoch, days)
+        self._sessions.add(_joined_up(fresh), epoch)
 
     def result(self) -> DataFrame:
-        return self._sessions.read().drop("day")
+        return self._sessions.combined().drop("session", "day")
 
 
 def _joined_up(stretches: DataFrame) -> DataFrame:

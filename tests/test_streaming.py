@@ -11,16 +11,31 @@ from pyspark.errors import StreamingQueryException
 from quotemill.frames import no_rows
 from quotemill.functions.clock import hour_of
 from quotemill.schema import TABLE_SCHEMAS
-from quotemill.sources.inbox import watch_inbox
 from quotemill.sources.tables import read_pairs, table_path
-from quotemill.streaming import sql
-from quotemill.streaming.alerts import PriceAlerts, anchor_moves
+from quotemill.storage.versioned import MAX_INCREMENTS
+from quotemill.streaming import arrivals, sql
+from quotemill.streaming.alerts import PriceAlerts, anchor_moves, possible_alerts
 from quotemill.streaming.arrivals import DumpInbox, RetryRecovery
 from quotemill.streaming.dashboards import IncrementalKpis, VolumeLeaders
 from quotemill.streaming.readings import LateRouting, UniqueReadings
 from quotemill.streaming.runtime import watch_folder
 from quotemill.streaming.windows import FeedSessions, LiveCandles, MarketMood
-from tests.support import HOUR, MIDNIGHT, SECOND_BATCH, assert_matches_sql, assert_same_rows, frame, payload, ticker
+from tests.support import (
+    HOUR,
+    MIDNIGHT,
+    SECOND_BATCH,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    file_states,
+    frame,
+    instant,
+    payload,
+    stopping_at,
+    ticker,
+)
+
+POINTS = "symbol string, close_time bigint, batch_id string, price double"
 
 JOBS = {
     IncrementalKpis: ("tickers", sql.KPI_TABLE),
@@ -36,8 +51,12 @@ JOBS = {
 }
 
 
+def make_old(path) -> None:
+    os.utime(path, (path.stat().st_mtime - 30 * 24 * 3_600,) * 2)
+
+
 @pytest.mark.parametrize("job_type", JOBS, ids=lambda job_type: job_type.__name__)
-def test_a_micro_batch_that_was_stored_but_not_committed_counts_once(spark, rough_dir, tmp_path, job_type):
+def test_an_old_file_that_was_stored_but_not_committed_counts_once(spark, rough_dir, tmp_path, job_type):
     table, expected = JOBS[job_type]
     rows = pq.read_table(table_path(rough_dir, table))
     middle = len(rows) // 2
@@ -45,38 +64,80 @@ def test_a_micro_batch_that_was_stored_but_not_committed_counts_once(spark, roug
         rows = rows.sort_by("batch_id")
         middle = rows["batch_id"].index(rows["batch_id"][middle]).as_py()
     options = {"pairs": read_pairs(spark, rough_dir)} if job_type is MarketMood else {}
-    job, arrivals = job_type(spark, f"{tmp_path}/job", **options), tmp_path / "arrivals"
+    job, feed = job_type(spark, f"{tmp_path}/job", **options), tmp_path / "arrivals"
     store = job.apply
 
     def run() -> None:
-        job.start(watch_folder(spark, str(arrivals), TABLE_SCHEMAS[table])).awaitTermination()
+        job.start(watch_folder(spark, str(feed), TABLE_SCHEMAS[table])).awaitTermination()
 
     def store_and_die(micro_batch, epoch: int) -> None:
         store(micro_batch, epoch)
         raise RuntimeError("stopped by the test")
 
-    arrivals.mkdir()
-    pq.write_table(rows[:middle], arrivals / "first.parquet")
+    feed.mkdir()
+    pq.write_table(rows[:middle], feed / "first.parquet")
     run()
-    pq.write_table(rows[middle:], arrivals / "second.parquet")
+    pq.write_table(rows[middle:], feed / "second.parquet")
+    make_old(feed / "second.parquet")
     with mock.patch.object(job, "apply", store_and_die), pytest.raises(StreamingQueryException, match="by the test"):
         run()
     run()
     assert_matches_sql(job.result(), expected, rough_dir)
 
 
-def test_files_in_an_inbox_land_once_each(spark, tmp_path):
+def test_files_of_any_name_size_and_age_land_once_and_only_landed_ones_are_archived(spark, tmp_path):
+    def take() -> None:
+        job.take_from(str(inbox), f"{tmp_path}/archive", instant("2024-03-01T00:00:00"))
+
+    def names_in(folder: str) -> set[str]:
+        return {path.name for path in (tmp_path / folder).rglob("*.json")}
+
     job, inbox = DumpInbox(spark, f"{tmp_path}/job"), tmp_path / "inbox"
     inbox.mkdir()
-    # Made-up dumps, the second of them cut off.
-    for name, content in {"a.json": payload("A"), "b.json": "[{", "c.json": payload("A", "C") + "%"}.items():
+    # Made-up dumps, one of them cut off and one empty.
+    (inbox / "a.json").write_text(payload("A"))
+    with stopping_at(arrivals, "archive_dumps"):
+        take()
+    for name, content in {"b.json": "[{", "_c.json": payload("A", "C") + "%", "d.json": ""}.items():
         (inbox / name).write_text(content)
-        os.utime(inbox / name, (MIDNIGHT / 1_000,) * 2)
-        job.start(watch_inbox(spark, str(inbox))).awaitTermination()
+        make_old(inbox / name)
+    take()
+    take()
 
     assert job.area.batches() == ["20240301_000000_test"]
     assert_same_rows(job.area.read().select("symbol"), [("A",), ("A",), ("C",)])
-    assert_same_rows(job.refused().select("file_name", "payload", "outcome"), [("b.json", "[{", "bad_json")])
+    refused = [("b.json", "[{", "bad_json"), ("d.json", "", "bad_json")]
+    assert_same_rows(job.refused().select("file_name", "payload", "outcome"), refused)
+    assert (names_in("inbox"), names_in("archive")) == ({"b.json", "d.json"}, {"a.json", "_c.json"})
+
+
+@pytest.mark.parametrize("job_type", [LiveCandles, FeedSessions])
+def test_late_readings_rewrite_no_day_and_take_bounded_space(spark, tmp_path, job_type):
+    job, n_late = job_type(spark, str(tmp_path)), 2 * MAX_INCREMENTS + 2
+    job.apply(frame(spark, "tickers", [ticker(f"S{i * i}", i + 1, close_time=MIDNIGHT + i) for i in range(9_000)]), 0)
+    day = file_states(tmp_path)
+    for epoch in range(1, n_late + 1):
+        job.apply(frame(spark, "tickers", [ticker("S0", 1, close_time=MIDNIGHT + epoch)]), epoch)
+    assert day.items() <= file_states(tmp_path).items()
+    assert len(list(tmp_path.glob("*/data/*"))) <= MAX_INCREMENTS + 2
+    assert_same_rows(job.result().groupBy("n_rows").count(), [(1, 8_999), (n_late + 1, 1)])
+
+
+def test_the_board_looks_at_all_symbols_only_when_a_leader_falls_off(spark, tmp_path):
+    job, volumes, n_rescans = VolumeLeaders(spark, f"{tmp_path}/job"), {}, []
+    (tmp_path / "feed").mkdir()
+    for time, changes in enumerate([{f"S{i}": 100 + i for i in range(60)}, {"S30": 999, "S0": 1}, {"S59": 125}]):
+        volumes |= changes
+        rows = [ticker(symbol, 1, volume, close_time=time) for symbol, volume in changes.items()]
+        pq.write_table(arrow_table("tickers", rows), tmp_path / f"feed/{time}.parquet")
+        with mock.patch.object(job, "_all_symbols", wraps=job._all_symbols) as rescan:
+            job.start(watch_folder(spark, f"{tmp_path}/feed", TABLE_SCHEMAS["tickers"])).awaitTermination()
+        n_rescans.append(rescan.call_count)
+        ranked = sorted(volumes, key=volumes.get)
+        expected = [("asc", *entry) for entry in enumerate(ranked[:20], 1)]
+        expected += [("desc", *entry) for entry in enumerate(ranked[:-21:-1], 1)]
+        assert_same_rows(job.result().select("side", "list_rank", "symbol"), expected)
+    assert n_rescans == [0, 0, 1]
 
 
 def test_a_late_reading_joins_two_sessions_across_midnight(spark, tmp_path):
@@ -107,7 +168,14 @@ def test_thinning_crowded_hours_drops_no_alert(spark, settings):
                 expected.append((symbol, time, anchor))
                 anchor = price
 
-    series = frame(spark, "symbol string, close_time bigint, batch_id string, price double", points)
+    series = frame(spark, POINTS, points)
     no_anchors = no_rows(spark, "symbol string, close_time bigint, price double")
     moves = anchor_moves(series.select("*", hour_of()), no_anchors)
     assert_same_rows(moves.select("symbol", "close_time", "anchor_price"), expected)
+
+
+@pytest.mark.parametrize("ticks", [(100.0,), (100.0, 100.1), (0.9999, 1.0001)])
+def test_a_flood_on_a_few_ticks_leaves_a_few_points_an_hour(spark, ticks):
+    price = f"double(element_at(array({', '.join(map(str, ticks))}), int(id % {len(ticks)} + 1))) AS price"
+    flood = spark.range(200_000).selectExpr("'A' AS symbol", "id * 36 AS close_time", price)
+    assert possible_alerts(flood.select("*", hour_of())).count() == 2 * len(ticks)
