@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.structs import named
 from quotemill.llm.columns import unpack_row, whole_row
 from quotemill.llm.language import identify_languages, is_recognised, learn_languages
 from quotemill.llm.near_duplicates import drop_near_duplicates
@@ -23,10 +24,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that are in none of the languages that the corpus has labels for.
 
     Null texts and texts without a letter go too, as does everything if no document has a label.
-    A document without a label gets the language that was found.
     """
-    identified = identify_languages(_set_aside(docs), learn_languages(docs)).where(is_recognised())
-    return _restore(identified, docs, lang=F.coalesce("others.lang", "lang_pred"))
+    return _restore(identify_languages(_set_aside(docs), learn_languages(docs)).where(is_recognised()))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,13 +37,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out every string of 200 bytes that occurs twice. A document goes if that leaves only white space."""
     untouched = F.size("repeats") == 0
     cut = remove_repeats(_set_aside(docs)).where(untouched | F.col("kept_text").rlike(r"\S"))
-    return _with_text(cut, docs, F.when(untouched, F.col("text")).otherwise(F.col("kept_text")))
+    return _restore(cut, F.when(untouched, F.col("text")).otherwise(F.col("kept_text")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a placeholder in place of every secret. No document goes."""
     scanned = SecretLedger(spark, scratch_path(spark, "secret-ledger")).scan(_set_aside(docs))
-    return _with_text(scanned, docs, redacted(F.col("text"), F.col("secrets")))
+    return _restore(scanned, redacted(F.col("text"), F.col("secrets")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,22 +72,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `text` and the `others` as one struct, where no operator's results can replace them."""
-    return docs.select("doc_id", "text", whole_row()).select(
-        "doc_id", "text", F.col("row").withField("text", F.lit("")).alias("others")
-    )
+    """`doc_id` and `text`, with all other columns in a struct where no operator's results can replace them."""
+    return docs.select("doc_id", "text", whole_row()).withColumn("row", F.col("row").withField("text", F.lit("")))
 
 
-def _restore(rows: DataFrame, docs: DataFrame, **changes: Column) -> DataFrame:
-    """The columns of `docs` again, with some of them changed."""
-    row = F.col("others")
-    for name, value in {"text": F.col("text"), **changes}.items():
-        row = row.withField(name, value.cast(docs.schema[name].dataType))
-    return unpack_row(rows.select(row.alias("row")))
-
-
-def _with_text(rows: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
-    """The columns of `docs` with a new text, and with `n_chars` to match wherever it has changed."""
-    rewritten = rows.withColumn("new_text", text)
-    n_chars = F.when(F.col("new_text") != F.col("text"), F.length("new_text")).otherwise(F.col("others.n_chars"))
-    return _restore(rewritten, docs, text=F.col("new_text"), n_chars=n_chars)
+def _restore(rows: DataFrame, text: Column | str = "text") -> DataFrame:
+    """The columns that were set aside, with a new `text`, and with `n_chars` to match wherever it differs."""
+    rewritten, new_text = rows.select("row", "text", *named(new_text=text)), F.col("new_text")
+    n_chars = F.when(new_text != F.col("text"), F.length(new_text)).otherwise(F.col("row.n_chars"))
+    row = F.col("row").withField("text", new_text).withField("n_chars", n_chars)
+    return unpack_row(rewritten.select(row.alias("row")))
