@@ -3,11 +3,12 @@
 Symbols are sorted by which of some random pivot symbols they lie closest to, and the sorted list
 is cut into blocks of bounded size. Only symbols that share a block are compared. Other pivots give
 other blocks, and more such orderings are tried until a sample of symbols, whose true neighbours are
-known, is served well enough.
+known, is served well enough. No symbol of that sample is ever a pivot, as pivots are served best.
 """
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
 from collections.abc import Iterator
@@ -28,7 +29,8 @@ log = logging.getLogger(__name__)
 
 MAX_BLOCK = 2_048
 SAMPLE_SIZE = 512
-ORDERINGS_PER_PASS = (4, 4, 8, 16, 32, 64)
+MAX_PIVOTS = 1_024
+MAX_ORDERINGS_PER_PASS = 32
 
 _CODE_LENGTH = 6
 _MATCH_SCHEMA = "symbol string, neighbour string, similarity double"
@@ -58,15 +60,17 @@ def nearest_neighbours(vectors: DataFrame, k: int, max_shortfall: float) -> Data
     n_vectors = vectors.count()
     if n_vectors < 2:
         return found
-    sample = vectors.orderBy(F.xxhash64("symbol"), "symbol").limit(SAMPLE_SIZE).toArrow()
+    sample = vectors.orderBy(F.xxhash64("symbol"), "symbol").limit(min(SAMPLE_SIZE, n_vectors // 2)).toArrow()
     in_sample = F.col("symbol").isin(sample["symbol"].to_pylist())
     best_possible = _mean_similarity(_best(_sample_matches(vectors, sample, k), k))
 
     block_size = min(MAX_BLOCK, max(8 * math.isqrt(n_vectors), 4 * (k + 1)))
     n_blocks = math.ceil(n_vectors / block_size)
-    for seed, n_orderings in enumerate(ORDERINGS_PER_PASS):
-        pivots = _draw_pivots(as_matrix(sample["vector"]), n_orderings, n_blocks, seed)
-        ranked = numbered(_codes(vectors, pivots), ["ordering"], ["code", "symbol"], "place")
+    for seed in itertools.count():
+        n_orderings = min(4 << seed // 2, MAX_ORDERINGS_PER_PASS)
+        pivots = _draw_pivots(vectors.where(~in_sample), n_orderings, min(max(4, n_blocks), MAX_PIVOTS), seed)
+        by_code = ["code", F.xxhash64("symbol", "ordering", F.lit(seed)), "symbol"]
+        ranked = numbered(_codes(vectors, pivots), ["ordering"], by_code, "place")
         matches = (
             ranked.select("symbol", "ordering", F.floor((F.col("place") - 1) * n_blocks / n_vectors).alias("block"))
             .join(vectors, "symbol")
@@ -76,17 +80,19 @@ def nearest_neighbours(vectors: DataFrame, k: int, max_shortfall: float) -> Data
         previous, found = found, materialize(_best(matches.union(found.drop("list_rank")), k))
         release(previous)
         shortfall = best_possible - _mean_similarity(found.where(in_sample))
+        log.info("neighbours are %.4f less similar than the exact ones, by the sample", shortfall)
         if shortfall <= max_shortfall:
-            break
-    level = logging.INFO if shortfall <= max_shortfall else logging.WARNING
-    log.log(level, "neighbours are %.4f less similar than the exact ones, by the sample", shortfall)
-    return found
+            return found
 
 
-def _draw_pivots(sample: np.ndarray, n_orderings: int, n_blocks: int, seed: int) -> list[np.ndarray]:
-    generator = np.random.default_rng(seed)
-    n_pivots = min(len(sample), max(4, n_blocks))
-    return [generator.choice(sample, n_pivots, replace=False) for _ in range(n_orderings)]
+def _draw_pivots(vectors: DataFrame, n_orderings: int, n_pivots: int, seed: int) -> list[np.ndarray]:
+    """Fresh pivots for each ordering, and lastly an ordering with a single pivot.
+
+    That one is purely random, so any two symbols meet sooner or later, and the search must end.
+    """
+    drawn = vectors.orderBy(F.xxhash64(F.lit(seed), "symbol")).limit(n_orderings * n_pivots)
+    pool, generator = as_matrix(drawn.toArrow()["vector"]), np.random.default_rng(seed)
+    return [*(generator.choice(pool, min(n_pivots, len(pool)), replace=False) for _ in range(n_orderings)), pool[:1]]
 
 
 def _codes(vectors: DataFrame, pivots: list[np.ndarray]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import lookup_join
-from quotemill.storage.scratch import materialize, materialize_measured, release
+from quotemill.storage.scratch import materialize, materialize_measured, release, settled
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -46,6 +46,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def without_dead_ends(links: DataFrame) -> DataFrame:
+    """Of distinct `low`-`high` links, those left when nodes with a single link are removed until none is."""
+    stored = links = materialize(links)
+    while True:
+        ends = links.select(F.explode(F.array("low", "high")).alias("node"), F.struct("low", "high").alias("link"))
+        last_links = ends.groupBy("node").agg(F.count("*").alias("n_links"), F.first("link").alias("link"))
+        dead_ends = last_links.where("n_links = 1").select("link.*", F.lit(True).alias("is_dead")).distinct()
+        marked, found = materialize_measured(links.join(dead_ends, ["low", "high"], "left"), n_dead=F.count("is_dead"))
+        release(stored)
+        stored, links = marked, marked.where("is_dead IS NULL").drop("is_dead")
+        if not found["n_dead"]:
+            return settled(links, stored)
+
+
 def best_paths(links: DataFrame, start: str, first_label: Column, next_label: Column) -> DataFrame:
     """Each `node` that `start` reaches over directed `src`-`dst` links, with its least `label`.
 

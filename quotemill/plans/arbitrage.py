@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import finite_columns
-from quotemill.functions.structs import fan_out, named
-from quotemill.operators.joins import lookup_join, with_known_size
-from quotemill.operators.ranking import top_k
+from quotemill.functions.structs import fan_out
+from quotemill.operators.joins import lookup_join
 from quotemill.operators.snapshots import snapshots
 from quotemill.sources.tables import read_pairs, read_tickers
-from quotemill.storage.scratch import materialize
+from quotemill.storage.scratch import materialize, settled
 
 FEE = 0.001
 
@@ -28,10 +27,12 @@ def conversion_links(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
         snapshots(tickers)
         .select("batch_id", "symbol", *finite_columns("bid_price", "ask_price"))
         .where("0 < bid_price AND bid_price <= ask_price")
+        .groupBy("batch_id", "symbol")
+        .agg(F.max("bid_price").alias("bid_price"), F.min("ask_price").alias("ask_price"))
     )
     base_is_low, selling, buying = F.col("base") < F.col("quote"), F.col("bid_price"), 1 / F.col("ask_price")
     return materialize(
-        lookup_join(quotes, with_known_size(_ranked_pairs(pairs)), "symbol")
+        quotes.join(_ranked_pairs(pairs), "symbol")
         .groupBy("batch_id", F.least("base", "quote").alias("low"), F.greatest("base", "quote").alias("high"))
         .agg(
             F.max(F.when(base_is_low, selling).otherwise(buying)).alias("up"),
@@ -54,44 +55,14 @@ def profitable_triangles(tickers: DataFrame, pairs: DataFrame, fee: float = FEE)
     )
     first = F.array_position("assets", F.array_min("assets")).cast("int") - 1
     trip = (F.get("assets", (first + step) % 3).alias(f"asset_{letter}") for step, letter in enumerate("abc"))
-    return (
+    triangles = (
         climbs.join(links, ["batch_id", "low", "high"])
         .select("batch_id", both_directions)
         .where(F.col("gross_factor") > 1 + 3 * fee)
-        .withColumn("assets", F.transform("stops", _plain_name))
+        .withColumn("assets", F.transform("stops", plain_name))
         .select("batch_id", *trip, "gross_factor")
     )
-
-
-def profitable_long_cycles(tickers: DataFrame, pairs: DataFrame, fee: float = FEE) -> DataFrame:
-    """The most profitable cycles through four and through five different assets.
-
-    One stale quote makes countless cycles profitable. So each cycle is written from its highest
-    asset, and the best is reported for every snapshot, length, first asset and third asset. The
-    search is exact: no row is missing and none can be bettered.
-    """
-    break_even = 1 + fee * F.col("n_assets")
-    cycles = (
-        _outlines(conversion_links(tickers, pairs))
-        .withColumn("n_assets", F.size("middle") + 3)
-        .where(F.expr("outs[0].rate * rate * backs[0].rate") > break_even)
-        .withColumn("out", F.explode("outs"))
-        .withColumn("back", F.explode("backs"))
-        .withColumn("stops", F.concat(F.array("start", "out.via"), "middle", F.array("back.via")))
-        .withColumn("gross_factor", F.expr("out.rate * rate * back.rate"))
-        .where((F.col("gross_factor") > break_even) & (F.size(F.array_distinct("stops")) == F.col("n_assets")))
-    )
-    return (
-        cycles.groupBy("batch_id", "n_assets", "start", F.get("middle", 0))
-        .agg(F.max(F.struct("gross_factor", "stops")).alias("best"))
-        .select(
-            "batch_id",
-            "n_assets",
-            F.transform("best.stops", _plain_name).alias("assets"),
-            "best.gross_factor",
-            (F.col("best.gross_factor") - break_even).alias("net_profit"),
-        )
-    )
+    return settled(triangles, links)
 
 
 def _ranked_pairs(pairs: DataFrame) -> DataFrame:
@@ -105,64 +76,11 @@ def _ranked_pairs(pairs: DataFrame) -> DataFrame:
     return lookup_join(ranked, ranks.toDF("quote_asset", "quote"), "quote_asset").select("symbol", "base", "quote")
 
 
-def _plain_name(ranked: Column) -> Column:
+def plain_name(ranked: Column) -> Column:
+    """An asset's own name, without the rank that precedes it in a link."""
     return F.substr(ranked, F.lit(_RANK_WIDTH + 1))
 
 
-def _outlines(links: DataFrame) -> DataFrame:
-    """Cycles whose two stopovers are still open: a bridge out, a `middle`, and a bridge back.
-
-    The middle is one asset, or two with a link of the given `rate` between them.
-    """
-    bridges = materialize(_best_bridges(links))
-    of_four = bridges.select("batch_id", "start", "outs", "backs", *named(middle=F.array("far"), rate=F.lit(1.0)))
-
-    to_low = bridges.toDF("batch_id", "start", "low", "low_outs", "low_backs")
-    to_high = bridges.toDF("batch_id", "start", "high", "high_outs", "high_backs")
-    linked = to_low.join(links, ["batch_id", "low"]).where("high < start")
-    both_directions = fan_out(
-        {"outs": "low_outs", "middle": F.array("low", "high"), "rate": "up", "backs": "high_backs"},
-        {"outs": "high_outs", "middle": F.array("high", "low"), "rate": "down", "backs": "low_backs"},
-    )
-    of_five = lookup_join(linked, to_high, ["batch_id", "start", "high"]).select("batch_id", "start", both_directions)
-    return of_four.unionByName(of_five)
-
-
-def _best_bridges(links: DataFrame) -> DataFrame:
-    """The best two-step ways from a `start` to a lower `far` asset (`outs`) and back (`backs`), best first.
-
-    The rest of a cycle can rule out at most two stopovers, so the best three always suffice.
-    """
-    either_end = fan_out(
-        {"via": "low", "far": "high", "there": "up", "back": "down"},
-        {"via": "high", "far": "low", "there": "down", "back": "up"},
-    )
-    both_directions = fan_out(
-        {"is_out": F.lit(True), "rate": F.col("down") * F.col("there")},
-        {"is_out": F.lit(False), "rate": F.col("back") * F.col("up")},
-    )
-    first_steps = links.toDF("batch_id", "via", "start", "up", "down")
-    ways = (
-        lookup_join(links.select("batch_id", either_end), first_steps, ["batch_id", "via"])
-        .where("far < start")
-        .select("batch_id", "start", "far", "via", both_directions)
-    )
-
-    def best_first(condition: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(condition, F.struct("rate", "via"))), asc=False)
-
-    return (
-        top_k(ways, ["batch_id", "start", "far", "is_out"], [F.desc("rate"), "via"], 3)
-        .groupBy("batch_id", "start", "far")
-        .agg(best_first(F.col("is_out")).alias("outs"), best_first(~F.col("is_out")).alias("backs"))
-    )
-
-
 def triangular_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every snapshot's profitable cycles through three assets."""
     return profitable_triangles(read_tickers(spark, data_dir), read_pairs(spark, data_dir))
-
-
-def long_arbitrage_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every snapshot's best profitable cycles through four and five assets."""
-    return profitable_long_cycles(read_tickers(spark, data_dir), read_pairs(spark, data_dir))

@@ -10,7 +10,8 @@ import atexit
 import tempfile
 import uuid
 import weakref
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from typing import Any
 
 from py4j.protocol import Py4JError
@@ -52,6 +53,28 @@ def release(*tables: DataFrame) -> None:
             _stored.pop(table).discard()
 
 
+def settled(result: DataFrame, *spent: DataFrame) -> DataFrame:
+    """Store a result, and free the larger tables that it was computed from."""
+    stored = materialize(result)
+    release(*spent)
+    return stored
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all that is stored within a `with` block at its end. Results must be written out inside it.
+
+    A session that runs report after report needs this, as a lazy result keeps its tables until then.
+    """
+    outer, shared = _workspace(spark), shared_folder(spark)
+    with outer.staging("scope") as name:
+        _workspaces[shared] = Folder(spark, outer / name)
+        try:
+            yield
+        finally:
+            _workspaces[shared] = outer
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a local session may do without one."""
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

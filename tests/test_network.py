@@ -11,7 +11,7 @@ import pytest
 from quotemill.operators import sql
 from quotemill.operators.graph import connected_components
 from quotemill.operators.laplacian import solve_laplacian
-from quotemill.plans import arbitrage, network
+from quotemill.plans import long_cycles, network
 from tests.support import FIRST_BATCH, assert_same_rows, frame, rows_of, run_sql, ticker
 
 LATEST_PRICES = f"""
@@ -107,25 +107,44 @@ def test_cross_rates_are_the_least_squares_fit(spark, tables):
     assert_same_rows(network.consistent_cross_rates(spark, tables), expected)
 
 
+def ring(*assets: str) -> list[tuple[str, str]]:
+    return list(itertools.pairwise([*assets, assets[0]]))
+
+
+MARKETS = {
+    "dense": random.Random(5).sample(list(itertools.product("ABCDEFGH", repeat=2)), 35),
+    "hubs": [*itertools.product("abcdef", "WXYZ"), ("W", "X"), ("tail", "a"), ("tip", "tail")],
+    "rings": [*ring(*"ABCDEF"), *ring(*"QKMPLONR"), *ring("A", *"stuvwxyz"), ("tail", "K")],
+}
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_long_cycles_are_the_best_of_all_permutations(spark):
+@pytest.mark.parametrize(("market", "lengths"), [("dense", {4, 5, 6, 7}), ("hubs", {4, 5, 6, 7, 8}), ("rings", {6, 8, 9})])
+def test_long_cycles_are_the_best_of_all_simple_cycles(spark, market, lengths):
     draw = random.Random(5)
-    pairs = [(a + b, a, b) for a, b in itertools.product("ABCDEFGH", repeat=2) if draw.random() < 0.55]
-    bids = {symbol: draw.uniform(0.99, 1.01) for symbol, _, _ in pairs}
-    rates, n_pairs = defaultdict(float), Counter(asset for _, *assets in pairs for asset in assets)
+    pairs = [(f"{base}/{quote}", base, quote) for base, quote in MARKETS[market]]
+    bids = {symbol: draw.uniform(0.99, 1.03) for symbol, _, _ in pairs}
+    rates, n_pairs = defaultdict(Counter), Counter(asset for _, *assets in pairs for asset in assets)
     for symbol, base, quote in pairs:
-        rates[base, quote] = max(rates[base, quote], bids[symbol])
-        rates[quote, base] = max(rates[quote, base], 1 / (bids[symbol] + 0.002))
-
+        if base != quote:
+            rates[base][quote] = max(rates[base][quote], bids[symbol])
+            rates[quote][base] = max(rates[quote][base], 1 / (bids[symbol] + 0.002))
+
+    rank = {asset: (n_pairs[asset], asset) for asset in rates}
+    paths, cycles = [[asset] for asset in rates], []
+    while paths:
+        cycles += [path for path in paths if len(path) > 2 and path[0] in rates[path[-1]]]
+        paths = [[*p, step] for p in paths for step in rates[p[-1]] if rank[step] < rank[p[0]] and step not in p]
+    hubs = {max(step, key=rank.get) for cycle in cycles for step in ring(*cycle)}
     best = {}
-    for cycle in itertools.chain(*(itertools.permutations(n_pairs, length) for length in (4, 5))):
-        gross = math.prod(rates[step] for step in itertools.pairwise(cycle + cycle[:1]))
-        net, key = gross - 1 - 0.001 * len(cycle), (len(cycle), cycle[0], cycle[2])
-        if cycle[0] == max(cycle, key=lambda asset: (n_pairs[asset], asset)) and net > best.get(key, [0])[-1]:
-            best[key] = (FIRST_BATCH, len(cycle), list(cycle), gross, net)
+    for cycle in cycles:
+        gross = math.prod(rates[source][target] for source, target in ring(*cycle))
+        net, key = gross - 1 - 0.001 * len(cycle), (len(cycle), frozenset(hubs.intersection(cycle)))
+        if len(cycle) > 3 and net > best.get(key, [0])[-1]:
+            best[key] = (FIRST_BATCH, len(cycle), cycle, gross, net)
 
     rows = [ticker(symbol, 1, bid_price=repr(bid), ask_price=repr(bid + 0.002)) for symbol, bid in bids.items()]
     rows += [rows[0], ticker(None, 1), ticker(pairs[1][0], 1, bid_price="9", ask_price="1")]
-    found = arbitrage.profitable_long_cycles(frame(spark, "tickers", rows), frame(spark, "pairs", pairs))
-    assert len(best) > 20
+    found = long_cycles.profitable_long_cycles(frame(spark, "tickers", rows), frame(spark, "pairs", pairs))
+    assert lengths <= {length for length, _ in best}
     assert_same_rows(found, list(best.values()))

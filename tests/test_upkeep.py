@@ -14,7 +14,7 @@ from quotemill.jobs.restatement import HourlyBars
 from quotemill.jobs.star_schema import StarSchema, dashboard_star_load
 from quotemill.jobs.validation import validate
 from quotemill.storage.folders import Folder
-from quotemill.storage.scratch import materialize, release, shared_folder
+from quotemill.storage.scratch import materialize, release, scratch_scope, shared_folder
 from quotemill.storage.versioned import VersionedTable
 from tests.support import (
     FIRST_BATCH,
@@ -39,6 +39,14 @@ def test_intermediate_tables_lie_in_the_shared_folder_until_released(spark):
     assert not any(Folder(spark, path).exists() for path in paths)
 
 
+def test_a_scope_frees_what_was_stored_within_it_and_nothing_else(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        paths = materialize(outside).inputFiles()
+    assert not any(Folder(spark, path).exists() for path in paths)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(conf={"spark.master": "yarn"}, **{"sparkContext.getCheckpointDir.return_value": None})
     with pytest.raises(JobError, match="spark.checkpoint.dir"):
