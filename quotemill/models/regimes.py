@@ -1,7 +1,9 @@
 """Calm and stressed spells of the market, learned by a two-state hidden Markov model.
 
 Spark boils all pairs down to three figures per hour. The model is fitted to that series, whose
-length is the number of hours in the history, however large the market is.
+length is the number of hours in the history, however large the market is. Trading follows the
+clock, so a regime is a shift away from what is usual at each hour of the day, and both are fitted
+together. A market gets a stressed regime only if that explains it better than the clock alone.
 """
 
 from __future__ import annotations
@@ -19,7 +21,15 @@ from quotemill.sources.tables import read_tickers
 FIGURES = ("market_move", "volatility", "activity")
 
 _MAX_RETURN = 0.1
-_MAX_ITERATIONS = 100
+_MIN_VOLATILITY = 0.01
+# Differences in log volatility and log activity below these say little. Trade counts swing with the
+# mere spacing of the readings.
+_MIN_VARIANCE = np.array([0.03, 0.25]) ** 2
+# Stress means moves that are at least a quarter larger, and stand out from the scatter of the hours.
+_MIN_LOG_RISE = np.log(1.25)
+# The cost of a bend in the daily cycle, which keeps a few days' noise from passing for part of it.
+_BENDS = np.roll(np.eye(24), 1, axis=0) - 2 * np.eye(24) + np.roll(np.eye(24), -1, axis=0)
+_ROUGHNESS = 10 * _BENDS.T @ _BENDS
 # Imagined earlier transitions, which say that a regime tends to last.
 _PRIOR_TRANSITIONS = np.array([[10.0, 1.0], [1.0, 10.0]])
 
@@ -48,58 +58,79 @@ def hourly_conditions(tickers: DataFrame) -> DataFrame:
 def label_regimes(tickers: DataFrame) -> DataFrame:
     """Each hour's conditions with its `stress_probability` and its `regime`, calm or stressed."""
     hours = hourly_conditions(tickers).toArrow().sort_by("hour")
-    figures = np.column_stack([hours[name] for name in FIGURES])
-    probability = stress_probabilities(figures, hours["n_pairs"].to_numpy())
+    series = (hours[name].to_numpy() for name in ("hour", "volatility", "activity", "n_pairs"))
+    probability = stress_probabilities(*series)
     labelled = tickers.sparkSession.createDataFrame(hours.append_column("stress_probability", pa.array(probability)))
     regime = F.when(F.col("stress_probability") > 0.5, "stressed").otherwise("calm")
     return labelled.select(hour_start(), regime.alias("regime"), "stress_probability", "n_pairs", *FIGURES)
 
 
-def stress_probabilities(figures: np.ndarray, n_pairs: np.ndarray) -> np.ndarray:
-    """Fit the model by Baum-Welch and give each hour's probability of the more volatile state.
+def stress_probabilities(
+    hours: np.ndarray, volatility: np.ndarray, activity: np.ndarray, n_pairs: np.ndarray
+) -> np.ndarray:
+    """Fit the model by Baum-Welch, for as long as it improves, and give each hour's probability of stress.
 
-    An hour in which few pairs were seen is weak evidence, and mostly follows its neighbours.
+    An hour in which few pairs were seen is weak evidence, and mostly follows its neighbours. All
+    hours are calm unless a clearly more volatile state wins by the Bayesian information criterion.
     """
-    volatility = figures[:, FIGURES.index("volatility")]
-    if len(figures) < 4 or np.ptp(volatility) == 0:
-        return np.zeros(len(figures))
+    stress = np.zeros(len(hours))
+    if not len(hours):
+        return stress
+    # The stillest hours count alike, lest they form a state of their own.
+    stillest = max(np.quantile(volatility, 0.05), _MIN_VOLATILITY)
+    figures = np.column_stack([np.log(np.maximum(volatility, stillest)), activity])
     trust = np.minimum(1, n_pairs / np.median(n_pairs))
-    values = (figures - figures.mean(axis=0)) / np.maximum(figures.std(axis=0), 1e-12)
+    unusual, scores, _ = _fit_states(figures, hours, trust, stress)
+    clock_alone = scores[:, 0].sum()
 
-    seems_stressed = np.where(volatility > np.quantile(volatility, 0.75), 0.9, 0.1)
-    belief = np.column_stack([1 - seems_stressed, seems_stressed])
-    transitions = np.zeros((2, 2))
-    for _ in range(_MAX_ITERATIONS):
-        previous = belief
+    stress = np.where(unusual > np.quantile(unusual, 0.9), 0.9, 0.01)
+    transitions, likelihood, gain = np.zeros((2, 2)), -np.inf, np.inf
+    while gain > 1e-6:
+        unusual, scores, log_rise = _fit_states(figures, hours, trust, stress)
         counts = transitions + _PRIOR_TRANSITIONS
-        belief, transitions = _smooth(_evidence(values, belief, trust), counts / counts.sum(axis=1, keepdims=True))
-        if np.abs(belief - previous).max() < 1e-6:
-            break
-    weights = belief * trust[:, None] + 1e-12
-    return belief[:, np.argmax(volatility @ weights / weights.sum(axis=0))]
-
-
-def _evidence(values: np.ndarray, belief: np.ndarray, trust: np.ndarray) -> np.ndarray:
-    """How well each state's Gaussian, fitted under the current belief, explains each hour."""
-    log_likelihoods = []
-    for weights in (belief * trust[:, None] + 1e-12).T:
-        squares = (values - np.average(values, axis=0, weights=weights)) ** 2
-        variance = np.average(squares, axis=0, weights=weights) + 0.01
-        log_likelihoods.append(-0.5 * trust * (squares / variance + np.log(variance)).sum(axis=1))
-    scores = np.column_stack(log_likelihoods)
-    return np.exp(scores - scores.max(axis=1, keepdims=True))
-
-
-def _smooth(evidence: np.ndarray, switching: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The forward-backward pass: each hour's state probabilities, and the expected transitions."""
-    forward, backward = evidence / evidence.sum(axis=1, keepdims=True), np.ones_like(evidence)
+        stress, transitions, improved = _smooth(scores, counts / counts.sum(axis=1, keepdims=True))
+        likelihood, gain = improved, improved - likelihood
+    n_more_parameters = figures.shape[1] + 2
+    is_better = likelihood - clock_alone > n_more_parameters / 2 * np.log(len(hours))
+    scatter = np.sqrt(np.average((unusual - stress * log_rise) ** 2, weights=trust))
+    if not is_better or abs(log_rise) < max(_MIN_LOG_RISE, 2 * scatter):
+        return np.zeros(len(hours))
+    return stress if log_rise > 0 else 1 - stress
+
+
+def _fit_states(
+    figures: np.ndarray, hours: np.ndarray, trust: np.ndarray, stress: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Regress the figures on the hour of the day and on the state, which each hour is in with some probability.
+
+    Gives each hour's volatility beyond a calm hour's, its log likelihood in either state, and how
+    much the second state adds to the log volatility.
+    """
+    clock = np.eye(24)[hours % 24]
+    design = np.stack([np.column_stack([np.full(len(hours), state), np.ones(len(hours)), clock]) for state in (0, 1)])
+    weights = np.stack([1 - stress, stress]) * trust
+    penalty = np.pad(_ROUGHNESS, (2, 0)) + 1e-6 * np.eye(design.shape[2])
+    effects = np.linalg.solve(
+        np.einsum("sh,shi,shj->ij", weights, design, design) + penalty,
+        np.einsum("sh,shi,hf->if", weights, design, figures),
+    )
+    errors = figures - design @ effects
+    variance = np.einsum("sh,shf->f", weights, errors**2) / trust.sum() + _MIN_VARIANCE
+    scores = -0.5 * trust * (errors**2 / variance + np.log(variance)).sum(axis=2)
+    return errors[0, :, 0], scores.T, effects[0, 0]
+
+
+def _smooth(scores: np.ndarray, switching: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The forward-backward pass: the second state's probabilities, the expected transitions, the log likelihood."""
+    evidence = np.exp(scores - scores.max(axis=1, keepdims=True))
+    forward, backward, scales = evidence / 2, np.ones_like(evidence), np.ones(len(evidence))
     for step in range(1, len(evidence)):
         ahead = forward[step - 1] @ switching * evidence[step]
         behind = switching @ (backward[-step] * evidence[-step])
-        forward[step], backward[-step - 1] = ahead / ahead.sum(), behind / behind.sum()
+        forward[step], backward[-step - 1], scales[step] = ahead / ahead.sum(), behind / behind.sum(), ahead.sum()
     moves = forward[:-1, :, None] * switching * (evidence * backward)[1:, None, :]
-    belief = forward * backward
-    return belief / belief.sum(axis=1, keepdims=True), (moves / moves.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+    belief, transitions = forward * backward, (moves / moves.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+    return belief[:, 1] / belief.sum(axis=1), transitions, np.log(scales).sum() + scores.max(axis=1).sum()
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import itertools
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -215,3 +216,37 @@ def test_planted_spells_of_stress_are_found(spark):
     ]
     found = regimes.label_regimes(frame(spark, "tickers", rows + ODD_ROWS)).orderBy("hour_start").collect()
     assert [row.regime == "stressed" for row in found] == is_stressed[1:].tolist()
+
+
+@pytest.mark.parametrize("spells", [[], [range(34, 41), range(94, 100)]], ids=["constant", "by_day_and_by_night"])
+def test_the_daily_cycle_of_trading_is_no_regime(spark, spells):
+    hours, generator = np.arange(120), np.random.default_rng(3)
+    is_stressed = np.isin(hours, list(itertools.chain(*spells)))
+    prices = np.exp((generator.normal(size=(60, 120)) * np.where(is_stressed, 0.016, 0.008)).cumsum(axis=1))
+    counters = generator.poisson(200 - 120 * np.cos(hours * np.pi / 12), prices.shape).cumsum(axis=1)
+    rows = [
+        ticker(f"S{number}", prices[number, hour], close_time=hour * HOUR, last_id=counters[number, hour])
+        for number, hour in np.ndindex(prices.shape)
+    ]
+    found = regimes.label_regimes(frame(spark, "tickers", rows)).orderBy("hour_start").collect()
+    stressed = {hour for hour, row in enumerate(found, 1) if row.regime == "stressed"}
+    # A lively hour right beside a spell cannot be told from it.
+    assert set(hours[is_stressed]) <= stressed <= {hour + step for hour in hours[is_stressed] for step in (-1, 0, 1)}
+
+
+def test_stress_in_the_stored_market_follows_volatility_and_not_the_clock(spark, data_dir):
+    found = regimes.market_regimes(spark, str(Path(data_dir).with_name("sf0.1"))).toArrow().to_pandas()
+    is_stressed = found["regime"] == "stressed"
+    assert 0 < is_stressed.mean() < 0.2
+    assert found["volatility"][is_stressed].min() > found["volatility"].quantile(0.8)
+    assert found["stress_probability"].corr(found["volatility"]) > 0.4
+    assert abs(found["stress_probability"].corr(found["activity"])) < 0.25
+    assert is_stressed.groupby(found["hour_start"].dt.hour).mean().max() < 0.5
+
+
+def test_the_search_for_neighbours_goes_on_until_even_a_tight_bound_holds(spark):
+    vectors = np.random.default_rng(7).normal(size=(600, 200))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = [(str(number), vector) for number, vector in enumerate(vectors.tolist())]
+    found = similarity.nearest_neighbours(frame(spark, "symbol string, vector array<double>", rows), 5, 1e-9)
+    assert found.agg(F.avg("similarity")).first()[0] >= np.sort(vectors @ vectors.T)[:, -6:-1].mean() - 1e-4
