@@ -36,3 +36,18 @@ SELECT quote_asset, count(*) AS n_rows, avg(y - b * a - c * r) FILTER (is_unique
        min(b) FILTER (is_unique) AS activity_coef, min(c) FILTER (is_unique) AS range_coef,
        var_pop(b * a + c * r) FILTER (is_unique) / var_pop(y) AS r_squared
 FROM fitted GROUP BY quote_asset HAVING count(*) >= 100"""
+
+MOMENTUM_ACCOUNTS = f"""
+WITH {sql.CLOSES}, positions AS (
+    SELECT *, close_price / lag(close_price) OVER series AS growth,
+           coalesce(lag(close_price) OVER series > lag(close_price, lookback + 1) OVER series, false) AS holds,
+           coalesce(lag(close_price, 2) OVER series > lag(close_price, lookback + 2) OVER series, false) AS held
+    FROM (SELECT *, unnest(range(1, 25))::int AS lookback FROM closes)
+    WINDOW series AS (PARTITION BY symbol, lookback ORDER BY hour)),
+accounts AS (
+    SELECT *, product(if(held, growth, 1) * if(held != holds, 0.999, 1))
+              OVER (PARTITION BY symbol, lookback ORDER BY hour) AS equity
+    FROM positions)
+SELECT symbol, lookback, count(*) FILTER (held != holds) AS n_trades, arg_max(equity, hour) AS final_equity,
+       min(equity) AS lowest_equity, arg_max(close_price, hour) / arg_min(close_price, hour) AS hold_equity
+FROM accounts GROUP BY ALL"""

@@ -14,7 +14,7 @@ from quotemill.operators.snapshots import snapshot_calendar, snapshot_prices
 from quotemill.operators.timeline import asof_join
 from quotemill.schema import COMMON_CURRENCY
 from quotemill.sources.tables import read_pairs, read_tickers
-from quotemill.storage.scratch import materialize
+from quotemill.storage.scratch import materialize, settled
 
 
 def price_quartiles(tickers: DataFrame) -> DataFrame:
@@ -54,12 +54,13 @@ def median_index(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
     """An hourly index per quote asset that starts from 100 and moves by its pairs' median return."""
     returns = materialize(hourly_returns(tickers).join(pairs, "symbol").select("quote_asset", "hour", "log_return"))
     since_start = so_far(Window.partitionBy("quote_asset").orderBy("hour"))
-    return exact_percentiles(returns, ["quote_asset", "hour"], "log_return", {"typical": 50}).select(
+    levels = exact_percentiles(returns, ["quote_asset", "hour"], "log_return", {"typical": 50}).select(
         "quote_asset",
         hour_start(),
         F.col("n_values").alias("n_pairs"),
         (100 * F.exp(F.sum("typical").over(since_start))).alias("index_level"),
     )
+    return settled(levels, returns)
 
 
 def activity_by_hour(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def daily_liquidity(tickers: DataFrame) -> DataFrame:
         )
     )
     figures = named(avg_spread_bps=F.avg("spread"), max_spread_bps=F.max("spread"), avg_depth=F.avg("depth"))
-    return exact_percentiles(quotes, ["symbol", "day"], "spread", {"median_spread_bps": 50}, figures).select(
+    days = exact_percentiles(quotes, ["symbol", "day"], "spread", {"median_spread_bps": 50}, figures).select(
         "symbol",
         trade_date(),
         F.col("n_values").alias("n_quotes"),
@@ -100,6 +101,7 @@ def daily_liquidity(tickers: DataFrame) -> DataFrame:
         "max_spread_bps",
         "avg_depth",
     )
+    return settled(days, quotes)
 
 
 def turnover_in(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import finite, finite_columns
 from quotemill.functions.windows import step_before
-from quotemill.operators.joins import lookup_join
+from quotemill.operators.joins import lookup_join, with_known_size
 from quotemill.operators.kpis import tradable, with_metrics
 from quotemill.operators.prices import latest
 from quotemill.operators.ranking import numbered, top_k
@@ -40,8 +40,11 @@ def concentration(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
         .agg(F.max(volume).alias("quote_volume"))
         .join(pairs.select("symbol", "quote_asset"), "symbol")
     )
-    totals = volumes.groupBy(*keys).agg(
-        F.count("*").alias("n_pairs"), F.sum(volume).alias("total_volume"), F.sum(volume * volume).alias("squares")
+    sums = volumes.groupBy(*keys).agg(F.sum(volume).alias("total_volume"))
+    totals = (
+        lookup_join(volumes, with_known_size(sums), keys)
+        .groupBy(*keys, total)
+        .agg(F.count("*").alias("n_pairs"), F.sum((volume / total) ** 2).alias("squared_shares"))
     )
     leaders = (
         top_k(volumes, keys, _by_volume(), LIST_LENGTH)
@@ -50,7 +53,7 @@ def concentration(tickers: DataFrame, pairs: DataFrame) -> DataFrame:
     )
     # Sums in different orders differ in their last digits, which must not push a share past 1.
     top_share = F.least(F.when(F.col("n_pairs") > LIST_LENGTH, F.col("top_volume") / total), F.lit(1.0))
-    hhi = F.least(F.col("squares") / total / total, F.lit(1.0))
+    hhi = F.least(F.col("squared_shares"), F.lit(1.0))
     return totals.join(leaders, keys).select(
         *keys, "n_pairs", total, top_share.alias("top_20_share"), hhi.alias("hhi"), "leader"
     )

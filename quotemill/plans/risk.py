@@ -15,7 +15,7 @@ from quotemill.operators.prices import hourly_returns, price_points, priced_read
 from quotemill.operators.timeline import with_neighbours
 from quotemill.schema import LEAD_PAIR
 from quotemill.sources.tables import read_pairs, read_tickers
-from quotemill.storage.scratch import materialize
+from quotemill.storage.scratch import materialize, settled
 
 MARKETS_PER_TILE = 32
 
@@ -136,13 +136,14 @@ def sibling_correlations(
     )
     correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     # Spark's size estimate overlooks the copies made above, so neither side may be broadcast.
-    return (
+    correlations = (
         first.join(second.hint("merge"), ["base_asset", "hour", "tile_a", "tile_b"])
         .where("symbol_a < symbol_b")
         .groupBy("base_asset", "symbol_a", "symbol_b", "lag_hours")
         .agg(F.count("*").alias("n_hours"), F.when(_varies("a") & _varies("b"), correlation).alias("correlation"))
         .where(F.col("n_hours") >= min_hours)
     )
+    return settled(correlations, returns)
 
 
 def _tiled_markets(pairs: DataFrame, markets_per_tile: int) -> DataFrame:

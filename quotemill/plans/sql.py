@@ -446,3 +446,23 @@ SELECT a.batch_id, a.src AS asset_a, b.src AS asset_b, c.src AS asset_c, a.rate
 FROM rates a JOIN rates b ON a.batch_id = b.batch_id AND a.dst = b.src
 JOIN rates c ON a.batch_id = c.batch_id AND b.dst = c.src AND c.dst = a.src
 WHERE a.src < b.src AND a.src < c.src AND gross_factor > 1.003"""
+
+# Assets
+
+COMPOSITE_PRICES = f"""
+WITH {sql.FINITE}, kept AS (
+    FROM finite JOIN pairs USING (symbol) WHERE {sql.IS_SNAPSHOT} AND last_price > 0 AND quote_volume > 0
+    QUALIFY row_number() OVER (PARTITION BY batch_id, symbol
+        ORDER BY close_time DESC NULLS LAST, last_price DESC, quote_volume DESC) = 1),
+best AS (SELECT batch_id, base_asset, quote_asset, max(last_price) AS price FROM kept GROUP BY ALL),
+markets AS (
+    SELECT k.*, if(k.quote_asset = '{COMMON_CURRENCY}', 1, coalesce(d.price, 1 / i.price)) AS rate
+    FROM kept k
+    LEFT JOIN best d ON d.batch_id = k.batch_id AND d.base_asset = k.quote_asset AND d.quote_asset = '{COMMON_CURRENCY}'
+    LEFT JOIN best i ON i.batch_id = k.batch_id AND i.quote_asset = k.quote_asset AND i.base_asset = '{COMMON_CURRENCY}'
+    WHERE rate IS NOT NULL)
+SELECT batch_id, base_asset, count(*) AS n_markets, sum(quote_volume * rate) AS turnover,
+       weighted_avg(last_price * rate, quote_volume * rate) AS composite_price,
+       min(last_price * rate) AS lowest_price, max(last_price * rate) AS highest_price,
+       turnover / sum(turnover) OVER (PARTITION BY batch_id) AS turnover_share
+FROM markets GROUP BY batch_id, base_asset"""
