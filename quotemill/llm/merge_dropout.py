@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.buffers import flat_bytes, offsets_of, ranges, scramble, slices
+from quotemill.llm.buffers import flat_bytes, offsets_of, scramble, slices
 from quotemill.llm.columns import text_or_empty
 from quotemill.llm.tables import read_documents
 from quotemill.llm.vocabularies import vocabulary_path
@@ -31,6 +31,7 @@ MAX_BATCHED_WORD = 48
 
 _SPACE_MARK = "▁"
 _SLICE_BYTES = 2**20
+_WORDS_AT_A_TIME = 2**18
 _PROBE = "  Ｔwo ﬁne\tlines,\r\n of 12 café́ 🦔 "
 
 # An agenda entry is rank, position and resulting piece in one number, so the least is the merge that is due.
@@ -74,25 +75,22 @@ class PieceModel:
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.Array:
         """The ids of each text. Its 64-bit key decides which merges are skipped."""
         prefixed = [" " + text if text else "" for text in texts.to_pylist()]
-        lengths = np.array(list(map(len, prefixed)))
-        offsets = offsets_of(lengths)
+        offsets = offsets_of(list(map(len, prefixed)))
         characters = np.frombuffer("".join(prefixed).encode("utf-32-le"), np.uint32)
         symbols = self._character_ids.take(characters, mode="clip")
-        salts = (np.repeat(keys, lengths) + (ranges(0, lengths) << _ID_BITS)).view(np.uint64)
         limit = min(int(dropout * 2**64), 2**64 - 1)
 
         # No piece has a space after another character, so the words have separate agendas.
         is_space = characters == ord(" ")
         is_start = np.append(is_space & ~np.roll(is_space, 1), True)
         is_start[offsets] = True
-        starts = np.flatnonzero(is_start)
-        starts, word_lengths = starts[:-1], np.diff(starts)
-        for length in range(2, min(word_lengths.max(initial=0), MAX_BATCHED_WORD) + 1):
-            places = starts[word_lengths == length] + np.arange(length)[:, None]
-            symbols[places] = self._merge_side_by_side(symbols[places], salts[places], limit)
-        for word in np.flatnonzero(word_lengths > MAX_BATCHED_WORD):
-            places = slice(starts[word], starts[word] + word_lengths[word])
-            symbols[places] = self._merge_on_heap(symbols[places].tolist(), int(salts[starts[word]]), limit)
+        word_offsets = np.flatnonzero(is_start)
+        for word in range(0, len(word_offsets) - 1, _WORDS_AT_A_TIME):
+            cuts = word_offsets[word : word + _WORDS_AT_A_TIME + 1]
+            first, end = cuts[0], cuts[-1]
+            text_salts = np.repeat(keys - (offsets[:-1] << _ID_BITS), np.diff(offsets.clip(first, end)))
+            salts = (text_salts + (np.arange(first, end) << _ID_BITS)).view(np.uint64)
+            self._merge_words(symbols[first:end], salts, cuts - first, limit)
         return self._with_byte_fallback(symbols, characters, offsets)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
@@ -103,6 +101,16 @@ class PieceModel:
         spelled = (data[start:end].tobytes() for start, end in zip(offsets, offsets[1:]))
         return pa.array([text.removeprefix(b" ").decode(errors="replace") for text in spelled], pa.string())
 
+    def _merge_words(self, symbols: np.ndarray, salts: np.ndarray, cuts: np.ndarray, limit: int) -> None:
+        """Merge in place. A candidate is skipped if its first symbol's salt and its result hash below `limit`."""
+        starts, lengths = cuts[:-1], np.diff(cuts)
+        for length in range(2, min(lengths.max(), MAX_BATCHED_WORD) + 1):
+            places = starts[lengths == length] + np.arange(length)[:, None]
+            symbols[places] = self._merge_side_by_side(symbols[places], salts[places], limit)
+        for word in np.flatnonzero(lengths > MAX_BATCHED_WORD):
+            places = slice(cuts[word], cuts[word + 1])
+            symbols[places] = self._merge_on_heap(symbols[places].tolist(), int(salts[cuts[word]]), limit)
+
     def _merge_side_by_side(self, words: np.ndarray, salts: np.ndarray, limit: int) -> np.ndarray:
         """Run the agendas of equally long words, one per column. A symbol that is merged away becomes -1.
 

@@ -29,6 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Pairs of characters that no pre-token of that pattern spans, whatever stands around them.
 _SURE_BOUNDARY = re.compile(r"(?<=\S)[ \t\r\n]|(?<=[^\W_])[,.;:!?/。，、]")
 
+_MAX_LEAVES_PER_NODE = 4
 _TREE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
 _TREE_DDL = "token_tree struct<chars: array<int>, tokens: array<int>>"
 
@@ -127,11 +128,17 @@ class TokenTree:
         return node, start
 
     def replace(self, first: int, end: int, leaves: list[Leaf]) -> TokenTree:
-        """Put new leaves in place of the nodes from `first` up to `end`. Too many get a new tree."""
-        if len(leaves) > end - first:
+        """Put new leaves in place of the nodes from `first` up to `end`, and correct the sums above them.
+
+        Surplus leaves share a node. Only when far too many would is a new tree built, from the stored sums.
+        """
+        per_node = -(-len(leaves) // (end - first))
+        if per_node > _MAX_LEAVES_PER_NODE:
             old = list(zip(self.chars, self.tokens))
             return TokenTree.over([leaf for leaf in old[len(old) // 2 : first] + leaves + old[end:] if leaf[0]])
-        self.chars[first:end], self.tokens[first:end] = zip(*leaves, *[(0, 0)] * (end - first - len(leaves)))
+        groups = [leaves[i * per_node : (i + 1) * per_node] for i in range(end - first)]
+        self.chars[first:end] = [sum(n_chars for n_chars, _ in group) for group in groups]
+        self.tokens[first:end] = [sum(n_tokens for _, n_tokens in group) for group in groups]
         while first > 1:
             first, end = first // 2, (end + 1) // 2
             for sums in self.chars, self.tokens:
