@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.tables import read_documents
 from quotemill.llm.token_counts import RANKS_FILE, SPLIT_PATTERN, TokenCounter
 from quotemill.llm.vocabularies import vocabulary_path
-from tests.llm.support import bag, prose, stored_texts, with_clashing
+from tests.llm.support import bag, plainly_edited, prose, stored_texts, with_clashing
 
 EDITS = "array<struct<start: int, end: int, replacement: string>>"
 FRAGMENTS = ["the", "re", "'", "'ll", "s", " ", " ", "  ", "\n", "\t", ".", ",", "!", "12", "é", "🦔", "。", " ", "\x1c"]
@@ -24,14 +24,6 @@ def count():
     return lambda text: len(encoding.encode_ordinary(text))
 
 
-def plainly_edited(text: str, edits: list[tuple]) -> str:
-    parts, n_read = [], 0
-    for start, end, replacement in sorted(edits):
-        parts += text[n_read : max(start, 0)], replacement
-        n_read = max(n_read, start, end)
-    return "".join(parts) + text[n_read:]
-
-
 def test_counts_equal_those_of_the_whole_texts(spark, corpus, count):
     indexed = TokenCounter(vocabulary_path(RANKS_FILE)).index(read_documents(spark, corpus))
     assert bag(indexed, "doc_id", "n_tokens") == Counter((i, count(text)) for i, text in stored_texts(corpus))
