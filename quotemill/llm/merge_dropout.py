@@ -44,9 +44,9 @@ class PieceModel:
 
     def __init__(self, model_path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-        pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        pieces = [model.id_to_piece(i).replace(_SPACE_MARK, " ") for i in range(model.get_piece_size())]
         is_special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
-        ids = {piece.replace(_SPACE_MARK, " "): i for i, piece in enumerate(pieces) if not any(f(i) for f in is_special)}
+        ids = {piece: i for i, piece in enumerate(pieces) if not any(test(i) for test in is_special)}
         self._no_piece = len(pieces)
         self._byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
 

@@ -52,7 +52,7 @@ def near_duplicate_classes(
         sketches.where("n_shingles > 0")
         .groupBy("set_key", "n_shingles", "buckets")
         .agg(F.min("doc_id").alias("first_id"), F.min("document_key").alias("document_key"))
-        .withColumns({"node": F.monotonically_increasing_id(), "weight": F.col("n_shingles") + _NODE_WEIGHT})
+        .withColumns({"node": F.monotonically_increasing_id(), "weight": _weight("n_shingles", block_weight)})
     )
     members = _bucket_members(nodes)
     homes = store(members.groupBy("node", "weight").agg(F.min("first_node").alias("bucket")))
@@ -203,7 +203,7 @@ class _Linker:
         ranked = owned.join(shared, "bucket").groupBy("node", "size").agg(rarest_first)
         n_spare = F.size("ranked") - F.expr(f"({self._min_percent} * size + 99) div 100")
         prefix = F.slice("ranked", 1, F.greatest(n_spare + 1, F.lit(0)))
-        weight = (F.col("size") + _NODE_WEIGHT).alias("weight")
+        weight = _weight("size", self._block_weight).alias("weight")
         return store(ranked.select("node", weight, F.explode(prefix).alias("bucket")))
 
     def _merge(self, labels: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -218,6 +218,11 @@ class _Linker:
         return store(relabelled.select("node", F.coalesce("component", "label").alias("label"), "home"))
 
 
+def _weight(n_shingles: str, block_weight: int) -> Column:
+    """A node cannot be split, so the largest counts as one block."""
+    return F.least(F.col(n_shingles) + _NODE_WEIGHT, F.lit(block_weight))
+
+
 def _in_crowded(members: DataFrame, buckets: DataFrame) -> DataFrame:
     return members.join(buckets.where("crowded"), "bucket", "left_semi")
 
@@ -228,13 +233,15 @@ def _block_among(n_blocks: Column | str) -> Column:
 
 def _tiles(members: DataFrame, block: Column, n_probing: Column) -> DataFrame:
     """The `tiles` of each member when the first `n_probing` of its bucket's `n_blocks` meet all others."""
-    blocks = members.withColumn("block", block)
+
+    def tile_with(other: Column) -> Column:
+        return F.xxhash64("bucket", F.least("block", other), F.greatest("block", other))
+
     n_partners = F.when(F.col("block") < n_probing, F.col("n_blocks")).otherwise(n_probing)
     partners = F.filter(
         F.sequence(F.lit(0), n_partners - 1), lambda other: (other != F.col("block")) | (F.col("n_blocks") == 1)
     )
-    tiles = F.transform(partners, lambda other: F.xxhash64("bucket", F.least("block", other), F.greatest("block", other)))
-    return blocks.select("node", "label", tiles.alias("tiles"))
+    return members.withColumn("block", block).select("node", "label", F.transform(partners, tile_with).alias("tiles"))
 
 
 def _spanning_links(tile: pa.Table, min_percent: int) -> pa.Table:

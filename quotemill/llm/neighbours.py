@@ -94,7 +94,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, settings: CollisionS
     index = CollisionIndex(shard["vec_id"].to_numpy(), np.stack(shard["embedding"].to_numpy()), settings)
     query_ids = block["vec_id"].to_numpy()
     ids, scores = zip(*(index.search(query, k, own) for query, own in zip(block["embedding"].to_numpy(), query_ids)))
-    return pa.table([np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)], schema=_HITS)
+    askers = np.repeat(query_ids, list(map(len, ids)))
+    return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], schema=_HITS)
 
 
 class CollisionIndex:

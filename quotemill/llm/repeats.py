@@ -16,11 +16,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.buffers import flat_bytes, ranges, slices, true_runs
-from quotemill.llm.columns import digest, document_key, text_or_empty, unpack_row, whole_row, with_fields
+from quotemill.llm.columns import digest, document_key, let, text_or_empty, unpack_row, whole_row, with_fields
 from quotemill.llm.suffix_array import permuted_common_prefixes, suffix_array
 from quotemill.llm.tables import read_documents, store, store_counted
 from quotemill.storage.scratch import release
@@ -72,9 +72,9 @@ def _repeated_windows(texts: DataFrame, min_length: int, anchor_width: int, max_
     is_crowded = (F.col("count") > max_anchor_segments) & F.lit(anchor_width < min_length)
     crowded, n_crowded = store_counted(segments.groupBy("anchor").count().where(is_crowded))
     if n_crowded:
-        runs = _search_shards(segments.join(crowded, "anchor", "left_anti"), min_length).union(
-            _repeated_windows(segments.join(crowded, "anchor", "left_semi"), min_length, min_length, max_anchor_segments)
-        )
+        calm, to_split = (segments.join(crowded, "anchor", how) for how in ("left_anti", "left_semi"))
+        by_window = _repeated_windows(to_split, min_length, min_length, max_anchor_segments)
+        runs = _search_shards(calm, min_length).union(by_window)
     else:
         runs = _search_shards(segments, min_length)
     places = occurrences.select("key", "start", digest("data").alias("segment"))
@@ -98,10 +98,12 @@ def _candidate_segments(texts: DataFrame, min_length: int, anchor_width: int) ->
         .agg(F.sort_array(F.collect_set(F.struct("start", "length", "anchor"))).alias("segments"))
     )
     release(segments, shared)
-    with_bytes = F.transform(
-        "segments", lambda found: found.withField("data", F.substring("data", found["start"] + 1, found["length"]))
-    )
-    candidates = store(texts.join(wanted.hint("shuffle_hash"), "key").select("key", "copies", F.inline(with_bytes)))
+
+    def with_bytes(data: Column) -> Column:
+        return F.transform("segments", lambda s: s.withField("data", F.substring(data, s["start"] + 1, s["length"])))
+
+    with_texts = texts.join(wanted.hint("shuffle_hash"), "key")
+    candidates = store(with_texts.select("key", "copies", F.inline(let(F.col("data"), with_bytes))))
     release(wanted)
     return candidates
 

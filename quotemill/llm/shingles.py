@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quotemill.llm.buffers import flat_bytes, offsets_of, ranges, scramble, slices, true_runs
+from quotemill.llm.buffers import flat_bytes, ranges, scramble, slices, true_runs
 
 _SLICE_BYTES = 2**17
+_WORDS_AT_A_TIME = 2**16
 _SHINGLES_AT_A_TIME = 2048
 
 
@@ -63,9 +64,13 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts), "", " "))
     in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
     starts, ends = true_runs(in_word)
-    placed_bytes = ranges(1, ends - starts).view(np.uint64) << 8 | data[in_word]
-    totals = np.append(np.uint64(0), np.cumsum(scramble(placed_bytes)))
-    return scramble(np.diff(totals[offsets_of(ends - starts)])), np.searchsorted(starts, offsets)
+    sums = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _WORDS_AT_A_TIME):
+        words = slice(first, first + _WORDS_AT_A_TIME)
+        lengths, stretch = ends[words] - starts[words], slice(starts[first], ends[words][-1])
+        placed_bytes = ranges(1, lengths).view(np.uint64) << 8 | data[stretch][in_word[stretch]]
+        sums[words] = np.diff(np.cumsum(scramble(placed_bytes))[np.cumsum(lengths) - 1], prepend=np.uint64(0))
+    return scramble(sums), np.searchsorted(starts, offsets)
 
 
 def min_max_signature(shingles: np.ndarray, permutations: np.ndarray) -> np.ndarray:

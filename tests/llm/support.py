@@ -24,7 +24,8 @@ def prose(seed: int, n_words: int, lang: str = "north") -> str:
     """Sentences of invented words, a few to a line."""
     draw = random.Random(seed)
     words = ("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 5))) for _ in range(n_words))
-    return "".join(word + draw.choices([" ", ", ", ". ", ".\n"], [30, 2, 3, 1])[0] for word in words).rstrip(",. \n") + "."
+    text = "".join(word + draw.choices([" ", ", ", ". ", ".\n"], [30, 2, 3, 1])[0] for word in words)
+    return text.rstrip(",. \n") + "."
 
 
 # Nulls in every column, empty and very long texts, odd characters, repeated ids and a repeated row.

@@ -40,7 +40,8 @@ def test_recall_over_many_shards_of_vectors_of_very_different_lengths(spark, as_
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(1, [1.0, 0.0]), (2, [-3.0, 0.0]), (3, [2.0, 1.0]), (3, [2.0, 1.0]), (3, [0.5, 0.0]), (4, [9.0])]
-    table = with_clashing(frame(spark, VECTORS, [*rows, (None, [5.0, 5.0]), *enumerate(unusable, 10)]), "shard", "score")
+    rows += [(None, [5.0, 5.0]), *enumerate(unusable, 10)]
+    table = with_clashing(frame(spark, VECTORS, rows), "shard", "score")
     found = nearest_neighbours(table, table.where("vec_id NOT IN (2, 3) OR vec_id IS NULL"))
     assert rows_of(found) == [(1, 1, 3, 2.0), (1, 2, 2, -3.0)]
 
