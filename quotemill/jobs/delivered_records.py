@@ -49,7 +49,7 @@ class DeliveredRecords:
             new = present.join(self._members.read(range(load_no)), present.columns, "left_anti")
             self._members.write(new.withColumn("load_no", F.lit(load_no)), clustered=True)
         new = self._members.read([load_no]).drop("load_no")
-        log.info("load %d brought %d new members or types, listed in %s", load_no, new.count(), self._members.folder.uri)
+        log.info("load %d brought %d new members or types; see %s", load_no, new.count(), self._members.folder.uri)
         return new
 
     def records(self) -> DataFrame:

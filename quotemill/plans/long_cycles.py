@@ -60,8 +60,8 @@ def _legs(links: DataFrame) -> DataFrame:
     n_options = kinds.where("joins_hubs IS NULL").select("high").distinct().count()
 
     quoted = links.join(kinds, ["low", "high"])
-    both_directions = fan_out({"src": "low", "dst": "high", "rate": "up"}, {"src": "high", "dst": "low", "rate": "down"})
-    direct = quoted.where("joins_hubs").select("batch_id", both_directions)
+    both_ways = fan_out({"src": "low", "dst": "high", "rate": "up"}, {"src": "high", "dst": "low", "rate": "down"})
+    direct = quoted.where("joins_hubs").select("batch_id", both_ways)
     spokes = quoted.where("joins_hubs IS NULL").withColumnRenamed("low", "via")
     bridges = (
         spokes.select("batch_id", "via", F.col("high").alias("src"), "down")

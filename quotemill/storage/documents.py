@@ -80,8 +80,8 @@ class DocumentStore:
 
     def _files(self, collection: str) -> PartitionedTable:
         """The batch id is kept in each document as well as in its folder's name, since importers see only lines."""
-        schema = f"{COLLECTIONS[collection]}, batch string"
-        return PartitionedTable(self._spark, schema=schema, by=["batch"], file_format=self._source, **self._for(collection))
+        schema, options = f"{COLLECTIONS[collection]}, batch string", self._for(collection)
+        return PartitionedTable(self._spark, options.pop("path"), schema, ["batch"], self._source, **options)
 
     def _for(self, collection: str) -> dict[str, str]:
         return {name: value.replace("{collection}", collection) for name, value in self._options.items()}

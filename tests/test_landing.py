@@ -77,7 +77,8 @@ def test_a_long_file_is_restored_in_parts_that_each_have_a_header(spark, area):
 
 
 def test_only_a_line_feed_ends_a_line_and_only_a_cut_drops_a_quote(spark, area):
-    cells = {'"""",x': ('"', "x"), 'a,""""': ("a", '"'), 'a,"': ("a", None), "a\rb,c": ("a\rb", "c"), '"a,"': ("a,", None)}
+    cells = {'"""",x': ('"', "x"), 'a,""""': ("a", '"'), 'a,"': ("a", None), '"a,"': ("a,", None)}
+    cells["a\rb,c"] = "a\rb", "c"
     area.restore(frame(spark, "landed_lines", [(FIRST_BATCH, "f", *line) for line in enumerate(cells, 2)]))
     area.folder.write_text(f"{SECOND_BATCH}/windows.csv", 'header\r\n1,2\r\n\r\n3,"4"\r\n')
     assert_same_rows(area.read().select("ask_price", "ask_qty"), [*cells.values(), ("1", "2"), ("3", "4")])

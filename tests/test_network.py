@@ -119,7 +119,7 @@ MARKETS = {
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize(("market", "lengths"), [("dense", {4, 5, 6, 7}), ("hubs", {4, 5, 6, 7, 8}), ("rings", {6, 8, 9})])
+@pytest.mark.parametrize(("market", "lengths"), [("dense", range(4, 8)), ("hubs", range(4, 9)), ("rings", (6, 8, 9))])
 def test_long_cycles_are_the_best_of_all_simple_cycles(spark, market, lengths):
     draw = random.Random(5)
     pairs = [(f"{base}/{quote}", base, quote) for base, quote in MARKETS[market]]
@@ -146,5 +146,5 @@ def test_long_cycles_are_the_best_of_all_simple_cycles(spark, market, lengths):
     rows = [ticker(symbol, 1, bid_price=repr(bid), ask_price=repr(bid + 0.002)) for symbol, bid in bids.items()]
     rows += [rows[0], ticker(None, 1), ticker(pairs[1][0], 1, bid_price="9", ask_price="1")]
     found = long_cycles.profitable_long_cycles(frame(spark, "tickers", rows), frame(spark, "pairs", pairs))
-    assert lengths <= {length for length, _ in best}
+    assert set(lengths) <= {length for length, _ in best}
     assert_same_rows(found, list(best.values()))
