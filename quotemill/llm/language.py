@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +39,7 @@ _SLICE_BYTES = 2**21
 _PREDICTION = "lang_pred string, score double, match_length double"
 
 
-@dataclass(frozen=True)
-class Language:
+class Language(NamedTuple):
     """The suffix automaton of a language's sample of `n_bytes`."""
 
     name: str
@@ -86,11 +85,13 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     A text that is null or has no letter is `und` with both figures 0. So is every text when no
     language was learned. Rows are judged one by one, and long texts are parsed a stretch at a time.
     """
-    model = docs.sparkSession.sparkContext.broadcast(languages)
+    # Plain tuples, since a broadcast object's class would have to be installed on the executors.
+    model = docs.sparkSession.sparkContext.broadcast(list(map(tuple, languages)))
 
     @F.arrow_udf(_PREDICTION)
     def predict(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_predict(texts[rows], model.value) for rows in slices(texts, _SLICE_BYTES)])
+        known = [Language(*fields) for fields in model.value]
+        return pa.concat_arrays([_predict(texts[rows], known) for rows in slices(texts, _SLICE_BYTES)])
 
     # Marked so that Spark does not parse once for a later filter and once more for the columns.
     return with_fields(docs, predict.asNondeterministic()(text_or_empty()))
