@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.frames import cached
 from quotemill.functions.clock import period_of, trade_date
 from quotemill.functions.structs import record
 from quotemill.operators.kpis import batch_lists, kpi_records, with_metrics
