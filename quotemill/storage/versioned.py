@@ -158,7 +158,7 @@ class AccumulatingTable(VersionedTable):
             kept = {value: self._left_alone(paths) for value, paths in crowded.items()}
             increments = self._read(path for value, paths in crowded.items() for path in paths[len(kept[value]) :])
             written = self._write(self._combine(increments), clustered=len(crowded) <= FEW_PARTITIONS)
-            self._publish({value: [*kept[value], path] for value, path in written.items()}, None)
+            self._publish(kept | {value: [*kept[value], path] for value, path in written.items()}, None)
 
     def _left_alone(self, paths: list[str]) -> list[str]:
         """The oldest folders that each outweigh all later ones. A row is thus rewritten only as its folder doubles."""

@@ -148,6 +148,14 @@ def test_a_late_reading_joins_two_sessions_across_midnight(spark, tmp_path):
     assert_same_rows(job.result(), [("A", MIDNIGHT - gap, MIDNIGHT + gap, 3), ("A", alone, alone, 1)])
 
 
+def test_folding_a_session_into_its_last_day_counts_no_reading_twice(spark, tmp_path):
+    job, n_epochs = FeedSessions(spark, str(tmp_path)), 2 * MAX_INCREMENTS + 1
+    for epoch in range(n_epochs - 1):
+        job.apply(frame(spark, "tickers", [ticker("A", 1, close_time=MIDNIGHT - epoch % 2)]), epoch)
+    job.apply(frame(spark, "tickers", [ticker("A", 1, close_time=MIDNIGHT + time) for time in (-HOUR, HOUR)]), n_epochs)
+    assert_same_rows(job.result(), [("A", MIDNIGHT - HOUR, MIDNIGHT + HOUR, n_epochs + 1)])
+
+
 def test_late_and_untimed_rows_go_to_the_side_table_with_their_reason(spark, tmp_path):
     job, times = LateRouting(spark, str(tmp_path)), {"JUST_IN": -2 * HOUR, "LATE": -2 * HOUR - 1, "UNTIMED": None}
     job.apply(frame(spark, "tickers", [ticker("FIRST", 1, close_time=0)]), 0)
