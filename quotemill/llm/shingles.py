@@ -22,7 +22,7 @@ class Similarity:
 
     They are if their sets of `shingle_words`-word shingles have a Jaccard similarity of `min_percent`
     or more. Documents are candidates if they agree in one of `n_bands` bands of `band_size` values.
-    By default a pair at exactly 80 percent is missed three times in a million, and one at 90 never.
+    By default a pair at exactly 80 percent is missed three times in a million, and closer ones far less often.
     """
 
     shingle_words: int = 5
