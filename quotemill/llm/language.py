@@ -65,14 +65,22 @@ def learn_languages(
         automaton = build_automaton(sample).tobytes()
         return pa.table({"lang": docs["lang"][:1], "n_bytes": [len(sample)], "automaton": [automaton]})
 
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    drawn = usable.select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
-    sampled = top_k(drawn, ["lang"], ["draw"], sample_docs).groupBy("lang")
-    fitted = sampled.applyInArrow(fit, "lang string, n_bytes bigint, automaton binary")
-    rows = fitted.orderBy("lang").take(MAX_LANGUAGES + 1)
-    if len(rows) > MAX_LANGUAGES:
+    sampled = _sample(labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)), sample_docs)
+    fitted = sampled.groupBy("lang").applyInArrow(fit, "lang string, n_bytes bigint, automaton binary")
+    return [Language(row.lang, row.n_bytes, np.frombuffer(row.automaton, np.int32)) for row in sorted(fitted.collect())]
+
+
+def _sample(labelled: DataFrame, n_docs: int) -> DataFrame:
+    """Each language's `n_docs` distinct texts that hash lowest.
+
+    Its texts are counted first, so that only about twice as many as are wanted leave their tasks.
+    """
+    drawn = labelled.select("lang", "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
+    counts = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
+    if len(counts) > MAX_LANGUAGES:
         raise JobError(f"lang has more than {MAX_LANGUAGES} different values")
-    return [Language(row.lang, row.n_bytes, np.frombuffer(row.automaton, np.int32)) for row in rows]
+    shares = (F.when(F.col("lang") == lang, (2 * n_docs + 20) / n_texts) for lang, n_texts in counts)
+    return top_k(drawn.where(F.col("draw") <= F.coalesce(*shares, F.lit(0))).distinct(), ["lang"], ["draw"], n_docs)
 
 
 def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
