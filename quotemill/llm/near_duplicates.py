@@ -34,6 +34,9 @@ _NODE_WEIGHT = 2**11
 # A bucket is crowded if the nodes outside its largest class fill more blocks than this.
 _MAX_OPEN_BLOCKS = 4
 
+# Probing costs no more with smaller blocks, and they spread a large family over more tasks.
+_PROBES_PER_BLOCK = 8
+
 _SLICE_BYTES = 2**22
 
 
@@ -154,7 +157,8 @@ class _Linker:
 
     def _probing_tiles(self, members: DataFrame) -> DataFrame:
         """Tiles that pair each bucket's first block with each of its others."""
-        sizes = store(members.groupBy("bucket").agg(self._n_blocks(F.sum("weight")).alias("n_blocks")))
+        n_blocks = self._n_blocks(F.sum("weight") * _PROBES_PER_BLOCK)
+        sizes = store(members.groupBy("bucket").agg(F.least(n_blocks, F.ceil(F.count("*") / 2)).alias("n_blocks")))
         return _tiles(members.join(sizes, "bucket"), _block_among("n_blocks"), n_probing=F.lit(1))
 
     def _all_tiles(self, members: DataFrame, labels: DataFrame, buckets: DataFrame) -> DataFrame:
