@@ -21,7 +21,7 @@ from quotemill.errors import JobError
 from quotemill.llm.buffers import flat_bytes, offsets_of, slices
 from quotemill.llm.columns import text_or_empty, with_fields
 from quotemill.llm.suffix_automaton import build_automaton, count_phrases
-from quotemill.llm.tables import read_documents
+from quotemill.llm.tables import limit_arrow_batches, read_documents
 from quotemill.operators.ranking import top_k
 
 UNDETERMINED = "und"
@@ -93,6 +93,7 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     A text that is null or has no letter is `und` with both figures 0. So is every text when no
     language was learned. Rows are judged one by one, and long texts are parsed a stretch at a time.
     """
+    limit_arrow_batches(docs.sparkSession)
     # Plain tuples, since a broadcast object's class would have to be installed on the executors.
     model = docs.sparkSession.sparkContext.broadcast(list(map(tuple, languages)))
 

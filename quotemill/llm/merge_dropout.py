@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.buffers import flat_bytes, offsets_of, scramble, slices
 from quotemill.llm.columns import text_or_empty
-from quotemill.llm.tables import read_documents
+from quotemill.llm.tables import limit_arrow_batches, read_documents
 from quotemill.llm.vocabularies import vocabulary_path
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -187,6 +187,7 @@ def encode_with_dropout(docs: DataFrame, model: PieceModel, dropout: float = DRO
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be from 0 to 1")
+    limit_arrow_batches(docs.sparkSession)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:

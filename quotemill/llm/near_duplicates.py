@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.buffers import slices
 from quotemill.llm.columns import document_key, unpack_row, whole_row
 from quotemill.llm.shingles import Similarity, band_buckets, min_max_signature, shingle_sets, similar_pairs
-from quotemill.llm.tables import read_documents, store, store_counted
+from quotemill.llm.tables import limit_arrow_batches, read_documents, store, store_counted
 from quotemill.operators.graph import connected_components
 from quotemill.storage.scratch import release
 
@@ -50,6 +50,7 @@ def near_duplicate_classes(
     with a null id is linked like any other, and is kept only if no row of its class has an id.
     `block_weight` bounds the memory of a task and does not change what is linked.
     """
+    limit_arrow_batches(docs.sparkSession)
     sketches = store(_sketches(docs, similarity))
     nodes = store(
         sketches.where("n_shingles > 0")

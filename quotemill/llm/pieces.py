@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from quotemill.llm.buffers import flat_bytes, from_flat_bytes, offsets_of, ranges, slices
 from quotemill.llm.columns import text_or_empty
+from quotemill.llm.tables import limit_arrow_batches
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -36,6 +37,7 @@ def tokenize_into_pieces(
     `by_word` encodes each distinct word of a task once, which is several times faster. It gives the
     same ids for a BPE tokenizer that marks word ends, drops white space and splits off punctuation.
     """
+    limit_arrow_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.buffers import flat_bytes, ranges, slices, true_runs
 from quotemill.llm.columns import digest, document_key, let, text_or_empty, unpack_row, whole_row, with_fields
 from quotemill.llm.suffix_array import permuted_common_prefixes, suffix_array
-from quotemill.llm.tables import read_documents, store, store_counted
+from quotemill.llm.tables import limit_arrow_batches, read_documents, store, store_counted
 from quotemill.storage.scratch import release
 
 MIN_REPEAT_BYTES = 200
@@ -52,6 +52,7 @@ def remove_repeats(
     A null text counts as empty, and like any text shorter than `min_length` it loses nothing.
     Repeated rows are copies of each other. Long texts are searched in segments like all others.
     """
+    limit_arrow_batches(docs.sparkSession)
     key, data = document_key().alias("key"), text_or_empty().cast("binary").alias("data")
     texts = docs.select(key, data, F.lit(1).alias("copies"))
     runs = _repeated_windows(texts, min_length, -(-min_length // 3), max_anchor_segments)

@@ -14,6 +14,7 @@ _SPARING_DISK = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,16 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "embeddings"))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give a session that has no limit of its own a small one on the bytes in an Arrow batch.
+
+    Spark's default is 64 MB, and a task holds several copies of a batch outside its heap. The limit
+    is read when a plan runs, which may be long after an operator has returned, so it stays set.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4000000")
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and return them from there, so that a lost executor loses none.
 
