@@ -23,8 +23,13 @@ N_NEIGHBOURS = 20
 QUERY_EVERY = 20
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_FIRST_RADIUS = 1 / 16
+_N_PAGES = 128
 _RADIUS_GROWTH = 2
+_MIN_RADIUS = 1 / 16
+
+# A search starts one step inside the radius in which this many of a shard's own vectors typically
+# have their neighbours. That only saves steps, and every vector is indexed.
+RADIUS_SAMPLE = 16
 
 
 @dataclass(frozen=True)
@@ -91,9 +96,10 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, settings: CollisionSettings) -> pa.Table:
-    index = CollisionIndex(shard["vec_id"].to_numpy(), np.stack(shard["embedding"].to_numpy()), settings)
+    shard = shard.sort_by("vec_id")
+    index = CollisionIndex(shard["vec_id"].to_numpy(), np.stack(shard["embedding"].to_numpy()), k, settings)
     query_ids = block["vec_id"].to_numpy()
-    ids, scores = zip(*(index.search(query, k, own) for query, own in zip(block["embedding"].to_numpy(), query_ids)))
+    ids, scores = zip(*(index.search(query, own) for query, own in zip(block["embedding"].to_numpy(), query_ids)))
     askers = np.repeat(query_ids, list(map(len, ids)))
     return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], schema=_HITS)
 
@@ -103,54 +109,68 @@ class CollisionIndex:
 
     One more coordinate lifts all vectors onto a sphere, on which the largest inner product with a
     query is the smallest distance to it (Neyshabur and Srebro, 2015).
+
+    Windows widen by whole pages of a sorted array. Each page keeps a bitmap of the vectors before it,
+    so the vectors in any window are the difference of two bitmaps.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: CollisionSettings):
-        self._ids, self._vectors = ids, vectors
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, settings: CollisionSettings):
+        self._ids, self._vectors, self._k = ids, vectors, k
         self._window, self._threshold = settings.window, settings.threshold
         norms = np.hypot.reduce(vectors, axis=1, initial=0)
         self._longest = norms.max()
         lifted = np.column_stack((vectors / self._longest, np.sqrt(1 - (norms / self._longest) ** 2)))
         random = np.random.default_rng(settings.seed)
         self._directions = random.standard_normal((settings.n_projections, lifted.shape[1]))
+        cosines = np.sort(vectors[:RADIUS_SAMPLE] / norms[:RADIUS_SAMPLE, None] @ lifted[:, :-1].T)[:, -k - 1 :]
+        self._first_radius = max(_distance(np.median(cosines[:, 0])) / _RADIUS_GROWTH, _MIN_RADIUS)
 
         # The arrays lie end to end, each shifted clear of the others, so that one search serves all.
         self._extent = np.linalg.norm(self._directions, axis=1).max() + 1
         self._shifts = 3 * self._extent * np.arange(settings.n_projections)
         projections = self._directions @ lifted.T + self._shifts[:, None]
-        order = projections.argsort(axis=1)
-        self._keys = np.take_along_axis(projections, order, axis=1).ravel()
-        self._members = order.astype(np.min_scalar_type(len(ids))).ravel()
+        order, page_size = projections.argsort(axis=1), -(-len(ids) // _N_PAGES)
+        self._page_starts = np.take_along_axis(projections, order[:, ::page_size], axis=1)
+        pages, numbers = np.empty(order.shape, np.uint8), np.arange(_N_PAGES + 1, dtype=np.uint8)
+        np.put_along_axis(pages, order, np.arange(len(ids)) // page_size, axis=1)
+        self._before_page = np.stack([np.packbits(page < numbers[:, None], axis=1) for page in pages])
 
-    def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, query: np.ndarray, own_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best `k` vectors found. It stops once that many lie within the radius."""
         norm = math.hypot(*query)
         centres = self._directions[:, :-1] @ (query / norm)
-        lows = highs = np.searchsorted(self._keys, centres + self._shifts).tolist()
-        n_collisions, unverified = np.zeros(len(self._ids), np.intp), self._ids != own_id
-        ids, scores, radius = self._ids[:0], np.zeros(0), _FIRST_RADIUS
+        ids, scores, radius, unverified = self._ids[:0], np.zeros(0), self._first_radius, self._ids != own_id
         while unverified.any():
-            new_lows, new_highs = (self._places(centres + side * self._window * radius) for side in (-1, 1))
-            entered = [self._members[first:end] for first, end in zip(new_lows + highs, lows + new_highs)]
-            n_collisions += np.bincount(np.concatenate(entered), minlength=len(self._ids))
-            lows, highs = new_lows, new_highs
-
+            n_collisions = self._count_collisions(centres, self._window * radius)
             frequent = np.flatnonzero(unverified & (n_collisions >= self._threshold))
             unverified[frequent] = False
-            ids = np.append(ids, self._ids[frequent])
-            scores = np.append(scores, (self._vectors[frequent] * query).sum(axis=1))
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-
-            farthest = math.sqrt(max(0, 2 - 2 * scores[-1] / norm / self._longest)) if len(ids) == k else math.inf
+            verified = np.einsum("ij,j->i", self._vectors[frequent], query)
+            ids, scores = _best(np.append(ids, self._ids[frequent]), np.append(scores, verified), self._k)
+            farthest = _distance(scores[-1] / norm / self._longest) if len(ids) == self._k else math.inf
             if farthest <= radius:
                 break
             radius = min(radius * _RADIUS_GROWTH, farthest)
         return ids, scores
 
-    def _places(self, values: np.ndarray) -> list[int]:
-        """Where one value for each projection falls in that projection's array."""
-        return np.searchsorted(self._keys, np.clip(values, -self._extent, self._extent) + self._shifts).tolist()
+    def _count_collisions(self, centres: np.ndarray, reach: float) -> np.ndarray:
+        """In how many of the windows around the centres each vector lies."""
+        arrays, edges = np.arange(len(centres)), np.clip(centres + [[-reach], [reach]], -self._extent, self._extent)
+        n_started = np.searchsorted(self._page_starts.ravel(), edges + self._shifts, "right")
+        after_first, end = n_started - arrays * self._page_starts.shape[1]
+        inside = self._before_page[arrays, end] ^ self._before_page[arrays, np.maximum(after_first - 1, 0)]
+        return np.unpackbits(inside, axis=1).sum(axis=0, dtype=np.min_scalar_type(len(arrays)))[: len(self._ids)]
+
+
+def _distance(cosine: float) -> float:
+    return math.sqrt(max(0, 2 - 2 * cosine))
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    if len(ids) > k:
+        contending = scores >= np.partition(scores, -k)[-k]
+        ids, scores = ids[contending], scores[contending]
+    best = np.lexsort((ids, -scores))[:k]
+    return ids[best], scores[best]
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
