@@ -187,7 +187,8 @@ def _search_shard(shard: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
     # Two occurrences of a segment stand for all its copies.
     entered = np.repeat(np.arange(len(shard)), np.minimum(shard["copies"].to_numpy(), 2))
     data, offsets = flat_bytes(shard["data"].take(entered))
-    text = np.append(np.insert(data + np.uint16(2), offsets[1:], 1), np.uint16(0))
+    # UTF-8 leaves the highest bytes unused, so a shift makes room for a separator and the final 0.
+    text = np.append(np.insert(data + 2, offsets[1:], 1), np.uint8(0))
     firsts = offsets[:-1] + np.arange(len(entered))
     windows = ranges(firsts, np.diff(offsets) - min_length + 1)
 

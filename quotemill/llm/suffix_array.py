@@ -9,7 +9,8 @@ from __future__ import annotations
 import numpy as np
 
 _EMPTY = -1
-_MIN_BLOCK = 256
+_MIN_BLOCK, _MAX_BLOCK = 512, 8192
+_MIN_MEAN_BUCKET = 4
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -21,15 +22,13 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     leftmost = np.flatnonzero(is_leftmost)
 
     # Inducing from the leftmost-smaller suffixes in any order sorts the substrings between them.
-    _, smaller = _induce_both(text, is_smaller, leftmost[np.argsort(text[leftmost], kind="stable")])
-    in_order = smaller[is_leftmost[smaller]]
+    _, smaller = _induce_both(text, is_smaller, _by_first_symbol(text, leftmost))
+    in_order = smaller.compress(is_leftmost.take(smaller))
     names = _substring_names(text, leftmost, in_order)
     if int(names.max()) + 1 < len(names):
         in_order = leftmost[suffix_array(names)]
 
-    larger, smaller = _induce_both(text, is_smaller, in_order)
-    both = np.concatenate((larger, smaller))
-    return both[np.argsort(text[both], kind="stable")]
+    return _by_first_symbol(text, np.concatenate(_induce_both(text, is_smaller, in_order)))
 
 
 def permuted_common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,12 +41,12 @@ def permuted_common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> tuple[np
     before[suffixes] = np.roll(suffixes, 1)
     match_ends = np.zeros_like(suffixes)
     match_ends[-1] = len(text) - 1
-    starts = np.flatnonzero(np.roll(text, 1)[:-1] != text[before[:-1] - 1])
+    starts = np.flatnonzero(np.roll(text, 1)[:-1] != text.take(before[:-1] - 1))
     partners, length = before[starts], 0
     while len(starts):
         match_ends[starts] = starts + length
-        going = np.flatnonzero(text[length:][starts] == text[length:][partners])
-        starts, partners, length = starts[going], partners[going], length + 1
+        going = np.flatnonzero(text[length:].take(starts) == text[length:].take(partners))
+        starts, partners, length = starts.take(going), partners.take(going), length + 1
     return before, np.maximum.accumulate(match_ends) - np.arange(len(text))
 
 
@@ -57,46 +56,63 @@ def _classify(text: np.ndarray) -> np.ndarray:
     return np.append(np.repeat(text[run_ends] < text[run_ends + 1], np.diff(run_ends, prepend=-1)), True)
 
 
+def _by_first_symbol(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Deal suffixes into their buckets, keeping their order within each."""
+    return suffixes.take(text.take(suffixes).argsort(kind="stable"))
+
+
 def _induce_both(text: np.ndarray, is_smaller: np.ndarray, leftmost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The larger and the smaller suffixes, each in the order induced from the leftmost-smaller ones."""
     larger = _induce(text, ~is_smaller, leftmost)
     # The second scan mirrors the first. The final 0 follows from no suffix, and sorts first.
     inducible = np.append(is_smaller[:-1], False)
-    descending = _induce(text.max() - text, inducible, larger[inducible[larger - 1]][::-1])
+    descending = _induce(text.max() - text, inducible, larger.compress(inducible.take(larger - 1))[::-1])
     return larger, np.append(descending, len(text) - 1)[::-1]
 
 
 def _induce(text: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """One scan over the buckets, in which each suffix appends the `wanted` one before it to its bucket.
 
-    A bucket holds its wanted suffixes and then its seeds. The scan takes all slots up to the first
-    empty one at a time, since none of them depends on another.
+    A bucket holds its wanted suffixes and then its seeds.
     """
-    n_wanted = np.bincount(text[wanted], minlength=int(text.max()) + 1)
-    sizes = n_wanted + np.bincount(text[seeds], minlength=len(n_wanted))
-    heads = np.cumsum(sizes) - sizes
+    # No wanted suffix starts with the least symbol, so 0 can stand for nothing to append.
+    bucket_before = np.roll(text * wanted, 1)
+    n_wanted = np.bincount(bucket_before, minlength=int(text.max()) + 1)
+    n_wanted[0], seed_buckets = 0, text.take(seeds)
+    sizes = n_wanted + np.bincount(seed_buckets, minlength=len(n_wanted))
     slots = np.full(sizes.sum(), _EMPTY)
-    seed_slots = np.arange(len(seeds)) + np.cumsum(n_wanted)[text[seeds]]
-    slots[seed_slots] = seeds
-    counting = np.arange(len(slots))
+    slots[np.arange(len(seeds)) + np.cumsum(n_wanted).take(seed_buckets)] = seeds
+    scan = _scan_in_blocks if len(slots) > _MIN_MEAN_BUCKET * len(sizes) else _scan
+    scan(slots, np.cumsum(sizes) - sizes, bucket_before)
+    return slots.compress(wanted.take(slots))
+
+
+def _scan(slots: np.ndarray, heads: np.ndarray, bucket_before: np.ndarray) -> None:
+    slots, heads, bucket_before = memoryview(slots), heads.tolist(), memoryview(bucket_before)
+    for suffix in slots:
+        if bucket := bucket_before[suffix]:
+            slots[heads[bucket]] = suffix - 1
+            heads[bucket] += 1
+
 
-    n_scanned, reach = 0, _MIN_BLOCK
+def _scan_in_blocks(slots: np.ndarray, heads: np.ndarray, bucket_before: np.ndarray) -> None:
+    """The same scan for large buckets. It takes all slots up to the first empty one at a time."""
+    n_scanned, reach, counting = 0, _MIN_BLOCK, np.arange(_MAX_BLOCK)
     while n_scanned < len(slots):
         block = slots[n_scanned : n_scanned + reach]
         least = block.argmin()
-        induced = (block[:least] if block[least] == _EMPTY else block) - 1
-        n_scanned, reach = n_scanned + len(induced), 2 * len(induced) + _MIN_BLOCK
+        block = block[:least] if block[least] == _EMPTY else block
+        n_scanned, reach = n_scanned + len(block), min(2 * len(block) + _MIN_BLOCK, _MAX_BLOCK)
 
-        induced = induced[wanted[induced]]
-        induced = induced[text[induced].argsort(kind="stable")]
-        buckets, order = text[induced].astype(np.intp), counting[: len(induced)]
+        buckets = bucket_before.take(block)
+        inducing = buckets.argsort(kind="stable")[len(block) - np.count_nonzero(buckets) :]
+        buckets, order = buckets.take(inducing).astype(np.intp), counting[: len(inducing)]
         # A repeated index keeps the value assigned last, which finds each bucket's first newcomer.
-        targets = heads[buckets] + order
+        targets = heads.take(buckets) + order
         heads[buckets[::-1]] = order[::-1]
-        targets -= heads[buckets]
-        slots[targets] = induced
+        targets -= heads.take(buckets)
+        slots[targets] = block.take(inducing) - 1
         heads[buckets] = targets + 1
-    return np.delete(slots, seed_slots)
 
 
 def _substring_names(text: np.ndarray, leftmost: np.ndarray, in_order: np.ndarray) -> np.ndarray:
@@ -108,9 +124,10 @@ def _substring_names(text: np.ndarray, leftmost: np.ndarray, in_order: np.ndarra
     is_new = np.diff(last_offsets, prepend=-1) != 0
     undecided, offset = np.flatnonzero(~is_new), 0
     while len(undecided):
-        differs = text[offset:][in_order[undecided]] != text[offset:][in_order[undecided - 1]]
+        symbols = text[offset:]
+        differs = symbols.take(in_order.take(undecided)) != symbols.take(in_order.take(undecided - 1))
         is_new[undecided] = differs
-        undecided, offset = undecided[~differs & (last_offsets[undecided] > offset)], offset + 1
+        undecided, offset = undecided.compress(~differs & (last_offsets.take(undecided) > offset)), offset + 1
 
     ranks = np.cumsum(is_new) - 1
     by_position[in_order] = ranks
