@@ -79,7 +79,7 @@ def _repeated_windows(texts: DataFrame, min_length: int, anchor_width: int, max_
     else:
         runs = _search_shards(segments, min_length)
     places = occurrences.select("key", "start", digest("data").alias("segment"))
-    placed = places.join(runs.toDF("segment", "offset", "n_windows"), "segment")
+    placed = places.join(runs.toDF("segment", "offset", "n_windows").hint("shuffle_hash"), "segment")
     found = store(placed.select("key", (F.col("start") + F.col("offset")).alias("start"), "n_windows"))
     release(occurrences, segments, crowded)
     return found
