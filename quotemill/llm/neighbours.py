@@ -41,8 +41,8 @@ class CollisionSettings:
     A task indexes about `shard_size` vectors, and searches them for about `query_block` queries.
     """
 
-    n_projections: int = 96
-    window: float = 0.8
+    n_projections: int = 192
+    window: float = 1.7
     miss_rate: float = 0.04
     shard_size: int = 16_384
     query_block: int = 1024
