@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.buffers import flat_bytes, offsets_of, scramble, slices
-from quotemill.llm.columns import text_or_empty
+from quotemill.llm.columns import text_or_empty, with_fields
 from quotemill.llm.tables import limit_arrow_batches, read_documents
 from quotemill.llm.vocabularies import vocabulary_path
 
@@ -178,24 +178,32 @@ class PieceModel:
         return pa.ListArray.from_arrays(offsets_of(widths)[np.searchsorted(left, offsets)].astype(np.int32), ids)
 
 
-def encode_with_dropout(docs: DataFrame, model: PieceModel, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
+def encode_with_dropout(
+    docs: DataFrame, model: PieceModel, dropout: float = DROPOUT, seed: int = 0, verify: bool = False
+) -> DataFrame:
     """Add `ids`, a segmentation of each `text` that depends only on it, the `doc_id` and the seed.
 
     Without dropout these are SentencePiece's own ids, in which tied merges go leftmost first. The
     exception is its space mark `▁` in a text, which is spelled in bytes so that it comes back. A null
     or empty text has no ids. Repeated rows get equal ids, and a null `doc_id` is a key like any other.
+
+    `verify` decodes the ids again in the same Python worker, and adds whether that gave the text as `round_trip`.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be from 0 to 1")
     limit_arrow_batches(docs.sparkSession)
 
-    @F.arrow_udf("array<int>")
+    def encode_slice(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        ids = model.encode(texts, keys.to_numpy(), dropout)
+        checks = {"round_trip": pc.equal(model.decode(ids), texts)} if verify else {}
+        return pa.record_batch({"ids": ids, **checks}).to_struct_array()
+
+    @F.arrow_udf("ids array<int>, round_trip boolean" if verify else "ids array<int>")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        parts = slices(texts, _SLICE_BYTES)
-        return pa.concat_arrays([model.encode(texts[rows], keys[rows].to_numpy(), dropout) for rows in parts])
+        return pa.concat_arrays([encode_slice(texts[rows], keys[rows]) for rows in slices(texts, _SLICE_BYTES)])
 
     # Marked so that Spark encodes once, however many later expressions use the ids.
-    return docs.withColumn("ids", encode.asNondeterministic()("text", F.xxhash64(F.lit(seed), "doc_id")))
+    return with_fields(docs, encode.asNondeterministic()(text_or_empty(), F.xxhash64(F.lit(seed), "doc_id")))
 
 
 def decoded(ids: Column | str, model: PieceModel) -> Column:
@@ -215,6 +223,5 @@ def decoded(ids: Column | str, model: PieceModel) -> Column:
 def dropout_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ids with a tenth of the merges skipped, and whether they decode to its text."""
     model = PieceModel(vocabulary_path(MODEL_FILE))
-    encoded = encode_with_dropout(read_documents(spark, data_dir).select("doc_id", "text"), model)
-    round_trip = decoded("ids", model) == text_or_empty()
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trip.alias("round_trip"))
+    encoded = encode_with_dropout(read_documents(spark, data_dir).select("doc_id", "text"), model, verify=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
