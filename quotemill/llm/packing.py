@@ -111,6 +111,7 @@ def _best_pair(counts: np.ndarray, room: int) -> list[int]:
 
 
 def _placements(spark: SparkSession, patterns: Iterator[Pattern]) -> DataFrame:
+    """The plan as a table. Its size is bounded by the capacity and not by the corpus, so it may be broadcast."""
     rows, n_placed, first_sequence = [], Counter(), 0
     for lengths, n_sequences in patterns:
         offset = 0
