@@ -45,7 +45,9 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     addressed = permuted.join(F.broadcast(_shard_ends(permuted, n_shards, seed)), "sender").select(
         "row", shard.alias("shard"), F.xxhash64(F.lit(seed), "sender", "position").alias("second_draw")
     )
-    return unpack_row(with_random_slots(addressed, "shard", F.col("second_draw")), "shard", "slot")
+    # Ranges are dealt to partitions by hash. With few shards, that comes out even only if each has many.
+    slotted = with_random_slots(addressed, "shard", F.col("second_draw"), ranges_per_partition=16)
+    return unpack_row(slotted, "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_part: int = 100_000) -> None:

@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.ranking import running_totals
 
-# Ranges are dealt to partitions by hash, which comes out even only if each gets many.
-_RANGES_PER_PARTITION = 16
 
-
-def with_random_slots(rows: DataFrame, group: str, draw: Column) -> DataFrame:
+def with_random_slots(rows: DataFrame, group: str, draw: Column, ranges_per_partition: int = 1) -> DataFrame:
     """Number each group's rows from 0 in `slot`, in an order given by a random 64-bit `draw` per row.
 
-    The draw also cuts each group into several ranges for each shuffle partition, so that no group
+    The draw also cuts each group into `ranges_per_partition` ranges per shuffle partition, so that no group
     meets in one task. `rows` is read twice, once for counts only, and so should be a stored table.
     """
-    n_ranges = _RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = ranges_per_partition * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = rows.withColumns({"_draw": draw, "_range": F.pmod(draw, F.lit(n_ranges)), "slot": F.lit(1)})
     counted = running_totals(ranges, [group], ["_draw"], n_so_far="slot")
     return counted.withColumn("slot", F.col("n_so_far") - 1).drop("_draw", "n_so_far")
