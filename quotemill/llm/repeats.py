@@ -183,24 +183,29 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _search_shard(shard: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
-    """The runs of windows whose suffix shares `min_length` bytes with a neighbour in the suffix array."""
-    # Two occurrences of a segment stand for all its copies.
-    entered = np.repeat(np.arange(len(shard)), np.minimum(shard["copies"].to_numpy(), 2))
-    data, offsets = flat_bytes(shard["data"].take(entered))
+    """The runs of windows that occur more than once, counted over the intervals of the suffix array.
+
+    A segment is sorted once, and each of its windows counts as often as the segment has `copies`.
+    """
+    data, offsets = flat_bytes(shard["data"])
     # UTF-8 leaves the highest bytes unused, so a shift makes room for a separator and the final 0.
     text = np.append(np.insert(data + 2, offsets[1:], 1), np.uint8(0))
-    firsts = offsets[:-1] + np.arange(len(entered))
-    windows = ranges(firsts, np.diff(offsets) - min_length + 1)
-
-    before, common = permuted_common_prefixes(text, suffix_array(text))
-    matched = windows[common[windows] >= min_length]
+    firsts, n_windows = offsets[:-1] + np.arange(len(shard)), np.diff(offsets) - min_length + 1
+    copies = np.zeros(len(text), np.int64)
+    copies[ranges(firsts, n_windows)] = np.repeat(shard["copies"].to_numpy(), n_windows)
+
+    suffixes = suffix_array(text)
+    _, common = permuted_common_prefixes(text, suffixes)
+    # Equal windows form an interval, in which all but the first share `min_length` bytes with the suffix before.
+    windows = suffixes.compress((copies > 0).take(suffixes))
+    intervals = np.cumsum(common.take(windows) < min_length)
     is_repeated = np.zeros(len(text), bool)
-    is_repeated[matched] = is_repeated[before[matched]] = True
+    is_repeated[windows] = (np.bincount(intervals, copies.take(windows)) > 1).take(intervals)
 
     starts, ends = true_runs(is_repeated)
-    entry = np.searchsorted(firsts, starts, "right") - 1
-    runs = {"key": shard["key"].take(entered[entry]), "start": starts - firsts[entry], "n_windows": ends - starts}
-    return pa.record_batch(runs).filter(np.diff(entered, prepend=-1)[entry] > 0)
+    segment = np.searchsorted(firsts, starts, "right") - 1
+    runs = {"key": shard["key"].take(segment), "start": starts - firsts[segment], "n_windows": ends - starts}
+    return pa.record_batch(runs)
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:

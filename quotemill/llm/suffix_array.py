@@ -26,7 +26,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     in_order = smaller.compress(is_leftmost.take(smaller))
     names = _substring_names(text, leftmost, in_order)
     if int(names.max()) + 1 < len(names):
-        in_order = leftmost[suffix_array(names)]
+        places, tied = _sort_ties(names)
+        in_order[places] = leftmost.take(tied)
 
     return _by_first_symbol(text, np.concatenate(_induce_both(text, is_smaller, in_order)))
 
@@ -35,19 +36,23 @@ def permuted_common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> tuple[np
     """In text order: the suffix that sorts just before each suffix, and the length of the prefix they share.
 
     Where the symbols before two such suffixes agree, the length is one less than at the position
-    before. Only the other, irreducible, lengths are found by comparing.
+    before. Only the other, irreducible, lengths are found by comparing, eight bytes at a time.
     """
     before = np.empty_like(suffixes)
-    before[suffixes] = np.roll(suffixes, 1)
+    before[suffixes[1:]], before[suffixes[0]] = suffixes[:-1], suffixes[-1]
     match_ends = np.zeros_like(suffixes)
     match_ends[-1] = len(text) - 1
     starts = np.flatnonzero(np.roll(text, 1)[:-1] != text.take(before[:-1] - 1))
     partners, length = before[starts], 0
+    words = np.ndarray(len(text), "<u8", np.pad(text, (0, 8)), strides=text.itemsize).copy()
     while len(starts):
-        match_ends[starts] = starts + length
-        going = np.flatnonzero(text[length:].take(starts) == text[length:].take(partners))
-        starts, partners, length = starts.take(going), partners.take(going), length + 1
-    return before, np.maximum.accumulate(match_ends) - np.arange(len(text))
+        differing = words[length:].take(starts) ^ words[length:].take(partners)
+        n_equal_bits = np.bitwise_count(~differing & (differing - 1))
+        match_ends[starts] = starts + length + n_equal_bits // (8 * text.itemsize)
+        going = np.flatnonzero(differing == 0)
+        starts, partners, length = starts.take(going), partners.take(going), length + 8 // text.itemsize
+    np.maximum.accumulate(match_ends, out=match_ends)
+    return before, np.subtract(match_ends, np.arange(len(text)), out=match_ends)
 
 
 def _classify(text: np.ndarray) -> np.ndarray:
@@ -132,3 +137,16 @@ def _substring_names(text: np.ndarray, leftmost: np.ndarray, in_order: np.ndarra
     ranks = np.cumsum(is_new) - 1
     by_position[in_order] = ranks
     return by_position[leftmost].astype(np.min_scalar_type(ranks[-1]))
+
+
+def _sort_ties(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes of a reduced text whose first name is not unique: their places in sorted order, and their starts.
+
+    No comparison goes beyond a unique name, so the recursion needs only the first of each run of them.
+    """
+    counts = np.bincount(names)
+    is_tied = (counts > 1).take(names)
+    needed = np.flatnonzero(is_tied | np.roll(is_tied, 1) | (names == 0))
+    ranks = np.cumsum(np.bincount(names.take(needed)) > 0) - 1
+    in_order = needed.take(suffix_array(ranks.take(names.take(needed)).astype(np.min_scalar_type(ranks[-1]))))
+    return np.flatnonzero(np.repeat(counts > 1, counts)), in_order.compress(is_tied.take(in_order))

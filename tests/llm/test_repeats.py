@@ -3,11 +3,14 @@ import os
 import random
 import re
 from collections import Counter
+from unittest import mock
 
 import hypothesis
 import numpy as np
+import pyarrow as pa
 from hypothesis import strategies as st
 
+from quotemill.llm import repeats
 from quotemill.llm.repeats import remove_repeats, repeat_removals
 from quotemill.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.llm.support import bag, documents, numbered, prose, stored_texts, with_clashing
@@ -33,6 +36,13 @@ def assert_equals_plain_removal(spark, texts, min_length, **options):
     assert [([tuple(span) for span in row.repeats], row.kept_bytes) for row in rows] == plain_removal(texts, min_length)
 
 
+def repeated_in_shard(segments: list[tuple[str, int]], min_length: int) -> list[tuple[int, int]]:
+    """The segment and the start of each window found repeated, for segments given as text and number of copies."""
+    rows = [{"key": key, "data": text.encode(), "copies": copies} for key, (text, copies) in enumerate(segments)]
+    runs = repeats._search_shard(pa.RecordBatch.from_pylist(rows), min_length).to_pylist()
+    return [(run["key"], run["start"] + i) for run in runs for i in range(run["n_windows"])]
+
+
 @hypothesis.settings(deadline=None, database=None)
 @hypothesis.given(st.lists(st.integers(1, 3), max_size=40), st.integers(1, 12))
 def test_suffix_array_and_common_prefixes_equal_a_plain_sort(symbols, times):
@@ -44,6 +54,30 @@ def test_suffix_array_and_common_prefixes_equal_a_plain_sort(symbols, times):
     assert common.tolist() == [*expected, 0]
 
 
+def test_the_recursion_grows_with_the_repeated_part_of_a_text_alone():
+    symbols = random.Random(3).sample(range(1, 2**16), 3000)
+    text = [*symbols, *symbols[:30], 0]
+    with mock.patch("quotemill.llm.suffix_array.suffix_array", wraps=suffix_array) as recurse:
+        suffixes = suffix_array(np.array(text, np.uint16))
+    assert suffixes.tolist() == sorted(range(len(text)), key=lambda start: text[start:])
+    assert 0 < sum(len(call.args[0]) for call in recurse.call_args_list) < 60
+
+
+def test_a_segment_is_sorted_once_however_many_copies_it_has():
+    segments = [("abcdef", 2**40), ("xcdefy", 1), ("uvwxyz", 1), ("mnop", 2)]
+    with mock.patch.object(repeats, "suffix_array", wraps=suffix_array) as sort:
+        assert repeated_in_shard(segments, 4) == [(0, 0), (0, 1), (0, 2), (1, 1), (3, 0)]
+    assert [len(call.args[0]) for call in sort.call_args_list] == [len("abcdef|xcdefy|uvwxyz|mnop|0")]
+
+
+@hypothesis.settings(deadline=None, database=None)
+@hypothesis.given(st.lists(st.tuples(st.text("\0ab", min_size=4, max_size=30), st.integers(1, 3)), min_size=1))
+def test_a_shard_counts_each_window_once_per_copy_of_its_segment(segments):
+    windows = {(key, i): text[i : i + 4] for key, (text, _) in enumerate(segments) for i in range(len(text) - 3)}
+    counts = Counter(window for (key, _), window in windows.items() for _ in range(segments[key][1]))
+    assert repeated_in_shard(segments, 4) == [place for place, window in windows.items() if counts[window] > 1]
+
+
 def test_removals_equal_a_count_of_all_windows(spark, corpus):
     texts = stored_texts(corpus)
     expected = Counter(
