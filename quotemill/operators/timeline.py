rolling_price_bands: shuffle short series once

Symptom: The report wrote 222 MB of shuffle and read 243 MB for 0.09 GB of tickers.
Evidence: Every symbol was cut into hours as if it flooded the feed. With about one reading an hour, the wide hourly summaries outnumbered the readings and took 154 MB in three of the five shuffles.
Fix: Count each symbol's rows first. Short series are shuffled once, by symbol, and get the same figures from windows in place, without a join. Only long series are still spread over tasks hour by hour.
Effect: at 1 GB of input CPU 551 -> 492 s, shuffle 2.40 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.23 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 570 -> 139 MB; at 6 GB of input CPU 2034 -> 1273 s, shuffle 14.43 -> 1.42 GB, spill 3.21 -> 0.00 GB, read 0.64 -> 1.40 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 1443 -> 386 MB; with hot keys, at 1 GB of input CPU 552 -> 498 s, shuffle 2.40 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.23 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 570 -> 139 MB.

@@ -3,6 +3,7 @@
 All of them take *points*: rows that are unique in a key and `close_time`, in epoch milliseconds. An
 hour of one key therefore holds at most 3.6 million points, however hot the key is. The work is done
 hour by hour, and only a few rows per hour meet in the task that stitches a key's hours together.
+`split_by_length` tells beforehand, from raw rows, which series are long enough to need that.
 """
 
 from __future__ import annotations
@@ -17,6 +18,28 @@ from quotemill.functions.clock import HOUR_MS, period_of
 from quotemill.functions.structs import fan_out, record
 from quotemill.functions.windows import earlier, so_far
 
+# A series is long if it exceeds both this share of an average shuffle partition and this many rows.
+LONG_SHARE = 0.05
+LONG_ROWS = 10_000
+
+
+def split_by_length(rows: DataFrame, key: str = "symbol") -> tuple[DataFrame, DataFrame]:
+    """The rows of short series, partitioned by `key`, and the rows of long ones, left where they are.
+
+    The keys are counted right away. At most 1 / `LONG_SHARE` per shuffle partition can be long, and
+    only their hashes are collected.
+    """
+    n_partitions, key_hash = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(key)
+    lengths = rows.groupBy(key_hash.alias("key_hash")).count()
+    limit = lengths.select(F.greatest(F.sum("count") / n_partitions * LONG_SHARE, F.lit(LONG_ROWS))).scalar()
+    marked = lengths.withColumn("long_key", F.when(F.col("count") > limit, F.col("key_hash")))
+    n_rows, long_keys = marked.select(F.zeroifnull(F.sum("count")), F.collect_list("long_key")).first()
+
+    # Whole series fill tasks less evenly than hours do, so they get twice as many, unless the input is small.
+    n_tasks = min(2 * n_partitions, n_rows // LONG_ROWS + 1)
+    is_long = key_hash.isin(long_keys)
+    return rows.where(~is_long).repartition(n_tasks, key), rows.where(is_long)
+
 
 def with_neighbours(points: DataFrame, neighbours: Mapping[str, tuple[str, int]], key: str = "symbol") -> DataFrame:
     """Add values of nearby points, like `lag` and `lead`, however far away those lie in time.
@@ -67,7 +90,9 @@ def asof_join(probes: DataFrame, history: DataFrame, key: str, within_ms: int, d
     )
 
 
-def trailing_stats(points: DataFrame, value: str, hours: int, key: str = "symbol") -> DataFrame:
+def trailing_stats(
+    points: DataFrame, value: str, hours: int, key: str = "symbol", clustered: bool = False
+) -> DataFrame:
     """Describe, for each point, the key's values in the `hours` that end with it, start excluded.
 
     Gives the key, time and value with `n`, `mean`, `m2` (the sum of squared deviations), `low` and
@@ -75,19 +100,17 @@ def trailing_stats(points: DataFrame, value: str, hours: int, key: str = "symbol
     into periods as long as the window, and every point is echoed one period later. A point's window
     is then the points of its period up to it, and the echoes of its period after it. Both are
     running figures, found within the point's hour and over the period's other hours.
+
+    Pass `clustered` when the points are partitioned by `key`. The same figures then take no shuffle.
     """
     with_echo = fan_out(
         {"close_time": "close_time", "_own": value, "_echo": F.lit(None)},
         {"close_time": F.col("close_time") + hours * HOUR_MS, "_own": F.lit(None), "_echo": value},
     )
     echoed = points.select(key, with_echo).withColumn("_hour", _hour("close_time"))
-    in_hour = so_far(Window.partitionBy(key, "_hour"))
+    parts = _parts_in_place(echoed, key, hours) if clustered else _parts_by_hour(echoed, key, hours)
     return (
-        echoed.join(_other_hours(echoed, key, hours), [key, "_hour"])
-        .withColumn("tail", _moments("_echo", in_hour.orderBy(F.desc("close_time"), F.asc_nulls_first("_echo"))))
-        .where("_own IS NOT NULL")
-        .withColumn("head", _moments("_own", in_hour.orderBy("close_time")))
-        .withColumn("ends", _pooled(F.col("head"), F.col("tail")))
+        parts.withColumn("ends", _pooled(F.col("head"), F.col("tail")))
         .withColumn("window", _pooled(F.col("ends"), F.col("body")))
         .select(key, "close_time", F.col("_own").alias(value), "window.*")
     )
@@ -98,6 +121,45 @@ def _hour(time: Column | str) -> Column:
     return F.coalesce(period_of(time, HOUR_MS), F.lit(0))
 
 
+def _parts_by_hour(echoed: DataFrame, key: str, hours: int) -> DataFrame:
+    """Each point with the `head`, `tail` and `body` of its window. A key's hours are shared among tasks."""
+    in_hour = so_far(Window.partitionBy(key, "_hour"))
+    return (
+        echoed.join(_other_hours(echoed, key, hours), [key, "_hour"])
+        .withColumn("tail", _moments("_echo", in_hour.orderBy(*_backwards())))
+        .where("_own IS NOT NULL")
+        .withColumn("head", _moments("_own", in_hour.orderBy("close_time")))
+    )
+
+
+def _parts_in_place(echoed: DataFrame, key: str, hours: int) -> DataFrame:
+    """The same parts, from one walk back through each period and one walk forward.
+
+    An hour's totals are the running figures at its last row. `_countdown` numbers the hours in
+    reverse, so that both windows of the walk back share one sort.
+    """
+    period = earlier(Window.partitionBy(key, "_period"))
+    back = Window.partitionBy(key, "_period", "_countdown").orderBy(*_backwards())
+    forward = Window.partitionBy(key, "_period", "_hour").orderBy("close_time")
+    return (
+        echoed.where(F.isnotnull(key))
+        .withColumns({"_period": period_of("_hour", hours), "_countdown": -F.col("_hour")})
+        .withColumns({"tail": _moments("_echo", so_far(back)), "_next": F.lead("_hour").over(back)})
+        .withColumn("echo", F.when(F.isnull("_next"), F.col("tail")))
+        .withColumn("later", _pooled_over(F.col("echo"), period.orderBy("_countdown", *_backwards())))
+        .where("_own IS NOT NULL")
+        .withColumns({"head": _moments("_own", so_far(forward)), "_next": F.lead("_hour").over(forward)})
+        .withColumn("own", F.when(F.isnull("_next"), F.col("head")))
+        .withColumn("sooner", _pooled_over(F.col("own"), period.orderBy("_hour", "close_time")))
+        .withColumn("body", _pooled(F.col("sooner"), F.col("later")))
+    )
+
+
+def _backwards() -> list[Column]:
+    """Latest first. A point comes before an echo of its own time, which lies just outside its window."""
+    return [F.desc("close_time"), F.asc_nulls_first("_echo")]
+
+
 def _other_hours(echoed: DataFrame, key: str, hours: int) -> DataFrame:
     """For each hour with points: its period's earlier points and later echoes together, as `body`."""
     period = earlier(Window.partitionBy(key, "_period"))

@@ -12,7 +12,7 @@ from quotemill.functions.numbers import finite
 from quotemill.functions.structs import fan_out
 from quotemill.functions.windows import by_symbol
 from quotemill.operators.prices import hourly_closes, price_points, priced_readings
-from quotemill.operators.timeline import asof_join, trailing_stats, with_neighbours
+from quotemill.operators.timeline import asof_join, split_by_length, trailing_stats, with_neighbours
 from quotemill.sources.tables import read_tickers
 
 
@@ -47,9 +47,12 @@ def filled_hours(tickers: DataFrame, max_age_hours: int = 24) -> DataFrame:
 
 def price_bands(tickers: DataFrame, hours: int = 24) -> DataFrame:
     """For each price point: the mean, standard deviation and range over the `hours` up to it."""
+    short, long = split_by_length(tickers)
+    of_short = trailing_stats(price_points(short), "price", hours, clustered=True)
+    of_long = trailing_stats(price_points(long), "price", hours)
     is_flat = F.col("low") == F.col("high")
     variance = F.try_divide(F.when(is_flat, 0.0).otherwise(F.col("m2")), F.col("n") - 1)
-    return trailing_stats(price_points(tickers), "price", hours).select(
+    return of_short.union(of_long).select(
         "symbol",
         "close_time",
         F.col("price").alias("last_price"),

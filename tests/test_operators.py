@@ -14,12 +14,13 @@ from quotemill.operators.joins import lookup_join
 from quotemill.operators.quantiles import exact_percentiles
 from quotemill.operators.ranking import in_even_ranges, numbered, running_totals
 from quotemill.operators.sampling import exact_sample
-from quotemill.operators.timeline import asof_join, trailing_stats, with_neighbours
+from quotemill.operators.timeline import LONG_ROWS, asof_join, split_by_length, trailing_stats, with_neighbours
 from quotemill.plans import sql
 from quotemill.plans.risk import sibling_correlations
+from quotemill.plans.series import price_bands
 from quotemill.sources.tables import read_pairs, read_tickers
 from quotemill.storage.partitioned import for_writing
-from tests.support import HOUR, assert_matches_sql, assert_same_rows, frame, rows_of
+from tests.support import HOUR, assert_matches_sql, assert_same_rows, frame, rows_of, ticker, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -123,6 +124,43 @@ def test_trailing_statistics_keep_small_deviations_of_large_values(spark, points
     assert_same_rows(found, [(*point, *described(*point[:2])) for point in points], tolerance=1e-7)
 
 
+@pytest.mark.parametrize("hours", [1, 4])
+def test_trailing_statistics_are_the_same_for_clustered_points(spark, points, hours):
+    odd = [(None, 0, 1.0), ("", -1, 2.0), ("", None, 3.0), ("", 0, None), ("", 1, 4.0), ("", hours * HOUR - 1, 5.0)]
+    series = frame(spark, POINT_SCHEMA, [*points, *odd])
+    in_place = trailing_stats(series.repartition("symbol"), "price", hours, clustered=True)
+    assert_same_rows(in_place, trailing_stats(series, "price", hours), tolerance=1e-7)
+
+
+def test_a_series_is_long_only_if_it_weighs_on_a_partition(spark):
+    even = spark.range(100 * (LONG_ROWS + 1)).selectExpr("string(id % 100) AS symbol")
+    floods = spark.range(20 * LONG_ROWS).selectExpr("IF(id % 2 = 0, 'FLOOD', NULL) AS symbol")
+    short, long = split_by_length(even.union(floods))
+    assert_same_rows(short.groupBy("symbol").count(), even.groupBy("symbol").count())
+    assert_same_rows(long.groupBy("symbol").count(), floods.groupBy("symbol").count())
+
+
+@pytest.mark.parametrize(("n_partitions", "n_rows", "n_tasks"), [(3, 10**6, 6), (20, 10**6, 40), (200, 100, 1)])
+def test_tasks_for_short_series_follow_the_partitions_and_the_input(spark, settings, n_partitions, n_rows, n_tasks):
+    settings({"spark.sql.shuffle.partitions": n_partitions})
+    short, _ = split_by_length(spark.range(n_rows).selectExpr("string(id % 1000) AS symbol"))
+    assert short.rdd.getNumPartitions() == n_tasks
+
+
+def test_bands_treat_repeated_and_odd_rows_alike_in_short_and_long_series(spark, tmp_path):
+    # Made-up readings: copies that disagree, bad prices, no time, and times exactly a day apart.
+    readings = [(step * HOUR // 4, 1 + step % 7) for step in range(-20, 120)]
+    readings += [(0, 9), (1, "n/a"), (2, "NaN"), (3, 0), (4, None), (None, 1)]
+    copies = {"FLOOD": LONG_ROWS // len(readings) + 1, "CALM": 2, "": 1, None: 1}
+    rows = [ticker(name, price, close_time=time) for name, n in copies.items() for time, price in readings * n]
+    data_dir = write_tables(tmp_path, tickers=rows)
+    tickers = read_tickers(spark, data_dir)
+
+    assert_same_rows(split_by_length(tickers)[1].select("symbol").distinct(), [("FLOOD",)])
+    assert_matches_sql(price_bands(tickers), sql.PRICE_BANDS, data_dir)
+    assert price_bands(frame(spark, "tickers", [])).isEmpty()
+
+
 def test_tiles_do_not_change_correlations(spark, rough_dir):
     found = sibling_correlations(read_tickers(spark, rough_dir), read_pairs(spark, rough_dir), markets_per_tile=1)
     assert_matches_sql(found, sql.SIBLING_CORRELATIONS, rough_dir)

@@ -30,6 +30,14 @@ def test_lists_are_cut_before_the_shuffle(spark, data_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(overview.largest_volumes(spark, data_dir))
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_bands_of_short_series_take_one_shuffle_and_two_sorts(spark, rough_dir, plan_of):
+    bands = series.rolling_price_bands(spark, rough_dir)
+    assert bands.collect()
+    as_run = plan_of(bands).partition("== Initial Plan ==")[0]
+    assert re.findall("Exchange|Sort|Join", as_run) == ["Sort", "Sort", "Exchange"]
+
+
 def test_only_the_newest_partition_is_scanned(spark, tmp_path, plan_of):
     history = history_by_batch(spark, str(tmp_path))
     history.write(frame(spark, "tickers", [ticker("A", 1), ticker("A", 1, batch_id=SECOND_BATCH)]))
